@@ -42,9 +42,10 @@ class MartBuild:
         return all(name in self.tables for name in REPORT_TABLES)
 
     def enforce(self) -> None:
-        """Raise ``ChecksFailed``, which names the checks, if any gate failed."""
-        for verdict in self.verdicts.values():
-            verdict.enforce()
+        """Raise ``ChecksFailed``, which names the checks, if a gate kept the reports from being published."""
+        if not self.published:
+            for verdict in self.verdicts.values():
+                verdict.enforce()
 
     def summary(self) -> DataFrame:
         """One row per model: its stage, whether it was ``written`` or ``blocked``, and its stored rows."""

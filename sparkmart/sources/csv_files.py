@@ -53,7 +53,7 @@ def read_csv(
     if keep_empty_strings:
         # An unquoted empty field is always null; no other text may be taken for the null marker.
         reader = reader.option("nullValue", uuid.uuid4().hex)
-    return with_utc_times(reader.csv(path, schema, encoding=encoding, lineSep="\n"))
+    return with_utc_times(reader.csv(path, schema, encoding=encoding, inferSchema=schema is None))
 
 
 def write_staged(df: DataFrame, layout: Layout, staging: str) -> None:

@@ -30,6 +30,7 @@ class VersionedTable:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
+        self.path = path
         self._root = SharedPath(spark, path)
 
     def version(self, before: int | None = None) -> int | None:

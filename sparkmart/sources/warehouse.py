@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
 from collections.abc import Mapping, Sequence
@@ -14,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from sparkmart.functions.columns import quoted
 from sparkmart.runtime.actions import side_by_side
+from sparkmart.runtime.files import SharedPath
 from sparkmart.runtime.scratch import scratch_folder
 
 _ROUTE = "stored_table"
@@ -40,7 +42,7 @@ class Warehouse:
         """A stored table. If this session's catalog does not know it yet, it is found by its folder."""
         if not self.spark.catalog.tableExists(self._qualified(name)):
             self._create_namespace()
-            self.spark.catalog.createTable(self._qualified(name), self._folder(name), "parquet")
+            self._register(name)
         return self.spark.table(self._qualified(name))
 
     def tables(self, *names: str) -> dict[str, DataFrame]:
@@ -66,7 +68,7 @@ class Warehouse:
         """
         if not columns:
             return {}
-        folders = {name: self._folder(name) for name in columns}
+        schema_files = {name: self._schema_file(name) for name in columns}
         counts = Observation()
         routed = df.withColumn(_ROUTE, route).observe(
             counts, *[F.count_if(F.col(_ROUTE) == name).alias(name) for name in columns]
@@ -77,12 +79,22 @@ class Warehouse:
         for name, kept in columns.items():
             if row_counts[name]:
                 schema = StructType([df.schema[column] for column in kept]).toNullable()
+                schema_files[name].create_text(schema.json())
                 self.spark.sql(f"DROP TABLE IF EXISTS {self._qualified(name)}")
-                self.spark.catalog.createTable(self._qualified(name), folders[name], "parquet", schema)
+                self._register(name)
             else:
                 self.replace(name, df.select(*map(quoted, kept)).limit(0))
         return row_counts
 
+    def _register(self, name: str) -> None:
+        schema_file = self._schema_file(name)
+        schema = StructType.fromJson(json.loads(schema_file.read_text())) if schema_file.exists() else None
+        self.spark.catalog.createTable(self._qualified(name), self._folder(name), "parquet", schema)
+
+    def _schema_file(self, name: str) -> SharedPath:
+        """Names the columns of a routed table, whose files also hold those of the tables written with it."""
+        return SharedPath(self.spark, self._folder(name)) / "_schema.json"
+
     def _create_namespace(self) -> None:
         location = self.location.replace("\\", "\\\\").replace("'", "\\'")
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quoted(self.namespace)} LOCATION '{location}'")

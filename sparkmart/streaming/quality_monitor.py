@@ -38,7 +38,8 @@ class QualityMonitor(StreamJob):
         return counts.withColumn("status", status)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.table("verdicts").overwrite(batch.repartition(1), version=batch_id)
+        # A replayed batch is written again, to the same effect: Spark saves its state only as the batch is read.
+        self.table("verdicts").overwrite(batch.repartition(1))
 
     def result(self) -> DataFrame:
         return self.table("verdicts").read()
