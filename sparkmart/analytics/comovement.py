@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkmart.operators.medians import exact_median
+from sparkmart.operators.medians import exact_medians
 from sparkmart.runtime.scratch import spill
 
 INDEX_BASE = 100
@@ -20,16 +20,16 @@ def industry_price_index(returns: DataFrame, raw_companies: DataFrame) -> DataFr
     """
     industries = raw_companies.where(F.col("industry") != "").groupBy("symbol").agg(F.min("industry").alias("industry"))
     classified = spill(returns.join(industries, "symbol").drop("symbol"))
-    medians = exact_median(classified, ["industry", "price_date"], "daily_return", "median_return")
+    medians = exact_medians(classified, ["industry", "price_date"], median_return="daily_return")
     growth = F.product(1 + F.col("median_return")).over(Window.partitionBy("industry").orderBy("price_date"))
-    return medians.withColumnRenamed("value_count", "symbol_count").withColumn("index_level", INDEX_BASE * growth)
+    return medians.withColumnRenamed("row_count", "symbol_count").withColumn("index_level", INDEX_BASE * growth)
 
 
 def market_betas(returns: DataFrame, min_days: int = 20) -> DataFrame:
     """Each symbol's least-squares ``beta`` and ``alpha`` against the day's median return of all symbols."""
     returns = spill(returns)
     # One row per calendar day, whatever the number of symbols.
-    market = F.broadcast(exact_median(returns, "price_date", "daily_return", "market_return"))
+    market = F.broadcast(exact_medians(returns, "price_date", market_return="daily_return"))
     own, overall = F.col("daily_return"), F.col("market_return")
     fits = returns.join(market, "price_date").groupBy("symbol").agg(
         F.count("*").alias("day_count"),

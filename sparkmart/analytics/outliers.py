@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkmart.operators.lookups import join_lookup
-from sparkmart.operators.medians import exact_median
+from sparkmart.operators.medians import exact_medians
 from sparkmart.runtime.scratch import spill
 
 
@@ -14,5 +14,5 @@ def price_spikes(raw_stocks: DataFrame, factor: float = 4) -> DataFrame:
     """The positive closes that are more than ``factor`` times above or below their symbol's median."""
     close, median = F.col("close_price"), F.col("median_price")
     bars = raw_stocks.where(F.col("symbol").isNotNull() & (close > 0)).select("symbol", "bar_time", close)
-    medians = spill(exact_median(bars, "symbol", close, "median_price").drop("value_count"))
+    medians = spill(exact_medians(bars, "symbol", median_price=close).drop("row_count"))
     return join_lookup(bars, medians, "symbol").where((close > median * factor) | (close < median / factor))

@@ -6,6 +6,7 @@ such values through the session's zone and shift them near clock changes, so the
 
 from __future__ import annotations
 
+import calendar
 from datetime import date, datetime, time, timezone
 
 from pyspark.sql import Column
@@ -28,6 +29,18 @@ def naive_utc(moment: date | datetime) -> datetime:
     return moment if moment.tzinfo is None else moment.astimezone(timezone.utc).replace(tzinfo=None)
 
 
+def add_months(moment: datetime, months: int) -> datetime:
+    """The same day and time some months later or earlier; a day that the month lacks becomes its last."""
+    year, month_index = divmod(moment.year * 12 + moment.month - 1 + months, 12)
+    _, last_day = calendar.monthrange(year, month_index + 1)
+    return moment.replace(year=year, month=month_index + 1, day=min(moment.day, last_day))
+
+
+def in_span(moment: ColumnOrName, start: datetime, end: datetime) -> Column:
+    """Whether the moment is from ``start`` to before ``end``, in a form that is pushed down to scans."""
+    return (as_column(moment) >= as_constant(start)) & (as_column(moment) < as_constant(end))
+
+
 def to_utc(instant: ColumnOrName) -> Column:
     """A zoned ``timestamp`` as ``timestamp_ntz`` in UTC."""
     return F.timestamp_add("microsecond", F.unix_micros(instant), as_constant(EPOCH))

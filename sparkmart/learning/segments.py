@@ -7,17 +7,14 @@ from pyspark.sql import functions as F
 
 from sparkmart.learning.kmeans import fit_centres, nearest_centre
 from sparkmart.learning.moves import with_moves
-from sparkmart.operators.medians import exact_median
-from sparkmart.operators.reshape import pivot
+from sparkmart.operators.medians import exact_medians
 from sparkmart.runtime.scratch import spill
 
 
 def risk_segments(raw_stocks: DataFrame, segments: int = 5) -> DataFrame:
     """Each symbol's ``median_price``, ``median_move`` and ``segment``, numbered from the cheapest."""
-    bars = with_moves(raw_stocks).select("symbol", F.col("close_price").alias("price"), "move")
-    medians = exact_median(bars.unpivot("symbol", None, "measure", "value"), ["symbol", "measure"], "value")
-    cells = {"agg": "max", "then_value": "median", "else_value": None, "prefix": "median_"}
-    symbols = spill(pivot(medians, "symbol", "measure", ["price", "move"], **cells))
+    medians = exact_medians(with_moves(raw_stocks), "symbol", median_price="close_price", median_move="move")
+    symbols = spill(medians.drop("row_count"))
     points = _with_standardized(symbols, x=F.ln("median_price"), y=F.col("median_move"))
     return points.select(*symbols.columns, nearest_centre(fit_centres(points, segments)).alias("segment"))
 

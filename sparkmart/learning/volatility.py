@@ -16,9 +16,10 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkmart.functions.times import naive_utc, period_number
+from sparkmart.functions.columns import as_constant
+from sparkmart.functions.times import add_months, naive_utc, period_number
 from sparkmart.learning.moves import with_moves
-from sparkmart.operators.medians import exact_median
+from sparkmart.operators.medians import exact_medians
 from sparkmart.runtime.scratch import spill
 
 log = logging.getLogger(__name__)
@@ -55,9 +56,9 @@ def forecast_moves(raw_stocks: DataFrame, held_out_month: date, min_bars: int =
 
 def _symbol_months(raw_stocks: DataFrame, held_out_month: date, min_bars: int) -> DataFrame:
     """One row per symbol: the medians of the last two months and the features known before each."""
-    month = F.col("month")
-    number = period_number("bar_time", "month", naive_utc(held_out_month.replace(day=1)))
-    moves = with_moves(raw_stocks).select("symbol", number.alias("month"), "move").where(month <= _HELD_OUT)
+    month, held_out = F.col("month"), naive_utc(held_out_month.replace(day=1))
+    bars = with_moves(raw_stocks).where(F.col("bar_time") < as_constant(add_months(held_out, 1)))
+    moves = bars.withColumn("month", period_number("bar_time", "month", held_out))
     root = F.sqrt(F.least("move", F.lit(_LARGEST_CREDIBLE_MOVE)))
 
     def features_before(target: int) -> Column:
@@ -66,12 +67,13 @@ def _symbol_months(raw_stocks: DataFrame, held_out_month: date, min_bars: int) -
         return F.when(history.isNotNull(), F.array(last_month, history))
 
     def median_of(target: int) -> Column:
-        return F.max(F.when((month == target) & (F.col("value_count") >= min_bars), F.col("median")))
+        return F.max(F.when((month == target) & (F.col("row_count") >= min_bars), F.col("median")))
 
     features = moves.groupBy("symbol").agg(
         features_before(_TRAINING).alias("training_features"), features_before(_HELD_OUT).alias("features")
     )
-    medians = exact_median(moves.where(month >= _TRAINING), ["symbol", "month"], "move")
+    recent = moves.where(F.col("bar_time") >= as_constant(add_months(held_out, _TRAINING)))
+    medians = exact_medians(recent, ["symbol", "month"], median="move")
     targets = medians.groupBy("symbol").agg(
         median_of(_TRAINING).alias("last_move"), median_of(_HELD_OUT).alias("actual_move")
     )

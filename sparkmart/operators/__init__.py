@@ -3,7 +3,7 @@
 from sparkmart.operators.asof import asof_join
 from sparkmart.operators.graphs import connected_components, follow_chains
 from sparkmart.operators.lookups import join_lookup
-from sparkmart.operators.medians import exact_median
+from sparkmart.operators.medians import exact_medians
 from sparkmart.operators.projections import blank_to_null, select_except, with_scalar
 from sparkmart.operators.proximity import nearby_pairs, proximity_clusters
 from sparkmart.operators.ranking import deduplicate, top_per_group
@@ -19,7 +19,7 @@ __all__ = [
     "connected_components",
     "date_spine",
     "deduplicate",
-    "exact_median",
+    "exact_medians",
     "follow_chains",
     "generate_series",
     "group_by_first",

@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import batched
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkmart.operators.lookups import fits_broadcast, join_lookup
 from sparkmart.runtime.scratch import spill
 
-_JUMPS_PER_PASS = 3
+# Arrow batches of edges that one task merges together: a million edges at the default batch size.
+_BATCHES_PER_CHUNK = 100
 
 
 def follow_chains(links: DataFrame) -> DataFrame:
@@ -16,29 +22,24 @@ def follow_chains(links: DataFrame) -> DataFrame:
 
     Returns ``node``, ``end`` and ``steps``; the last two are null if the chain runs into a loop.
 
-    Pointer jumping multiplies the distance that each node has looked ahead in every pass. A chain that
-    ends has a node at every distance from its end, so once a pass ends no chain, only loops are left.
+    Every pass multiplies the distance that the nodes have looked ahead, and ends all shorter chains. A
+    chain has a node at every distance from its end, so if none is just within reach, only loops are left.
     """
-    pointers = spill(
-        links.select(
-            "node",
-            F.col("successor").alias("end"),
-            F.lit(1).cast("bigint").alias("steps"),
-            F.lit(False).alias("ended"),
-        )
-    )
-    still_open, open_before = pointers.count(), None
-    while still_open not in (0, open_before):
-        pointers = spill(_jump(pointers))
-        still_open, open_before = pointers.where(~F.col("ended")).count(), still_open
-    return pointers.select("node", *[F.when(F.col("ended"), F.col(c)).alias(c) for c in ("end", "steps")])
-
-
-def _jump(pointers: DataFrame) -> DataFrame:
-    ahead = pointers.toDF("end", "next_end", "next_steps", "next_ended")
-    broadcast = fits_broadcast(ahead)
+    start = links.select("node", "successor", F.lit(1).cast("bigint"), F.lit(False))
+    pointers, reach = spill(start.toDF("node", "end", "steps", "ended")), 1
+    while True:
+        ahead = pointers.toDF("end", "next_end", "next_steps", "next_ended")
+        broadcast = fits_broadcast(ahead)
+        # Against a broadcast table further jumps are nearly free; otherwise each would be a shuffle.
+        jumps = 7 if broadcast else 1
+        pointers, reach = spill(_jump(pointers, ahead, jumps, broadcast)), reach * (jumps + 1)
+        if pointers.where(F.col("ended") & (F.col("steps") == reach - 1)).isEmpty():
+            return pointers.select("node", *[F.when(F.col("ended"), F.col(c)).alias(c) for c in ("end", "steps")])
+
+
+def _jump(pointers: DataFrame, ahead: DataFrame, jumps: int, broadcast: bool) -> DataFrame:
     moving = pointers.where(~F.col("ended"))
-    for _ in range(_JUMPS_PER_PASS):
+    for _ in range(jumps):
         moving = join_lookup(moving, ahead, "end", "left", broadcast).select(
             "node",
             F.coalesce("next_end", "end").alias("end"),
@@ -51,33 +52,52 @@ def _jump(pointers: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of the undirected edges ``(a, b)``: ``node`` and ``component``, one of its nodes.
 
-    Each pass merges every node into the neighbour with the lowest hash and drops the edges inside the
-    merged nodes (after Lacki, Mirrokni and Wlodarczyk, "Connected Components at Scale via Local
-    Contractions", 2018). The graph shrinks by a constant factor per pass, even if it is one long path.
-    Nodes whose only edges lead to themselves are left out.
+    Nodes are 64-bit integers; those whose only edges lead to themselves are left out.
+
+    In each pass the tasks merge the nodes that their own share of the edges connects, each set into its
+    node of lowest hash, and the edges inside the merged nodes are dropped (after Lacki, Mirrokni and
+    Wlodarczyk, "Connected Components at Scale via Local Contractions", 2018). The graph shrinks by at least
+    a constant factor per pass, and by far more when neighbours have similar numbers.
     """
     merges = []
-    edges = spill(edges.select("a", "b").where(F.col("a") != F.col("b")))
+    edges = spill(_between_nodes(edges))
     while not edges.isEmpty():
-        merge = spill(_lowest_neighbours(edges, seed=len(merges)))
+        merge = spill(_merge_locally(edges, seed=len(merges)))
         broadcast = fits_broadcast(merge)
         merges.append((merge, broadcast))
-        moved = _relabel(_relabel(edges, "a", merge, broadcast), "b", merge, broadcast)
-        between = moved.where(F.col("a") != F.col("b"))
-        edges = spill(between.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    if not merges:
-        return edges.toDF("node", "component")
-    components = merges[0][0]
+        edges = spill(_between_nodes(_relabel(_relabel(edges, "a", merge, broadcast), "b", merge, broadcast)))
+    components = merges[0][0] if merges else edges.toDF("node", "component")
     for merge, broadcast in merges[1:]:
         components = _relabel(components, "component", merge, broadcast)
         components = components if broadcast else spill(components)
     return components.select("node", "component")
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    ends = [F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("node")) for end in "ab"]
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["node"].alias("component"))
+def _between_nodes(edges: DataFrame) -> DataFrame:
+    """Each edge between two different nodes once, with edges of similar numbers in the same partition."""
+    ordered = edges.select(F.least("a", "b").cast("bigint"), F.greatest("a", "b").cast("bigint")).toDF("a", "b")
+    return ordered.where(F.col("a") != F.col("b")).distinct().orderBy("a", "b")
+
+
+def _merge_locally(edges: DataFrame, seed: int) -> DataFrame:
+    # Nested, so that it is sent to the executors by value and they need not import this package.
+    def merge_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in batched(batches, _BATCHES_PER_CHUNK):
+            a, b, lot_a, lot_b = pa.Table.from_batches(chunk).columns
+            ends = np.column_stack([np.concatenate([lot_a, lot_b]), np.concatenate([a, b])])
+            nodes, index = np.unique(ends, axis=0, return_inverse=True)
+            root = np.arange(len(nodes))
+            left, right = np.split(index.ravel(), 2)
+            while (left != right).any():
+                np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+                while (root[root] != root).any():
+                    root = root[root]
+                left, right = root[left], root[right]
+            yield pa.record_batch([nodes[:, 1], nodes[root, 0], nodes[root, 1]], ["node", "lot", "root"])
+
+    lots = [F.xxhash64(F.lit(seed), end).alias(f"lot_{end}") for end in "ab"]
+    offers = edges.select("a", "b", *lots).mapInArrow(merge_chunks, "node bigint, lot bigint, root bigint")
+    return offers.groupBy("node").agg(F.min_by("root", "lot").alias("component"))
 
 
 def _relabel(df: DataFrame, column: str, merge: DataFrame, broadcast: bool) -> DataFrame:

@@ -10,13 +10,7 @@ from pyspark.sql.types import ArrayType, AtomicType, BinaryType, MapType, String
 
 from sparkmart.functions.columns import as_list, quoted
 from sparkmart.runtime.actions import pin
-from sparkmart.runtime.session import shuffle_partitions
-
-BROADCAST_BYTES_SETTING = "spark.sparkmart.lookup.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
-
-ROWS_PER_SALT_SETTING = "spark.sparkmart.lookup.rowsPerSalt"
-DEFAULT_ROWS_PER_SALT = 250_000
+from sparkmart.runtime.session import BROADCAST_BYTES, ROWS_PER_SALT, shuffle_partitions
 
 _ROW_OVERHEAD_BYTES = 32
 _FIELD_BYTES = 16
@@ -50,8 +44,7 @@ def fits_broadcast(lookup: DataFrame) -> bool:
         if isinstance(field.dataType, _VARIABLE_WIDTH):
             row_bytes += F.coalesce(F.octet_length(F.col(quoted(field.name)).cast("string")), F.lit(0))
     [(total_bytes,)] = lookup.agg(F.sum(row_bytes)).collect()
-    limit = int(lookup.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    return (total_bytes or 0) <= limit
+    return (total_bytes or 0) <= BROADCAST_BYTES.value(lookup.sparkSession)
 
 
 def _salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str) -> DataFrame:
@@ -80,8 +73,7 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str) ->
 def _hot_keys(rows: DataFrame, key: Column) -> DataFrame:
     """The keys to salt: at most one per shuffle partition, as no further key can exceed a fair share."""
     spark = rows.sparkSession
-    partitions = shuffle_partitions(spark)
-    rows_per_salt = int(spark.conf.get(ROWS_PER_SALT_SETTING, str(DEFAULT_ROWS_PER_SALT)))
+    partitions, rows_per_salt = shuffle_partitions(spark), ROWS_PER_SALT.value(spark)
     salts = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(partitions))
     counts = rows.groupBy(key.alias("_hot_key")).count().where(F.col("count") > rows_per_salt)
     return pin(counts.orderBy(F.desc("count")).limit(partitions).select("_hot_key", salts.alias("_salts")))

@@ -4,34 +4,67 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkmart.functions.columns import ColumnOrName, as_column, as_list, quoted
 from sparkmart.operators.sliced_window import Running, SlicedWindow
+from sparkmart.runtime.actions import pin
+from sparkmart.runtime.scratch import spill
+from sparkmart.runtime.session import MEDIAN_ROWS_IN_MEMORY
 
+_MOST_LISTED_GROUPS = 10_000
 
-def exact_median(
-    df: DataFrame, keys: str | Sequence[str], value: ColumnOrName, name: str = "median"
-) -> DataFrame:
-    """One row per group that has a value: its keys, ``value_count`` and the median, called ``name``.
 
-    For an even count the median is the mean of the two middle values. Spark's own ``median`` gathers each
-    group's values in one task's memory. Here equal values are counted first, and a running count over the
-    sorted values, spread over all tasks, finds the middle. ``df`` is scanned twice.
+def exact_medians(df: DataFrame, keys: str | Sequence[str], **measures: ColumnOrName) -> DataFrame:
+    """One row per group: its keys, its ``row_count`` and the median of each measure's non-null values.
+
+    For an even count the median is the mean of the two middle values.
+
+    The groups are counted first. Only those found to be small are sorted in memory, as Spark's own
+    ``median`` would do with all. ``df`` is scanned two or three times, so store it if it is costly.
     """
-    names = as_list(keys)
-    group = [quoted(key) for key in names]
-    values = df.select(*group, as_column(value).cast("double").alias("_value")).dropna(subset="_value")
-    window = SlicedWindow(values, names, ["_value"])
-    copies = F.col("_copies")
+    names, columns = as_list(keys), list(measures)
+    group = [quoted(name) for name in names]
+    rows = df.select(*group, *[as_column(value).cast("double").alias(name) for name, value in measures.items()])
+    key = F.struct(F.lit(0).alias("_any"), *group)
+    too_large = rows.groupBy(*group).count().where(F.col("count") > MEDIAN_ROWS_IN_MEMORY.value(df.sparkSession))
+    listed = pin(too_large.select(key.alias("_key")).limit(_MOST_LISTED_GROUPS))
+    listed_count = len(listed.collect())
+    if listed_count == 0:
+        return _in_memory(rows, names, columns)
+    if listed_count == _MOST_LISTED_GROUPS or not names:
+        return _by_rank(rows, names, columns)
+    small, large = (rows.join(F.broadcast(listed), key == F.col("_key"), how) for how in ("left_anti", "left_semi"))
+    return _in_memory(small, names, columns).unionByName(_by_rank(large, names, columns))
+
+
+def _in_memory(rows: DataFrame, keys: list[str], measures: list[str]) -> DataFrame:
+    def median(name: str) -> Column:
+        lower, upper = (F.get(name, F.shiftright(F.size(name) - back, 1)) for back in (1, 0))
+        return (lower + upper) / 2
+
+    in_order = [F.sort_array(F.collect_list(name)).alias(name) for name in measures]
+    groups = rows.groupBy(*map(quoted, keys)).agg(F.count("*").alias("row_count"), *in_order)
+    return groups.withColumns({name: median(name) for name in measures})
+
+
+def _by_rank(rows: DataFrame, keys: list[str], measures: list[str]) -> DataFrame:
+    """Count equal values, then find the middle by a running count that is spread over all tasks."""
+    group, value = [quoted(name) for name in keys], F.col("_value")
+    cells = rows.unpivot(group, measures, "_measure", "_value")
+    distinct = spill(cells.groupBy(*group, "_measure", value).agg(F.count("*").alias("_copies")))
+    window = SlicedWindow(distinct, [*keys, "_measure"], ["_value"])
+    weight = F.when(value.isNotNull(), F.col("_copies")).otherwise(0)
     ranked = window.accumulate(
-        window.assign(values.groupBy(*group, "_value").agg(F.count("*").alias("_copies"))),
-        _below=Running("sum", copies, "earlier"),
-        _total=Running("sum", copies, "all"),
+        window.assign(distinct), _below=Running("sum", weight, "earlier"), _total=Running("sum", weight, "all")
     )
     below, total = F.coalesce("_below", F.lit(0)), F.col("_total")
-    middle = ranked.where((2 * below <= total) & (2 * (below + copies) >= total))
-    return middle.groupBy(*group).agg(
-        F.max(total).alias("value_count"), ((F.min("_value") + F.max("_value")) / 2).alias(name)
-    )
+    in_middle = (2 * below <= total) & (2 * (below + weight) >= total)
+
+    def median(name: str) -> Column:
+        middle = F.when(in_middle & (F.col("_measure") == name), value)
+        return ((F.min(middle) + F.max(middle)) / 2).alias(name)
+
+    row_count = F.sum(F.when(F.col("_measure") == measures[0], F.col("_copies")))
+    return ranked.groupBy(*group).agg(row_count.alias("row_count"), *map(median, measures))

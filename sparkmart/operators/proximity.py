@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkmart.functions.geo import cartesian_km, chord_km, haversine_distance
+from sparkmart.functions.geo import EARTH_RADIUS_KM, cartesian_km, chord_km, haversine_distance
 from sparkmart.operators.graphs import connected_components
 from sparkmart.operators.lookups import fits_broadcast, join_lookup
 from sparkmart.operators.ranking import top_per_group
@@ -23,6 +23,7 @@ from sparkmart.runtime.scratch import spill
 from sparkmart.runtime.session import shuffle_partitions
 
 _AXES = "xyz"
+_CELLS_PER_AXIS = 2**21
 _CELLS_PER_BLOCK = 4
 _SMALLEST_CELL_KM = 1e-8
 
@@ -70,11 +71,14 @@ def proximity_clusters(places: DataFrame, radius_km: float, points_per_cell: int
     """
     reach = _reach(radius_km)
     side = reach / math.sqrt(3)
-    point = cartesian_km("lat", "lon")
-    located = spill(places.select("id", point.alias("point"), _cube(point, side).alias("node")))
-
+    if EARTH_RADIUS_KM / side >= _CELLS_PER_AXIS / 2:
+        raise ValueError(f"a radius of {radius_km} km is too small to number the cells; use 0.011 or more")
+    located = spill(places.select("id", cartesian_km("lat", "lon").alias("point")))
     links = _linked_cells(located.select("point").distinct(), side, reach, points_per_cell)
-    labelled = join_lookup(located.drop("point"), connected_components(links), "node", "left")
+    components = connected_components(links.select(*[_number(F.col(end)).alias(end) for end in "ab"]))
+
+    in_cells = located.select("id", _number(_cube(F.col("point"), side)).alias("node"))
+    labelled = join_lookup(in_cells, components, "node", "left")
     members = spill(labelled.select("id", F.coalesce("component", "node").alias("component")))
     clusters = members.groupBy("component").agg(
         F.min("id").alias("cluster_id"), F.count("*").alias("cluster_size")
@@ -146,6 +150,10 @@ def _cube(point: Column, side: float) -> Column:
     return _per_axis(lambda axis: F.floor(point[axis] / side))
 
 
+def _number(cell: Column) -> Column:
+    return (cell["x"] * _CELLS_PER_AXIS + cell["y"]) * _CELLS_PER_AXIS + cell["z"]
+
+
 def _visit_cubes(df: DataFrame, name: str, point: Column, side: float) -> DataFrame:
     """Each row eight times, once for each cube that comes within half a side of its point on every axis."""
     steps = F.lit([list(step) for step in itertools.product((0, 1), repeat=len(_AXES))])

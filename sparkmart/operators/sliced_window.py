@@ -1,9 +1,9 @@
 """Window functions over groups that are too large for one task.
 
 ``Window.partitionBy(keys).orderBy(order)`` sends a whole group to one task, and the whole table if there
-are no keys. Here the sort order is cut into slices of about equal size at a few of the table's own rows.
+are no keys. Here the large groups are cut into slices of about equal size at a few of their own rows.
 Windows run inside the slices, and what they need from outside is small: the neighbour of a slice's edge
-row is the cut itself, and only a group that holds a cut can have rows in several slices.
+row is the cut itself, and a running aggregate needs one value from each of the group's other slices.
 
 Where the cuts fall changes how the work is spread, never the result.
 """
@@ -14,21 +14,18 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkmart.functions.columns import quoted
 from sparkmart.operators.projections import with_computed_once
 from sparkmart.runtime.actions import pin
-from sparkmart.runtime.session import shuffle_partitions
+from sparkmart.runtime.session import MIN_SLICE_ROWS, shuffle_partitions
 
 SLICE = "_slice"
 
-MIN_SLICE_ROWS_SETTING = "spark.sparkmart.window.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 1_024
-
-_SLICES_PER_PARTITION = 4
-_CUT_PICKING_TASKS = 8
+_SLICES_PER_PARTITION = 8
+_PROBES_PER_SLICE = 8
 
 
 @dataclass(frozen=True)
@@ -39,14 +36,15 @@ class Running:
     value: Column
     rows: Literal["earlier", "later", "all"]
 
-    def frame(self, partition: Sequence[str], order: Sequence[str]) -> WindowSpec:
-        window = Window.partitionBy(*partition).orderBy(*map(F.desc if self.rows == "later" else F.asc, order))
-        last = Window.unboundedFollowing if self.rows == "all" else -1
-        return window.rowsBetween(Window.unboundedPreceding, last)
-
     def of(self, column: str) -> Column:
         return F.call_function(self.function, column)
 
+    def over(self, column: str, partition: Sequence[str], order: Sequence[str]) -> Column:
+        # Later rows are earlier ones in reverse order; Spark would rescan a shrinking frame for every row.
+        window = Window.partitionBy(*partition).orderBy(*map(F.desc if self.rows == "later" else F.asc, order))
+        last = Window.unboundedFollowing if self.rows == "all" else -1
+        return self.of(column).over(window.rowsBetween(Window.unboundedPreceding, last))
+
     def combine(self, inside: Column, across: Column) -> Column:
         """The result from the aggregate inside the row's slice and that across the group's slices."""
         if self.rows == "all":
@@ -59,24 +57,26 @@ class Running:
 class SlicedWindow:
     """Groups by ``keys``, sorted by ``order`` ascending with nulls first.
 
-    Creating the window scans these columns of ``rows`` once to pick the cuts, a few per shuffle partition.
-    Rows that tie on all of them share a slice, so callers collapse or separate ties before ``assign``.
+    Creating the window counts ``rows`` and scans these columns to pick the cuts, a few per shuffle partition.
+    Rows that are equal in all of them cannot be cut apart; ``has_large_ties`` tells whether some fill a slice.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], look_ahead: bool = False):
-        self._key_names = list(keys)
-        self._keys = [quoted(name) for name in keys]
+        self._keys = list(keys)
+        self._partition = [*map(quoted, keys), SLICE]
         self._order = [quoted(name) for name in order]
         self._look_ahead = look_ahead
-        self._point = F.struct(*self._keys, *self._order)
-        self._max_cuts = _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession) - 1
-        self._cuts = self._pick_cuts(rows)
+        self._point = F.struct(*map(quoted, keys), *self._order)
+        self._cuts = self._pick_cuts(rows.select(*map(quoted, keys), *self._order))
+        sizes = self._cuts.select(F.size("cuts"), F.size(F.array_distinct("cuts")))
+        [(self._cut_count, distinct_cuts)] = sizes.collect()
+        self.has_large_ties = distinct_cuts < self._cut_count
 
     def assign(self, df: DataFrame) -> DataFrame:
         """Add the column ``SLICE``, which ``neighbour`` and ``accumulate`` need, by binary search."""
         df = df.withColumns({"_point": self._point, SLICE: F.lit(0)})
         point, number = F.col("_point"), F.col(SLICE)
-        for power in reversed(range(self._max_cuts.bit_length())):
+        for power in reversed(range(self._cut_count.bit_length())):
             cut = self._cut(2**power - 1)
             beyond = cut <= point if self._look_ahead else cut < point
             df = df.withColumn(SLICE, F.when(beyond, number + 2**power).otherwise(number))
@@ -87,22 +87,22 @@ class SlicedWindow:
 
         The struct is null at the end of the group. Every sort key of ``rows`` must still be present.
         """
-        window = Window.partitionBy(SLICE, *self._keys).orderBy(*self._order)
         inside = F.lead(self._point) if self._look_ahead else F.lag(self._point)
         cut = self._cut(0 if self._look_ahead else -1)
+        window = Window.partitionBy(*self._partition).orderBy(*self._order)
         return F.coalesce(inside.over(window), F.when(self._in_group(cut), cut))
 
     def accumulate(self, sliced: DataFrame, **outputs: Running) -> DataFrame:
         """Add one column per running aggregate; it is null where there is nothing to aggregate."""
         valued = sliced.withColumns({name: running.value for name, running in outputs.items()})
         inside = valued.withColumns(
-            {
-                name: running.of(name).over(running.frame([SLICE, *self._keys], self._order))
-                for name, running in outputs.items()
-            }
-        ).withColumn("_group", self._group(self._point))
-        # A slice shares at most its first and its last group, so this is two rows per slice at most.
-        joined = inside.join(F.broadcast(self._across_slices(valued, outputs)), [SLICE, "_group"], "left")
+            {name: running.over(name, self._partition, self._order) for name, running in outputs.items()}
+        )
+        if not self._cut_count:
+            return inside
+        # Only a slice's first and last group can reach beyond it, so this is two rows per slice at most.
+        across = F.broadcast(self._across_slices(valued, outputs))
+        joined = inside.withColumn("_group", self._group(self._point)).join(across, [SLICE, "_group"], "left")
         combined = [
             running.combine(F.col(name), F.col(f"_across_{name}")).alias(name) for name, running in outputs.items()
         ]
@@ -110,34 +110,34 @@ class SlicedWindow:
 
     def _across_slices(self, valued: DataFrame, outputs: dict[str, Running]) -> DataFrame:
         """For each slice of a group that holds a cut, the same aggregates over whole slices."""
-        has_value = F.greatest(F.lit(False), *[F.col(name).isNotNull() for name in outputs])
-        shared = valued.where(has_value).where(self._in_group(self._cut(-1)) | self._in_group(self._cut(0)))
         beside_cuts = self._cuts.select(F.posexplode("cuts").alias("number", "cut")).select(
             F.explode(F.array("number", F.col("number") + 1)).alias(SLICE),
             self._group(F.col("cut")).alias("_group"),
         )
         parts = (
-            shared.select(SLICE, self._group(self._point).alias("_group"), *outputs)
+            valued.select(SLICE, self._group(self._point).alias("_group"), *outputs)
+            .where(F.greatest(F.lit(False), *[F.col(name).isNotNull() for name in outputs]))
+            .join(F.broadcast(beside_cuts), [SLICE, "_group"], "left_semi")
             .unionByName(beside_cuts, allowMissingColumns=True)
             .groupBy(SLICE, "_group")
             .agg(*[running.of(name).alias(name) for name, running in outputs.items()])
         )
-        across = [
-            running.of(name).over(running.frame(["_group"], [SLICE])).alias(f"_across_{name}")
-            for name, running in outputs.items()
-        ]
+        across = [running.over(name, ["_group"], [SLICE]).alias(f"_across_{name}") for name, running in outputs.items()]
         return parts.select(SLICE, "_group", *across)
 
-    def _pick_cuts(self, rows: DataFrame) -> DataFrame:
-        min_rows = int(rows.sparkSession.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-        candidates = rows.select(*self._keys, *self._order).sample(1 / min_rows, seed=0)
-        picked = (
-            candidates.select(self._point.alias("cut"), F.rand(1).alias("lot"))
-            .repartition(_CUT_PICKING_TASKS, "lot")
-            .orderBy("lot")
-            .limit(self._max_cuts)
-        )
-        return pin(picked.agg(F.sort_array(F.collect_list("cut")).alias("cuts")))
+    def _pick_cuts(self, points: DataFrame) -> DataFrame:
+        """Sort a random probe of the rows and cut at even steps, wherever one group spans a whole step."""
+        spark = points.sparkSession
+        fair_share = points.count() / (_SLICES_PER_PARTITION * shuffle_partitions(spark))
+        rows_per_slice = max(fair_share, MIN_SLICE_ROWS.value(spark), _PROBES_PER_SLICE)
+        probes = points.sample(_PROBES_PER_SLICE / rows_per_slice, seed=0)
+
+        def is_cut(probe: Column, index: Column) -> Column:
+            step_before = F.get("probes", index - _PROBES_PER_SLICE + 1)
+            return ((index + 1) % _PROBES_PER_SLICE == 0) & (self._group(probe) == self._group(step_before))
+
+        in_order = probes.agg(F.sort_array(F.collect_list(self._point)).alias("probes"))
+        return pin(in_order.select(F.filter("probes", is_cut).alias("cuts")))
 
     def _cut(self, offset: int) -> Column:
         """The cut that ends the row's slice, or the one ``offset`` places from it; null past either end."""
@@ -145,7 +145,7 @@ class SlicedWindow:
 
     def _group(self, point: Column) -> Column:
         """The keys of a point as a struct, in which nulls compare as equal."""
-        return F.struct(F.lit(0).alias("_any"), *[point[name].alias(name) for name in self._key_names])
+        return F.struct(F.lit(0).alias("_any"), *[point[name].alias(name) for name in self._keys])
 
     def _in_group(self, cut: Column) -> Column:
-        return cut.isNotNull() & (self._group(cut) == self._group(self._point))
+        return self._group(cut) == self._group(self._point)

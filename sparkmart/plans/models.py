@@ -11,7 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkmart.functions.times import instant_key, period_start, utc_date
+from sparkmart.functions.times import instant_key, utc_date
 from sparkmart.operators.lookups import join_lookup
 from sparkmart.operators.projections import with_utc_times
 from sparkmart.operators.reshape import pivot
@@ -31,6 +31,9 @@ DEFAULT_WATCH_LIST = {
     "IBM": "IBM",
 }
 
+_KEY_LAYOUT = "YYYY-MM-DD hh:mm:ss"
+_KEY_PARTS = {"day": "DD", "month": "MM", "year": "YYYY", "hour": "hh", "minute": "mm"}
+
 
 def dim_company(raw_companies: DataFrame) -> DataFrame:
     """The distinct profiles that have a symbol, without city and state."""
@@ -63,20 +66,15 @@ def dim_locals(raw_locals: DataFrame) -> DataFrame:
 
 def dim_datetime(raw_stocks: DataFrame) -> DataFrame:
     """Every observed instant with its key and zero-padded UTC parts; ``weekday`` is 1 on Sundays."""
-    moment, day = F.col("bar_time"), utc_date("bar_time")
-    parts = {
-        "day": (F.dayofmonth(day), 2),
-        "month": (F.month(day), 2),
-        "year": (F.year(day), 4),
-        "hour": (F.hour(moment), 2),
-        "minute": (F.minute(moment), 2),
-    }
-    instants = with_utc_times(raw_stocks.select(moment)).dropna().distinct()
-    return instants.select(
-        instant_key(moment).alias("datetime_id"),
-        period_start(moment, "second").alias("datetime"),
-        *[F.lpad(part.cast("string"), width, "0").alias(name) for name, (part, width) in parts.items()],
-        F.dayofweek(day).cast("bigint").alias("weekday"),
+    instants = with_utc_times(raw_stocks.select("bar_time")).dropna().distinct()
+    return instants.withColumn("datetime_id", instant_key("bar_time")).select(
+        "datetime_id",
+        F.left("datetime_id", F.lit(len(_KEY_LAYOUT))).cast("timestamp_ntz").alias("datetime"),
+        *[
+            F.substring("datetime_id", _KEY_LAYOUT.index(digits) + 1, len(digits)).alias(name)
+            for name, digits in _KEY_PARTS.items()
+        ],
+        F.dayofweek(utc_date("bar_time")).cast("bigint").alias("weekday"),
     )
 
 
@@ -85,10 +83,7 @@ def fct_stock(raw_stocks: DataFrame, dim_company: DataFrame) -> DataFrame:
 
     The time dimension holds every instant of the same bars, so the key is computed instead of joined.
     """
-    bars = with_utc_times(raw_stocks).where(F.col("bar_time").isNotNull())
-    keyed = bars.select(F.col("symbol").alias("company_id"), "bar_time", F.col("close_price").alias("price"))
-    known = join_lookup(keyed, dim_company.select("company_id"), "company_id")
-    return known.select("company_id", instant_key("bar_time").alias("datetime_id"), "price")
+    return _known_bars(raw_stocks, dim_company, "inner").withColumn("datetime_id", instant_key("datetime_id"))
 
 
 def report_top_companies(dim_company: DataFrame) -> DataFrame:
@@ -110,3 +105,16 @@ def report_prices_by_date(fct_stock: DataFrame, watch_list: Mapping[str, str] =
     """One row per instant of any fact, with the highest price of each watched symbol under its label."""
     wide = pivot(fct_stock, "datetime_id", "company_id", watch_list, agg="max", then_value="price", else_value=None)
     return wide.toDF("date", *watch_list.values())
+
+
+def report_prices_from_bars(raw_stocks: DataFrame, dim_company: DataFrame, watch_list: Mapping[str, str]) -> DataFrame:
+    """The same report where no fact table is stored. A key is formatted per instant instead of per bar."""
+    report = report_prices_by_date(_known_bars(raw_stocks, dim_company, "left_semi"), watch_list)
+    return report.withColumn("date", instant_key("date"))
+
+
+def _known_bars(raw_stocks: DataFrame, dim_company: DataFrame, how: str) -> DataFrame:
+    """The columns of the fact table, with the time not yet written as a key."""
+    timed = with_utc_times(raw_stocks).where(F.col("bar_time").isNotNull())
+    bars = timed.select("symbol", "bar_time", "close_price").toDF("company_id", "datetime_id", "price")
+    return join_lookup(bars, dim_company.select("company_id"), "company_id", how)

@@ -9,8 +9,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkmart.functions.columns import as_constant
-from sparkmart.functions.times import period_label
+from sparkmart.functions.times import add_months, in_span, period_label
 from sparkmart.operators.ranking import deduplicate
 from sparkmart.plans.progress import Progress
 from sparkmart.sources.layouts import PRICES
@@ -66,8 +65,7 @@ def backfill_months(table: VersionedTable, price_feed: DataFrame, months: Sequen
 
 
 def _replace_month(table: VersionedTable, price_feed: DataFrame, start: datetime) -> None:
-    end = start.replace(year=start.year + start.month // 12, month=start.month % 12 + 1)
-    in_month = (F.col("bar_time") >= as_constant(start)) & (F.col("bar_time") < as_constant(end))
+    in_month = in_span("bar_time", start, add_months(start, 1))
     bars = latest_deliveries(price_feed.dropna(subset=KEY).where(in_month), KEY)
     month = f"{start:%Y-%m}"
     table.write(bars.select(*PRICES.columns, _unchanged()), F.lit(month), replace=[month])

@@ -32,14 +32,14 @@ class Publication(NamedTuple):
     outcomes: DataFrame
 
 
-def judge_companies(raw_companies: DataFrame) -> DataFrame:
+def screen_companies(raw_companies: DataFrame) -> DataFrame:
     """Add the ``outcome``: ``no_symbol``, ``conflict`` (the symbol's profiles differ) or ``kept``."""
     outcome = F.when(F.col("symbol").isNull(), "no_symbol").when(F.col("conflicting"), "conflict")
     marked = join_lookup(raw_companies, _conflicts(raw_companies, _PROFILE_COLUMNS), "symbol", "left")
     return marked.select(*raw_companies.columns, outcome.otherwise(KEPT).alias("outcome"))
 
 
-def judge_locals(raw_locals: DataFrame) -> DataFrame:
+def screen_locals(raw_locals: DataFrame) -> DataFrame:
     """Add the ``outcome``: ``no_symbol``, ``no_position``, ``conflict`` (several positions) or ``kept``."""
     incomplete = F.col("lat").isNull() | F.col("lon").isNull()
     outcome = (
@@ -51,7 +51,7 @@ def judge_locals(raw_locals: DataFrame) -> DataFrame:
     return marked.select(*raw_locals.columns, outcome.otherwise(KEPT).alias("outcome"))
 
 
-def judge_stocks(raw_stocks: DataFrame, kept_companies: DataFrame) -> DataFrame:
+def screen_stocks(raw_stocks: DataFrame, kept_companies: DataFrame) -> DataFrame:
     """Add the ``outcome``: the first fault that applies, else ``kept``. Null and zero prices are no fault."""
     outcome = (
         F.when(F.col("symbol").isNull(), "no_symbol")
@@ -71,19 +71,19 @@ def quarantine_and_publish(
     """Store the faulty rows, whole, in ``<raw table>_quarantine`` and build the mart from the others."""
     companies, positions = side_by_side(
         warehouse.spark,
-        [lambda: spill(judge_companies(raw["raw_companies"])), lambda: spill(judge_locals(raw["raw_locals"]))],
+        [lambda: spill(screen_companies(raw["raw_companies"])), lambda: spill(screen_locals(raw["raw_locals"]))],
     )
-    stocks = judge_stocks(raw["raw_stocks"], _kept(companies))
-    judged = {"raw_stocks": stocks, "raw_companies": companies, "raw_locals": positions}
-    faulty = {f"{name}_quarantine": rows.where(F.col("outcome") != KEPT) for name, rows in judged.items()}
+    stocks = screen_stocks(raw["raw_stocks"], _kept(companies))
+    screened = {"raw_stocks": stocks, "raw_companies": companies, "raw_locals": positions}
+    faulty = {f"{name}_quarantine": rows.where(F.col("outcome") != KEPT) for name, rows in screened.items()}
     warehouse.replace_all(faulty)
-    build = build_mart({name: _kept(rows) for name, rows in judged.items()}, warehouse, watch_list)
-    outcomes = union_relations(judged, include=["outcome"], source_column_name="table_name")
+    build = build_mart({name: _kept(rows) for name, rows in screened.items()}, warehouse, watch_list)
+    outcomes = union_relations(screened, include=["outcome"], source_column_name="table_name")
     return Publication(build, outcomes.groupBy("table_name", "outcome").agg(F.count("*").alias("row_count")))
 
 
-def _kept(judged: DataFrame) -> DataFrame:
-    return judged.where(F.col("outcome") == KEPT).drop("outcome")
+def _kept(screened: DataFrame) -> DataFrame:
+    return screened.where(F.col("outcome") == KEPT).drop("outcome")
 
 
 def _conflicts(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Checks that judge a whole table or, with ``group_by``, each group. Null is a group of its own.
+"""Checks on a whole table or, with ``group_by``, on each group. Null is a group of its own.
 
 Each is one aggregation with a fixed-size state, so a large group is reduced before it is shuffled.
 """

@@ -1,4 +1,4 @@
-"""Checks that judge each row by itself. They are filters, which Spark pushes down to the scan."""
+"""Checks that look at each row by itself. They are filters, which Spark pushes down to the scan."""
 
 from __future__ import annotations
 

@@ -1,7 +1,6 @@
 """Checks that compare each row with its neighbour in sort order.
 
 They run on a ``SlicedWindow``, so neither one huge group nor a table without groups ends up in one task.
-Equal rows are judged together and written out again afterwards.
 """
 
 from __future__ import annotations
@@ -16,7 +15,7 @@ from sparkmart.functions.columns import ColumnOrName, as_column, as_list, quoted
 from sparkmart.functions.text import slugify_name
 from sparkmart.operators.projections import with_utc_times
 from sparkmart.operators.series import repeat_rows
-from sparkmart.operators.sliced_window import SLICE, SlicedWindow
+from sparkmart.operators.sliced_window import SlicedWindow
 
 # How a range's upper bound must compare with the next range's lower bound.
 GAP_RULES = {"allowed": operator.le, "not_allowed": operator.eq, "required": operator.lt}
@@ -71,24 +70,21 @@ def check_mutually_exclusive_ranges(
 def _failing_rows(
     rows: DataFrame, groups: list[str], order: list[str], name: str, fails: Column, look_ahead: bool
 ) -> DataFrame:
-    """Add the neighbour's first order column as ``name`` and keep the rows for which ``fails`` holds.
-
-    Of several equal rows, one borders on the neighbouring value and the others border on a copy.
-    """
-    window = SlicedWindow(rows, groups, order, look_ahead)
-    distinct = rows.groupBy(*map(quoted, rows.columns)).agg(F.count("*").alias("_copies"))
-    neighbour = F.col("_neighbour")
+    """Add the neighbour's first order column as ``name`` and keep the rows for which ``fails`` holds."""
+    window, neighbour = SlicedWindow(rows, groups, order, look_ahead), F.col("_neighbour")
+    columns = [quoted(column) for column in rows.columns]
 
     def border(value: Column, exists: Column, times: Column) -> Column:
         return F.struct(value.alias(name), exists.alias("_has_neighbour"), times.alias("_rows"))
 
+    def failing(df: DataFrame, *borders: Column) -> DataFrame:
+        placed = window.assign(df).withColumn("_neighbour", window.neighbour())
+        return placed.select(*columns, F.inline(F.array(*borders))).where(fails).drop("_has_neighbour")
+
     on_neighbour = border(neighbour[order[0]], neighbour.isNotNull(), F.lit(1))
+    if not window.has_large_ties:
+        return failing(rows, on_neighbour).drop("_rows")
+    # Equal rows are checked as one: one of them borders on the neighbouring value, the others on a copy.
     on_copy = border(F.col(quoted(order[0])), F.lit(True), F.col("_copies") - 1)
-    failing = (
-        window.assign(distinct)
-        .withColumn("_neighbour", window.neighbour())
-        .select("*", F.inline(F.array(on_neighbour, on_copy)))
-        .where(fails)
-        .drop(SLICE, "_copies", "_neighbour", "_has_neighbour")
-    )
-    return repeat_rows(failing, F.col("_rows")).drop("_rows")
+    distinct = rows.groupBy(*columns).agg(F.count("*").alias("_copies"))
+    return repeat_rows(failing(distinct, on_neighbour, on_copy), F.col("_rows")).drop("_rows")

@@ -121,10 +121,8 @@ def _positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _price_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    # Repeated facts do not change the report, so conflicting profiles need not multiply them.
-    company_ids = _companies(spark, data_dir).select("company_id").distinct()
-    facts = models.fct_stock(read_table(spark, data_dir, "raw_stocks"), company_ids)
-    return models.report_prices_by_date(facts, WATCH_LIST)
+    stocks = read_table(spark, data_dir, "raw_stocks")
+    return models.report_prices_from_bars(stocks, _companies(spark, data_dir), WATCH_LIST)
 
 
 def _store(name: str, model: DataFrame, warehouse: Warehouse | None) -> DataFrame:

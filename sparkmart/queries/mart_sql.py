@@ -98,13 +98,13 @@ WITH models (stage, table_name, size) AS (
     UNION ALL SELECT 'report', 'report_top_companies', count(*) FROM ({REPORT_TOP_COMPANIES_SQL})
     UNION ALL SELECT 'report', 'report_companies_localization', count(*) FROM ({REPORT_COMPANIES_LOCALIZATION_SQL})
     UNION ALL SELECT 'report', 'report_prices_by_date', count(*) FROM ({REPORT_PRICES_BY_DATE_SQL})
-), judged AS (
+), screened AS (
     SELECT *, EXISTS (FROM ({SOURCE_GATE_SQL}) WHERE status = 'fail')
               OR stage = 'report' AND EXISTS (FROM ({TRANSFORM_GATE_SQL}) WHERE status = 'fail') AS blocked
     FROM models
 )
 SELECT stage, table_name, if(blocked, 'blocked', 'written') AS status, if(blocked, NULL, size) AS row_count
-FROM judged
+FROM screened
 """
 
 QUARANTINE_AND_PUBLISH_SQL = f"""

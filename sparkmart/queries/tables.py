@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkmart import operators
-from sparkmart.functions.columns import as_constant
-from sparkmart.functions.times import period_start
+from sparkmart.functions.times import in_span, period_start
 from sparkmart.operators.reshape import pivot_columns
 from sparkmart.sources.catalog import stored_column_values
 from sparkmart.sources.folder import has_table, read_table, read_tables
@@ -75,11 +74,11 @@ def generate_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def date_spine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of bars in every hour, day and month of the calendar, empty periods included."""
-    dateparts, bar_time = ("hour", "day", "month"), F.col("bar_time")
+    dateparts = ("hour", "day", "month")
     hours = (
         read_table(spark, data_dir, "raw_stocks")
-        .where((bar_time >= as_constant(CALENDAR_START)) & (bar_time < as_constant(CALENDAR_END)))
-        .groupBy(period_start(bar_time, "hour", CALENDAR_START).alias("hour_start"))
+        .where(in_span("bar_time", CALENDAR_START, CALENDAR_END))
+        .groupBy(period_start("bar_time", "hour", CALENDAR_START).alias("hour_start"))
         .agg(F.count("*").alias("bar_count"))
     )
     periods = [period_start("hour_start", datepart, CALENDAR_START).alias(datepart) for datepart in dateparts]

@@ -1,8 +1,9 @@
-"""Session set-up for the command line and the tests."""
+"""Session set-up, and the limits at which operators switch to their methods for large data."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -17,6 +18,22 @@ DEFAULT_SETTINGS = {
 }
 
 
+class Limit(NamedTuple):
+    """A number that a session setting can override. No limit changes any result."""
+
+    setting: str
+    default: int
+
+    def value(self, spark: SparkSession) -> int:
+        return int(spark.conf.get(self.setting, str(self.default)))
+
+
+BROADCAST_BYTES = Limit("spark.sparkmart.lookup.broadcastBytes", 64 * 1024 * 1024)
+ROWS_PER_SALT = Limit("spark.sparkmart.lookup.rowsPerSalt", 250_000)
+MIN_SLICE_ROWS = Limit("spark.sparkmart.window.minSliceRows", 1_024)
+MEDIAN_ROWS_IN_MEMORY = Limit("spark.sparkmart.median.rowsInMemory", 100_000)
+
+
 def build_session(app_name: str = "sparkmart", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and partition counts are left to ``spark-submit``."""
     merged = {**DEFAULT_SETTINGS, **(settings or {})}

@@ -51,7 +51,7 @@ def number_lines(positioned: DataFrame) -> DataFrame:
 
 
 def parse_lines(lines: DataFrame, layout: Layout, encoding: str = STAGED_ENCODING) -> DataFrame:
-    """Judge every line after the header, without a shuffle.
+    """Parse every line after the header, without a shuffle.
 
     A line that loads has its values in the layout's columns and a null ``reason``. A rejected line has
     its text in ``rejected_line`` and the reason ``malformed_quotes``, ``wrong_field_count`` or
@@ -70,9 +70,9 @@ def parse_lines(lines: DataFrame, layout: Layout, encoding: str = STAGED_ENCODIN
     for name in layout.columns:
         reason = reason.when(F.col(f"{name}_text").isNotNull() & F.col(name).isNull(), f"invalid_{name}")
 
-    judged = with_computed_once(split.withColumns(texts).withColumns(values), "reason", reason)
+    screened = with_computed_once(split.withColumns(texts).withColumns(values), "reason", reason)
     rejected_line = F.when(F.col("reason").isNotNull(), F.col("line"))
-    return judged.withColumn("rejected_line", rejected_line).select(*layout.columns, *REJECT_COLUMNS)
+    return screened.withColumn("rejected_line", rejected_line).select(*layout.columns, *REJECT_COLUMNS)
 
 
 def infer_schemas(lines: DataFrame, encoding: str = STAGED_ENCODING) -> DataFrame:

@@ -35,9 +35,7 @@ class VersionedTable:
 
     def version(self, before: int | None = None) -> int | None:
         """The newest published version, or the newest below ``before``; ``None`` if there is none."""
-        names = (self._root / "versions").names()
-        numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-        return max((number for number in numbers if before is None or number < before), default=None)
+        return max((number for number in self._versions() if before is None or number < before), default=None)
 
     def partitions(self) -> list[str]:
         """The labels of the partitions that hold rows."""
@@ -82,15 +80,32 @@ class VersionedTable:
         labelled.write.parquet((self._root / data).uri, partitionBy=_PARTITION)
 
         folders = {label: kept for label, kept in self._listing(current)["folders"].items() if label not in replace}
-        for name in (self._root / data).names():
-            if name.startswith(f"{_PARTITION}="):
-                folders.setdefault(name.removeprefix(f"{_PARTITION}="), []).append(f"{data}/{name}")
+        for label, folder in self._partition_folders(data).items():
+            folders.setdefault(label, []).append(folder)
         self._listing_file(version).create_text(json.dumps({"schema": df.schema.jsonValue(), "folders": folders}))
 
     def overwrite(self, df: DataFrame, partition: Column | None = None, version: int | None = None) -> None:
         """Replace all rows."""
         self.write(df, partition, self.partitions(), version)
 
+    def unused_folders(self, keep_versions: int = 2) -> list[str]:
+        """The folders that none of the newest versions reads. They can be removed while nobody writes.
+
+        A stream needs the two newest versions to replay its last batch.
+        """
+        listings = [self._listing(version)["folders"] for version in self._versions()[-keep_versions:]]
+        in_use = {folder for listing in listings for folders in listing.values() for folder in folders}
+        written = [f"data/{name}" for name in (self._root / "data").names()]
+        stored = [folder for data in written for folder in self._partition_folders(data).values()]
+        return [(self._root / folder).uri for folder in stored if folder not in in_use]
+
+    def _versions(self) -> list[int]:
+        return [int(name.removesuffix(".json")) for name in (self._root / "versions").names() if name.endswith(".json")]
+
+    def _partition_folders(self, data: str) -> dict[str, str]:
+        names = (name.partition("=") for name in (self._root / data).names())
+        return {label: f"{data}/{column}={label}" for column, _, label in names if column == _PARTITION}
+
     def _listing(self, version: int | None) -> dict:
         return {"folders": {}} if version is None else json.loads(self._listing_file(version).read_text())
 

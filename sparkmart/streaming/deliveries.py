@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from abc import abstractmethod
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,49 +16,67 @@ from pyspark.sql import functions as F
 from sparkmart.functions.times import period_label
 from sparkmart.operators.unions import concat_frames
 from sparkmart.runtime.actions import side_by_side
-from sparkmart.sources.versioned import VersionedTable
 from sparkmart.streaming.job import StreamJob
 
 
-def first_deliveries(batch: DataFrame, batch_id: int, stores: Sequence[VersionedTable], period: str) -> DataFrame:
-    """One row per delivery of the batch that no earlier batch put into any of the ``stores``."""
-    distinct = batch.distinct()
-    earlier = [(store, version) for store in stores if (version := store.version(before=batch_id)) is not None]
-    if not earlier:
-        return distinct
-    arrival = period_label("fetched_at", period)
-    [(periods, lowest, highest)] = batch.agg(F.collect_set(arrival), F.min("feed_id"), F.max("feed_id")).collect()
-    seen = concat_frames(store.read(periods, version).select("feed_id") for store, version in earlier)
-    return distinct.join(seen.where(F.col("feed_id").between(lowest, highest)), "feed_id", "left_anti")
+class BatchExtent(NamedTuple):
+    """What a batch spans, and so which stored rows it can concern."""
 
+    batch_id: int
+    arrival_periods: list[str]
+    bar_periods: list[str]
+    lowest_id: int | None
+    highest_id: int | None
 
-class IntradayJob(StreamJob):
-    """A job that folds each intraday bar exactly once into its table.
 
-    ``period`` is the ``day`` or ``month`` that tables are partitioned by; it must not change between runs.
+class DeliveryJob(StreamJob):
+    """A job that takes each delivery once.
+
+    ``period`` is the ``day`` or ``month`` that its tables are partitioned by; it must not change between runs.
     """
 
     def __init__(self, spark: SparkSession, path: str, period: str = "day"):
         super().__init__(spark, path)
         self.period = period
 
+    def extent(self, batch: DataFrame, batch_id: int) -> BatchExtent:
+        periods = [F.collect_set(period_label(time, self.period)) for time in ("fetched_at", "bar_time")]
+        [spans] = batch.agg(*periods, F.min("feed_id"), F.max("feed_id")).collect()
+        return BatchExtent(batch_id, *spans)
+
+    def first_deliveries(self, rows: DataFrame, extent: BatchExtent, stores: Sequence[str]) -> DataFrame:
+        """One row per delivery that no earlier batch has recorded in any of the tables ``stores``."""
+        earlier = [
+            table.read(extent.arrival_periods, version).select("feed_id")
+            for table in map(self.table, stores)
+            if (version := table.version(before=extent.batch_id)) is not None
+        ]
+        if not earlier:
+            return rows.distinct()
+        seen = concat_frames(earlier).where(F.col("feed_id").between(extent.lowest_id, extent.highest_id))
+        return rows.distinct().join(seen, "feed_id", "left_anti")
+
+    def record(self, store: str, deliveries: DataFrame, batch_id: int) -> None:
+        """Append deliveries to a table in which ``first_deliveries`` can find them."""
+        self.table(store).write(deliveries, period_label("fetched_at", self.period), version=batch_id)
+
+
+class IntradayJob(DeliveryJob):
+    """A job that folds each intraday bar exactly once into its table."""
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(F.col("bar_interval") == "live").dropna(subset=["symbol", "bar_time"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        seen = self.table("seen")
-        bars, [(periods,)] = side_by_side(
+        extent = self.extent(batch, batch_id)
+        bars = self.first_deliveries(batch, extent, ["seen"])
+        side_by_side(
             self.spark,
             [
-                lambda: first_deliveries(batch, batch_id, [seen], self.period),
-                batch.agg(F.collect_set(period_label("bar_time", self.period))).collect,
+                lambda: self.fold(bars, extent.bar_periods, batch_id),
+                lambda: self.record("seen", bars.select("feed_id", "fetched_at"), batch_id),
             ],
         )
-        numbers, arrival = bars.select("feed_id", "fetched_at"), period_label("fetched_at", self.period)
-        side_by_side(
-            self.spark,
-            [lambda: self.fold(bars, periods, batch_id), lambda: seen.write(numbers, arrival, version=batch_id)],
-        )
 
     @abstractmethod
     def fold(self, bars: DataFrame, periods: list[str], batch_id: int) -> None:

@@ -2,63 +2,45 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmart.functions.times import instant_key, period_label
+from sparkmart.functions.times import instant_key
 from sparkmart.operators.lookups import fits_broadcast, join_lookup
 from sparkmart.runtime.actions import side_by_side
-from sparkmart.streaming.deliveries import first_deliveries
-from sparkmart.streaming.job import StreamJob
-
+from sparkmart.streaming.deliveries import DeliveryJob
 
-class FactLoad(StreamJob):
-    """Puts each delivery exactly once into the fact table or, with a reason, into quarantine.
 
-    ``period`` is the ``day`` or ``month`` of arrival that both are partitioned by; it must not change
-    between runs.
-    """
+class FactLoad(DeliveryJob):
+    """Puts each delivery exactly once into the fact table or, with a reason, into quarantine."""
 
     def __init__(self, spark: SparkSession, path: str, raw_companies: DataFrame, period: str = "day"):
-        super().__init__(spark, path)
-        self.period = period
+        super().__init__(spark, path, period)
         self._companies = raw_companies.select("symbol", F.lit(True).alias("known")).distinct()
+        self._broadcast = fits_broadcast(self._companies)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        facts, quarantine = self.table("facts"), self.table("quarantine")
-        deliveries, broadcast = side_by_side(
-            self.spark,
-            [
-                lambda: first_deliveries(batch, batch_id, [facts, quarantine], self.period),
-                lambda: fits_broadcast(self._companies),
-            ],
-        )
         reason = (
             F.when(F.col("bar_time").isNull(), "no_time")
             .when(F.col("known").isNull(), "no_company")
             .when(F.col("close_price") < 0, "negative_price")
         )
-        marked = join_lookup(deliveries, self._companies, "symbol", "left", broadcast)
-        judged = marked.select(*batch.columns, reason.alias("reason")).persist()
-        accepted = judged.where(F.col("reason").isNull()).select(
+        marked = join_lookup(batch, self._companies, "symbol", "left", self._broadcast)
+        screened = marked.select(*batch.columns, reason.alias("reason"))
+
+        extent, stores = self.extent(batch, batch_id), ["facts", "quarantine"]
+        valid = screened.where("reason IS NULL").select("feed_id", "symbol", "bar_time", "close_price", "fetched_at")
+        facts = self.first_deliveries(valid, extent, stores).select(
             "feed_id",
             F.col("symbol").alias("company_id"),
             instant_key("bar_time").alias("datetime_id"),
             F.col("close_price").alias("price"),
             "fetched_at",
         )
-        refused = judged.where(F.col("reason").isNotNull())
-        arrival = period_label("fetched_at", self.period)
-        try:
-            side_by_side(
-                self.spark,
-                [
-                    lambda: facts.write(accepted, arrival, version=batch_id),
-                    lambda: quarantine.write(refused, arrival, version=batch_id),
-                ],
-            )
-        finally:
-            judged.unpersist()
+        refused = self.first_deliveries(screened.where("reason IS NOT NULL"), extent, stores)
+        side_by_side(self.spark, [partial(self.record, *pair, batch_id) for pair in zip(stores, [facts, refused])])
 
     def result(self) -> DataFrame:
         return self.table("facts").read().drop("fetched_at")

@@ -10,7 +10,7 @@ from sparkmart.streaming.job import StreamJob
 
 
 class QualityMonitor(StreamJob):
-    """Judges each hour of arrival: missing keys or negative prices fail, missing prices or delays warn.
+    """Grades each hour of arrival: missing keys or negative prices fail, missing prices or delays warn.
 
     The state is one row per hour whatever the volume, so Spark's state store holds all of it.
     """

@@ -8,10 +8,14 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from sparkmart.operators.lookups import BROADCAST_BYTES_SETTING, ROWS_PER_SALT_SETTING
-from sparkmart.operators.sliced_window import MIN_SLICE_ROWS_SETTING
 from sparkmart.runtime.actions import literal_frame
-from sparkmart.runtime.session import build_session
+from sparkmart.runtime.session import (
+    BROADCAST_BYTES,
+    MEDIAN_ROWS_IN_MEMORY,
+    MIN_SLICE_ROWS,
+    ROWS_PER_SALT,
+    build_session,
+)
 from sparkmart.sources.warehouse import Warehouse
 
 pytest.register_assert_rewrite("tests.compare")
@@ -85,7 +89,8 @@ def configure(spark):
 @pytest.fixture
 def as_if_huge(configure) -> None:
     """Make a few rows take the paths meant for large data: many slices, salted joins and no broadcasts."""
-    configure(MIN_SLICE_ROWS_SETTING, 2)
-    configure(BROADCAST_BYTES_SETTING, -1)
-    configure(ROWS_PER_SALT_SETTING, 5)
+    configure(MIN_SLICE_ROWS.setting, 2)
+    configure(MEDIAN_ROWS_IN_MEMORY.setting, 1)
+    configure(BROADCAST_BYTES.setting, -1)
+    configure(ROWS_PER_SALT.setting, 5)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)

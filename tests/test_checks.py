@@ -97,11 +97,12 @@ def test_recency_by_time_and_by_date(frame):
     assert rows(by_date) == [("old", date(2025, 1, 8), date(2025, 1, 9))]
 
 
+@pytest.mark.parametrize("copies", [0, 100])
 @pytest.mark.parametrize("grouped", [True, False])
-def test_sequential_values_against_a_sorted_list(frame, as_if_huge, grouped):
+def test_sequential_values_against_a_sorted_list(frame, as_if_huge, grouped, copies):
     chance = random.Random(1)
     data = [(chance.choice(["a", "a", "b", None]), chance.choice([8, None, *range(0, 200, 2)])) for _ in range(300)]
-    data += [("a", 8)] * 100
+    data += [("a", 8)] * copies
     ordered = sorted([(g, v) if grouped else (v,) for g, v in data if v is not None], key=nulls_first)
     expected = [(*b, a[-1]) for a, b in zip(ordered, ordered[1:]) if a[:-1] == b[:-1] and a[-1] + 2 != b[-1]]
     found = quality.check_sequential_values(frame(GROUPED, data), "v", 2, group_by="g" if grouped else ())
@@ -121,15 +122,16 @@ def test_sequential_values_at_the_end_of_the_number_range(frame):
     assert rows(quality.check_sequential_values(frame("v bigint", [top - 1, top, top]), "v")) == [(top, top)]
 
 
+@pytest.mark.parametrize("copies", [0, 40])
 @pytest.mark.parametrize(
     "gaps, in_step, zero_length",
     [("allowed", operator.le, True), ("not_allowed", operator.eq, False), ("required", operator.lt, True)],
 )
-def test_exclusive_ranges_against_a_sorted_list(frame, as_if_huge, gaps, in_step, zero_length):
+def test_exclusive_ranges_against_a_sorted_list(frame, as_if_huge, gaps, in_step, zero_length, copies):
     chance = random.Random(2)
     starts = [chance.randrange(120) for _ in range(150)]
     data = [(chance.choice(["a", "a", None]), start, start + chance.randrange(-1, 4)) for start in starts]
-    data += [("a", 5, 5)] * 40 + [("a", None, 3), ("a", None, None), ("b", 1, None), ("c", 1, 2)]
+    data += [("a", 5, 5)] * copies + [("a", None, 3), ("a", None, None), ("b", 1, None), ("c", 1, 2)]
     ordered = sorted(data, key=nulls_first)
     expected = []
     for (group, lower, upper), following in zip(ordered, [*ordered[1:], None]):

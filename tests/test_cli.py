@@ -53,4 +53,5 @@ def test_stream_and_query(spark, small_data_dir, tmp_path):
     assert main(["query", "deduplicate", "--data", small_data_dir, "--output", landing]) == 0
     assert main(["stream", "quality", "--landing", landing, "--table", table]) == 0
     [(monitored,)] = QualityMonitor(spark, table).result().groupBy().sum("row_count").collect()
-    assert 0 < monitored == spark.read.parquet(landing).count() < read_table(spark, small_data_dir, "price_feed").count()
+    assert monitored == spark.read.parquet(landing).count()
+    assert 0 < monitored < read_table(spark, small_data_dir, "price_feed").count()

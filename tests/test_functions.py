@@ -121,9 +121,10 @@ def test_period_label(evaluate):
 
 
 def test_json_object_accepts_exactly_one_well_formed_object(evaluate):
-    # Made up for the test: the second list is broken on purpose.
+    # Made up for the test: the bad ones are broken on purpose.
     good = ["{}", ' {"a": [1, {"b": 2}]}\n', '{"a": 1, "a": 2}']
-    bad = [None, "", "null", "[]", "[{}]", "5", '{"a":', "{} x", "{}{}", "{},{}", "{}]", "{'a':1}", '{"z":NaN}', "<html>"]
+    bad = [None, "", "null", "[]", "[{}]", "5", "<html>"]
+    bad += ['{"a":', "{} x", "{}{}", "{},{}", "{}]", "{'a':1}", '{"z":NaN}']
     parsed = evaluate("p string", good + bad, json_object("p", ["a"]).isNotNull())
     assert parsed == [True] * len(good) + [False] * len(bad)
 

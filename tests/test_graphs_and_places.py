@@ -79,8 +79,11 @@ def test_places_without_neighbours(frame):
         operators.nearby_pairs(frame(PLACES, []), 0)
 
 
-def test_connected_components_of_a_long_path_and_a_star(frame):
-    edges = [(n, n + 1) for n in range(300)] + [(1_000, n) for n in range(1_001, 1_100)] + [(2_001, 2_000)] * 2
+@pytest.mark.parametrize("edges_per_batch", [1, 10_000])
+def test_connected_components_of_a_long_path_and_a_star(frame, configure, edges_per_batch):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", edges_per_batch)
+    path = itertools.pairwise(random.Random(0).sample(range(-200, 200), 400))
+    edges = [*path, *[(1_000, n) for n in range(1_001, 1_250)], (2_001, 2_000), (2_000, 2_001)]
     labels = dict(rows(operators.connected_components(frame("a int, b int", edges))))
     expected = lowest_connected({node for edge in edges for node in edge}, edges)
     assert labels.keys() == expected.keys()

@@ -18,7 +18,7 @@ def table(spark, tmp_path):
 
 
 def test_merging_touches_only_delivered_months_and_can_be_repeated(frame, table):
-    stored = [bar("A", "2025-01-01", 1.0), *[bar("A", f"2025-02-0{day}", None if day == 3 else 1.0) for day in (1, 2, 3)]]
+    stored = [bar("A", day, 1.0) for day in ("2025-01-01", "2025-02-01", "2025-02-02")] + [bar("A", "2025-02-03", None)]
     price_table.store_prices(table, frame(STOCKS, [*stored, bar(None, "2025-02-01", 1.0)]))
     january = table.read(["2025-01"]).inputFiles()
     deliveries = [

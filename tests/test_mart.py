@@ -73,7 +73,8 @@ def test_clean_tables_are_published_and_a_failed_gate_leaves_the_reports(raw, wa
         "invalid_count",
         "failed_rows",
     ]
-    assert_rows(dirty.summary().groupBy("status").agg(F.count("*"), F.sum("row_count")), [("written", 4, 6), ("blocked", 3, None)])
+    totals = dirty.summary().groupBy("status").agg(F.count("*"), F.sum("row_count"))
+    assert_rows(totals, [("written", 4, 6), ("blocked", 3, None)])
     assert [rows(warehouse.table(name)) for name in REPORT_TABLES] == reports
     with pytest.raises(ChecksFailed, match="weekday"):
         dirty.enforce()
@@ -108,7 +109,9 @@ def test_quarantine_gives_each_row_its_first_fault(raw, warehouse):
         ("B", 1.0, 1.0): "conflict",
         ("B", 1.0, 2.0): "conflict",
     }
-    tables = raw([*stocks, bar("A", MONDAY, None)], [*companies, company("A", city="Other")], [*positions, ("A", 1.0, 2.0)])
+    tables = raw(
+        [*stocks, bar("A", MONDAY, None)], [*companies, company("A", city="Other")], [*positions, ("A", 1.0, 2.0)]
+    )
     build, outcomes = quarantine_and_publish(tables, warehouse, {"A": "a"})
     assert build.published
     for name, faults in {"raw_stocks": stocks, "raw_companies": companies, "raw_locals": positions}.items():

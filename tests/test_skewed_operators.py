@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from sparkmart import operators
-from sparkmart.operators.lookups import BROADCAST_BYTES_SETTING, fits_broadcast
+from sparkmart.operators.lookups import fits_broadcast
 from sparkmart.operators.sliced_window import SLICE, Running, SlicedWindow
+from sparkmart.runtime.session import BROADCAST_BYTES, MEDIAN_ROWS_IN_MEMORY
 from tests.compare import assert_rows, rows
 
 KEYS = ["hot"] * 6 + ["a", "b", "", None]
@@ -41,28 +42,35 @@ def test_salted_join_spreads_the_hot_key(spark, as_if_huge, configure, hot_key):
 
 
 def test_only_a_lookup_that_measures_small_is_broadcast(frame, configure):
-    configure(BROADCAST_BYTES_SETTING, 1_000)
+    configure(BROADCAST_BYTES.setting, 1_000)
     assert fits_broadcast(frame("k string", ["short", None]))
     assert not fits_broadcast(frame("k string", ["long" * 300]))
 
 
-@pytest.mark.parametrize("seed", range(3))
-def test_exact_median(frame, as_if_huge, seed):
-    data = [*skewed_rows(seed), ("single", 1), ("pair", 1), ("pair", 2), ("no values", None)]
+@pytest.mark.parametrize("rows_in_memory, most_listed", [(0, 100), (100, 100), (1_000, 100), (3, 2)])
+def test_exact_medians(frame, as_if_huge, configure, monkeypatch, rows_in_memory, most_listed):
+    configure(MEDIAN_ROWS_IN_MEMORY.setting, rows_in_memory)
+    monkeypatch.setattr("sparkmart.operators.medians._MOST_LISTED_GROUPS", most_listed)
+    pairs = [*skewed_rows(rows_in_memory), ("single", 1), ("pair", 1), ("pair", 2), ("no values", None)]
+    data = [(key, value, number**2) for number, (key, value) in enumerate(pairs)]
     groups = defaultdict(list)
-    for key, value in data:
-        if value is not None:
-            groups[key].append(value)
-    expected = [(key, len(values), statistics.median(values)) for key, values in groups.items()]
-    assert_rows(operators.exact_median(frame("k string, v int", data), "k", "v"), expected)
+    for key, *values in data:
+        groups[key].append(values)
+
+    def median(values):
+        known = [value for value in values if value is not None]
+        return statistics.median(known) if known else None
+
+    expected = [(key, len(group), *map(median, zip(*group))) for key, group in groups.items()]
+    assert_rows(operators.exact_medians(frame("k string, v int, w int", data), "k", v="v", w="w"), expected)
 
 
 def test_exact_median_of_a_whole_table(spark):
-    assert rows(operators.exact_median(spark.range(50_000), [], "id")) == [(50_000, 24_999.5)]
+    assert rows(operators.exact_medians(spark.range(150_000), [], middle="id")) == [(150_000, 74_999.5)]
 
 
-def test_exact_median_of_no_rows(frame):
-    assert rows(operators.exact_median(frame("k string, v int", []), "k", "v")) == []
+def test_exact_medians_of_no_rows(frame):
+    assert rows(operators.exact_medians(frame("k string, v int", []), "k", v="v")) == []
 
 
 @pytest.mark.parametrize("seed", range(3))

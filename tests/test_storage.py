@@ -92,6 +92,14 @@ def test_a_published_version_is_not_written_again(frame, table):
     assert rows(table.read(["d"])) == [("d", 4)]
 
 
+def test_unused_folders_are_those_of_replaced_partitions(frame, table):
+    [replaced] = {path.rpartition("/")[0] for path in table.read(["a"]).inputFiles()}
+    table.write(frame("p string, n int", [("a", 4)]), F.col("p"), replace=["a"])
+    assert table.unused_folders() == []
+    [unused] = table.unused_folders(keep_versions=1)
+    assert replaced.endswith(unused)
+
+
 def test_reading_a_table_that_was_never_written_fails(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         VersionedTable(spark, str(tmp_path)).read()

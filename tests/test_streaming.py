@@ -139,7 +139,8 @@ def test_staged_files_load_once_each(spark, path, tmp_path):
     landing.mkdir()
     job = streaming.StagedFileLoad(spark, path)
     # Made up for the test: the second file has broken lines on purpose.
-    for name, text in {"a.csv": "Date,Open,Close,symbol\n,1,2,É\n,1,2,É\n", "b.csv": ",0,0,first\n\n,3,4,B\n,N/A,1,B"}.items():
+    files = {"a.csv": "Date,Open,Close,symbol\n,1,2,É\n,1,2,É\n", "b.csv": ",0,0,first\n\n,3,4,B\n,N/A,1,B"}
+    for name, text in files.items():
         (landing / name).write_bytes(text.encode("latin-1"))
         crash_then_catch_up(job, streaming.read_file_stream(spark, str(landing)))
     assert_rows(job.result(), [(None, 1.0, 2.0, "É"), (None, 1.0, 2.0, "É"), (None, 3.0, 4.0, "B")])
