@@ -7,6 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparkmart.operators.lookups import join_lookup
 from sparkmart.operators.medians import exact_medians
 from sparkmart.runtime.scratch import spill
 
@@ -28,10 +29,10 @@ def industry_price_index(returns: DataFrame, raw_companies: DataFrame) -> DataFr
 def market_betas(returns: DataFrame, min_days: int = 20) -> DataFrame:
     """Each symbol's least-squares ``beta`` and ``alpha`` against the day's median return of all symbols."""
     returns = spill(returns)
-    # One row per calendar day, whatever the number of symbols.
-    market = F.broadcast(exact_medians(returns, "price_date", market_return="daily_return"))
+    market = spill(exact_medians(returns, "price_date", market_return="daily_return"))
     own, overall = F.col("daily_return"), F.col("market_return")
-    fits = returns.join(market, "price_date").groupBy("symbol").agg(
+    paired = join_lookup(returns, market, "price_date")
+    fits = paired.groupBy("symbol").agg(
         F.count("*").alias("day_count"),
         F.when(_varies(overall), F.regr_slope(own, overall)).alias("beta"),
         F.when(_varies(overall), F.regr_intercept(own, overall)).alias("alpha"),
@@ -41,17 +42,13 @@ def market_betas(returns: DataFrame, min_days: int = 20) -> DataFrame:
 
 def watchlist_correlations(returns: DataFrame, watched: Iterable[str], min_days: int = 20) -> DataFrame:
     """The correlation of each watched symbol with every other symbol, over the days that both have."""
-    # At most one row per watched symbol and calendar day.
-    watched_returns = F.broadcast(
-        returns.where(F.col("symbol").isin(*watched)).withColumnsRenamed(
-            {"symbol": "watched_symbol", "daily_return": "watched_return"}
-        )
-    )
+    renamed = {"symbol": "watched_symbol", "daily_return": "watched_return"}
+    watched_returns = spill(returns.where(F.col("symbol").isin(*watched)).withColumnsRenamed(renamed))
     own, other = F.col("daily_return"), F.col("watched_return")
     # Spelt out, because ``corr`` raises an error on a constant series in ANSI mode.
     pearson = F.try_divide(F.covar_pop(own, other), F.stddev_pop(own) * F.stddev_pop(other))
     return (
-        returns.join(watched_returns, "price_date")
+        join_lookup(returns, watched_returns, "price_date")
         .where(F.col("symbol") != F.col("watched_symbol"))
         .groupBy("watched_symbol", "symbol")
         .agg(F.count("*").alias("day_count"), F.when(_varies(own) & _varies(other), pearson).alias("correlation"))

@@ -12,6 +12,7 @@ from sparkmart.functions.times import month_start, utc_date
 
 # A frequent-items sketch with m counters overestimates by at most this many times n / m.
 _FREQUENT_ITEMS_ERROR_FACTOR = 3.5
+_BRANCHES = 64
 
 
 def monthly_price_quantiles(
@@ -60,13 +61,19 @@ def frequent_symbols(price_feed: DataFrame, min_share: float = 0.005, error: flo
 
     No symbol with that share is missed, and an estimate is off by at most the share ``error`` of the rows.
     """
-    most_results = math.ceil(1 / (min_share - 2 * error))
-    counters = max(most_results, math.ceil(_FREQUENT_ITEMS_ERROR_FACTOR / error))
-    leaders = F.call_function("approx_top_k", F.col("symbol"), F.lit(most_results), F.lit(counters))
+    # Half of the error is left to the sketches, and half to the symbols that miss a branch's leaders.
+    per_branch = math.ceil(2 / error)
+    counters = math.ceil(_FREQUENT_ITEMS_ERROR_FACTOR * per_branch)
+    leaders = F.call_function("approx_top_k", F.col("symbol"), F.lit(per_branch), F.lit(counters))
     return (
         price_feed.where(F.col("symbol").isNotNull())
-        .agg(F.count("*").alias("all_rows"), leaders.alias("leaders"))
-        .select("all_rows", F.inline("leaders").alias("symbol", "row_estimate"))
+        # Sketches are merged in branches, so that no single task receives one from every input task.
+        .groupBy((F.spark_partition_id() % _BRANCHES).alias("branch"))
+        .agg(F.count("*").alias("rows"), leaders.alias("leaders"))
+        .agg(F.sum("rows").alias("all_rows"), F.flatten(F.collect_list("leaders")).alias("leaders"))
+        .select("all_rows", F.inline("leaders").alias("symbol", "rows"))
+        .groupBy("all_rows", "symbol")
+        .agg(F.sum("rows").alias("row_estimate"))
         .where(F.col("row_estimate") >= (min_share - error) * F.col("all_rows"))
         .drop("all_rows")
     )

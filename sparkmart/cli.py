@@ -76,7 +76,7 @@ def full_load(spark: SparkSession, options: argparse.Namespace) -> None:
         options.as_of,
         warehouse,
         _watch_list(options),
-        options.run_id,
+        options.resume,
         options.stop_after,
     ).enforce()
 
@@ -111,7 +111,7 @@ def merge_prices(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     """Reload whole months of the stored price table from the deliveries."""
-    table, progress = _price_table(spark, options), Progress(spark, options.table, options.run_id)
+    table, progress = _price_table(spark, options), Progress(spark, options.table, options.resume)
     price_table.backfill_months(table, read_table(spark, options.data, "price_feed"), options.months, progress)
 
 
@@ -164,7 +164,7 @@ def _watch_list(options: argparse.Namespace) -> dict[str, str]:
 
 def _price_table(spark: SparkSession, options: argparse.Namespace) -> VersionedTable:
     table = VersionedTable(spark, options.table)
-    if table.version() is None:
+    if not table.exists():
         price_table.store_prices(table, price_table.one_bar_per_key(read_table(spark, options.data, "raw_stocks")))
     return table
 
@@ -186,7 +186,7 @@ def _parser() -> argparse.ArgumentParser:
     warehouse.add_argument("--namespace", required=True, help="catalog namespace of the tables")
     warehouse.add_argument("--location", required=True, help="shared folder for the namespace's files")
     watch.add_argument("--watch", nargs="+", default=[], metavar="SYMBOL[:LABEL]", help="columns of the price report")
-    resume.add_argument("--run-id", help="name of the run; give it again to resume after a stop")
+    resume.add_argument("--resume", action="store_true", help="continue the latest run, skipping its finished steps")
     provider = fetch.add_mutually_exclusive_group(required=True)
     provider.add_argument("--data", help=f"{data_help}; its feeds serve as the provider")
     provider.add_argument("--client", metavar="MODULE:FACTORY", help="makes a client of a market-data service")

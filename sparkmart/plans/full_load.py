@@ -35,17 +35,17 @@ def run_full_load(
     as_of: datetime,
     warehouse: Warehouse,
     watch_list: Mapping[str, str] = DEFAULT_WATCH_LIST,
-    run_id: str | None = None,
+    resume: bool = False,
     stop_after: str | None = None,
 ) -> MartBuild:
     """Fetch, stage as CSV, load the raw tables and build the mart.
 
-    Every step replaces its output and is recorded when it is done. After a stop, call again with the same
-    ``run_id``: finished steps are skipped, the fetch included, and a half-done one is done again. Staged
+    Every step replaces its output and is recorded when it is done. After a stop, call again with
+    ``resume``: finished steps are skipped, the fetch included, and a half-done one is done again. Staged
     files are kept under ``_staging`` in the warehouse's location.
     """
     spark, staging = warehouse.spark, f"{warehouse.location}/_staging"
-    progress = Progress(spark, warehouse.location, run_id)
+    progress = Progress(spark, warehouse.location, resume)
 
     def stage_prices() -> None:
         write_staged(fetch_prices(sources.prices, symbols, as_of, period), PRICES, staging)
@@ -59,6 +59,6 @@ def run_full_load(
     def load(layout: Layout) -> None:
         warehouse.replace(layout.table, read_staged(spark, layout, staging, keep_empty_strings=True))
 
-    progress.run_all({step.__name__: step for step in (stage_prices, stage_profiles, stage_locations)})
-    progress.run_all({layout.table: partial(load, layout) for layout in LAYOUTS.values()})
+    progress.run({step.__name__: step for step in (stage_prices, stage_profiles, stage_locations)})
+    progress.run({layout.table: partial(load, layout) for layout in LAYOUTS.values()})
     return build_mart(warehouse.tables(*RAW_TABLES), warehouse, watch_list, progress, stop_after)

@@ -68,7 +68,7 @@ class MartBuild:
         def replace(name: str) -> None:
             self.warehouse.replace(name, builders[name]())
 
-        self.progress.run_all({name: partial(replace, name) for name in builders})
+        self.progress.run({name: partial(replace, name) for name in builders})
         self.tables.update(self.warehouse.tables(*builders))
 
     def passes(self, gate: str, tables: Tables, suite: Sequence[Check]) -> bool:
@@ -93,7 +93,7 @@ def build_mart(
 
     A failed source gate writes no table. A failed transform gate leaves earlier reports as they were. The
     report checks run last and block nothing. ``stop_after`` ends the run after the ``dimensions`` or the
-    ``fact``; passing the same ``progress`` again resumes it.
+    ``fact``; a resumed ``progress`` continues it.
     """
     if stop_after not in (None, *STOPPING_POINTS):
         raise ValueError(f"stop_after must be one of {STOPPING_POINTS}, not {stop_after!r}")

@@ -30,7 +30,7 @@ def one_bar_per_key(raw_stocks: DataFrame) -> DataFrame:
 
 def store_prices(table: VersionedTable, bars: DataFrame) -> None:
     """Replace the whole table with the bars that have a symbol and a time."""
-    table.overwrite(bars.dropna(subset=KEY).select(*PRICES.columns, _unchanged()), bar_month())
+    table.replace(table.partitions(), bars.dropna(subset=KEY).select(*PRICES.columns, _unchanged()), bar_month())
 
 
 def merge_deliveries(table: VersionedTable, price_feed: DataFrame) -> DataFrame:
@@ -47,7 +47,7 @@ def merge_deliveries(table: VersionedTable, price_feed: DataFrame) -> DataFrame:
     action = F.when(F.col("stored").isNull(), "inserted").when(F.col("stored") != F.col("delivered"), "updated")
     merged = stored.join(changes, KEY, "full").withColumn("prices", F.coalesce("delivered", "stored"))
     rows = merged.select("bar_time", "prices.*", "symbol", action.otherwise("unchanged").alias("merge_action"))
-    table.write(rows, bar_month(), replace=months)
+    table.replace(months, rows, bar_month())
 
     other_months = table.read(set(table.partitions()) - months).select(*PRICES.columns, _unchanged())
     return table.read(months).unionByName(other_months)
@@ -61,14 +61,14 @@ def backfill_months(table: VersionedTable, price_feed: DataFrame, months: Sequen
     """
     starts = [datetime.strptime(month, "%Y-%m") for month in months]
     for start in starts:
-        progress.run(f"{start:%Y-%m}", partial(_replace_month, table, price_feed, start))
+        progress.run({f"{start:%Y-%m}": partial(_replace_month, table, price_feed, start)})
 
 
 def _replace_month(table: VersionedTable, price_feed: DataFrame, start: datetime) -> None:
     in_month = in_span("bar_time", start, add_months(start, 1))
     bars = latest_deliveries(price_feed.dropna(subset=KEY).where(in_month), KEY)
     month = f"{start:%Y-%m}"
-    table.write(bars.select(*PRICES.columns, _unchanged()), F.lit(month), replace=[month])
+    table.replace([month], bars.select(*PRICES.columns, _unchanged()), F.lit(month))
 
 
 def _unchanged() -> Column:

@@ -32,7 +32,7 @@ def merge_answers(table: VersionedTable, profile_feed: DataFrame) -> None:
         answers = answers.unionByName(table.read(reopened).select(*answers.columns))
     newest_first = [F.desc("profile_id"), F.desc_nulls_last("version_no")]
     numbered = _number_versions(spill(deduplicate(answers, ["symbol", "fetched_at"], newest_first)))
-    table.write(numbered, F.coalesce(period_label("valid_to", "month"), F.lit(_CURRENT)), replace=reopened)
+    table.replace(reopened, numbered, F.coalesce(period_label("valid_to", "month"), F.lit(_CURRENT)))
 
 
 def read_history(table: VersionedTable) -> DataFrame:

@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import logging
-import re
-import uuid
 from collections.abc import Callable, Mapping
 from functools import partial
 
@@ -19,19 +17,15 @@ log = logging.getLogger(__name__)
 class Progress:
     """Marker files under ``<target>/_runs``, one per finished step.
 
-    Giving the ``run_id`` of the target's latest run resumes that run. Any other id starts from the
-    beginning, because a later run may have replaced what an older one stored.
+    With ``resume`` the target's latest run is continued, if it has one; otherwise a new run begins. Older
+    runs cannot be resumed, because a later one may have replaced what they stored.
     """
 
-    def __init__(self, spark: SparkSession, target: str, run_id: str | None = None):
-        self.run_id = run_id or uuid.uuid4().hex
-        if not re.fullmatch(r"[\w.-]+", self.run_id):
-            raise ValueError(f"a run id holds only letters, digits, dots, dashes and underscores: {run_id!r}")
+    def __init__(self, spark: SparkSession, target: str, resume: bool = False):
         runs = SharedPath(spark, target) / "_runs"
-        latest_number, _, latest_id = max(runs.names(), default="0-").partition("-")
-        number = int(latest_number) + (latest_id != self.run_id)
-        self._folder = runs / f"{number:08d}-{self.run_id}"
-        self.finish("started")
+        latest = max((int(name) for name in runs.names() if name.isdigit()), default=0)
+        self.run_number = latest if resume and latest else latest + 1
+        self._folder = runs / f"{self.run_number:08d}"
 
     def is_finished(self, step: str) -> bool:
         return (self._folder / step).exists()
@@ -39,14 +33,14 @@ class Progress:
     def finish(self, step: str) -> None:
         if not self.is_finished(step):
             (self._folder / step).create_text()
-            log.info("run %s: %s", self.run_id, step)
+            log.info("run %d: %s", self.run_number, step)
 
-    def run(self, step: str, action: Callable[[], object]) -> None:
-        """Do a step unless it is finished. It is marked only afterwards, so it must be safe to repeat."""
-        if not self.is_finished(step):
-            action()
+    def run(self, steps: Mapping[str, Callable[[], object]]) -> None:
+        """Do the unfinished steps side by side. Each is marked only afterwards, so it must be safe to repeat."""
+
+        def do(step: str) -> None:
+            steps[step]()
             self.finish(step)
 
-    def run_all(self, steps: Mapping[str, Callable[[], object]]) -> None:
-        """``run`` independent steps side by side."""
-        side_by_side(self._folder.spark, [partial(self.run, step, action) for step, action in steps.items()])
+        self.finish("started")
+        side_by_side(self._folder.spark, [partial(do, step) for step in steps if not self.is_finished(step)])

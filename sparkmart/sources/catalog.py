@@ -55,7 +55,8 @@ def scan_by_prefix(
     spark: SparkSession, schema: str, prefix: str, exclude: str = "", catalog: str | None = None
 ) -> DataFrame:
     """Read one namespace's tables that start with ``prefix`` as one, with the name in ``source_relation``."""
-    tables = _tables_in(spark, catalog or spark.catalog.currentCatalog(), schema, f"{prefix}%", exclude)
+    found = find_tables(spark, schema, f"{prefix}%", exclude, catalog)
+    tables = [table for table in found if table.namespace.lower() == schema.lower()]
     if not tables:
         raise LookupError(f"no table in {schema} starts with {prefix}")
     return union_relations({table.name.lower(): table.read(spark) for table in tables})

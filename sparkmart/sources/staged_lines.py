@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from sparkmart.functions.csv_fields import parse_value, split_fields, unquote
 from sparkmart.operators.lookups import join_lookup
 from sparkmart.operators.projections import with_computed_once
+from sparkmart.runtime.scratch import spill
 from sparkmart.sources.layouts import Layout
 
 STAGED_ENCODING = "ISO-8859-1"
@@ -24,11 +25,12 @@ INFERRED_TYPES = ("bigint", "double", "timestamp")
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The numbered lines of the files under ``path``. Large files are split among tasks."""
-    return number_lines(with_file_positions(spark.read.text(path, recursiveFileLookup=True)))
+    # Stored, because two scans of the same files need not divide them into the same tasks.
+    return _number(spill(_with_row_ids(with_file_positions(spark.read.text(path, recursiveFileLookup=True)))))
 
 
 def with_file_positions(text: DataFrame) -> DataFrame:
-    """Add to a batch or stream of the ``text`` source what ``number_lines`` needs."""
+    """The rows of the ``text`` source as ``line_bytes``, with their file and the start of their split."""
     return text.select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
@@ -36,13 +38,19 @@ def with_file_positions(text: DataFrame) -> DataFrame:
     )
 
 
-def number_lines(positioned: DataFrame) -> DataFrame:
-    """Number the lines of each file, by counting the lines of each split rather than by sorting them.
+def number_batch_lines(batch: DataFrame) -> DataFrame:
+    """The numbered lines of one batch of a ``with_file_positions`` stream, whose tasks are fixed."""
+    return _number(_with_row_ids(batch))
 
-    A split is always read in file order by one task, so its row ids are consecutive, also on a retry.
-    """
+
+def _with_row_ids(positioned: DataFrame) -> DataFrame:
+    """A split is read in file order by one task, so its ids are consecutive, and the same on a retry."""
+    return positioned.withColumn("row_id", F.monotonically_increasing_id())
+
+
+def _number(lines: DataFrame) -> DataFrame:
+    """Number the lines of each file by counting the lines of its splits rather than by sorting them."""
     split = ["file_name", "split_start"]
-    lines = positioned.withColumn("row_id", F.monotonically_increasing_id())
     splits = lines.groupBy(*split).agg(F.max("row_id").alias("last_id"), F.count("*").alias("lines"))
     last_line_no = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split_start"))
     offsets = splits.select(*split, (last_line_no - F.col("last_id")).alias("offset"))

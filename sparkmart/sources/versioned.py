@@ -1,24 +1,23 @@
-"""A Parquet table that is changed all at once or not at all.
+"""A Parquet table whose partitions are replaced all at once or not at all.
 
-Overwriting Parquet deletes the old files before the new ones are complete, so a stop in between loses
+Overwriting Parquet deletes the old files before the new ones are in place, so a stop in between loses
 rows. Here every change is written to a new folder and then published by one small file that lists the
-folders in force. Nothing is overwritten, and untouched partitions are not copied.
+folder in force for each partition. Nothing is overwritten, and untouched partitions are not copied.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sparkmart.runtime.actions import literal_frame
 from sparkmart.runtime.files import SharedPath
 
-WHOLE_TABLE = "all"
-
 _PARTITION = "part"
 
 
@@ -30,84 +29,72 @@ class VersionedTable:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = path
         self._root = SharedPath(spark, path)
 
-    def version(self, before: int | None = None) -> int | None:
-        """The newest published version, or the newest below ``before``; ``None`` if there is none."""
-        return max((number for number in self._versions() if before is None or number < before), default=None)
+    def exists(self) -> bool:
+        return self._listing_file(0).exists()
 
     def partitions(self) -> list[str]:
         """The labels of the partitions that hold rows."""
-        return sorted(self._listing(self.version())["folders"])
+        return sorted(self._newest_listing()["folders"])
 
-    def read(self, partitions: Collection[str] | None = None, version: int | None = None) -> DataFrame:
-        """The rows of the newest or a given version. Only the files of ``partitions`` are listed and read."""
-        version = self.version() if version is None else version
-        if version is None:
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The table's rows. Only the files of ``partitions``, if given, are listed and read."""
+        listing = self._newest_listing()
+        if "schema" not in listing:
             raise FileNotFoundError(f"no table has been published at {self._root.uri}")
-        listing = self._listing(version)
-        paths = [
-            (self._root / folder).uri
-            for label, folders in listing["folders"].items()
-            if partitions is None or label in partitions
-            for folder in folders
-        ]
         schema = StructType.fromJson(listing["schema"])
-        if not paths:
-            return self.spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).limit(0)
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def write(
-        self,
-        df: DataFrame,
-        partition: Column | None = None,
-        replace: Collection[str] = (),
-        version: int | None = None,
+        folders = [folder for label, folder in listing["folders"].items() if partitions is None or label in partitions]
+        if not folders:
+            return literal_frame(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(*[(self._root / folder).uri for folder in folders])
+
+    def replace(
+        self, partitions: Collection[str], df: DataFrame, partition: Column, batch_id: int | None = None
     ) -> None:
-        """Empty the partitions in ``replace`` and add the rows of ``df``, each to its ``partition``.
+        """Replace ``partitions`` by the rows of ``df``, which may be derived from them.
 
-        ``df`` may read this table. A stream passes its batch number as ``version``: a version that is
-        published already is skipped, so a replayed batch changes nothing.
+        Each row goes to the partition that ``partition`` labels: a replaced one or a new one. A stream passes
+        its ``batch_id``, and a batch that is published already is skipped.
         """
-        current = self.version()
-        if version is None:
-            version = 0 if current is None else current + 1
-        elif current is not None and version <= current:
+        listing = self._newest_listing()
+        if batch_id is not None and batch_id <= listing["batch_id"]:
             return
+        version = listing["version"] + 1
         data = f"data/{version}-{uuid.uuid4().hex}"
-        labelled = df.withColumn(_PARTITION, F.lit(WHOLE_TABLE) if partition is None else partition)
-        labelled.write.parquet((self._root / data).uri, partitionBy=_PARTITION)
-
-        folders = {label: kept for label, kept in self._listing(current)["folders"].items() if label not in replace}
-        for label, folder in self._partition_folders(data).items():
-            folders.setdefault(label, []).append(folder)
-        self._listing_file(version).create_text(json.dumps({"schema": df.schema.jsonValue(), "folders": folders}))
-
-    def overwrite(self, df: DataFrame, partition: Column | None = None, version: int | None = None) -> None:
-        """Replace all rows."""
-        self.write(df, partition, self.partitions(), version)
-
-    def unused_folders(self, keep_versions: int = 2) -> list[str]:
-        """The folders that none of the newest versions reads. They can be removed while nobody writes.
-
-        A stream needs the two newest versions to replay its last batch.
-        """
-        listings = [self._listing(version)["folders"] for version in self._versions()[-keep_versions:]]
-        in_use = {folder for listing in listings for folders in listing.values() for folder in folders}
-        written = [f"data/{name}" for name in (self._root / "data").names()]
-        stored = [folder for data in written for folder in self._partition_folders(data).values()]
-        return [(self._root / folder).uri for folder in stored if folder not in in_use]
+        df.withColumn(_PARTITION, partition).write.parquet((self._root / data).uri, partitionBy=_PARTITION)
+
+        written = self._partition_folders(data)
+        kept = {label: folder for label, folder in listing["folders"].items() if label not in partitions}
+        if clashes := sorted(written.keys() & kept.keys()):
+            raise ValueError(f"rows were given for partitions that are not being replaced: {clashes}")
+        listing.update(version=version, schema=df.schema.jsonValue(), folders=kept | written)
+        if batch_id is not None:
+            listing["batch_id"] = batch_id
+        self._listing_file(version).create_text(json.dumps(listing))
+
+    def unused_folders(self) -> list[str]:
+        """The folders that only older versions read. They can be removed while no job uses the table."""
+        written = [self._partition_folders(f"data/{name}") for name in (self._root / "data").names()]
+        stored = {folder for folders in written for folder in folders.values()}
+        return sorted((self._root / folder).uri for folder in stored - set(self._newest_listing()["folders"].values()))
+
+    def _newest_listing(self) -> dict:
+        # Versions count up from 0, so the newest is found by bisection instead of by listing them all.
+        def is_absent(version: int) -> bool:
+            return not self._listing_file(version).exists()
+
+        beyond = 1
+        while not is_absent(beyond):
+            beyond *= 2
+        newest = bisect_left(range(beyond), True, key=is_absent) - 1
+        if newest < 0:
+            return {"version": -1, "batch_id": -1, "folders": {}}
+        return json.loads(self._listing_file(newest).read_text())
 
-    def _versions(self) -> list[int]:
-        return [int(name.removesuffix(".json")) for name in (self._root / "versions").names() if name.endswith(".json")]
+    def _listing_file(self, version: int) -> SharedPath:
+        return self._root / "versions" / f"{version:010d}.json"
 
     def _partition_folders(self, data: str) -> dict[str, str]:
         names = (name.partition("=") for name in (self._root / data).names())
         return {label: f"{data}/{column}={label}" for column, _, label in names if column == _PARTITION}
-
-    def _listing(self, version: int | None) -> dict:
-        return {"folders": {}} if version is None else json.loads(self._listing_file(version).read_text())
-
-    def _listing_file(self, version: int) -> SharedPath:
-        return self._root / "versions" / f"{version:010d}.json"

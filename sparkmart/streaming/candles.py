@@ -21,7 +21,6 @@ class HourlyCandles(IntradayJob):
         return priced.select("feed_id", "fetched_at", "symbol", "bar_time", "close_price", "volume")
 
     def fold(self, bars: DataFrame, periods: list[str], batch_id: int) -> None:
-        table = self.table("candles")
         tick = F.struct("bar_time", "feed_id", "close_price")
         candles = bars.select(
             "symbol",
@@ -33,20 +32,10 @@ class HourlyCandles(IntradayJob):
             F.coalesce("volume", F.lit(0)).alias("total_volume"),
             F.lit(1).alias("bar_count"),
         )
-        if table.version() is not None:
-            candles = table.read(periods).unionByName(candles)
-        combined = candles.groupBy("symbol", "hour_start").agg(
-            F.min("first_tick").alias("first_tick"),
-            F.max("last_tick").alias("last_tick"),
-            F.max("highest_price").alias("highest_price"),
-            F.min("lowest_price").alias("lowest_price"),
-            F.sum("total_volume").alias("total_volume"),
-            F.sum("bar_count").alias("bar_count"),
-        )
-        table.write(combined, period_label("hour_start", self.period), replace=periods, version=batch_id)
+        self.merge("candles", periods, candles, _combine, period_label("hour_start", self.period), batch_id)
 
     def result(self) -> DataFrame:
-        candles = self.table("candles").read()
+        candles = self.merged_table("candles").read()
         return candles.select(
             "symbol",
             "hour_start",
@@ -57,3 +46,14 @@ class HourlyCandles(IntradayJob):
             "total_volume",
             "bar_count",
         )
+
+
+def _combine(candles: DataFrame) -> DataFrame:
+    return candles.groupBy("symbol", "hour_start").agg(
+        F.min("first_tick").alias("first_tick"),
+        F.max("last_tick").alias("last_tick"),
+        F.max("highest_price").alias("highest_price"),
+        F.min("lowest_price").alias("lowest_price"),
+        F.sum("total_volume").alias("total_volume"),
+        F.sum("bar_count").alias("bar_count"),
+    )

@@ -46,19 +46,16 @@ class DeliveryJob(StreamJob):
 
     def first_deliveries(self, rows: DataFrame, extent: BatchExtent, stores: Sequence[str]) -> DataFrame:
         """One row per delivery that no earlier batch has recorded in any of the tables ``stores``."""
-        earlier = [
-            table.read(extent.arrival_periods, version).select("feed_id")
-            for table in map(self.table, stores)
-            if (version := table.version(before=extent.batch_id)) is not None
-        ]
-        if not earlier:
+        if extent.batch_id == 0:
             return rows.distinct()
+        tables = map(self.appended_table, stores)
+        earlier = [table.read(extent.arrival_periods, extent.batch_id).select("feed_id") for table in tables]
         seen = concat_frames(earlier).where(F.col("feed_id").between(extent.lowest_id, extent.highest_id))
         return rows.distinct().join(seen, "feed_id", "left_anti")
 
     def record(self, store: str, deliveries: DataFrame, batch_id: int) -> None:
         """Append deliveries to a table in which ``first_deliveries`` can find them."""
-        self.table(store).write(deliveries, period_label("fetched_at", self.period), version=batch_id)
+        self.appended_table(store).append(deliveries, period_label("fetched_at", self.period), batch_id)
 
 
 class IntradayJob(DeliveryJob):

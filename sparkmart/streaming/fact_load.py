@@ -43,8 +43,8 @@ class FactLoad(DeliveryJob):
         side_by_side(self.spark, [partial(self.record, *pair, batch_id) for pair in zip(stores, [facts, refused])])
 
     def result(self) -> DataFrame:
-        return self.table("facts").read().drop("fetched_at")
+        return self.appended_table("facts").read().drop("fetched_at")
 
     def quarantined(self) -> DataFrame:
         """The refused deliveries, whole, with their ``reason``."""
-        return self.table("quarantine").read()
+        return self.appended_table("quarantine").read()

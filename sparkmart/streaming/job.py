@@ -2,24 +2,24 @@
 
 Bars can be weeks late and must still count, so no watermark could ever free a state store. The jobs keep
 their state in partitioned tables instead, and each batch reads only the partitions that it can affect.
-A table's version is the number of the batch that wrote it, which makes a replayed batch harmless.
+Every write carries the number of its batch, which makes a replayed batch harmless.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable, Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from sparkmart.sources.versioned import VersionedTable
+from sparkmart.streaming.append_table import AppendTable
 
 
 class StreamJob(ABC):
     """A job whose tables and saved progress live together under ``path``."""
 
-    output_mode = "append"
-
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
@@ -29,8 +29,7 @@ class StreamJob(ABC):
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
         return (
             self.prepare(stream)
-            .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self.apply)
+            .writeStream.foreachBatch(self.apply)
             .option("checkpointLocation", f"{self.path}/progress")
             .trigger(**trigger)
             .start()
@@ -40,9 +39,6 @@ class StreamJob(ABC):
         """Process everything that has arrived, then stop."""
         self.start(stream).awaitTermination()
 
-    def table(self, name: str) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.path}/{name}")
-
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the job that is declared on the stream itself."""
         return stream
@@ -54,3 +50,28 @@ class StreamJob(ABC):
     @abstractmethod
     def result(self) -> DataFrame:
         """The job's output so far."""
+
+    def appended_table(self, name: str) -> AppendTable:
+        return AppendTable(self.spark, f"{self.path}/{name}")
+
+    def merged_table(self, name: str) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.path}/{name}")
+
+    def merge(
+        self,
+        name: str,
+        affected: Collection[str],
+        new_rows: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        partition: Column,
+        batch_id: int,
+    ) -> None:
+        """Replace a table's ``affected`` partitions by what ``combine`` makes of their rows and the new ones."""
+        table = self.merged_table(name)
+        rows = table.read(affected).select(*new_rows.columns).union(new_rows) if table.exists() else new_rows
+        table.replace(affected, combine(rows), partition, batch_id)
+
+    @staticmethod
+    def labels(batch: DataFrame, partition: Column) -> list[str]:
+        """The partitions that a batch's rows belong to."""
+        return [str(label) for (label,) in batch.select(partition).distinct().collect()]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmart.operators.ranking import deduplicate
@@ -10,17 +10,27 @@ from sparkmart.streaming.job import StreamJob
 
 
 class LatestPrices(StreamJob):
-    """Keeps one row per symbol. A revision replaces its bar; an older bar never replaces a newer one."""
+    """Keeps one row per symbol. A revision replaces its bar; an older bar never replaces a newer one.
+
+    Symbols are hashed into ``buckets`` partitions, so a batch of a few symbols rewrites little of the table.
+    Their number must not change between runs.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, buckets: int = 128):
+        super().__init__(spark, path)
+        self.buckets = buckets
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         priced = stream.dropna(subset=["symbol", "bar_time", "close_price"])
         return priced.select("symbol", "bar_time", "close_price", "fetched_at", "feed_id")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        prices = self.table("prices")
-        candidates = batch if prices.version() is None else prices.read().unionByName(batch)
-        newest_first = [F.desc("bar_time"), F.desc("fetched_at"), F.desc("feed_id")]
-        prices.overwrite(deduplicate(candidates, "symbol", newest_first), version=batch_id)
+        bucket = F.pmod(F.xxhash64("symbol"), F.lit(self.buckets))
+        self.merge("prices", self.labels(batch, bucket), batch, _newest, bucket, batch_id)
 
     def result(self) -> DataFrame:
-        return self.table("prices").read()
+        return self.merged_table("prices").read()
+
+
+def _newest(prices: DataFrame) -> DataFrame:
+    return deduplicate(prices, "symbol", [F.desc("bar_time"), F.desc("fetched_at"), F.desc("feed_id")])

@@ -5,41 +5,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmart.functions.times import period_start
+from sparkmart.functions.times import period_label, period_start
 from sparkmart.streaming.job import StreamJob
 
 
 class QualityMonitor(StreamJob):
-    """Grades each hour of arrival: missing keys or negative prices fail, missing prices or delays warn.
-
-    The state is one row per hour whatever the volume, so Spark's state store holds all of it.
-    """
-
-    output_mode = "complete"
+    """Grades each hour of arrival: missing keys or negative prices fail, missing prices or delays warn."""
 
     def __init__(self, spark: SparkSession, path: str, late_after_minutes: int = 15):
         super().__init__(spark, path)
         self.late_after_minutes = late_after_minutes
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
         due = F.timestamp_add("minute", F.lit(self.late_after_minutes), "bar_time")
-        counts = stream.groupBy(period_start("fetched_at", "hour").alias("hour_start")).agg(
-            F.count("*").alias("row_count"),
-            F.count_if(F.col("symbol").isNull() | F.col("bar_time").isNull()).alias("missing_key_count"),
-            F.count_if(F.col("close_price").isNull()).alias("missing_price_count"),
-            F.count_if(F.col("close_price") < 0).alias("negative_price_count"),
-            F.count_if((F.col("bar_interval") == "live") & (F.col("fetched_at") > due)).alias("late_count"),
-        )
+        counted = {
+            "row_count": F.lit(True),
+            "missing_key_count": F.col("symbol").isNull() | F.col("bar_time").isNull(),
+            "missing_price_count": F.col("close_price").isNull(),
+            "negative_price_count": F.col("close_price") < 0,
+            "late_count": (F.col("bar_interval") == "live") & (F.col("fetched_at") > due),
+        }
         status = (
             F.when(F.greatest("missing_key_count", "negative_price_count") > 0, "fail")
             .when(F.greatest("missing_price_count", "late_count") > 0, "warn")
             .otherwise("pass")
         )
-        return counts.withColumn("status", status)
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        # A replayed batch is written again, to the same effect: Spark saves its state only as the batch is read.
-        self.table("verdicts").overwrite(batch.repartition(1))
+        def add_up(hours: DataFrame) -> DataFrame:
+            totals = hours.groupBy("hour_start").agg(*[F.sum(name).alias(name) for name in counted])
+            return totals.withColumn("status", status)
+
+        counts = batch.groupBy(period_start("fetched_at", "hour").alias("hour_start")).agg(
+            *[F.count_if(condition).alias(name) for name, condition in counted.items()]
+        )
+        months = self.labels(batch, period_label("fetched_at", "month"))
+        self.merge("verdicts", months, counts, add_up, period_label("hour_start", "month"), batch_id)
 
     def result(self) -> DataFrame:
-        return self.table("verdicts").read()
+        return self.merged_table("verdicts").read()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkmart.functions.times import period_label, period_number
@@ -24,25 +24,26 @@ class FeedSessions(IntradayJob):
         return super().prepare(stream).select("feed_id", "fetched_at", "symbol", "bar_time")
 
     def fold(self, bars: DataFrame, periods: list[str], batch_id: int) -> None:
-        table = self.table("sessions")
-        # The bars of one gap-long slot belong together, so however densely a symbol is polled, the window
-        # below sees only a few rows of it per hour.
+        # The bars of one gap-long slot belong together, so however densely a symbol is polled, only a few
+        # of its rows per hour reach the window that links spells.
         slot = F.floor(period_number("bar_time", "minute") / self.gap_minutes)
         single_bars = bars.select("symbol", slot, "bar_time", "bar_time", F.lit(1))
         spells = _combine(single_bars.toDF("symbol", "spell", "first_bar_time", "last_bar_time", "bar_count"))
-        reopened = [label for label in table.partitions() if periods and label >= min(periods)]
-        if reopened:
-            spells = table.read(reopened).unionByName(spells)
+        reopened = [label for label in self.merged_table("sessions").partitions() if periods and label >= min(periods)]
+        self.merge("sessions", reopened, spells, self._link, period_label(self._open_until(), self.period), batch_id)
 
-        open_until = F.timestamp_add("minute", F.lit(self.gap_minutes), "last_bar_time")
+    def result(self) -> DataFrame:
+        return self.merged_table("sessions").read()
+
+    def _link(self, spells: DataFrame) -> DataFrame:
+        """Join each symbol's spells that overlap or lie within the gap of each other."""
         in_order = Window.partitionBy("symbol").orderBy("first_bar_time")
-        reached = F.max(open_until).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        reached = F.max(self._open_until()).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         marked = spells.withColumn("after_break", F.col("first_bar_time") > reached)
-        sessions = _combine(marked.withColumn("spell", F.count_if("after_break").over(in_order)))
-        table.write(sessions, period_label(open_until, self.period), replace=reopened, version=batch_id)
+        return _combine(marked.withColumn("spell", F.count_if("after_break").over(in_order)))
 
-    def result(self) -> DataFrame:
-        return self.table("sessions").read()
+    def _open_until(self) -> Column:
+        return F.timestamp_add("minute", F.lit(self.gap_minutes), "last_bar_time")
 
 
 def _combine(spells: DataFrame) -> DataFrame:

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmart.sources.layouts import PRICES, Layout
-from sparkmart.sources.staged_lines import REJECT_COLUMNS, STAGED_ENCODING, number_lines, parse_lines
+from sparkmart.sources.staged_lines import REJECT_COLUMNS, STAGED_ENCODING, number_batch_lines, parse_lines
 from sparkmart.streaming.job import StreamJob
 
 
 class StagedFileLoad(StreamJob):
-    """Appends each file exactly once. Loaded and rejected lines are published together, in one write."""
+    """Appends each file exactly once. Loaded and rejected lines are separated in a single write."""
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout = PRICES, encoding: str = STAGED_ENCODING):
         super().__init__(spark, path)
@@ -19,13 +19,13 @@ class StagedFileLoad(StreamJob):
         self.encoding = encoding
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        lines = parse_lines(number_lines(batch), self.layout, self.encoding)
+        lines = parse_lines(number_batch_lines(batch), self.layout, self.encoding)
         outcome = F.when(F.col("reason").isNull(), "loaded").otherwise("rejected")
-        self.table(self.layout.table).write(lines, outcome, version=batch_id)
+        self.appended_table(self.layout.table).append(lines, outcome, batch_id)
 
     def result(self) -> DataFrame:
-        return self.table(self.layout.table).read(["loaded"]).select(*self.layout.columns)
+        return self.appended_table(self.layout.table).read(["loaded"]).select(*self.layout.columns)
 
     def rejected(self) -> DataFrame:
         """The lines that did not load, with their file, line number and reason."""
-        return self.table(self.layout.table).read(["rejected"]).select(*REJECT_COLUMNS)
+        return self.appended_table(self.layout.table).read(["rejected"]).select(*REJECT_COLUMNS)

@@ -74,14 +74,14 @@ def test_a_client_is_asked_from_the_executors_and_retried(spark):
 
 def test_a_stopped_load_resumes_without_the_provider(sources, warehouse):
     arguments = (["A", "B"], "5d", AS_OF, warehouse, {"A": "a"})
-    stopped = run_full_load(sources, *arguments, run_id="night", stop_after="dimensions")
+    stopped = run_full_load(sources, *arguments, stop_after="dimensions")
     assert set(stopped.tables) == {"dim_company", "dim_locals", "dim_datetime"}
     # Made up for the test: what a stop in the middle of writing the fact table leaves behind.
     half_written = Path(warehouse.location, "stored_table=fct_stock", "part-0.parquet")
     half_written.parent.mkdir()
     half_written.write_bytes(b"PAR1")
 
-    resumed = run_full_load(MarketSources(None, None, None), *arguments, run_id="night")
+    resumed = run_full_load(MarketSources(None, None, None), *arguments, resume=True)
     facts = [("A", "2025-06-23 00:00:00+00", 3.0), ("B", "2025-06-27 23:59:59.5+00", None)]
     assert resumed.published and "source_gate" not in resumed.verdicts
     assert resumed.tables["dim_company"].inputFiles() == stopped.tables["dim_company"].inputFiles()
@@ -108,6 +108,20 @@ def test_futures_replace_the_database_table(frame, sources, connections):
     assert_rows(stored, [(at("2025-06-23"), 3.0, "A"), (at("2025-06-27 23:59:59.5"), None, "B")])
 
 
+def test_rows_doubled_by_a_repeated_task_are_noticed_and_replaced(spark, frame, monkeypatch):
+    database, closes = Database(IN_PROCESS_URL), frame("n int", [1, 2])
+    count = Database.row_count
+
+    def insert_again_once(self, *arguments):
+        monkeypatch.setattr(Database, "row_count", count)
+        closes.write.jdbc(self.url, "doubled", "append")
+        return count(self, *arguments)
+
+    monkeypatch.setattr(Database, "row_count", insert_again_once)
+    database.replace("doubled", closes)
+    assert_rows(database.read(spark, "doubled"), [(1,), (2,)])
+
+
 def test_database_settings_come_from_the_environment():
     # The address and credentials are made up for the test.
     environment = {"SPARKMART_DB_URL": "jdbc:postgresql://db.example/x", "SPARKMART_DB_PASSWORD": "made-up"}

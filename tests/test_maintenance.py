@@ -49,7 +49,7 @@ def test_a_restarted_backfill_skips_finished_months(spark, frame, table, tmp_pat
     def backfill(close, months):
         times = ["2024-10-05", "2024-11-05", "2024-12-31 23:59", "2025-02-01"]
         feed = frame(PRICE_FEED_SCHEMA, [delivery(n, "A", time, close) for n, time in enumerate(times)])
-        price_table.backfill_months(table, feed, months, Progress(spark, str(tmp_path), "winter"))
+        price_table.backfill_months(table, feed, months, Progress(spark, str(tmp_path), resume=True))
 
     backfill(2.0, ["2024-11"])
     backfill(3.0, ["2024-11", "2024-12", "2025-01"])

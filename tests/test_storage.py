@@ -1,5 +1,4 @@
 import dataclasses
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +10,8 @@ from sparkmart.sources import catalog
 from sparkmart.sources.versioned import VersionedTable
 from tests.compare import assert_rows, rows
 
+LABELLED = "p string, n int"
+
 
 def test_spilled_rows_live_in_the_shared_folder(spark, frame):
     spilled = spill(frame("n int", [1]))
@@ -68,36 +69,32 @@ def test_column_values_of_a_table_that_may_be_missing(spark, frame, warehouse):
 @pytest.fixture
 def table(spark, frame, tmp_path):
     stored = VersionedTable(spark, str(tmp_path))
-    stored.write(frame("p string, n int", [("a", 1), ("b", 2), ("c", 3)]), F.col("p"))
+    stored.replace([], frame(LABELLED, [("a", 1), ("b", 2), ("c", 3)]), F.col("p"))
     return stored
 
 
-def test_a_write_replaces_some_partitions_and_adds_to_others(frame, table):
-    table.write(frame("p string, n int", [("a", 4), ("c", 5)]), F.col("p"), replace=["a", "b"])
-    assert_rows(table.read(), [("a", 4), ("c", 3), ("c", 5)])
-    assert table.partitions() == ["a", "c"]
+def test_replacing_partitions_can_also_empty_and_add_some(frame, table):
+    before = table.read()
+    table.replace(["a", "b"], frame(LABELLED, [("a", 4), ("d", 5)]), F.col("p"))
+    assert_rows(table.read(), [("a", 4), ("c", 3), ("d", 5)])
+    assert table.partitions() == ["a", "c", "d"]
     assert rows(table.read(["b"])) == []
-    assert rows(table.read(["b"], version=0)) == [("b", 2)]
+    assert_rows(before, [("a", 1), ("b", 2), ("c", 3)])
+    assert [folder.rpartition("=")[2] for folder in table.unused_folders()] == ["a", "b"]
 
 
-def test_a_failed_write_leaves_the_table_as_it_was(table):
+def test_a_failed_change_leaves_the_table_as_it_was(frame, table):
     with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
-        table.overwrite(table.read().withColumn("n", 1 / (F.col("n") - 3)), F.col("p"))
+        table.replace(table.partitions(), table.read().withColumn("n", 1 / (F.col("n") - 3)), F.col("p"))
+    with pytest.raises(ValueError, match="not being replaced"):
+        table.replace(["a"], frame(LABELLED, [("b", 9)]), F.col("p"))
     assert_rows(table.read(), [("a", 1), ("b", 2), ("c", 3)])
 
 
-def test_a_published_version_is_not_written_again(frame, table):
-    for _ in range(2):
-        table.write(frame("p string, n int", [("d", 4)]), F.col("p"), version=1)
-    assert rows(table.read(["d"])) == [("d", 4)]
-
-
-def test_unused_folders_are_those_of_replaced_partitions(frame, table):
-    [replaced] = {path.rpartition("/")[0] for path in table.read(["a"]).inputFiles()}
-    table.write(frame("p string, n int", [("a", 4)]), F.col("p"), replace=["a"])
-    assert table.unused_folders() == []
-    [unused] = table.unused_folders(keep_versions=1)
-    assert replaced.endswith(unused)
+def test_a_published_batch_is_not_applied_again(table):
+    for batch_id in (0, 0, 1, 2, 2, 3):
+        table.replace(["a"], table.read(["a"]).withColumn("n", F.col("n") * 2), F.col("p"), batch_id)
+    assert rows(table.read(["a"])) == [("a", 16)]
 
 
 def test_reading_a_table_that_was_never_written_fails(spark, tmp_path):
@@ -105,8 +102,11 @@ def test_reading_a_table_that_was_never_written_fails(spark, tmp_path):
         VersionedTable(spark, str(tmp_path)).read()
 
 
-def test_only_the_latest_run_is_resumed(spark, tmp_path: Path):
+def test_a_resumed_run_repeats_only_unfinished_steps(spark, tmp_path):
     done = []
-    for run_id in ("monday", "monday", "tuesday", "monday"):
-        Progress(spark, str(tmp_path), run_id).run("step", lambda: done.append(run_id))
-    assert done == ["monday", "tuesday", "monday"]
+    steps = {"first": lambda: done.append("first"), "second": lambda: done.append("second")}
+    Progress(spark, str(tmp_path), resume=True).run(steps)
+    with pytest.raises(ZeroDivisionError):
+        Progress(spark, str(tmp_path)).run({**steps, "second": lambda: 1 / 0})
+    Progress(spark, str(tmp_path), resume=True).run(steps)
+    assert sorted(done[:2]) == done[2:] == ["first", "second"]

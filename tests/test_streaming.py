@@ -6,6 +6,7 @@ from pyspark.errors import StreamingQueryException
 from sparkmart import streaming
 from sparkmart.sources.layouts import PRICE_FEED_SCHEMA
 from sparkmart.sources.versioned import VersionedTable
+from sparkmart.streaming.append_table import AppendTable
 from tests.builders import COMPANIES, at, company, delivery
 from tests.compare import assert_rows, rows
 
@@ -60,18 +61,12 @@ def test_fact_load(spark, frame, path, run):
     assert_rows(reasons, [(2, "negative_price"), (3, "no_time"), (4, "no_company")])
 
 
-@pytest.mark.parametrize("lost_table", ["seen", "candles"])
-def test_a_stop_between_the_two_writes_of_a_batch(spark, frame, path, monkeypatch, lost_table):
+@pytest.mark.parametrize("lost_write", [(AppendTable, "append"), (VersionedTable, "replace")])
+def test_a_stop_between_the_two_writes_of_a_batch(spark, frame, path, monkeypatch, lost_write):
     job = streaming.HourlyCandles(spark, path)
     batch = job.prepare(frame(PRICE_FEED_SCHEMA, [live(1, "2025-06-02 10:00")]))
-    write = VersionedTable.write
-
-    def write_all_but_one(table, *arguments, **options):
-        if not table.path.endswith(lost_table):
-            write(table, *arguments, **options)
-
     with monkeypatch.context() as patch:
-        patch.setattr(VersionedTable, "write", write_all_but_one)
+        patch.setattr(*lost_write, lambda *arguments: None)
         job.apply(batch, 0)
     job.apply(batch, 0)
     job.apply(batch, 1)
