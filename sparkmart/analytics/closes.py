@@ -11,13 +11,14 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from sparkmart.functions.columns import not_null
 from sparkmart.functions.times import month_start, utc_date
 from sparkmart.operators.ranking import top_per_group
 
 
 def daily_closes(raw_stocks: DataFrame) -> DataFrame:
     """Each symbol's last positive ``close_price`` per UTC ``price_date``, the highest on ties."""
-    bars = raw_stocks.where(F.col("symbol").isNotNull() & F.col("bar_time").isNotNull() & (F.col("close_price") > 0))
+    bars = raw_stocks.where(not_null("symbol", "bar_time") & (F.col("close_price") > 0))
     last_close = F.max(F.struct("bar_time", "close_price"))["close_price"]
     return bars.groupBy("symbol", utc_date("bar_time").alias("price_date")).agg(last_close.alias("close_price"))
 

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparkmart.functions.columns import not_null
 from sparkmart.functions.times import month_start, utc_date
 
 # A frequent-items sketch with m counters overestimates by at most this many times n / m.
@@ -21,7 +22,7 @@ def monthly_price_quantiles(
     """Closes that occur in the month, each within ``rank_error`` times its rows of the asked rank."""
     estimate = F.percentile_approx("close_price", [percent / 100 for percent in percents], math.ceil(1 / rank_error))
     monthly = (
-        raw_stocks.where(F.col("bar_time").isNotNull() & F.col("close_price").isNotNull())
+        raw_stocks.where(not_null("bar_time", "close_price"))
         .groupBy(month_start("bar_time").alias("month_start"))
         .agg(F.count("*").alias("price_count"), estimate.alias("quantiles"))
     )
@@ -38,7 +39,7 @@ def symbol_coverage(raw_stocks: DataFrame, precision: int = 14) -> DataFrame:
     # Hashed first, because the sketch would skip an empty symbol.
     sketch = F.hll_sketch_agg(F.xxhash64("symbol"), precision)
     daily = (
-        raw_stocks.where(F.col("symbol").isNotNull() & F.col("bar_time").isNotNull())
+        raw_stocks.where(not_null("symbol", "bar_time"))
         .groupBy(utc_date("bar_time").alias("day"))
         .agg(F.count("*").alias("row_count"), sketch.alias("symbols"))
     )

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Iterable
 from datetime import datetime
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column
@@ -37,6 +39,11 @@ def as_condition(condition: ColumnOrSql | None) -> Column:
     return F.expr(condition) if isinstance(condition, str) else condition
 
 
+def not_null(*columns: ColumnOrName) -> Column:
+    """Whether all the columns have a value. Unlike ``dropna``, this filter is pushed down to scans."""
+    return reduce(operator.and_, map(F.isnotnull, columns))
+
+
 def as_list(columns: ColumnOrName | Iterable[ColumnOrName]) -> list:
     """One column or several, as a list."""
     return [columns] if isinstance(columns, (str, Column)) else list(columns)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkmart.functions.columns import as_list, names_except, quoted
+from sparkmart.functions.columns import as_list, names_except, not_null, quoted
 from sparkmart.operators.sliced_window import Running, SlicedWindow
 
 
@@ -30,7 +30,7 @@ def asof_join(
 
     # Right rows go first at equal times. Left rows take their partition's number as their turn, so that
     # even copies of one row can be divided among slices.
-    updates = right.dropna(subset=[*keys, quoted(right_time)]).select(
+    updates = right.where(not_null(*keys, quoted(right_time))).select(
         *keys,
         F.col(quoted(right_time)).alias("_time"),
         F.lit(-1).alias("_turn"),

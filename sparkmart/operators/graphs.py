@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import batched
 
 import numpy as np
@@ -62,15 +62,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     edges = spill(_between_nodes(edges))
     while not edges.isEmpty():
-        merge = spill(_merge_locally(edges, seed=len(merges)))
-        broadcast = fits_broadcast(merge)
-        merges.append((merge, broadcast))
-        edges = spill(_between_nodes(_relabel(_relabel(edges, "a", merge, broadcast), "b", merge, broadcast)))
-    components = merges[0][0] if merges else edges.toDF("node", "component")
-    for merge, broadcast in merges[1:]:
-        components = _relabel(components, "component", merge, broadcast)
-        components = components if broadcast else spill(components)
-    return components.select("node", "component")
+        merges.append(spill(_merge_locally(edges, seed=len(merges))))
+        edges = spill(_between_nodes(to_components(edges, ["a", "b"], merges[-1])))
+    components = merges.pop() if merges else edges.toDF("node", "component")
+    for merge in reversed(merges):
+        components = spill(to_components(merge, ["component"], components))
+    return components
+
+
+def to_components(df: DataFrame, columns: Sequence[str], labels: DataFrame) -> DataFrame:
+    """Replace the nodes in ``columns`` by their component; a node without a label is its own."""
+    broadcast = fits_broadcast(labels)
+    for column in columns:
+        joined = join_lookup(df, labels.toDF(column, "_component"), column, "left", broadcast)
+        df = joined.withColumn(column, F.coalesce("_component", column)).select(*df.columns)
+    return df
 
 
 def _between_nodes(edges: DataFrame) -> DataFrame:
@@ -84,22 +90,18 @@ def _merge_locally(edges: DataFrame, seed: int) -> DataFrame:
     def merge_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in batched(batches, _BATCHES_PER_CHUNK):
             a, b, lot_a, lot_b = pa.Table.from_batches(chunk).columns
-            ends = np.column_stack([np.concatenate([lot_a, lot_b]), np.concatenate([a, b])])
-            nodes, index = np.unique(ends, axis=0, return_inverse=True)
-            root = np.arange(len(nodes))
-            left, right = np.split(index.ravel(), 2)
+            nodes, first, index = np.unique(np.concatenate([a, b]), return_index=True, return_inverse=True)
+            lots = np.concatenate([lot_a, lot_b])[first]
+            by_lot = np.argsort(lots)
+            nodes, lots, root = nodes[by_lot], lots[by_lot], np.arange(len(nodes))
+            left, right = np.split(np.argsort(by_lot)[index], 2)
             while (left != right).any():
                 np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
                 while (root[root] != root).any():
                     root = root[root]
                 left, right = root[left], root[right]
-            yield pa.record_batch([nodes[:, 1], nodes[root, 0], nodes[root, 1]], ["node", "lot", "root"])
+            yield pa.record_batch([nodes, lots[root], nodes[root]], ["node", "lot", "root"])
 
-    lots = [F.xxhash64(F.lit(seed), end).alias(f"lot_{end}") for end in "ab"]
-    offers = edges.select("a", "b", *lots).mapInArrow(merge_chunks, "node bigint, lot bigint, root bigint")
+    hashes = [F.xxhash64(F.lit(seed), end).alias(f"lot_{end}") for end in "ab"]
+    offers = edges.select("a", "b", *hashes).mapInArrow(merge_chunks, "node bigint, lot bigint, root bigint")
     return offers.groupBy("node").agg(F.min_by("root", "lot").alias("component"))
-
-
-def _relabel(df: DataFrame, column: str, merge: DataFrame, broadcast: bool) -> DataFrame:
-    joined = join_lookup(df, merge.toDF(column, "_merged"), column, "left", broadcast)
-    return joined.withColumn(column, F.coalesce("_merged", column)).drop("_merged")

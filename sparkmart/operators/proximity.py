@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkmart.functions.geo import EARTH_RADIUS_KM, cartesian_km, chord_km, haversine_distance
-from sparkmart.operators.graphs import connected_components
+from sparkmart.operators.graphs import connected_components, to_components
 from sparkmart.operators.lookups import fits_broadcast, join_lookup
 from sparkmart.operators.ranking import top_per_group
 from sparkmart.operators.unions import concat_frames
@@ -35,7 +35,7 @@ def nearby_pairs(places: DataFrame, radius_km: float, places_per_task: int = 256
     multiple of the result. A crowded cube's residents are divided into parts that different tasks serve.
     """
     side = 2.001 * _reach(radius_km)
-    located = places.select("id", "lat", "lon", cartesian_km("lat", "lon").alias("point"))
+    located = spill(places.select("id", "lat", "lon")).withColumn("point", cartesian_km("lat", "lon"))
     residents = located.withColumn("cube", _cube(F.col("point"), side)).drop("point")
     visitors = _visit_cubes(located, "cube", F.col("point"), side).drop("point")
 
@@ -74,44 +74,47 @@ def proximity_clusters(places: DataFrame, radius_km: float, points_per_cell: int
     if EARTH_RADIUS_KM / side >= _CELLS_PER_AXIS / 2:
         raise ValueError(f"a radius of {radius_km} km is too small to number the cells; use 0.011 or more")
     located = spill(places.select("id", cartesian_km("lat", "lon").alias("point")))
-    links = _linked_cells(located.select("point").distinct(), side, reach, points_per_cell)
-    components = connected_components(links.select(*[_number(F.col(end)).alias(end) for end in "ab"]))
-
-    in_cells = located.select("id", _number(_cube(F.col("point"), side)).alias("node"))
-    labelled = join_lookup(in_cells, components, "node", "left")
-    members = spill(labelled.select("id", F.coalesce("component", "node").alias("component")))
-    clusters = members.groupBy("component").agg(
-        F.min("id").alias("cluster_id"), F.count("*").alias("cluster_size")
-    )
-    return join_lookup(members, clusters, "component").drop("component")
-
-
-def _linked_cells(points: DataFrame, side: float, reach: float, limit: int) -> DataFrame:
-    """The pairs ``(a, b)`` of cells that hold two points within ``reach`` of each other.
-
-    Neighbouring cells are compared by up to ``limit`` points each. If that finds no link and a cell may
-    hold more, both are halved along every axis and the halves that are still in reach are compared, until
-    every pair is settled exactly.
+    points = located.select("point").distinct()
+    neighbours = _neighbouring_cells(_cell_points(points, side, points_per_cell))
+    pairs = neighbours.withColumns({end: _number(F.col(f"cell_{end}")) for end in "ab"})
+    links, unsettled = _compare_cells(pairs, side, reach, points_per_cell)
+    components = connected_components(links)
+
+    in_cells = located.select("id", _number(_cube(F.col("point"), side)).alias("cluster"))
+    members = spill(to_components(in_cells, ["cluster"], components))
+    if not unsettled.isEmpty():
+        # Inside a crowd, nearly all such pairs are connected through other cells already.
+        apart = to_components(unsettled, ["a", "b"], components).where(F.col("a") != F.col("b"))
+        hidden_links = _search_halves(apart, points, side, reach, points_per_cell)
+        members = spill(to_components(members, ["cluster"], connected_components(hidden_links)))
+    clusters = members.groupBy("cluster").agg(F.min("id").alias("cluster_id"), F.count("*").alias("cluster_size"))
+    return join_lookup(members, clusters, "cluster").drop("cluster")
+
+
+def _compare_cells(pairs: DataFrame, side: float, reach: float, limit: int) -> tuple[DataFrame, DataFrame]:
+    """Compare pairs of cells by the up to ``limit`` points that each lists.
+
+    Returns the links ``(a, b)`` found, and the unlinked pairs whose unlisted points might still link them.
     """
-    cells = _cell_points(points, side, limit)
-    pairs = _neighbouring_cells(cells).withColumns({"a": F.col("cell_a"), "b": F.col("cell_b")})
-    touching = F.exists("points_a", lambda p: F.exists("points_b", lambda q: _distance(p, q) <= reach))
+    linked = F.exists("points_a", lambda p: F.exists("points_b", lambda q: _distance(p, q) <= reach))
     crowded = F.greatest(F.size("points_a"), F.size("points_b")) >= limit
-    links = []
-    while True:
-        in_reach = pairs.where(_cell_gap(F.col("cell_a"), F.col("cell_b")) * side <= reach)
-        verdicts = spill(
-            in_reach.select("a", "b", "cell_a", "cell_b", touching.alias("linked"), crowded.alias("crowded"))
-        )
-        links.append(verdicts.where("linked").select("a", "b"))
-        unsettled = verdicts.where("crowded AND NOT linked").join(links[-1], ["a", "b"], "left_anti")
-        if side < _SMALLEST_CELL_KM or unsettled.isEmpty():
-            return concat_frames(links)
+    in_reach = pairs.where(_cell_gap(F.col("cell_a"), F.col("cell_b")) * side <= reach)
+    compared = spill(in_reach.select("a", "b", "cell_a", "cell_b", linked.alias("linked"), crowded.alias("crowded")))
+    return compared.where("linked").select("a", "b"), compared.where("crowded AND NOT linked")
+
+
+def _search_halves(unsettled: DataFrame, points: DataFrame, side: float, reach: float, limit: int) -> DataFrame:
+    """Settle pairs of crowded cells exactly, by halving them until all halves in reach list all their points."""
+    found = [unsettled.select("a", "b").limit(0)]
+    while side > _SMALLEST_CELL_KM and not unsettled.isEmpty():
         needed = unsettled.select(F.explode(F.array("cell_a", "cell_b")).alias("cell")).distinct()
         in_cells = points.withColumn("cell", _cube(F.col("point"), side))
         points = spill(join_lookup(in_cells, needed, "cell", "left_semi").select("point"))
         side /= 2
-        pairs = _halves(unsettled, _cell_points(points, side, limit))
+        links, unsettled = _compare_cells(_halves(unsettled, _cell_points(points, side, limit)), side, reach, limit)
+        unsettled = unsettled.join(links.distinct(), ["a", "b"], "left_anti")
+        found.append(links)
+    return concat_frames(found)
 
 
 def _cell_points(points: DataFrame, side: float, limit: int) -> DataFrame:

@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparkmart.functions.columns import not_null
 from sparkmart.functions.times import add_months, in_span, period_label
 from sparkmart.operators.ranking import deduplicate
 from sparkmart.plans.progress import Progress
@@ -30,7 +31,7 @@ def one_bar_per_key(raw_stocks: DataFrame) -> DataFrame:
 
 def store_prices(table: VersionedTable, bars: DataFrame) -> None:
     """Replace the whole table with the bars that have a symbol and a time."""
-    table.replace(table.partitions(), bars.dropna(subset=KEY).select(*PRICES.columns, _unchanged()), bar_month())
+    table.replace(table.partitions(), bars.where(not_null(*KEY)).select(*PRICES.columns, _unchanged()), bar_month())
 
 
 def merge_deliveries(table: VersionedTable, price_feed: DataFrame) -> DataFrame:
@@ -39,7 +40,7 @@ def merge_deliveries(table: VersionedTable, price_feed: DataFrame) -> DataFrame:
     Only the months that have deliveries are rewritten, and all of them are published at once.
     ``merge_action`` tells whether this merge ``inserted`` or ``updated`` a row, or left it ``unchanged``.
     """
-    deliveries = price_feed.dropna(subset=KEY)
+    deliveries = price_feed.where(not_null(*KEY))
     months = {month for (month,) in deliveries.select(bar_month()).distinct().collect()}
     prices = F.struct("open_price", "close_price")
     stored = table.read(months).select(*KEY, prices.alias("stored"))
@@ -66,7 +67,7 @@ def backfill_months(table: VersionedTable, price_feed: DataFrame, months: Sequen
 
 def _replace_month(table: VersionedTable, price_feed: DataFrame, start: datetime) -> None:
     in_month = in_span("bar_time", start, add_months(start, 1))
-    bars = latest_deliveries(price_feed.dropna(subset=KEY).where(in_month), KEY)
+    bars = latest_deliveries(price_feed.where(not_null(*KEY)).where(in_month), KEY)
     month = f"{start:%Y-%m}"
     table.replace([month], bars.select(*PRICES.columns, _unchanged()), F.lit(month))
 

@@ -13,6 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkmart.functions.columns import not_null
 from sparkmart.functions.times import period_label
 from sparkmart.operators.unions import concat_frames
 from sparkmart.runtime.actions import side_by_side
@@ -62,7 +63,7 @@ class IntradayJob(DeliveryJob):
     """A job that folds each intraday bar exactly once into its table."""
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.where(F.col("bar_interval") == "live").dropna(subset=["symbol", "bar_time"])
+        return stream.where(F.col("bar_interval") == "live").where(not_null("symbol", "bar_time"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         extent = self.extent(batch, batch_id)

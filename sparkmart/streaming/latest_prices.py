@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkmart.functions.columns import not_null
 from sparkmart.operators.ranking import deduplicate
 from sparkmart.streaming.job import StreamJob
 
@@ -21,7 +22,7 @@ class LatestPrices(StreamJob):
         self.buckets = buckets
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        priced = stream.dropna(subset=["symbol", "bar_time", "close_price"])
+        priced = stream.where(not_null("symbol", "bar_time", "close_price"))
         return priced.select("symbol", "bar_time", "close_price", "fetched_at", "feed_id")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
