@@ -9,13 +9,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from sparkmart.plans.ingest import Symbols, fetch_prices, fetch_profiles, load_lines
+from sparkmart.plans.ingest import Symbols, fetch_prices, fetch_profiles
 from sparkmart.plans.mart import RAW_TABLES, MartBuild, build_mart
 from sparkmart.plans.models import DEFAULT_WATCH_LIST
 from sparkmart.plans.progress import Progress
 from sparkmart.sources.csv_files import read_staged, write_staged
 from sparkmart.sources.layouts import COMPANIES, LAYOUTS, LOCALS, PRICES, Layout
 from sparkmart.sources.providers import PriceProvider, ProfileProvider
+from sparkmart.sources.staged_lines import REJECT_COLUMNS, parse_lines
 from sparkmart.sources.warehouse import Warehouse
 
 
@@ -54,7 +55,9 @@ def run_full_load(
         write_staged(fetch_profiles(sources.profiles, symbols), COMPANIES, staging)
 
     def stage_locations() -> None:
-        write_staged(load_lines(sources.location_lines, LOCALS, warehouse, table="kept_locals"), LOCALS, staging)
+        parsed = parse_lines(sources.location_lines, LOCALS)
+        write_staged(parsed.where("reason IS NULL"), LOCALS, staging)
+        warehouse.replace(LOCALS.rejects_table, parsed.where("reason IS NOT NULL").select(*REJECT_COLUMNS))
 
     def load(layout: Layout) -> None:
         warehouse.replace(layout.table, read_staged(spark, layout, staging, keep_empty_strings=True))

@@ -62,10 +62,10 @@ def scan_by_prefix(
     return union_relations({table.name.lower(): table.read(spark) for table in tables})
 
 
-def write_shards(warehouse: Warehouse, df: DataFrame, shard_name: Column) -> dict[str, int]:
-    """Store ``df`` as one table per value of ``shard_name``, such as one per month; returns row counts."""
+def write_shards(warehouse: Warehouse, df: DataFrame, shard_name: Column) -> None:
+    """Store ``df`` as one table per value of ``shard_name``, such as one per month."""
     names = [name for (name,) in df.select(shard_name).distinct().collect()]
-    return warehouse.replace_routed(df, shard_name, dict.fromkeys(names, df.columns))
+    warehouse.replace_routed(df, shard_name, dict.fromkeys(names, df.columns))
 
 
 def stored_column_values(

@@ -26,6 +26,10 @@ class Layout:
     def columns(self) -> list[str]:
         return [field.column for field in self.fields]
 
+    @property
+    def rejects_table(self) -> str:
+        return f"{self.table}_rejected"
+
 
 SYMBOL = Field("symbol", "symbol", "string")
 

@@ -59,32 +59,26 @@ class Warehouse:
         stored = side_by_side(self.spark, [partial(self.replace, name, df) for name, df in frames.items()])
         return dict(zip(frames, stored))
 
-    def replace_routed(
-        self, df: DataFrame, route: Column, columns: Mapping[str, Sequence[str]]
-    ) -> dict[str, int]:
-        """Replace several tables in one pass over ``df`` and return their row counts.
-
-        ``route`` names each row's table, and ``columns`` lists each table's columns.
-        """
-        if not columns:
-            return {}
-        schema_files = {name: self._schema_file(name) for name in columns}
-        counts = Observation()
-        routed = df.withColumn(_ROUTE, route).observe(
-            counts, *[F.count_if(F.col(_ROUTE) == name).alias(name) for name in columns]
-        )
+    def replace_routed(self, df: DataFrame, route: Column, columns: Mapping[str, Sequence[str]]) -> None:
+        """Replace several tables in one pass: ``route`` names each row's, and ``columns`` lists each one's."""
+        for name in columns:
+            _check_name(name)
         self._create_namespace()
+        observation = Observation()
+        routed = df.withColumn(_ROUTE, route).observe(observation, F.collect_set(_ROUTE).alias("filled"))
         routed.write.option("partitionOverwriteMode", "dynamic").parquet(self.location, "overwrite", _ROUTE)
-        row_counts = counts.get
-        for name, kept in columns.items():
-            if row_counts[name]:
-                schema = StructType([df.schema[column] for column in kept]).toNullable()
-                schema_files[name].create_text(schema.json())
+        filled = set(observation.get["filled"])
+
+        def publish(name: str) -> None:
+            own_columns = df.select(*map(quoted, columns[name]))
+            if name in filled:
+                self._schema_file(name).create_text(own_columns.schema.toNullable().json())
                 self.spark.sql(f"DROP TABLE IF EXISTS {self._qualified(name)}")
                 self._register(name)
             else:
-                self.replace(name, df.select(*map(quoted, kept)).limit(0))
-        return row_counts
+                self.replace(name, own_columns.limit(0))
+
+        side_by_side(self.spark, [partial(publish, name) for name in columns])
 
     def _register(self, name: str) -> None:
         schema_file = self._schema_file(name)
@@ -103,6 +97,10 @@ class Warehouse:
         return f"{quoted(self.namespace)}.{quoted(name)}"
 
     def _folder(self, name: str) -> str:
-        if not re.fullmatch(r"[a-z0-9_]+", name):
-            raise ValueError(f"a table name holds only lower-case letters, digits and underscores: {name!r}")
+        _check_name(name)
         return f"{self.location.rstrip('/')}/{_ROUTE}={name}"
+
+
+def _check_name(name: str) -> None:
+    if not re.fullmatch(r"[a-z0-9_]+", name):
+        raise ValueError(f"a table name holds only lower-case letters, digits and underscores: {name!r}")

@@ -43,7 +43,7 @@ def test_a_table_is_found_without_its_catalog_entry(frame, warehouse):
 
 def test_scans_find_tables_by_pattern_and_prefix(spark, frame, warehouse):
     shards = frame("shard string", ["day_01", "day_02", "day_03", "dayx04", "day_100", "night_01"])
-    assert set(catalog.write_shards(warehouse, shards, F.col("shard")).values()) == {1}
+    catalog.write_shards(warehouse, shards, F.col("shard"))
     warehouse.replace("day_05", frame("extra int", [5]))
     shards.createOrReplaceTempView("day_99")
 
