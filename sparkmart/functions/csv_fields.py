@@ -45,5 +45,5 @@ def parse_value(text: Column, type_name: str) -> Column:
         number = text.try_cast("double")
         return F.when(text.rlike(_DECIMAL) & (F.abs(number) < float("inf")), number)
     if type_name in ("timestamp", "timestamp_ntz"):
-        return F.when(text.rlike(_ZONED_TIME), to_utc(text.try_cast("timestamp")))
+        return F.when(text.rlike(_ZONED_TIME), to_utc(text.try_cast("timestamp_ltz")))
     raise ValueError(f"CSV fields cannot be read as {type_name}")

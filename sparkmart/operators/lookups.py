@@ -12,6 +12,7 @@ from sparkmart.functions.columns import as_list, quoted
 from sparkmart.runtime.actions import pin
 from sparkmart.runtime.session import BROADCAST_BYTES, ROWS_PER_SALT, shuffle_partitions
 
+_PROBES_PER_SALT = 256
 _ROW_OVERHEAD_BYTES = 32
 _FIELD_BYTES = 16
 _VARIABLE_WIDTH = (StringType, BinaryType, VariantType, ArrayType, MapType, StructType)
@@ -71,9 +72,14 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str) ->
 
 
 def _hot_keys(rows: DataFrame, key: Column) -> DataFrame:
-    """The keys to salt: at most one per shuffle partition, as no further key can exceed a fair share."""
+    """The keys to salt: at most one per shuffle partition, as no further key can exceed a fair share.
+
+    Their sizes are estimated from a random probe of the rows. That steers only how the work is spread.
+    """
     spark = rows.sparkSession
     partitions, rows_per_salt = shuffle_partitions(spark), ROWS_PER_SALT.value(spark)
-    salts = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(partitions))
-    counts = rows.groupBy(key.alias("_hot_key")).count().where(F.col("count") > rows_per_salt)
+    probes_per_salt = min(_PROBES_PER_SALT, rows_per_salt)
+    probes = rows.select(key.alias("_hot_key")).sample(probes_per_salt / rows_per_salt, seed=0)
+    counts = probes.groupBy("_hot_key").count().where(F.col("count") > probes_per_salt)
+    salts = F.least(F.ceil(F.col("count") / probes_per_salt), F.lit(partitions))
     return pin(counts.orderBy(F.desc("count")).limit(partitions).select("_hot_key", salts.alias("_salts")))

@@ -90,7 +90,7 @@ class SlicedWindow:
         inside = F.lead(self._point) if self._look_ahead else F.lag(self._point)
         cut = self._cut(0 if self._look_ahead else -1)
         window = Window.partitionBy(*self._partition).orderBy(*self._order)
-        return F.coalesce(inside.over(window), F.when(self._in_group(cut), cut))
+        return F.coalesce(inside.over(window), F.when(self._same_group(cut, self._point), cut))
 
     def accumulate(self, sliced: DataFrame, **outputs: Running) -> DataFrame:
         """Add one column per running aggregate; it is null where there is nothing to aggregate."""
@@ -134,7 +134,7 @@ class SlicedWindow:
 
         def is_cut(probe: Column, index: Column) -> Column:
             step_before = F.get("probes", index - _PROBES_PER_SLICE + 1)
-            return ((index + 1) % _PROBES_PER_SLICE == 0) & (self._group(probe) == self._group(step_before))
+            return ((index + 1) % _PROBES_PER_SLICE == 0) & self._same_group(probe, step_before)
 
         in_order = probes.agg(F.sort_array(F.collect_list(self._point)).alias("probes"))
         return pin(in_order.select(F.filter("probes", is_cut).alias("cuts")))
@@ -147,5 +147,5 @@ class SlicedWindow:
         """The keys of a point as a struct, in which nulls compare as equal."""
         return F.struct(F.lit(0).alias("_any"), *[point[name].alias(name) for name in self._keys])
 
-    def _in_group(self, cut: Column) -> Column:
-        return self._group(cut) == self._group(self._point)
+    def _same_group(self, a: Column, b: Column) -> Column:
+        return self._group(a) == self._group(b) if self._keys else F.lit(True)

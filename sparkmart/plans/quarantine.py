@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from sparkmart.functions.times import utc_date
 from sparkmart.operators.lookups import join_lookup
 from sparkmart.operators.projections import with_utc_times
-from sparkmart.operators.unions import union_relations
+from sparkmart.operators.unions import concat_frames
 from sparkmart.plans.mart import MartBuild, build_mart
 from sparkmart.plans.models import DEFAULT_WATCH_LIST
 from sparkmart.quality.measures import Tables
@@ -76,10 +76,17 @@ def quarantine_and_publish(
     stocks = screen_stocks(raw["raw_stocks"], _kept(companies))
     screened = {"raw_stocks": stocks, "raw_companies": companies, "raw_locals": positions}
     faulty = {f"{name}_quarantine": rows.where(F.col("outcome") != KEPT) for name, rows in screened.items()}
-    warehouse.replace_all(faulty)
+    quarantined = warehouse.replace_all(faulty)
     build = build_mart({name: _kept(rows) for name, rows in screened.items()}, warehouse, watch_list)
-    outcomes = union_relations(screened, include=["outcome"], source_column_name="table_name")
-    return Publication(build, outcomes.groupBy("table_name", "outcome").agg(F.count("*").alias("row_count")))
+    counts = [_count_outcomes(name, raw[name], rows) for name, rows in zip(screened, quarantined.values())]
+    return Publication(build, concat_frames(counts))
+
+
+def _count_outcomes(name: str, raw_table: DataFrame, quarantined: DataFrame) -> DataFrame:
+    """Whatever is not in quarantine was kept, so the raw rows need not be screened again."""
+    faults = quarantined.groupBy("outcome").count()
+    kept = raw_table.groupBy().count().select(F.lit(KEPT), F.col("count") - quarantined.groupBy().count().scalar())
+    return faults.union(kept).select(F.lit(name), "*").toDF("table_name", "outcome", "row_count").where("row_count > 0")
 
 
 def _kept(screened: DataFrame) -> DataFrame:

@@ -6,9 +6,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sparkmart.analytics import closes, comovement, companies, sketches
+from sparkmart.analytics import closes, comovement, companies, reconciliation, sketches
 from sparkmart.analytics.outliers import price_spikes
-from sparkmart.analytics.reconciliation import reconcile_fetches
 from sparkmart.learning.industries import classify_industries
 from sparkmart.learning.segments import risk_segments
 from sparkmart.learning.volatility import forecast_moves
@@ -87,7 +86,17 @@ def resolve_symbol_renames(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fetch_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day and provider host, how many requests failed and what share of the bars sent has arrived."""
-    return reconcile_fetches(**read_tables(spark, data_dir, "fetch_log", "price_feed"))
+    return reconciliation.reconcile_fetches(**read_tables(spark, data_dir, "fetch_log", "price_feed"))
+
+
+def unfetched_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The symbols and spans for which every request failed, and which therefore need fetching again."""
+    return reconciliation.unfetched_windows(read_table(spark, data_dir, "fetch_log"))
+
+
+def missing_trading_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The holes in each symbol's loaded history that no weekend or holiday of its exchange explains."""
+    return reconciliation.missing_trading_days(**read_tables(spark, data_dir, "raw_stocks", "tickers"))
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

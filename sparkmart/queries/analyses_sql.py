@@ -151,3 +151,26 @@ FROM (
     GROUP BY 1, 2
 )
 """
+
+UNFETCHED_WINDOWS_SQL = """
+SELECT symbol, window_start, window_end, count(*) AS attempt_count, max(started_at) AS last_tried_at,
+       last(http_status ORDER BY started_at, request_id) AS last_status
+FROM fetch_log ANTI JOIN (FROM fetch_log WHERE http_status = 200) USING (symbol, window_start, window_end)
+WHERE symbol IS NOT NULL AND window_start < window_end
+GROUP BY ALL
+"""
+
+MISSING_TRADING_DAYS_SQL = """
+WITH traded AS (
+    SELECT symbol, bar_time::DATE AS price_date, min(exchange_code) AS exchange_code
+    FROM raw_stocks JOIN tickers USING (symbol) WHERE bar_time IS NOT NULL GROUP BY 1, 2
+), trading_days AS (
+    SELECT exchange_code, price_date FROM traded GROUP BY 1, 2
+    QUALIFY 2 * count(*) >= max(count(*)) OVER (PARTITION BY exchange_code)
+), lives AS (
+    SELECT symbol, exchange_code, min(price_date) AS first_date, max(price_date) AS last_date FROM traded GROUP BY 1, 2
+)
+SELECT symbol, exchange_code, price_date
+FROM lives JOIN trading_days USING (exchange_code) WHERE price_date BETWEEN first_date AND last_date
+EXCEPT SELECT symbol, exchange_code, price_date FROM traded
+"""

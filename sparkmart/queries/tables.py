@@ -116,6 +116,7 @@ def column_values(spark: SparkSession, data_dir: str, default: Sequence[str] | N
     """The 50 symbols with the most priced bars, or the ``default`` ones before any prices are loaded."""
     stocks = read_table(spark, data_dir, "raw_stocks") if has_table(spark, data_dir, "raw_stocks") else None
     top = stored_column_values(spark, stocks, "symbol", default, max_records=50, where="close_price IS NOT NULL")
+    # The window sees only the 50 rows that are left.
     position = F.row_number().over(Window.orderBy(F.desc("row_count"), "value"))
     return top.select(position.alias("position"), "value", "row_count")
 

@@ -18,6 +18,11 @@ class SharedPath:
     def __truediv__(self, name: str) -> SharedPath:
         return SharedPath(self.spark, f"{self.uri.rstrip('/')}/{name}")
 
+    def absolute(self) -> SharedPath:
+        """The same path in full, with its file system's scheme."""
+        file_system, path = self._resolve()
+        return SharedPath(self.spark, file_system.makeQualified(path).toString())
+
     def exists(self) -> bool:
         file_system, path = self._resolve()
         return file_system.exists(path)

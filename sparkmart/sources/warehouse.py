@@ -6,7 +6,6 @@ import json
 import re
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -21,7 +20,6 @@ from sparkmart.runtime.scratch import scratch_folder
 _ROUTE = "stored_table"
 
 
-@dataclass(frozen=True)
 class Warehouse:
     """Parquet tables in ``namespace``, with their files under ``location``.
 
@@ -29,9 +27,11 @@ class Warehouse:
     can fill several tables.
     """
 
-    spark: SparkSession
-    namespace: str
-    location: str
+    def __init__(self, spark: SparkSession, namespace: str, location: str):
+        self.spark = spark
+        self.namespace = namespace
+        # In full, because the catalog would resolve a relative path against its own folder.
+        self.location = SharedPath(spark, location).absolute().uri
 
     @classmethod
     def scratch(cls, spark: SparkSession, label: str = "mart") -> Warehouse:
@@ -98,7 +98,7 @@ class Warehouse:
 
     def _folder(self, name: str) -> str:
         _check_name(name)
-        return f"{self.location.rstrip('/')}/{_ROUTE}={name}"
+        return f"{self.location}/{_ROUTE}={name}"
 
 
 def _check_name(name: str) -> None:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sparkmart.analytics import closes, comovement, companies, sketches
 from sparkmart.analytics.outliers import price_spikes
+from sparkmart.analytics.reconciliation import missing_trading_days
 from sparkmart.queries import analyses
 from tests.builders import ANSWERS, COMPANIES, STOCKS, answer, at, bar, company
 from tests.compare import assert_rows, rows
@@ -85,6 +86,14 @@ def test_renames_follow_the_lowest_successor(frame):
     )
 
 
+def test_a_holiday_is_no_missing_trading_day(frame):
+    days = {"A": (1, 2, 3, 5), "B": (1, 2, 5), "C": (1, 5), "late": (5,), "abroad": (1, 5), "unlisted": (1, 5)}
+    bars = [bar(symbol, f"2025-01-0{day}", None) for symbol in days for day in days[symbol]]
+    listed = [(symbol, "home") for symbol in ("A", "B", "C", "C", "late")] + [("abroad", "away")]
+    missing = missing_trading_days(frame(STOCKS, bars), frame("symbol string, exchange_code string", listed))
+    assert rows(missing) == [("C", "home", date(2025, 1, 2))]
+
+
 def test_estimated_quantiles_are_close_in_rank(spark, data_dir):
     bars = pd.read_parquet(f"{data_dir}/raw_stocks.parquet").dropna(subset=["bar_time", "close_price"])
     months = {month.start_time.date(): group for month, group in bars.groupby(bars.bar_time.dt.to_period("M"))}

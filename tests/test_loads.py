@@ -1,5 +1,4 @@
 import dataclasses
-from pathlib import Path
 
 import pytest
 
@@ -72,12 +71,12 @@ def test_a_client_is_asked_from_the_executors_and_retried(spark):
         fetch_prices(dataclasses.replace(provider, attempts=1), ["A"], AS_OF).collect()
 
 
-def test_a_stopped_load_resumes_without_the_provider(sources, warehouse):
+def test_a_stopped_load_resumes_without_the_provider(sources, warehouse, tmp_path):
     arguments = (["A", "B"], "5d", AS_OF, warehouse, {"A": "a"})
     stopped = run_full_load(sources, *arguments, stop_after="dimensions")
     assert set(stopped.tables) == {"dim_company", "dim_locals", "dim_datetime"}
     # Made up for the test: what a stop in the middle of writing the fact table leaves behind.
-    half_written = Path(warehouse.location, "stored_table=fct_stock", "part-0.parquet")
+    half_written = tmp_path / "warehouse" / "stored_table=fct_stock" / "part-0.parquet"
     half_written.parent.mkdir()
     half_written.write_bytes(b"PAR1")
 

@@ -1,4 +1,4 @@
-import dataclasses
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from sparkmart.runtime.actions import side_by_side
 from sparkmart.runtime.scratch import spill
 from sparkmart.sources import catalog
 from sparkmart.sources.versioned import VersionedTable
+from sparkmart.sources.warehouse import Warehouse
 from tests.compare import assert_rows, rows
 
 LABELLED = "p string, n int"
@@ -33,11 +34,11 @@ def test_replacing_a_table_changes_rows_and_columns(frame, warehouse):
         warehouse.replace("../t", frame("a int", []))
 
 
-def test_a_table_is_found_without_its_catalog_entry(frame, warehouse):
+def test_a_table_is_found_without_its_catalog_entry(frame, warehouse, tmp_path):
     warehouse.replace("t", frame("a int", [1]))
     both = frame("name string, a int, b int", [("x", 1, 2), ("y", 3, 4)])
     warehouse.replace_routed(both, F.col("name"), {"x": ["a"], "y": ["b"]})
-    elsewhere = dataclasses.replace(warehouse, namespace=f"{warehouse.namespace}_new")
+    elsewhere = Warehouse(warehouse.spark, f"{warehouse.namespace}_new", os.path.relpath(tmp_path / "warehouse"))
     assert [rows(table) for table in elsewhere.tables("t", "x", "y").values()] == [[(1,)], [(1,)], [(4,)]]
 
 
