@@ -44,14 +44,17 @@ def watchlist_correlations(returns: DataFrame, watched: Iterable[str], min_days:
     """The correlation of each watched symbol with every other symbol, over the days that both have."""
     renamed = {"symbol": "watched_symbol", "daily_return": "watched_return"}
     watched_returns = spill(returns.where(F.col("symbol").isin(*watched)).withColumnsRenamed(renamed))
-    own, other = F.col("daily_return"), F.col("watched_return")
+    # The two series are taken in order of their symbols, so that both orders of a pair agree to the last digit.
+    in_order = F.col("symbol") < F.col("watched_symbol")
+    x = F.when(in_order, F.col("daily_return")).otherwise(F.col("watched_return"))
+    y = F.when(in_order, F.col("watched_return")).otherwise(F.col("daily_return"))
     # Spelt out, because ``corr`` raises an error on a constant series in ANSI mode.
-    pearson = F.try_divide(F.covar_pop(own, other), F.stddev_pop(own) * F.stddev_pop(other))
+    pearson = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
     return (
         join_lookup(returns, watched_returns, "price_date")
         .where(F.col("symbol") != F.col("watched_symbol"))
         .groupBy("watched_symbol", "symbol")
-        .agg(F.count("*").alias("day_count"), F.when(_varies(own) & _varies(other), pearson).alias("correlation"))
+        .agg(F.count("*").alias("day_count"), F.when(_varies(x) & _varies(y), pearson).alias("correlation"))
         .where(F.col("day_count") >= min_days)
     )
 

@@ -186,7 +186,7 @@ def _parser() -> argparse.ArgumentParser:
     warehouse.add_argument("--namespace", required=True, help="catalog namespace of the tables")
     warehouse.add_argument("--location", required=True, help="shared folder for the namespace's files")
     watch.add_argument("--watch", nargs="+", default=[], metavar="SYMBOL[:LABEL]", help="columns of the price report")
-    resume.add_argument("--resume", action="store_true", help="continue the latest run, skipping its finished steps")
+    resume.add_argument("--resume", action="store_true", help="continue the latest run if it stopped early")
     provider = fetch.add_mutually_exclusive_group(required=True)
     provider.add_argument("--data", help=f"{data_help}; its feeds serve as the provider")
     provider.add_argument("--client", metavar="MODULE:FACTORY", help="makes a client of a market-data service")

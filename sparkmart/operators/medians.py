@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sparkmart.functions.columns import ColumnOrName, as_column, as_list, quoted
-from sparkmart.operators.sliced_window import Running, SlicedWindow
+from sparkmart.operators.lookups import join_lookup
+from sparkmart.operators.sliced_window import SLICE, SlicedWindow
 from sparkmart.runtime.actions import pin
 from sparkmart.runtime.scratch import spill
 from sparkmart.runtime.session import MEDIAN_ROWS_IN_MEMORY
@@ -22,7 +23,7 @@ def exact_medians(df: DataFrame, keys: str | Sequence[str], **measures: ColumnOr
     For an even count the median is the mean of the two middle values.
 
     The groups are counted first. Only those found to be small are sorted in memory, as Spark's own
-    ``median`` would do with all. ``df`` is scanned two or three times, so store it if it is costly.
+    ``median`` would do with all. ``df`` is scanned several times, so store it if it is costly.
     """
     names, columns = as_list(keys), list(measures)
     group = [quoted(name) for name in names]
@@ -36,7 +37,7 @@ def exact_medians(df: DataFrame, keys: str | Sequence[str], **measures: ColumnOr
     if listed_count == _MOST_LISTED_GROUPS or not names:
         return _by_rank(rows, names, columns)
     small, large = (rows.join(F.broadcast(listed), key == F.col("_key"), how) for how in ("left_anti", "left_semi"))
-    return _in_memory(small, names, columns).unionByName(_by_rank(large, names, columns))
+    return _in_memory(small, names, columns).unionByName(_by_rank(spill(large), names, columns))
 
 
 def _in_memory(rows: DataFrame, keys: list[str], measures: list[str]) -> DataFrame:
@@ -50,21 +51,30 @@ def _in_memory(rows: DataFrame, keys: list[str], measures: list[str]) -> DataFra
 
 
 def _by_rank(rows: DataFrame, keys: list[str], measures: list[str]) -> DataFrame:
-    """Count equal values, then find the middle by a running count that is spread over all tasks."""
-    group, value = [quoted(name) for name in keys], F.col("_value")
+    """Count each group's values per slice of the sort order, and sort only the slices that hold its middle."""
+    group, value, series = [quoted(name) for name in keys], F.col("_value"), F.col("_series")
     cells = rows.unpivot(group, measures, "_measure", "_value")
-    distinct = spill(cells.groupBy(*group, "_measure", value).agg(F.count("*").alias("_copies")))
-    window = SlicedWindow(distinct, [*keys, "_measure"], ["_value"])
-    weight = F.when(value.isNotNull(), F.col("_copies")).otherwise(0)
-    ranked = window.accumulate(
-        window.assign(distinct), _below=Running("sum", weight, "earlier"), _total=Running("sum", weight, "all")
-    )
-    below, total = F.coalesce("_below", F.lit(0)), F.col("_total")
-    in_middle = (2 * below <= total) & (2 * (below + weight) >= total)
+    sliced = SlicedWindow(cells, [*keys, "_measure"], ["_value"]).assign(cells)
+    values = sliced.select(F.struct(*group, "_measure").alias("_series"), SLICE, value)
+
+    def at_middle(counts: DataFrame, order: WindowSpec) -> DataFrame:
+        """Of runs of ``_count`` values, which follow ``_below`` lower ones, those that reach the middle."""
+        count, below, total = F.col("_count"), F.col("_below"), F.col("_total")
+        placed = counts.withColumn("_below", below + F.sum(count).over(order) - count)
+        return placed.where((2 * below <= total) & (2 * (below + count) >= total))
+
+    whole_series = Window.partitionBy(series)
+    sizes = values.groupBy(series, SLICE).agg(F.count(value).alias("_count"), F.count("*").alias("_rows"))
+    totals = {"_total": F.sum("_count").over(whole_series), "_rows": F.sum("_rows").over(whole_series)}
+    middle_slices = at_middle(sizes.withColumns({**totals, "_below": F.lit(0)}), whole_series.orderBy(SLICE))
+
+    candidates = join_lookup(values, spill(middle_slices.drop("_count")), ["_series", SLICE])
+    distinct = candidates.groupBy(*candidates.columns).agg(F.count(value).alias("_count"))
+    middle_values = at_middle(distinct, Window.partitionBy(series, SLICE).orderBy(value))
 
     def median(name: str) -> Column:
-        middle = F.when(in_middle & (F.col("_measure") == name), value)
+        middle = F.when(series["_measure"] == name, value)
         return ((F.min(middle) + F.max(middle)) / 2).alias(name)
 
-    row_count = F.sum(F.when(F.col("_measure") == measures[0], F.col("_copies")))
-    return ranked.groupBy(*group).agg(row_count.alias("row_count"), *map(median, measures))
+    groups = middle_values.groupBy(*[series[name].alias(name) for name in keys])
+    return groups.agg(F.max("_rows").alias("row_count"), *map(median, measures))

@@ -30,11 +30,11 @@ _PROBES_PER_SLICE = 8
 
 @dataclass(frozen=True)
 class Running:
-    """The ``sum``, ``min`` or ``max`` of a value over the group's ``earlier``, ``later`` or ``all`` rows."""
+    """The ``sum``, ``min`` or ``max`` of a value over the group's ``earlier`` or ``later`` rows."""
 
     function: Literal["sum", "min", "max"]
     value: Column
-    rows: Literal["earlier", "later", "all"]
+    rows: Literal["earlier", "later"]
 
     def of(self, column: str) -> Column:
         return F.call_function(self.function, column)
@@ -42,13 +42,10 @@ class Running:
     def over(self, column: str, partition: Sequence[str], order: Sequence[str]) -> Column:
         # Later rows are earlier ones in reverse order; Spark would rescan a shrinking frame for every row.
         window = Window.partitionBy(*partition).orderBy(*map(F.desc if self.rows == "later" else F.asc, order))
-        last = Window.unboundedFollowing if self.rows == "all" else -1
-        return self.of(column).over(window.rowsBetween(Window.unboundedPreceding, last))
+        return self.of(column).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
     def combine(self, inside: Column, across: Column) -> Column:
         """The result from the aggregate inside the row's slice and that across the group's slices."""
-        if self.rows == "all":
-            return F.coalesce(across, inside)
         if self.function == "sum":
             return F.coalesce(inside + across, inside, across)
         return F.least(inside, across) if self.function == "min" else F.greatest(inside, across)

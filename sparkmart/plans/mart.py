@@ -105,11 +105,16 @@ def build_mart(
     build.store(
         dim_company=lambda: models.dim_company(raw["raw_companies"]),
         dim_locals=lambda: models.dim_locals(raw["raw_locals"]),
-        dim_datetime=lambda: models.dim_datetime(raw["raw_stocks"]),
     )
+    # Both of these scan all bars, and neither needs the other.
+    from_bars = {
+        "dim_datetime": lambda: models.dim_datetime(raw["raw_stocks"]),
+        "fct_stock": lambda: models.fct_stock(raw["raw_stocks"], stored["dim_company"]),
+    }
     if stop_after == "dimensions":
+        build.store(dim_datetime=from_bars["dim_datetime"])
         return build
-    build.store(fct_stock=lambda: models.fct_stock(raw["raw_stocks"], stored["dim_company"]))
+    build.store(**from_bars)
     if stop_after == "fact" or not build.passes("transform_gate", stored, TRANSFORM_GATE):
         return build
 
@@ -120,4 +125,5 @@ def build_mart(
         report_prices_by_date=lambda: models.report_prices_by_date(stored["fct_stock"], watch_list),
     )
     build.passes("report_gate", stored, REPORT_GATE)
+    build.progress.complete()
     return build

@@ -54,15 +54,25 @@ def merge_deliveries(table: VersionedTable, price_feed: DataFrame) -> DataFrame:
     return table.read(months).unionByName(other_months)
 
 
-def backfill_months(table: VersionedTable, price_feed: DataFrame, months: Sequence[str], progress: Progress) -> None:
+def backfill_months(
+    table: VersionedTable,
+    price_feed: DataFrame,
+    months: Sequence[str],
+    progress: Progress,
+    stop_after: str | None = None,
+) -> None:
     """Replace whole months, such as ``2025-04``, one after another with the feed's newest deliveries.
 
-    Each finished month is recorded in ``progress`` and skipped on a restart. A month without deliveries
-    ends up empty, and the files of all other months are left alone.
+    Each finished month is recorded in ``progress`` and skipped when the run is resumed, be it after a failure
+    or after the month ``stop_after``. A month without deliveries ends up empty, and the files of all other
+    months are left alone.
     """
-    starts = [datetime.strptime(month, "%Y-%m") for month in months]
-    for start in starts:
-        progress.run({f"{start:%Y-%m}": partial(_replace_month, table, price_feed, start)})
+    starts = {month: datetime.strptime(month, "%Y-%m") for month in months}
+    for month, start in starts.items():
+        progress.run({month: partial(_replace_month, table, price_feed, start)})
+        if month == stop_after:
+            return
+    progress.complete()
 
 
 def _replace_month(table: VersionedTable, price_feed: DataFrame, start: datetime) -> None:

@@ -17,14 +17,15 @@ log = logging.getLogger(__name__)
 class Progress:
     """Marker files under ``<target>/_runs``, one per finished step.
 
-    With ``resume`` the target's latest run is continued, if it has one; otherwise a new run begins. Older
-    runs cannot be resumed, because a later one may have replaced what they stored.
+    With ``resume`` the target's latest run is continued, unless it is complete; otherwise a new run begins.
+    Older runs cannot be resumed, because a later one may have replaced what they stored.
     """
 
     def __init__(self, spark: SparkSession, target: str, resume: bool = False):
         runs = SharedPath(spark, target) / "_runs"
-        latest = max((int(name) for name in runs.names() if name.isdigit()), default=0)
-        self.run_number = latest if resume and latest else latest + 1
+        latest = max((name for name in runs.names() if name.isdigit()), default=None)
+        continued = resume and latest is not None and not (runs / latest / "complete").exists()
+        self.run_number = int(latest) if continued else int(latest or 0) + 1
         self._folder = runs / f"{self.run_number:08d}"
 
     def is_finished(self, step: str) -> bool:
@@ -35,6 +36,9 @@ class Progress:
             (self._folder / step).create_text()
             log.info("run %d: %s", self.run_number, step)
 
+    def complete(self) -> None:
+        self.finish("complete")
+
     def run(self, steps: Mapping[str, Callable[[], object]]) -> None:
         """Do the unfinished steps side by side. Each is marked only afterwards, so it must be safe to repeat."""
 

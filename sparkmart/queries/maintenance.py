@@ -34,7 +34,7 @@ def backfill_price_months(spark: SparkSession, data_dir: str, path: str | None =
     path = path or scratch_folder(spark, "prices")
     table = VersionedTable(spark, path)
     price_table.store_prices(table, stocks)
-    price_table.backfill_months(table, feed, BACKFILL_MONTHS[:1], Progress(spark, path))
+    price_table.backfill_months(table, feed, BACKFILL_MONTHS, Progress(spark, path), stop_after=BACKFILL_MONTHS[0])
     price_table.backfill_months(table, feed, BACKFILL_MONTHS, Progress(spark, path, resume=True))
     return table.read().select(price_table.bar_month().alias("bar_month"), *PRICES.columns)
 

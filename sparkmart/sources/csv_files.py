@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql.types import StructType, TimestampNTZType
 
 from sparkmart.functions.columns import quoted
 from sparkmart.operators.projections import with_utc_times
+from sparkmart.runtime.files import SharedPath
 from sparkmart.sources.layouts import Layout
 
 # Standard quoting, where Spark's defaults would escape with backslashes and trim outer spaces.
@@ -23,9 +25,17 @@ _DIALECT = {
 # Fields may hold line breaks, so a file cannot be split among readers. Its size is limited instead.
 MAX_ROWS_PER_FILE = 2_000_000
 
+_OWN_FILE = re.compile(r"\.?(part-.*\.csv|_SUCCESS|_temporary)(\.crc)?")
+
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Replace the data set at ``path`` with UTF-8 files. Times are written in UTC, with their offset."""
+    """Replace the data set at ``path`` with UTF-8 files. Times are written in UTC, with their offset.
+
+    A folder that holds anything but the files of an earlier write is refused rather than emptied.
+    """
+    existing = SharedPath(df.sparkSession, path).names()
+    if foreign := [name for name in existing if not _OWN_FILE.fullmatch(name)]:
+        raise FileExistsError(f"{path} holds {foreign[0]}, which is not part of a staged data set")
     df = with_utc_times(df)
 
     def text(name: str) -> Column:

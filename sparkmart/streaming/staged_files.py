@@ -29,3 +29,8 @@ class StagedFileLoad(StreamJob):
     def rejected(self) -> DataFrame:
         """The lines that did not load, with their file, line number and reason."""
         return self.appended_table(self.layout.table).read(["rejected"]).select(*REJECT_COLUMNS)
+
+
+def summarize_prices(raw_stocks: DataFrame) -> DataFrame:
+    """How far a load has come: each symbol's number of bars and the time of its latest."""
+    return raw_stocks.groupBy("symbol").agg(F.count("*").alias("row_count"), F.max("bar_time").alias("latest_bar_time"))

@@ -36,6 +36,13 @@ def test_read_csv_infers_types_and_decodes(spark, tmp_path, line_end):
     assert rows(read_csv(spark, str(tmp_path), encoding="ISO-8859-1")) == [("Zürich", 7, 1.5)]
 
 
+def test_write_csv_never_empties_a_folder_of_other_files(frame, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError):
+        write_csv(frame("a int", [1]), str(tmp_path))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_read_csv_refuses_another_header(spark, tmp_path):
     (tmp_path / "a.csv").write_text("b,a\n1,2\n")
     with pytest.raises(Exception, match="header does not conform"):

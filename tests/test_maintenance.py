@@ -46,13 +46,14 @@ def test_a_restarted_backfill_skips_finished_months(spark, frame, table, tmp_pat
     price_table.store_prices(table, frame(STOCKS, kept + replaced))
     october = table.read(["2024-10"]).inputFiles()
 
-    def backfill(close, months):
+    def backfill(close, stop_after=None):
         times = ["2024-10-05", "2024-11-05", "2024-12-31 23:59", "2025-02-01"]
         feed = frame(PRICE_FEED_SCHEMA, [delivery(n, "A", time, close) for n, time in enumerate(times)])
-        price_table.backfill_months(table, feed, months, Progress(spark, str(tmp_path), resume=True))
+        progress = Progress(spark, str(tmp_path), resume=True)
+        price_table.backfill_months(table, feed, ["2024-11", "2024-12", "2025-01"], progress, stop_after)
 
-    backfill(2.0, ["2024-11"])
-    backfill(3.0, ["2024-11", "2024-12", "2025-01"])
+    backfill(2.0, stop_after="2024-11")
+    backfill(3.0)
     reloaded = [bar("A", "2024-11-05", 2.0), bar("A", "2024-12-31 23:59", 3.0)]
     assert_rows(table.read().drop("merge_action"), kept + reloaded)
     assert table.read(["2024-10"]).inputFiles() == october

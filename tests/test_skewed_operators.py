@@ -102,14 +102,14 @@ def test_running_aggregates_cross_slices(frame, as_if_huge):
         window.assign(df),
         earlier=Running("sum", value, "earlier"),
         next_ten=Running("min", F.when(value % 10 == 0, value), "later"),
-        total=Running("sum", value, "all"),
+        highest=Running("max", value, "earlier"),
     )
 
     def expected(key, value):
         group = [v for k, v in data if k == key]
         earlier = [v for v in group if v < value]
         next_ten = min((v for v in group if v > value and v % 10 == 0), default=None)
-        return (key, value, sum(earlier) if earlier else None, next_ten, sum(group))
+        return (key, value, sum(earlier) if earlier else None, next_ten, max(earlier, default=None))
 
     assert_rows(result.drop(SLICE), [expected(*row) for row in data])
 

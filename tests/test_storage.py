@@ -111,3 +111,10 @@ def test_a_resumed_run_repeats_only_unfinished_steps(spark, tmp_path):
         Progress(spark, str(tmp_path)).run({**steps, "second": lambda: 1 / 0})
     Progress(spark, str(tmp_path), resume=True).run(steps)
     assert sorted(done[:2]) == done[2:] == ["first", "second"]
+
+
+def test_a_complete_run_is_not_resumed(spark, tmp_path):
+    first = Progress(spark, str(tmp_path))
+    first.finish("step")
+    first.complete()
+    assert not Progress(spark, str(tmp_path), resume=True).is_finished("step")
