@@ -10,14 +10,16 @@ from pyspark.sql.types import ArrayType, StructField, StructType, VariantType
 
 from sparkmart.functions.columns import ColumnOrName
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
 
 
 def json_object(text: ColumnOrName, members: Iterable[str]) -> Column:
     """The named members as a struct of variants; null unless the text is one well-formed object."""
-    schema = ArrayType(StructType([StructField(name, VariantType()) for name in members]))
+    wanted = StructType([StructField(name, VariantType()) for name in members])
+    schema = StructType().add("values", ArrayType(wanted)).add("fault", "string")
     # Spark ignores whatever follows a complete value. Inside an array, such a tail is a syntax error.
-    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), schema, _STANDARD_JSON)
+    wrapped = F.from_json(F.concat(F.lit('{"values":['), text, F.lit(",null]}")), schema, _STRICT)
+    # Handed to a function, so that the text is parsed once however often the result is looked at.
     return F.transform(F.array(wrapped), _only_object)[0]
 
 
@@ -26,5 +28,6 @@ def typed_member(member: Column, type_name: str) -> Column:
     return F.when(F.schema_of_variant(member) == type_name.upper(), member.try_cast(type_name))
 
 
-def _only_object(elements: Column) -> Column:
-    return F.when((F.size(elements) == 2) & F.get(elements, 1).isNull(), F.get(elements, 0))
+def _only_object(wrapped: Column) -> Column:
+    values = wrapped["values"]
+    return F.when(wrapped["fault"].isNull() & (F.size(values) == 2) & F.get(values, 1).isNull(), F.get(values, 0))

@@ -80,10 +80,18 @@ def pivot(
     df: DataFrame,
     group_by: ColumnOrName | Sequence[ColumnOrName],
     column: ColumnOrName,
-    values: Iterable[Any],
+    values: Iterable[Any] | DataFrame,
     **options: Any,
 ) -> DataFrame:
-    """One row per group and one column per value, in a single shuffle. See ``pivot_columns`` for options."""
+    """One row per group and one column per value, in a single shuffle. See ``pivot_columns`` for options.
+
+    The values may be the first column of a DataFrame, such as the result of ``column_values``.
+    """
+    if isinstance(values, DataFrame):
+        most = int(df.sparkSession.conf.get("spark.sql.pivotMaxValues"))
+        values = [row[0] for row in values.take(most + 1)]
+        if len(values) > most:
+            raise ValueError(f"there are more values than spark.sql.pivotMaxValues ({most}) allows columns")
     return df.groupBy(*as_list(group_by)).agg(*pivot_columns(column, values, **options))
 
 

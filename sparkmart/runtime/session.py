@@ -31,7 +31,7 @@ class Limit(NamedTuple):
 BROADCAST_BYTES = Limit("spark.sparkmart.lookup.broadcastBytes", 64 * 1024 * 1024)
 ROWS_PER_SALT = Limit("spark.sparkmart.lookup.rowsPerSalt", 250_000)
 MIN_SLICE_ROWS = Limit("spark.sparkmart.window.minSliceRows", 1_024)
-MEDIAN_ROWS_IN_MEMORY = Limit("spark.sparkmart.median.rowsInMemory", 100_000)
+MEDIAN_ROWS_IN_MEMORY = Limit("spark.sparkmart.median.rowsInMemory", 65_536)
 
 
 def build_session(app_name: str = "sparkmart", settings: Mapping[str, str] | None = None) -> SparkSession:

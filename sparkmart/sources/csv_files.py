@@ -14,10 +14,11 @@ from sparkmart.operators.projections import with_utc_times
 from sparkmart.runtime.files import SharedPath
 from sparkmart.sources.layouts import Layout
 
-# Standard quoting, where Spark's defaults would escape with backslashes and trim outer spaces.
+# Standard quoting, where Spark's defaults would escape with backslashes, trim spaces and drop NUL characters.
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

@@ -27,11 +27,13 @@ class LatestPrices(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         bucket = F.pmod(F.xxhash64("symbol"), F.lit(self.buckets))
-        self.merge("prices", self.labels(batch, bucket), batch, _newest, bucket, batch_id)
 
-    def result(self) -> DataFrame:
-        return self.merged_table("prices").read()
+        def newest(prices: DataFrame) -> DataFrame:
+            winners = deduplicate(prices, "symbol", [F.desc("bar_time"), F.desc("fetched_at"), F.desc("feed_id")])
+            # Gathered by bucket, or every task would write a small file into every bucket.
+            return winners.withColumn("bucket", bucket).hint("rebalance", "bucket").drop("bucket")
 
+        self.merge("prices", self.labels(batch, bucket), batch, newest, bucket, batch_id)
 
-def _newest(prices: DataFrame) -> DataFrame:
-    return deduplicate(prices, "symbol", [F.desc("bar_time"), F.desc("fetched_at"), F.desc("feed_id")])
+    def result(self) -> DataFrame:
+        return self.merged_table("prices").read()

@@ -30,7 +30,6 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}",
             "spark.executorEnv.PYTHONPATH": str(Path(__file__).parents[1]),
             "spark.checkpoint.dir": str(scratch / "checkpoints"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),

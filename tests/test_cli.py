@@ -4,7 +4,7 @@ from sparkmart.cli import main
 from sparkmart.plans.profile_history import read_history
 from sparkmart.queries import maintenance_sql
 from sparkmart.sources.folder import read_table
-from sparkmart.sources.jdbc import IN_PROCESS_URL, URL_VARIABLE, Database
+from sparkmart.sources.jdbc import URL_VARIABLE, Database, in_process_url
 from sparkmart.sources.versioned import VersionedTable
 from sparkmart.streaming import QualityMonitor
 from tests.compare import assert_matches_sql, assert_rows, rows
@@ -31,7 +31,7 @@ def test_full_load_through_a_client(warehouse, target, tmp_path):
 
 
 def test_futures(spark, small_data_dir, monkeypatch):
-    monkeypatch.setenv(URL_VARIABLE, IN_PROCESS_URL)
+    monkeypatch.setenv(URL_VARIABLE, in_process_url(spark))
     assert main(["futures", "--data", small_data_dir, "--as-of", "2025-06-28"]) == 0
     symbols = rows(Database.from_environment().read(spark, "commodities").select("simbolo"))
     assert symbols and all(symbol.endswith("=F") for (symbol,) in symbols)

@@ -52,6 +52,16 @@ def test_haversine_distance(evaluate):
         functions.haversine_distance("a", "b", "c", "d", unit="m")
 
 
+def test_distance_from_paris_to_amsterdam(spark):
+    distances = [functions.haversine_distance(48.864716, 2.349014, 52.379189, 4.899431, unit) for unit in ("mi", "km")]
+    assert spark.range(1).select(*distances).first() == pytest.approx((267, 430), abs=0.5)
+
+
+def test_surrogate_keys_equal_those_already_stored_elsewhere(evaluate):
+    keys = {("a", "b", "c"): "7b193b3d33184464106f41ddf733783b", ("a", None, "c"): "4f32a73dc87b7bbb7a654d8898d58c7e"}
+    assert evaluate("x string, y string, z string", keys, functions.surrogate_key(list("xyz"))) == list(keys.values())
+
+
 def test_surrogate_key_tells_null_from_empty_unless_legacy(evaluate):
     def digests(*texts):
         return [hashlib.md5(text.encode()).hexdigest() for text in texts]
@@ -131,7 +141,7 @@ def test_json_object_accepts_exactly_one_well_formed_object(evaluate):
 
 def test_typed_member_converts_nothing(evaluate):
     members = {
-        r'{"a": "é "}': ("é ", None),
+        r'{"a": "\u00e9 "}': ("é ", None),
         '{"a": ""}': ("", None),
         '{"a": "5"}': ("5", None),
         '{"a": -9223372036854775808}': (None, -(2**63)),

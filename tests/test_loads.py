@@ -5,7 +5,7 @@ import pytest
 from sparkmart.plans.full_load import MarketSources, run_full_load
 from sparkmart.plans.futures import load_futures
 from sparkmart.plans.ingest import fetch_prices, fetch_profiles, look_back
-from sparkmart.sources.jdbc import IN_PROCESS_URL, Database
+from sparkmart.sources.jdbc import Database, in_process_url
 from sparkmart.sources.layouts import PRICE_FEED_SCHEMA
 from sparkmart.sources.providers import ClientProvider, PriceFeedProvider, ProfileFeedProvider
 from tests.builders import ANSWERS, LINES, answer, at, delivery, file_lines
@@ -99,8 +99,8 @@ def test_a_load_with_conflicting_locations_publishes_nothing(frame, sources, war
 
 
 @pytest.mark.parametrize("connections", [1, 3])
-def test_futures_replace_the_database_table(frame, sources, connections):
-    database = Database(IN_PROCESS_URL, connections=connections)
+def test_futures_replace_the_database_table(spark, frame, sources, connections):
+    database = Database(in_process_url(spark), connections=connections)
     database.replace("commodities", frame("stale int", [1]))
     stored = load_futures(sources.prices, database, AS_OF, ["A", "B"])
     assert stored.dtypes == [("date", "timestamp_ntz"), ("close", "double"), ("simbolo", "string")]
@@ -108,7 +108,7 @@ def test_futures_replace_the_database_table(frame, sources, connections):
 
 
 def test_rows_doubled_by_a_repeated_task_are_noticed_and_replaced(spark, frame, monkeypatch):
-    database, closes = Database(IN_PROCESS_URL), frame("n int", [1, 2])
+    database, closes = Database(in_process_url(spark)), frame("n int", [1, 2])
     count = Database.row_count
 
     def insert_again_once(self, *arguments):
@@ -124,7 +124,7 @@ def test_rows_doubled_by_a_repeated_task_are_noticed_and_replaced(spark, frame,
 def test_database_settings_come_from_the_environment():
     # The address and credentials are made up for the test.
     environment = {"SPARKMART_DB_URL": "jdbc:postgresql://db.example/x", "SPARKMART_DB_PASSWORD": "made-up"}
-    database = Database.from_environment(environment, default_url=IN_PROCESS_URL)
+    database = Database.from_environment(environment, default_url="jdbc:unused")
     assert (database.url, database.password) == tuple(environment.values())
     assert "made-up" not in repr(database)
     with pytest.raises(RuntimeError, match="SPARKMART_DB_URL"):

@@ -87,6 +87,15 @@ def test_pivot_options(shirts):
         operators.pivot(shirts, [], "n", [1], cmp="~")
 
 
+def test_pivot_over_the_values_that_occur(shirts, configure):
+    values = operators.column_values(shirts, "colour")
+    wide = operators.pivot(shirts, [], "colour", values, cmp="<=>")
+    assert wide.first().asDict() == {"red": 3, "None": 1, "sky's edge": 1}
+    configure("spark.sql.pivotMaxValues", 2)
+    with pytest.raises(ValueError):
+        operators.pivot(shirts, [], "colour", values)
+
+
 def test_unpivot_keeps_null_cells(frame):
     df = frame("Id int, gone int, flag boolean, `a.b` int", [(1, 0, True, None)])
     long = operators.unpivot(df, exclude=["ID"], remove=["GONE"], field_name="f", value_name="v")
