@@ -111,7 +111,7 @@ def merge_prices(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     """Reload whole months of the stored price table from the deliveries."""
-    table, progress = _price_table(spark, options), Progress(spark, options.table, options.resume)
+    table, progress = _price_table(spark, options), Progress(spark, options.table, "backfill", options.resume)
     price_table.backfill_months(table, read_table(spark, options.data, "price_feed"), options.months, progress)
 
 

@@ -33,7 +33,9 @@ def join_lookup(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be joined with how={how!r}")
-    if fits_broadcast(lookup) if broadcast is None else broadcast:
+    if broadcast is None:
+        broadcast = fits_broadcast(lookup)
+    if broadcast:
         return rows.join(F.broadcast(lookup), as_list(on), how)
     return _salted_join(rows, lookup, as_list(on), how)
 

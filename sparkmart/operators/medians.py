@@ -14,6 +14,7 @@ from sparkmart.runtime.actions import pin
 from sparkmart.runtime.scratch import spill
 from sparkmart.runtime.session import MEDIAN_ROWS_IN_MEMORY
 
+# The large groups are broadcast by name up to this many; with more, all groups are treated as large.
 _MOST_LISTED_GROUPS = 10_000
 
 
@@ -42,8 +43,8 @@ def exact_medians(df: DataFrame, keys: str | Sequence[str], **measures: ColumnOr
 
 def _in_memory(rows: DataFrame, keys: list[str], measures: list[str]) -> DataFrame:
     def median(name: str) -> Column:
-        lower, upper = (F.get(name, F.shiftright(F.size(name) - back, 1)) for back in (1, 0))
-        return (lower + upper) / 2
+        middle = (F.size(name) - 1) / 2
+        return (F.get(name, F.floor(middle).cast("int")) + F.get(name, F.ceil(middle).cast("int"))) / 2
 
     in_order = [F.sort_array(F.collect_list(name)).alias(name) for name in measures]
     groups = rows.groupBy(*map(quoted, keys)).agg(F.count("*").alias("row_count"), *in_order)
@@ -58,7 +59,7 @@ def _by_rank(rows: DataFrame, keys: list[str], measures: list[str]) -> DataFrame
     values = sliced.select(F.struct(*group, "_measure").alias("_series"), SLICE, value)
 
     def at_middle(counts: DataFrame, order: WindowSpec) -> DataFrame:
-        """Of runs of ``_count`` values, which follow ``_below`` lower ones, those that reach the middle."""
+        """Each row stands for ``_count`` values. Add the earlier ones to ``_below``; keep the middle rows."""
         count, below, total = F.col("_count"), F.col("_below"), F.col("_total")
         placed = counts.withColumn("_below", below + F.sum(count).over(order) - count)
         return placed.where((2 * below <= total) & (2 * (below + count) >= total))

@@ -46,7 +46,7 @@ def run_full_load(
     files are kept under ``_staging`` in the warehouse's location.
     """
     spark, staging = warehouse.spark, f"{warehouse.location}/_staging"
-    progress = Progress(spark, warehouse.location, resume)
+    progress = Progress(spark, warehouse.location, "full_load", resume)
 
     def stage_prices() -> None:
         write_staged(fetch_prices(sources.prices, symbols, as_of, period), PRICES, staging)

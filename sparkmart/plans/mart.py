@@ -97,7 +97,7 @@ def build_mart(
     """
     if stop_after not in (None, *STOPPING_POINTS):
         raise ValueError(f"stop_after must be one of {STOPPING_POINTS}, not {stop_after!r}")
-    build = MartBuild(warehouse, progress or Progress(warehouse.spark, warehouse.location))
+    build = MartBuild(warehouse, progress or Progress(warehouse.spark, warehouse.location, "build"))
     stored = build.tables
     if not build.passes("source_gate", raw, SOURCE_GATE):
         return build

@@ -17,16 +17,17 @@ log = logging.getLogger(__name__)
 class Progress:
     """Marker files under ``<target>/_runs``, one per finished step.
 
-    With ``resume`` the target's latest run is continued, unless it is complete; otherwise a new run begins.
-    Older runs cannot be resumed, because a later one may have replaced what they stored.
+    With ``resume`` the target's latest run is continued if it is an incomplete run of the same ``job``;
+    otherwise a new run begins. Older runs are never resumed: a later one may have replaced what they stored.
     """
 
-    def __init__(self, spark: SparkSession, target: str, resume: bool = False):
+    def __init__(self, spark: SparkSession, target: str, job: str, resume: bool = False):
         runs = SharedPath(spark, target) / "_runs"
-        latest = max((name for name in runs.names() if name.isdigit()), default=None)
-        continued = resume and latest is not None and not (runs / latest / "complete").exists()
-        self.run_number = int(latest) if continued else int(latest or 0) + 1
-        self._folder = runs / f"{self.run_number:08d}"
+        latest = max(runs.names(), default="0-")
+        number, _, latest_job = latest.partition("-")
+        continued = resume and latest_job == job and not (runs / latest / "complete").exists()
+        self.run_name = latest if continued else f"{int(number) + 1:08d}-{job}"
+        self._folder = runs / self.run_name
 
     def is_finished(self, step: str) -> bool:
         return (self._folder / step).exists()
@@ -34,7 +35,7 @@ class Progress:
     def finish(self, step: str) -> None:
         if not self.is_finished(step):
             (self._folder / step).create_text()
-            log.info("run %d: %s", self.run_number, step)
+            log.info("run %s: %s", self.run_name, step)
 
     def complete(self) -> None:
         self.finish("complete")

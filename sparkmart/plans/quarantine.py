@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkmart.functions.times import utc_date
-from sparkmart.operators.lookups import join_lookup
+from sparkmart.operators.lookups import fits_broadcast, join_lookup
 from sparkmart.operators.projections import with_utc_times
 from sparkmart.operators.unions import concat_frames
 from sparkmart.plans.mart import MartBuild, build_mart
@@ -61,8 +61,11 @@ def screen_stocks(raw_stocks: DataFrame, kept_companies: DataFrame) -> DataFrame
         .when(F.col("known").isNull(), "no_company")
     )
     known = kept_companies.select("symbol", F.lit(True).alias("known")).distinct()
-    marked = join_lookup(with_utc_times(raw_stocks), known, "symbol", "left")
-    return marked.select(*raw_stocks.columns, outcome.otherwise(KEPT).alias("outcome"))
+    broadcast = fits_broadcast(known)
+    marked = join_lookup(with_utc_times(raw_stocks), known, "symbol", "left", broadcast)
+    screened = marked.select(*raw_stocks.columns, outcome.otherwise(KEPT).alias("outcome"))
+    # Several tables are made from these rows. Repeating a broadcast join is cheap; repeating a shuffle is not.
+    return screened if broadcast else spill(screened)
 
 
 def quarantine_and_publish(

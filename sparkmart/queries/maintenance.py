@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,8 +35,9 @@ def backfill_price_months(spark: SparkSession, data_dir: str, path: str | None =
     path = path or scratch_folder(spark, "prices")
     table = VersionedTable(spark, path)
     price_table.store_prices(table, stocks)
-    price_table.backfill_months(table, feed, BACKFILL_MONTHS, Progress(spark, path), stop_after=BACKFILL_MONTHS[0])
-    price_table.backfill_months(table, feed, BACKFILL_MONTHS, Progress(spark, path, resume=True))
+    backfill = partial(price_table.backfill_months, table, feed, BACKFILL_MONTHS)
+    backfill(Progress(spark, path, "backfill"), stop_after=BACKFILL_MONTHS[0])
+    backfill(Progress(spark, path, "backfill", resume=True))
     return table.read().select(price_table.bar_month().alias("bar_month"), *PRICES.columns)
 
 

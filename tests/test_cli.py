@@ -6,7 +6,9 @@ from sparkmart.queries import maintenance_sql
 from sparkmart.sources.folder import read_table
 from sparkmart.sources.jdbc import URL_VARIABLE, Database, in_process_url
 from sparkmart.sources.versioned import VersionedTable
-from sparkmart.streaming import QualityMonitor
+from sparkmart.streaming import QualityMonitor, StagedFileLoad
+from sparkmart.streaming.staged_files import summarize_prices
+from tests.builders import at
 from tests.compare import assert_matches_sql, assert_rows, rows
 
 
@@ -55,3 +57,11 @@ def test_stream_and_query(spark, small_data_dir, tmp_path):
     [(monitored,)] = QualityMonitor(spark, table).result().groupBy().sum("row_count").collect()
     assert monitored == spark.read.parquet(landing).count()
     assert 0 < monitored < read_table(spark, small_data_dir, "price_feed").count()
+
+
+def test_stream_of_staged_files(spark, tmp_path):
+    landing, table = tmp_path / "landing", str(tmp_path / "prices")
+    landing.mkdir()
+    (landing / "a.csv").write_text("Date,Open,Close,symbol\n2025-06-16 00:00:00-04:00,1,2,A\n,1,2,A\n")
+    assert main(["stream", "staged-prices", "--landing", str(landing), "--table", table]) == 0
+    assert rows(summarize_prices(StagedFileLoad(spark, table).result())) == [("A", 2, at("2025-06-16 04:00"))]

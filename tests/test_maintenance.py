@@ -49,7 +49,7 @@ def test_a_restarted_backfill_skips_finished_months(spark, frame, table, tmp_pat
     def backfill(close, stop_after=None):
         times = ["2024-10-05", "2024-11-05", "2024-12-31 23:59", "2025-02-01"]
         feed = frame(PRICE_FEED_SCHEMA, [delivery(n, "A", time, close) for n, time in enumerate(times)])
-        progress = Progress(spark, str(tmp_path), resume=True)
+        progress = Progress(spark, str(tmp_path), "job", resume=True)
         price_table.backfill_months(table, feed, ["2024-11", "2024-12", "2025-01"], progress, stop_after)
 
     backfill(2.0, stop_after="2024-11")

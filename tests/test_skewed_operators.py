@@ -41,6 +41,14 @@ def test_salted_join_spreads_the_hot_key(spark, as_if_huge, configure, hot_key):
     assert largest_share(joined, F.spark_partition_id()) < 0.4
 
 
+def test_exact_copies_are_spread_by_the_adaptive_skew_join(spark, as_if_huge, configure):
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", 1_000)
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", 1_000)
+    copies = spark.range(100_000, numPartitions=8).select(F.floor(F.col("id") / 1e9).alias("k"))
+    joined = operators.join_lookup(copies, spark.range(100).toDF("k").distinct(), "k")
+    assert largest_share(joined, F.spark_partition_id()) < 0.3
+
+
 def test_only_a_lookup_that_measures_small_is_broadcast(frame, configure):
     configure(BROADCAST_BYTES.setting, 1_000)
     assert fits_broadcast(frame("k string", ["short", None]))

@@ -106,15 +106,22 @@ def test_reading_a_table_that_was_never_written_fails(spark, tmp_path):
 def test_a_resumed_run_repeats_only_unfinished_steps(spark, tmp_path):
     done = []
     steps = {"first": lambda: done.append("first"), "second": lambda: done.append("second")}
-    Progress(spark, str(tmp_path), resume=True).run(steps)
+    Progress(spark, str(tmp_path), "job", resume=True).run(steps)
     with pytest.raises(ZeroDivisionError):
-        Progress(spark, str(tmp_path)).run({**steps, "second": lambda: 1 / 0})
-    Progress(spark, str(tmp_path), resume=True).run(steps)
+        Progress(spark, str(tmp_path), "job").run({**steps, "second": lambda: 1 / 0})
+    Progress(spark, str(tmp_path), "job", resume=True).run(steps)
     assert sorted(done[:2]) == done[2:] == ["first", "second"]
 
 
 def test_a_complete_run_is_not_resumed(spark, tmp_path):
-    first = Progress(spark, str(tmp_path))
+    first = Progress(spark, str(tmp_path), "job")
     first.finish("step")
     first.complete()
-    assert not Progress(spark, str(tmp_path), resume=True).is_finished("step")
+    assert not Progress(spark, str(tmp_path), "job", resume=True).is_finished("step")
+
+
+def test_a_run_is_not_resumed_by_or_after_another_job(spark, tmp_path):
+    for job in ("load", "build", "load"):
+        progress = Progress(spark, str(tmp_path), job, resume=True)
+        assert not progress.is_finished("step")
+        progress.finish("step")
