@@ -6,7 +6,7 @@ from a table of staged lines or, through ``read_lines``, straight from files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkmart.functions.csv_fields import parse_value, split_fields, unquote
@@ -19,8 +19,8 @@ STAGED_ENCODING = "ISO-8859-1"
 
 REJECT_COLUMNS = ("file_name", "line_no", "reason", "rejected_line")
 
-# The types that inference tries, narrowest first; text fits everything.
-INFERRED_TYPES = ("bigint", "double", "timestamp")
+# The types that inference tries, narrowest first, with the kinds of value that fit each. Text fits everything.
+INFERRED_TYPES = {"bigint": ["bigint"], "double": ["bigint", "double"], "timestamp": ["timestamp"]}
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -96,13 +96,26 @@ def infer_schemas(lines: DataFrame, encoding: str = STAGED_ENCODING) -> DataFram
         .select("file_name", "line_no", F.size("fields").alias("width"), F.posexplode_outer("fields"))
         .where(F.col("pos").isNotNull())
         .withColumn("text", unquote(F.col("col")))
-        .withColumn("value", F.when(~is_header, F.col("text")))
     )
-    tallies = cells.groupBy("file_name", "width", "pos").agg(
-        F.bool_or(is_header).alias("in_header"),
-        F.max(F.when(is_header, F.col("text"))).alias("column_name"),
-        F.count("value").alias("filled_count"),
-        *[F.count(parse_value(F.col("value"), name)).alias(f"{name}_count") for name in INFERRED_TYPES],
+    text = F.col("text")
+    kind = F.when(is_header, "header").when(text.isNull(), "empty")
+    for name in INFERRED_TYPES:
+        kind = kind.when(parse_value(text, name).isNotNull(), name)
+
+    def cells_of(*kinds: str) -> Column:
+        return F.sum(F.when(F.col("kind").isin(*kinds), F.col("count")).otherwise(0))
+
+    place = ["file_name", "width", "pos"]
+    tallies = (
+        cells.groupBy(*place, kind.otherwise("string").alias("kind"), F.when(is_header, text).alias("label"))
+        .count()
+        .groupBy(*place)
+        .agg(
+            (cells_of("header") > 0).alias("in_header"),
+            F.max("label").alias("column_name"),
+            cells_of(*INFERRED_TYPES, "string").alias("filled_count"),
+            *[cells_of(*kinds).alias(f"{name}_count") for name, kinds in INFERRED_TYPES.items()],
+        )
     )
     inferred = F.when(F.col("filled_count") == 0, "string")
     for name in INFERRED_TYPES:
