@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from sparkmart.sources.layouts import PRICE_FEED_SCHEMA
 from sparkmart.sources.staged_lines import with_file_positions
@@ -12,11 +13,14 @@ DEFAULT_BATCH_BYTES = 64 * 1024**3
 
 def read_feed_stream(spark: SparkSession, folder: str, batch_bytes: int = DEFAULT_BATCH_BYTES) -> DataFrame:
     """Price deliveries from Parquet files. A backlog is worked off in batches of about ``batch_bytes``."""
-    reader = spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes)
-    return reader.schema(PRICE_FEED_SCHEMA).parquet(folder)
+    return _reader(spark, batch_bytes).schema(PRICE_FEED_SCHEMA).parquet(folder)
 
 
 def read_file_stream(spark: SparkSession, folder: str, batch_bytes: int = DEFAULT_BATCH_BYTES) -> DataFrame:
     """The undecoded lines of CSV files. All lines of a file come in the same batch."""
-    reader = spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes)
-    return with_file_positions(reader.schema("value string").text(folder))
+    return with_file_positions(_reader(spark, batch_bytes).schema("value string").text(folder))
+
+
+def _reader(spark: SparkSession, batch_bytes: int) -> DataStreamReader:
+    # By default Spark skips a file that is dated a week before the newest, however recently it landed.
+    return spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")

@@ -107,6 +107,14 @@ def test_futures_replace_the_database_table(spark, frame, sources, connections):
     assert_rows(stored, [(at("2025-06-23"), 3.0, "A"), (at("2025-06-27 23:59:59.5"), None, "B")])
 
 
+def test_a_failed_fetch_leaves_the_database_table_as_it_was(spark, frame):
+    database = Database(in_process_url(spark))
+    database.replace("commodities", frame("yesterday int", [1]))
+    with pytest.raises(Exception, match="try again"):
+        load_futures(ClientProvider(FlakyClient, connections=1, attempts=1), database, AS_OF)
+    assert rows(database.read(spark, "commodities")) == [(1,)]
+
+
 def test_rows_doubled_by_a_repeated_task_are_noticed_and_replaced(spark, frame, monkeypatch):
     database, closes = Database(in_process_url(spark)), frame("n int", [1, 2])
     count = Database.row_count

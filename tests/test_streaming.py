@@ -1,5 +1,9 @@
 """Each job runs over files that land in waves. It is stopped after every wave, and each batch is replayed."""
 
+import itertools
+import os
+from datetime import datetime, timedelta
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -140,3 +144,17 @@ def test_staged_files_load_once_each(spark, path, tmp_path):
         crash_then_catch_up(job, streaming.read_file_stream(spark, str(landing)))
     assert_rows(job.result(), [(None, 1.0, 2.0, "É"), (None, 1.0, 2.0, "É"), (None, 3.0, 4.0, "B")])
     assert_rows(job.rejected().select("line_no", "reason"), [(2, "wrong_field_count"), (4, "invalid_open_price")])
+
+
+def test_a_large_file_with_an_old_date_loads_whole(spark, path, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", 200)
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    job = streaming.StagedFileLoad(spark, path)
+    for name, age_days in (("new", 0), ("old", 400)):
+        file = landing / f"{name}.csv"
+        file.write_text("".join(f",{number},1,{name}\n" for number in range(101)))
+        modified = (datetime.now() - timedelta(age_days)).timestamp()
+        os.utime(file, (modified, modified))
+        job.catch_up(streaming.read_file_stream(spark, str(landing)))
+    assert_rows(job.result().select("open_price", "symbol"), itertools.product(range(1, 101), ("new", "old")))
