@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,14 +13,21 @@ from sparkmart.functions.columns import quoted
 from sparkmart.operators.unions import concat_frames
 from sparkmart.runtime.actions import literal_frame
 
+# The rows of a grouping set are as wide as all sets together, so a wide table is profiled in strips.
+_COLUMNS_PER_SCAN = 12
+
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Exact counts of rows and of missing, empty, distinct and repeated values, for every column.
 
-    Each table is scanned once, with one grouping set per column.
+    Each column is read once and counted in a grouping set of its own.
     """
     names = [(table, column) for table, df in tables.items() for column in df.columns]
-    frequencies = [_value_frequencies(table, df) for table, df in tables.items()]
+    frequencies = [
+        _value_frequencies(table, df.select(*map(quoted, columns)))
+        for table, df in tables.items()
+        for columns in batched(df.columns, _COLUMNS_PER_SCAN)
+    ]
     # One row without a count per column, so that the columns of an empty table are reported too.
     every_column = literal_frame(frequencies[0].sparkSession, names, "table_name string, column_name string")
     copies, filled = F.col("copies"), ~F.col("is_missing")

@@ -214,3 +214,8 @@ def test_profile_columns(frame):
         profile_columns({"filled": filled, "empty": frame("n int", [])}),
         [("filled", "s", 5, 1, 2, 3, 1), ("filled", "x", 5, 2, 0, 2, 1), ("empty", "n", 0, 0, 0, 0, 0)],
     )
+
+
+def test_profile_of_a_wide_table(spark):
+    wide = spark.range(3).select(*[F.col("id").alias(f"c.{number}") for number in range(70)])
+    assert_rows(profile_columns({"wide": wide}), [("wide", name, 3, 0, 0, 3, 0) for name in wide.columns])
