@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from sparkmart.functions.geo import EARTH_RADIUS_KM, cartesian_km, chord_km, haversine_distance
 from sparkmart.operators.graphs import connected_components, to_components
 from sparkmart.operators.lookups import fits_broadcast, join_lookup
+from sparkmart.operators.projections import select_except
 from sparkmart.operators.ranking import top_per_group
 from sparkmart.operators.unions import concat_frames
 from sparkmart.runtime.scratch import spill
@@ -75,9 +76,9 @@ def proximity_clusters(places: DataFrame, radius_km: float, points_per_cell: int
         raise ValueError(f"a radius of {radius_km} km is too small to number the cells; use 0.011 or more")
     located = spill(places.select("id", cartesian_km("lat", "lon").alias("point")))
     points = located.select("point").distinct()
-    neighbours = _neighbouring_cells(_cell_points(points, side, points_per_cell))
+    neighbours = _neighbouring_cells(_cell_points(points, side, points_per_cell), side, reach)
     pairs = neighbours.withColumns({end: _number(F.col(f"cell_{end}")) for end in "ab"})
-    links, unsettled = _compare_cells(pairs, side, reach, points_per_cell)
+    links, unsettled = _compare_cells(pairs, reach, points_per_cell)
     components = connected_components(links)
 
     in_cells = located.select("id", _number(_cube(F.col("point"), side)).alias("cluster"))
@@ -91,15 +92,14 @@ def proximity_clusters(places: DataFrame, radius_km: float, points_per_cell: int
     return join_lookup(members, clusters, "cluster").drop("cluster")
 
 
-def _compare_cells(pairs: DataFrame, side: float, reach: float, limit: int) -> tuple[DataFrame, DataFrame]:
+def _compare_cells(pairs: DataFrame, reach: float, limit: int) -> tuple[DataFrame, DataFrame]:
     """Compare pairs of cells by the up to ``limit`` points that each lists.
 
     Returns the links ``(a, b)`` found, and the unlinked pairs whose unlisted points might still link them.
     """
     linked = F.exists("points_a", lambda p: F.exists("points_b", lambda q: _distance(p, q) <= reach))
     crowded = F.greatest(F.size("points_a"), F.size("points_b")) >= limit
-    in_reach = pairs.where(_cell_gap(F.col("cell_a"), F.col("cell_b")) * side <= reach)
-    compared = spill(in_reach.select("a", "b", "cell_a", "cell_b", linked.alias("linked"), crowded.alias("crowded")))
+    compared = spill(pairs.select("a", "b", "cell_a", "cell_b", linked.alias("linked"), crowded.alias("crowded")))
     return compared.where("linked").select("a", "b"), compared.where("crowded AND NOT linked")
 
 
@@ -111,7 +111,7 @@ def _search_halves(unsettled: DataFrame, points: DataFrame, side: float, reach:
         in_cells = points.withColumn("cell", _cube(F.col("point"), side))
         points = spill(join_lookup(in_cells, needed, "cell", "left_semi").select("point"))
         side /= 2
-        links, unsettled = _compare_cells(_halves(unsettled, _cell_points(points, side, limit)), side, reach, limit)
+        links, unsettled = _compare_cells(_halves(unsettled, points, side, reach, limit), reach, limit)
         unsettled = unsettled.join(links.distinct(), ["a", "b"], "left_anti")
         found.append(links)
     return concat_frames(found)
@@ -123,20 +123,29 @@ def _cell_points(points: DataFrame, side: float, limit: int) -> DataFrame:
     return leading.groupBy("cell").agg(F.collect_list("point").alias("points"))
 
 
-def _neighbouring_cells(cells: DataFrame) -> DataFrame:
-    """Each pair of cells up to two steps apart, once; they meet in blocks of a fixed number of cells."""
-    visitors = _visit_cubes(cells.toDF("cell_a", "points_a"), "block", F.col("cell_a"), _CELLS_PER_BLOCK)
-    residents = cells.toDF("cell_b", "points_b").withColumn("block", _cube(F.col("cell_b"), _CELLS_PER_BLOCK))
-    return visitors.join(residents, "block").where(F.col("cell_a") < F.col("cell_b"))
+def _neighbouring_cells(cells: DataFrame, side: float, reach: float) -> DataFrame:
+    """Each pair of cells in reach, once. They are up to two steps apart, and meet in blocks of a few cells."""
+    a, b = F.col("cell_a"), F.col("cell_b")
+    visitors = _visit_cubes(cells.toDF("cell_a", "points_a"), "block", a, _CELLS_PER_BLOCK)
+    residents = cells.toDF("cell_b", "points_b").withColumn("block", _cube(b, _CELLS_PER_BLOCK))
+    gap = _length(lambda axis: side * F.greatest(F.abs(a[axis] - b[axis]) - 1, F.lit(0)))
+    return visitors.join(residents, "block").where((a < b) & (gap <= reach))
 
 
-def _halves(pairs: DataFrame, finer_cells: DataFrame) -> DataFrame:
-    """Replace both cells of each pair by their occupied halves, of which a cell has eight at most."""
+def _halves(pairs: DataFrame, points: DataFrame, side: float, reach: float, limit: int) -> DataFrame:
+    """The pairs of the cells' halves, eight at most per cell, whose points' bounding boxes are in reach."""
+    point = F.col("point")
+    boxes = points.groupBy(_cube(point, side).alias("cell")).agg(
+        _per_axis(lambda axis: F.min(point[axis])).alias("low"),
+        _per_axis(lambda axis: F.max(point[axis])).alias("high"),
+    )
+    halves = _cell_points(points, side, limit).join(boxes, "cell").withColumn("parent", _cube(F.col("cell"), 2))
     pairs = pairs.select("a", "b", F.col("cell_a").alias("parent_a"), F.col("cell_b").alias("parent_b"))
-    children = finer_cells.select(_cube(F.col("cell"), 2), "cell", "points")
     for end in "ab":
-        pairs = pairs.join(children.toDF(f"parent_{end}", f"cell_{end}", f"points_{end}"), f"parent_{end}")
-    return pairs
+        pairs = pairs.join(select_except(halves, suffix=f"_{end}"), f"parent_{end}")
+    low_a, high_a, low_b, high_b = map(F.col, ("low_a", "high_a", "low_b", "high_b"))
+    gap = _length(lambda axis: F.greatest(low_a[axis] - high_b[axis], low_b[axis] - high_a[axis], F.lit(0.0)))
+    return pairs.where(gap <= reach)
 
 
 def _reach(radius_km: float) -> float:
@@ -171,8 +180,3 @@ def _length(extent: Callable[[str], Column]) -> Column:
 
 def _distance(p: Column, q: Column) -> Column:
     return _length(lambda axis: p[axis] - q[axis])
-
-
-def _cell_gap(a: Column, b: Column) -> Column:
-    """The shortest distance between two cells, in sides."""
-    return _length(lambda axis: F.greatest(F.abs(a[axis] - b[axis]) - 1.0, F.lit(0.0)))
