@@ -14,7 +14,10 @@ from sparkmart.streaming.deliveries import DeliveryJob
 
 
 class FactLoad(DeliveryJob):
-    """Puts each delivery exactly once into the fact table or, with a reason, into quarantine."""
+    """Puts each delivery exactly once into the fact table or, with a reason, into quarantine.
+
+    ``raw_companies`` is static: change it only between runs that ended cleanly.
+    """
 
     def __init__(self, spark: SparkSession, path: str, raw_companies: DataFrame, period: str = "day"):
         super().__init__(spark, path, period)
