@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -11,10 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkmart.operators.lookups import fits_broadcast, join_lookup
-from sparkmart.runtime.scratch import spill
-
-# Arrow batches of edges that one task merges together: a million edges at the default batch size.
-_BATCHES_PER_CHUNK = 100
+from sparkmart.runtime.scratch import Scratch
+from sparkmart.runtime.session import EDGES_PER_TASK
 
 
 def follow_chains(links: DataFrame) -> DataFrame:
@@ -26,13 +24,14 @@ def follow_chains(links: DataFrame) -> DataFrame:
     chain has a node at every distance from its end, so if none is just within reach, only loops are left.
     """
     start = links.select("node", "successor", F.lit(1).cast("bigint"), F.lit(False))
-    pointers, reach = spill(start.toDF("node", "end", "steps", "ended")), 1
+    scratch = Scratch()
+    pointers, reach = scratch.spill(start.toDF("node", "end", "steps", "ended")), 1
     while True:
         ahead = pointers.toDF("end", "next_end", "next_steps", "next_ended")
         broadcast = fits_broadcast(ahead)
         # Against a broadcast table further jumps are nearly free; otherwise each would be a shuffle.
         jumps = 7 if broadcast else 1
-        pointers, reach = spill(_jump(pointers, ahead, jumps, broadcast)), reach * (jumps + 1)
+        pointers, reach = scratch.replace(pointers, _jump(pointers, ahead, jumps, broadcast)), reach * (jumps + 1)
         if pointers.where(F.col("ended") & (F.col("steps") == reach - 1)).isEmpty():
             return pointers.select("node", *[F.when(F.col("ended"), F.col(c)).alias(c) for c in ("end", "steps")])
 
@@ -57,17 +56,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     In each pass the tasks merge the nodes that their own share of the edges connects, each set into its
     node of lowest hash, and the edges inside the merged nodes are dropped (after Lacki, Mirrokni and
     Wlodarczyk, "Connected Components at Scale via Local Contractions", 2018). The graph shrinks by at least
-    a constant factor per pass, and by far more when neighbours have similar numbers.
+    a constant factor per pass, and by far more when neighbours have similar numbers. A share holds
+    about ``EDGES_PER_TASK`` edges, so the last pass is the one that needs only one.
     """
-    merges = []
-    edges = spill(_between_nodes(edges))
-    while not edges.isEmpty():
-        merges.append(spill(_merge_locally(edges, seed=len(merges))))
-        edges = spill(_between_nodes(to_components(edges, ["a", "b"], merges[-1])))
-    components = merges.pop() if merges else edges.toDF("node", "component")
-    for merge in reversed(merges):
-        components = spill(to_components(merge, ["component"], components))
-    return components
+    edges_per_task = EDGES_PER_TASK.value(edges.sparkSession)
+    with Scratch() as scratch:
+        merges = []
+        edges = scratch.spill(_between_nodes(edges))
+        while (tasks := math.ceil(edges.count() / edges_per_task)) > 1:
+            shares = edges.repartitionByRange(tasks, "a", "b")
+            merges.append(scratch.spill(_best_offers(_merge_locally(shares, seed=len(merges)))))
+            edges = scratch.replace(edges, _between_nodes(to_components(edges, ["a", "b"], merges[-1])))
+        components = scratch.spill(_merge_locally(edges.coalesce(1), seed=len(merges)).drop("lot"))
+        for merge in reversed(merges):
+            components = scratch.replace(components, to_components(merge, ["component"], components))
+        return scratch.keep(components)
 
 
 def to_components(df: DataFrame, columns: Sequence[str], labels: DataFrame) -> DataFrame:
@@ -80,16 +83,18 @@ def to_components(df: DataFrame, columns: Sequence[str], labels: DataFrame) -> D
 
 
 def _between_nodes(edges: DataFrame) -> DataFrame:
-    """Each edge between two different nodes once, with edges of similar numbers in the same partition."""
+    """Each edge between two different nodes once."""
     ordered = edges.select(F.least("a", "b").cast("bigint"), F.greatest("a", "b").cast("bigint")).toDF("a", "b")
-    return ordered.where(F.col("a") != F.col("b")).distinct().orderBy("a", "b")
+    return ordered.where(F.col("a") != F.col("b")).distinct()
 
 
 def _merge_locally(edges: DataFrame, seed: int) -> DataFrame:
+    """For each partition and node in it, the ``component`` that the partition offers it, and that one's ``lot``."""
+
     # Nested, so that it is sent to the executors by value and they need not import this package.
-    def merge_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in batched(batches, _BATCHES_PER_CHUNK):
-            a, b, lot_a, lot_b = pa.Table.from_batches(chunk).columns
+    def merge_share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if share := list(batches):
+            a, b, lot_a, lot_b = pa.Table.from_batches(share).columns
             nodes, first, index = np.unique(np.concatenate([a, b]), return_index=True, return_inverse=True)
             lots = np.concatenate([lot_a, lot_b])[first]
             by_lot = np.argsort(lots)
@@ -100,8 +105,11 @@ def _merge_locally(edges: DataFrame, seed: int) -> DataFrame:
                 while (root[root] != root).any():
                     root = root[root]
                 left, right = root[left], root[right]
-            yield pa.record_batch([nodes, lots[root], nodes[root]], ["node", "lot", "root"])
+            yield pa.record_batch([nodes, lots[root], nodes[root]], ["node", "lot", "component"])
 
     hashes = [F.xxhash64(F.lit(seed), end).alias(f"lot_{end}") for end in "ab"]
-    offers = edges.select("a", "b", *hashes).mapInArrow(merge_chunks, "node bigint, lot bigint, root bigint")
-    return offers.groupBy("node").agg(F.min_by("root", "lot").alias("component"))
+    return edges.select("a", "b", *hashes).mapInArrow(merge_share, "node bigint, lot bigint, component bigint")
+
+
+def _best_offers(offers: DataFrame) -> DataFrame:
+    return offers.groupBy("node").agg(F.min_by("component", "lot").alias("component"))

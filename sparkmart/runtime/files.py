@@ -53,11 +53,17 @@ class SharedPath:
             stream.close()
         draft.move_to(self)
 
-    def create_temporary_folder(self) -> SharedPath:
-        """Create a uniquely named subfolder that is removed when the application ends."""
-        folder = self / f"temporary-{uuid.uuid4().hex}"
+    def create_folder(self, label: str) -> OwnFolder:
+        """Create a subfolder with a name that no one else has."""
+        folder = OwnFolder(self.spark, (self / f"{label}-{uuid.uuid4().hex}").uri)
         file_system, path = folder._resolve()
         file_system.mkdirs(path)
+        return folder
+
+    def create_temporary_folder(self) -> OwnFolder:
+        """Create a subfolder that is removed when the application ends, if not before."""
+        folder = self.create_folder("temporary")
+        file_system, path = folder._resolve()
         file_system.deleteOnExit(path)
         return folder
 
@@ -72,3 +78,12 @@ class SharedPath:
     def _resolve(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+
+class OwnFolder(SharedPath):
+    """A folder that this run created with ``create_folder``: the only kind of path that can be removed."""
+
+    def remove(self) -> None:
+        file_system, path = self._resolve()
+        file_system.delete(path, True)
+        file_system.cancelDeleteOnExit(path)

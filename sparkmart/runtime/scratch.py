@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sparkmart.runtime.files import SharedPath
+from sparkmart.runtime.files import OwnFolder, SharedPath
 
 
 def scratch_root(spark: SparkSession) -> SharedPath:
@@ -15,7 +15,7 @@ def scratch_root(spark: SparkSession) -> SharedPath:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="sparkmart-"))
         folder = context.getCheckpointDir()
@@ -33,7 +33,40 @@ def spill(df: DataFrame) -> DataFrame:
     This cuts the lineage like ``checkpoint()``, but the result is Parquet: later steps read only the
     columns they need, and the optimizer knows its size.
     """
-    spark = df.sparkSession
-    path = (scratch_root(spark).create_temporary_folder() / "rows").uri
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return Scratch().spill(df)
+
+
+class Scratch:
+    """Spills that are needed for a while only. Those not released before are removed when the ``with`` block ends."""
+
+    def __init__(self) -> None:
+        self._folders: dict[DataFrame, OwnFolder] = {}
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_) -> None:
+        for spilled in list(self._folders):
+            self.release(spilled)
+
+    def spill(self, df: DataFrame) -> DataFrame:
+        spark = df.sparkSession
+        folder = scratch_root(spark).create_temporary_folder()
+        df.write.parquet((folder / "rows").uri)
+        spilled = spark.read.schema(df.schema).parquet((folder / "rows").uri)
+        self._folders[spilled] = folder
+        return spilled
+
+    def replace(self, spilled: DataFrame, successor: DataFrame) -> DataFrame:
+        """Spill the next state of an iteration, then release the one before."""
+        successor = self.spill(successor)
+        self.release(spilled)
+        return successor
+
+    def release(self, spilled: DataFrame) -> None:
+        self._folders.pop(spilled).remove()
+
+    def keep(self, spilled: DataFrame) -> DataFrame:
+        """Let a result outlive the block, until the application ends."""
+        del self._folders[spilled]
+        return spilled

@@ -32,6 +32,7 @@ BROADCAST_BYTES = Limit("spark.sparkmart.lookup.broadcastBytes", 64 * 1024 * 102
 ROWS_PER_SALT = Limit("spark.sparkmart.lookup.rowsPerSalt", 250_000)
 MIN_SLICE_ROWS = Limit("spark.sparkmart.window.minSliceRows", 1_024)
 MEDIAN_ROWS_IN_MEMORY = Limit("spark.sparkmart.median.rowsInMemory", 65_536)
+EDGES_PER_TASK = Limit("spark.sparkmart.graph.edgesPerTask", 1_000_000)
 
 
 def build_session(app_name: str = "sparkmart", settings: Mapping[str, str] | None = None) -> SparkSession:

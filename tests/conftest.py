@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 from sparkmart.runtime.actions import literal_frame
 from sparkmart.runtime.session import (
     BROADCAST_BYTES,
+    EDGES_PER_TASK,
     MEDIAN_ROWS_IN_MEMORY,
     MIN_SLICE_ROWS,
     ROWS_PER_SALT,
@@ -44,6 +45,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -92,4 +95,5 @@ def as_if_huge(configure) -> None:
     configure(MEDIAN_ROWS_IN_MEMORY.setting, 1)
     configure(BROADCAST_BYTES.setting, -1)
     configure(ROWS_PER_SALT.setting, 5)
+    configure(EDGES_PER_TASK.setting, 60)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
