@@ -61,7 +61,8 @@ class EncodedWords(NamedTuple):
 
     @classmethod
     def of(cls, parts: Sequence[pa.Array], vocabulary: Vocabulary) -> EncodedWords:
-        words = pa.chunked_array(parts).dictionary_encode().combine_chunks()
+        chunks = pa.chunked_array(parts).dictionary_encode()
+        words = chunks.combine_chunks() if len(chunks) else parts[0].dictionary_encode()
         distinct = words.dictionary.to_numpy(zero_copy_only=False)
         return cls(words.indices.to_numpy(), words.dictionary, replay_merges(distinct, vocabulary))
 
