@@ -53,6 +53,8 @@ _PAIRS_PER_BATCH = 4_096
 _MIN_EVIDENCE = 10.83
 _LASSO = 0.5
 _RIDGE = 0.02
+# Until examples say otherwise, a text is presumed harmless.
+_PRESUMED_LOGIT = -3.0
 
 
 class ToxicityModel(NamedTuple):
@@ -63,7 +65,7 @@ class ToxicityModel(NamedTuple):
 
     def score(self, texts: pa.Array) -> pa.Array:
         text, cue = _held_cues(texts, self.cues)
-        logits = np.bincount(text, self.weights[cue], len(texts)) + self.weights[-1]
+        logits = np.bincount(text, self.weights[cue], len(texts)) + self.weights[-1] + _PRESUMED_LOGIT
         logits += self.weights[-2] * _length_term(pc.binary_length(texts).fill_null(0).to_numpy())
         return pa.array(_sigmoid(logits))
 
@@ -86,7 +88,7 @@ def train_toxicity_model(
     those summaries are collected. ``fairness`` is the penalty per swapped sentence, and 0 turns it off.
 
     Any label but 0 means toxic. Rows with a null text or label teach nothing, and copies count once.
-    Without examples of both kinds the model has no cues and gives all texts the same score.
+    With examples of one kind only the model has no cues and predicts that kind; with none, harmless.
     """
     label = F.col(quoted(label_column)).cast("boolean")
     examples = labelled.select(label, quoted(text_column)).toDF("label", "text")
@@ -230,7 +232,7 @@ def _fit(rows: pa.Table, evidence: np.ndarray, penalty: np.ndarray, sweeps: int)
     by_cue = np.split(entries.astype(np.int32), entries.searchsorted(np.arange(n_cues) << 32))[1:]
     columns = [np.unique(holders, return_counts=True) for holders in by_cue]
     columns += [(slice(None), _length_term(rows["bytes"].to_numpy())), (slice(None), np.ones(len(toxic)))]
-    weights, logits = np.zeros(n_cues + 2), np.zeros(len(toxic))
+    weights, logits = np.zeros(n_cues + 2), np.full(len(toxic), _PRESUMED_LOGIT)
     for _ in range(sweeps):
         for k in (n_cues + 1, n_cues, *np.argsort(-evidence, kind="stable")):
             holders, values = columns[k]
