@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, MapType, StringType, StructType, VariantType
 
 from sparkmart.functions.columns import as_list, quoted
 from sparkmart.runtime.actions import pin
+from sparkmart.runtime.scratch import Scratch
 from sparkmart.runtime.session import BROADCAST_BYTES, ROWS_PER_SALT, shuffle_partitions
 
 _PROBES_PER_SALT = 256
 _ROW_OVERHEAD_BYTES = 32
 _FIELD_BYTES = 16
 _VARIABLE_WIDTH = (StringType, BinaryType, VariantType, ArrayType, MapType, StructType)
+_COSTLY_STEP = re.compile(r"^[ :+-]*(Aggregate|Join|Window|MapIn)", re.MULTILINE)
 
 
 def join_lookup(
@@ -24,16 +27,22 @@ def join_lookup(
     on: str | Sequence[str],
     how: str = "inner",
     broadcast: bool | None = None,
+    scratch: Scratch | None = None,
 ) -> DataFrame:
     """An ``inner``, ``left``, ``left_semi`` or ``left_anti`` join in which no task gets a whole hot key.
 
     The lookup is measured first. If it is small it is broadcast and ``rows`` is not shuffled at all;
-    otherwise the join is salted. A caller that joins one lookup several times can pass the answer of
-    ``fits_broadcast`` as ``broadcast`` to measure it only once.
+    otherwise the join is salted. A lookup that is more than a scan is stored while it is measured, in
+    ``scratch`` if given, so that it is computed once. A caller that joins one lookup several times can pass
+    the answer of ``fits_broadcast`` as ``broadcast`` to measure it only once.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be joined with how={how!r}")
-    if broadcast is None:
+    if broadcast is None and _COSTLY_STEP.search(lookup._jdf.queryExecution().optimizedPlan().toString()):
+        measured = Observation()
+        lookup = (scratch or Scratch()).spill(lookup.observe(measured, _small_enough(lookup).alias("small")))
+        broadcast = measured.get["small"]
+    elif broadcast is None:
         broadcast = fits_broadcast(lookup)
     if broadcast:
         return rows.join(F.broadcast(lookup), as_list(on), how)
@@ -42,19 +51,23 @@ def join_lookup(
 
 def fits_broadcast(lookup: DataFrame) -> bool:
     """Whether the rows, measured uncompressed, are small enough to copy to every executor."""
+    [(small,)] = lookup.agg(_small_enough(lookup)).collect()
+    return small
+
+
+def _small_enough(lookup: DataFrame) -> Column:
     row_bytes = F.lit(_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(lookup.columns)).cast("bigint")
     for field in lookup.schema:
         if isinstance(field.dataType, _VARIABLE_WIDTH):
             row_bytes += F.coalesce(F.octet_length(F.col(quoted(field.name)).cast("string")), F.lit(0))
-    [(total_bytes,)] = lookup.agg(F.sum(row_bytes)).collect()
-    return (total_bytes or 0) <= BROADCAST_BYTES.value(lookup.sparkSession)
+    return F.zeroifnull(F.sum(row_bytes)) <= BROADCAST_BYTES.value(lookup.sparkSession)
 
 
 def _salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str) -> DataFrame:
     """Spread each hot key's rows over several salts, and copy its lookup rows to each of them.
 
-    The salt is a hash of the row, so a repeated task sends its rows to the same places. Exact copies share
-    a salt; a partition swollen by them is split by Spark's adaptive skew join.
+    The salt is a hash of the row and of the partition that it comes from. So even rows that are nothing but
+    their key are spread, and a repeated task sends its rows to the same places.
     """
     key = F.struct(*map(quoted, on))
     hot_keys = F.broadcast(_hot_keys(rows, key))
@@ -68,7 +81,7 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str) ->
         for field in rows.schema
         if isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, VariantType)
     ]
-    spread = with_salt(rows, F.pmod(F.xxhash64(key, *hashable), F.col("_salts")))
+    spread = with_salt(rows, F.pmod(F.xxhash64(F.spark_partition_id(), key, *hashable), F.col("_salts")))
     copied = with_salt(lookup, F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
     return spread.join(copied, [*on, "_salt"], how).drop("_salt")
 
