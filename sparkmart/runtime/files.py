@@ -18,6 +18,10 @@ class SharedPath:
     def __truediv__(self, name: str) -> SharedPath:
         return SharedPath(self.spark, f"{self.uri.rstrip('/')}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self.uri.rstrip("/").rpartition("/")[2]
+
     def absolute(self) -> SharedPath:
         """The same path in full, with its file system's scheme."""
         file_system, path = self._resolve()
@@ -81,7 +85,10 @@ class SharedPath:
 
 
 class OwnFolder(SharedPath):
-    """A folder that this run created with ``create_folder``: the only kind of path that can be removed."""
+    """A folder that this run created with ``create_folder``, or a part of one: all that can be removed."""
+
+    def __truediv__(self, name: str) -> OwnFolder:
+        return OwnFolder(self.spark, super().__truediv__(name).uri)
 
     def remove(self) -> None:
         file_system, path = self._resolve()

@@ -7,16 +7,15 @@ folder in force for each partition. Nothing is overwritten, and untouched partit
 
 from __future__ import annotations
 
-import json
-import uuid
-from bisect import bisect_left
+from collections import deque
 from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from sparkmart.runtime.actions import literal_frame
-from sparkmart.runtime.files import SharedPath
+from sparkmart.runtime.files import OwnFolder, SharedPath
+from sparkmart.sources.listings import Listings
 
 _PARTITION = "part"
 
@@ -24,15 +23,20 @@ _PARTITION = "part"
 class VersionedTable:
     """The table under ``path``, divided into partitions with plain labels such as ``2025-04``.
 
-    There is one writer at a time; readers keep the version they started with.
+    There is one writer at a time, and readers keep the version they started with. Files that this object
+    wrote are removed once they have been out of force for ``retained_versions`` further versions.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, retained_versions: int = 10):
         self.spark = spark
+        self.retained_versions = retained_versions
         self._root = SharedPath(spark, path)
+        self._listings = Listings(self._root / "versions")
+        self._own: dict[str, OwnFolder] = {}
+        self._retired: deque[list[str]] = deque()
 
     def exists(self) -> bool:
-        return self._listing_file(0).exists()
+        return self._listings.exist()
 
     def partitions(self) -> list[str]:
         """The labels of the partitions that hold rows."""
@@ -60,18 +64,24 @@ class VersionedTable:
         listing = self._newest_listing()
         if batch_id is not None and batch_id <= listing["batch_id"]:
             return
-        version = listing["version"] + 1
-        data = f"data/{version}-{uuid.uuid4().hex}"
-        df.withColumn(_PARTITION, partition).write.parquet((self._root / data).uri, partitionBy=_PARTITION)
-
-        written = self._partition_folders(data)
         kept = {label: folder for label, folder in listing["folders"].items() if label not in partitions}
-        if clashes := sorted(written.keys() & kept.keys()):
-            raise ValueError(f"rows were given for partitions that are not being replaced: {clashes}")
-        listing.update(version=version, schema=df.schema.jsonValue(), folders=kept | written)
-        if batch_id is not None:
-            listing["batch_id"] = batch_id
-        self._listing_file(version).create_text(json.dumps(listing))
+        data = (self._root / "data").create_folder(str(listing["version"] + 1))
+        try:
+            # Gathered first, or every task would write a small file into every partition.
+            rows = df.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION)
+            rows.write.parquet(data.uri, "append", _PARTITION)
+            written = self._partition_folders(f"data/{data.name}")
+            if clashes := sorted(written.keys() & kept.keys()):
+                raise ValueError(f"rows were given for partitions that are not being replaced: {clashes}")
+        except Exception:
+            data.remove()
+            raise
+        batch_id = listing["batch_id"] if batch_id is None else batch_id
+        self._listings.publish(listing, schema=df.schema.jsonValue(), folders=kept | written, batch_id=batch_id)
+        if not written:
+            data.remove()
+        self._own.update(dict.fromkeys(written.values(), data))
+        self._retire([folder for label, folder in listing["folders"].items() if label not in kept])
 
     def unused_folders(self) -> list[str]:
         """The folders that only older versions read. They can be removed while no job uses the table."""
@@ -80,20 +90,14 @@ class VersionedTable:
         return sorted((self._root / folder).uri for folder in stored - set(self._newest_listing()["folders"].values()))
 
     def _newest_listing(self) -> dict:
-        # Versions count up from 0, so the newest is found by bisection instead of by listing them all.
-        def is_absent(version: int) -> bool:
-            return not self._listing_file(version).exists()
-
-        beyond = 1
-        while not is_absent(beyond):
-            beyond *= 2
-        newest = bisect_left(range(beyond), True, key=is_absent) - 1
-        if newest < 0:
-            return {"version": -1, "batch_id": -1, "folders": {}}
-        return json.loads(self._listing_file(newest).read_text())
-
-    def _listing_file(self, version: int) -> SharedPath:
-        return self._root / "versions" / f"{version:010d}.json"
+        return {"batch_id": -1, "folders": {}, **self._listings.newest()}
+
+    def _retire(self, folders: list[str]) -> None:
+        self._retired.append([folder for folder in folders if folder in self._own])
+        while len(self._retired) > self.retained_versions:
+            for folder in self._retired.popleft():
+                data = self._own.pop(folder)
+                (data / folder.rpartition("/")[2] if data in self._own.values() else data).remove()
 
     def _partition_folders(self, data: str) -> dict[str, str]:
         names = (name.partition("=") for name in (self._root / data).names())

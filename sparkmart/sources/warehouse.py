@@ -1,37 +1,47 @@
-"""A catalog namespace whose tables are replaced whole."""
+"""A catalog namespace whose tables are replaced whole or not at all."""
 
 from __future__ import annotations
 
-import json
 import re
 import uuid
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from sparkmart.functions.columns import quoted
 from sparkmart.runtime.actions import side_by_side
 from sparkmart.runtime.files import SharedPath
 from sparkmart.runtime.scratch import scratch_folder
+from sparkmart.sources.listings import Listings
 
 _ROUTE = "stored_table"
 
 
+class TableWriteFailed(Exception):
+    """The new rows of ``tables`` could not be written, so they still hold their earlier ones."""
+
+    def __init__(self, tables: Sequence[str], cause: Exception):
+        super().__init__(f"could not replace {', '.join(tables)}: {cause}")
+        self.tables = list(tables)
+
+
 class Warehouse:
     """Parquet tables in ``namespace``, with their files under ``location``.
 
-    A table's folder is named like a partition, ``stored_table=<name>``, so that one pass over a large input
-    can fill several tables.
+    New rows go to a new folder under ``data``. Only when they are all written does a small file under
+    ``versions`` put that folder in force, and the catalog follow. A failed write is removed again, and
+    readers keep the version they started with.
     """
 
     def __init__(self, spark: SparkSession, namespace: str, location: str):
         self.spark = spark
         self.namespace = namespace
         # In full, because the catalog would resolve a relative path against its own folder.
-        self.location = SharedPath(spark, location).absolute().uri
+        self._root = SharedPath(spark, location).absolute()
+        self.location = self._root.uri
+        self._registered: dict[str, dict] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession, label: str = "mart") -> Warehouse:
@@ -39,20 +49,16 @@ class Warehouse:
         return cls(spark, f"{label}_{uuid.uuid4().hex[:12]}", scratch_folder(spark, label))
 
     def table(self, name: str) -> DataFrame:
-        """A stored table. If this session's catalog does not know it yet, it is found by its folder."""
-        if not self.spark.catalog.tableExists(self._qualified(name)):
-            self._create_namespace()
-            self._register(name)
-        return self.spark.table(self._qualified(name))
+        """A table's version in force, whatever this session's catalog knew of it before."""
+        listing = self._listings(name).newest()
+        return self._register(name, listing) if "folder" in listing else self.spark.table(self._qualified(name))
 
     def tables(self, *names: str) -> dict[str, DataFrame]:
         return {name: self.table(name) for name in names}
 
     def replace(self, name: str, df: DataFrame) -> DataFrame:
         """Create the namespace if it is absent, replace the table, and return a scan of it."""
-        self._create_namespace()
-        df.write.saveAsTable(self._qualified(name), "parquet", "overwrite", path=self._folder(name))
-        return self.spark.table(self._qualified(name))
+        return self._publish(name, self._write([name], df), df.schema)
 
     def replace_all(self, frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace several tables that do not depend on each other, side by side."""
@@ -61,44 +67,63 @@ class Warehouse:
 
     def replace_routed(self, df: DataFrame, route: Column, columns: Mapping[str, Sequence[str]]) -> None:
         """Replace several tables in one pass: ``route`` names each row's, and ``columns`` lists each one's."""
-        for name in columns:
-            _check_name(name)
-        self._create_namespace()
-        observation = Observation()
-        routed = df.withColumn(_ROUTE, route).observe(observation, F.collect_set(_ROUTE).alias("filled"))
-        routed.write.option("partitionOverwriteMode", "dynamic").parquet(self.location, "overwrite", _ROUTE)
-        filled = set(observation.get["filled"])
+        written = self._write(list(columns), df.withColumn(_ROUTE, route), _ROUTE)
 
         def publish(name: str) -> None:
-            own_columns = df.select(*map(quoted, columns[name]))
-            if name in filled:
-                self._schema_file(name).create_text(own_columns.schema.toNullable().json())
-                self.spark.sql(f"DROP TABLE IF EXISTS {self._qualified(name)}")
-                self._register(name)
+            own_columns, folder = df.select(*map(quoted, columns[name])), f"{written}/{_ROUTE}={name}"
+            if (self._root / folder).exists():
+                self._publish(name, folder, own_columns.schema)
             else:
                 self.replace(name, own_columns.limit(0))
 
         side_by_side(self.spark, [partial(publish, name) for name in columns])
 
-    def _register(self, name: str) -> None:
-        schema_file = self._schema_file(name)
-        schema = StructType.fromJson(json.loads(schema_file.read_text())) if schema_file.exists() else None
-        self.spark.catalog.createTable(self._qualified(name), self._folder(name), "parquet", schema)
+    def unused_folders(self) -> list[str]:
+        """The folders that only older versions read. They can be removed while no job uses the warehouse."""
+        listings = (self._listings(name).newest() for name in (self._root / "versions").names())
+        used = {listing["folder"].split("/")[1] for listing in listings if "folder" in listing}
+        return [(self._root / "data" / name).uri for name in (self._root / "data").names() if name not in used]
 
-    def _schema_file(self, name: str) -> SharedPath:
-        """Names the columns of a routed table, whose files also hold those of the tables written with it."""
-        return SharedPath(self.spark, self._folder(name)) / "_schema.json"
+    def _write(self, names: Sequence[str], df: DataFrame, *partition_by: str) -> str:
+        for name in names:
+            _check_name(name)
+        folder = (self._root / "data").create_folder(min(names, default="none"))
+        try:
+            df.write.parquet(folder.uri, "append", list(partition_by))
+        except Exception as error:
+            folder.remove()
+            raise TableWriteFailed(names, error) from error
+        return f"data/{folder.name}"
+
+    def _publish(self, name: str, folder: str, schema: StructType) -> DataFrame:
+        listings = self._listings(name)
+        listing = listings.publish(listings.newest(), folder=folder, schema=schema.toNullable().jsonValue())
+        return self._register(name, listing)
+
+    def _register(self, name: str, listing: dict) -> DataFrame:
+        """Point the catalog at a version. Unless the columns have changed, the table never leaves it."""
+        folder, schema = (self._root / listing["folder"]).uri, StructType.fromJson(listing["schema"])
+        if self._registered.get(name) != listing:
+            table = self._qualified(name)
+            if listing["version"] and self.spark.catalog.tableExists(table) and self.spark.table(table).schema == schema:
+                self.spark.sql(f"ALTER TABLE {table} SET LOCATION {_literal(folder)}")
+            else:
+                self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quoted(self.namespace)} LOCATION {_literal(self.location)}")
+                self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+                self.spark.catalog.createTable(table, folder, "parquet", schema)
+            self._registered[name] = listing
+        return self.spark.read.schema(schema).parquet(folder)
 
-    def _create_namespace(self) -> None:
-        location = self.location.replace("\\", "\\\\").replace("'", "\\'")
-        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quoted(self.namespace)} LOCATION '{location}'")
+    def _listings(self, name: str) -> Listings:
+        _check_name(name)
+        return Listings(self._root / "versions" / name)
 
     def _qualified(self, name: str) -> str:
         return f"{quoted(self.namespace)}.{quoted(name)}"
 
-    def _folder(self, name: str) -> str:
-        _check_name(name)
-        return f"{self.location}/{_ROUTE}={name}"
+
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def _check_name(name: str) -> None:

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from sparkmart.plans.progress import Progress
 from sparkmart.runtime.actions import side_by_side
-from sparkmart.runtime.scratch import spill
+from sparkmart.runtime.files import SharedPath
+from sparkmart.runtime.scratch import Scratch, spill
 from sparkmart.sources import catalog
 from sparkmart.sources.versioned import VersionedTable
-from sparkmart.sources.warehouse import Warehouse
+from sparkmart.sources.warehouse import TableWriteFailed, Warehouse
 from tests.compare import assert_rows, rows
 
 LABELLED = "p string, n int"
@@ -20,6 +21,17 @@ def test_spilled_rows_live_in_the_shared_folder(spark, frame):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in spilled.inputFiles())
 
 
+def test_spills_are_removed_when_they_have_served(spark, frame):
+    def exists(spilled):
+        return SharedPath(spark, spilled.inputFiles()[0]).exists()
+
+    with Scratch() as scratch:
+        first, kept = scratch.spill(frame("n int", [1])), scratch.keep(scratch.spill(frame("n int", [2])))
+        second = scratch.replace(first, first.union(kept))
+        assert not exists(first) and exists(second)
+    assert not exists(second) and rows(kept) == [(2,)]
+
+
 def test_side_by_side_lets_every_action_end_before_it_raises(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):
@@ -34,6 +46,26 @@ def test_replacing_a_table_changes_rows_and_columns(frame, warehouse):
         warehouse.replace("../t", frame("a int", []))
 
 
+def test_a_write_that_fails_half_way_leaves_the_old_rows_and_nothing_else(spark, warehouse):
+    warehouse.replace("t", spark.range(1))
+    breaking = spark.range(1_000, numPartitions=4).selectExpr("1 div (id - 999) AS id")
+    with pytest.raises(TableWriteFailed, match="DIVIDE_BY_ZERO") as failure:
+        warehouse.replace("t", breaking)
+    with pytest.raises(TableWriteFailed):
+        warehouse.replace_routed(breaking, F.lit("t"), {"t": ["id"]})
+    fresh = Warehouse(spark, f"{warehouse.namespace}_new", warehouse.location)
+    assert rows(spark.table(f"{warehouse.namespace}.t")) == rows(fresh.table("t")) == [(0,)]
+    assert failure.value.tables == ["t"] and warehouse.unused_folders() == []
+
+
+def test_readers_keep_their_version_and_the_catalog_follows_the_newest(spark, frame, warehouse):
+    before, other = warehouse.replace("t", frame("n int", [1])), Warehouse(spark, "other", warehouse.location)
+    assert rows(other.table("t")) == rows(spark.table(f"{warehouse.namespace}.t")) == [(1,)]
+    warehouse.replace("t", before.withColumn("n", F.col("n") + 1))
+    assert rows(before) == [(1,)] and len(warehouse.unused_folders()) == 1
+    assert rows(other.table("t")) == rows(spark.table(f"{warehouse.namespace}.t")) == [(2,)]
+
+
 def test_a_table_is_found_without_its_catalog_entry(frame, warehouse, tmp_path):
     warehouse.replace("t", frame("a int", [1]))
     both = frame("name string, a int, b int", [("x", 1, 2), ("y", 3, 4)])
@@ -92,6 +124,15 @@ def test_a_failed_change_leaves_the_table_as_it_was(frame, table):
     assert_rows(table.read(), [("a", 1), ("b", 2), ("c", 3)])
 
 
+def test_a_writer_removes_only_its_own_files_and_only_after_some_versions(spark, table, tmp_path):
+    [inherited], writer = table.read(["a"]).inputFiles(), VersionedTable(spark, str(tmp_path), retained_versions=1)
+    for _ in range(4):
+        previous = writer.read(["a"])
+        writer.replace(["a"], previous.withColumn("n", F.col("n") + 1), F.col("p"))
+    assert (rows(previous), rows(writer.read(["a"]))) == ([("a", 4)], [("a", 5)])
+    assert len(writer.unused_folders()) == 2 and SharedPath(spark, inherited).exists()
+
+
 def test_a_published_batch_is_not_applied_again(table):
     for batch_id in (0, 0, 1, 2, 2, 3):
         table.replace(["a"], table.read(["a"]).withColumn("n", F.col("n") * 2), F.col("p"), batch_id)
