@@ -2,32 +2,45 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField, StructType, VariantType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from sparkmart.functions.columns import ColumnOrName
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
 
+# Spark can read any value as text, but then "5" looks like 5. So every string first gets a mark after its quote.
+_STRING = r'(?s)"([^"\\]*+(?:\\.[^"\\]*+)*+"?)'
+_MARK = "_"
+
+# A name that no text can know, and so cannot use to pass off a part of itself as the wrapper.
+_SEAL = uuid.uuid4().hex
+
 
 def json_object(text: ColumnOrName, members: Iterable[str]) -> Column:
-    """The named members as a struct of variants; null unless the text is one well-formed object."""
-    wanted = StructType([StructField(name, VariantType()) for name in members])
-    schema = StructType().add("values", ArrayType(wanted)).add("fault", "string")
+    """The named members as a struct for ``typed_member``; null unless the text is one well-formed object."""
+    members = list(members)
+    fields = StructType([StructField(name, StringType()) for name in (_SEAL, *(_MARK + name for name in members))])
+    schema = StructType().add(_SEAL, ArrayType(fields)).add("fault", "string")
+    marked = F.regexp_replace(text, _STRING, f'"{_MARK}$1')
     # Spark ignores whatever follows a complete value. Inside an array, such a tail is a syntax error.
-    wrapped = F.from_json(F.concat(F.lit('{"values":['), text, F.lit(",null]}")), schema, _STRICT)
+    wrapped = F.concat(F.lit(f'{{"{_SEAL}":['), marked, F.lit(f',{{"{_SEAL}":1}}]}}'))
+
+    def only_object(parsed: Column) -> Column:
+        value, closing = F.get(parsed[_SEAL], 0), F.get(parsed[_SEAL], 1)
+        well_formed = parsed["fault"].isNull() & value.isNotNull() & closing[_SEAL].isNotNull()
+        return F.when(well_formed, F.struct(*[value[_MARK + name].alias(name) for name in members]))
+
     # Handed to a function, so that the text is parsed once however often the result is looked at.
-    return F.transform(F.array(wrapped), _only_object)[0]
+    return F.transform(F.array(F.from_json(wrapped, schema, _STRICT)), only_object)[0]
 
 
 def typed_member(member: Column, type_name: str) -> Column:
     """A member from ``json_object`` if it was written as a ``string`` or ``bigint``, as asked; else null."""
-    return F.when(F.schema_of_variant(member) == type_name.upper(), member.try_cast(type_name))
-
-
-def _only_object(wrapped: Column) -> Column:
-    values = wrapped["values"]
-    return F.when(wrapped["fault"].isNull() & (F.size(values) == 2) & F.get(values, 1).isNull(), F.get(values, 0))
+    if type_name == "string":
+        return F.when(member.startswith(_MARK), F.substr(member, F.lit(len(_MARK) + 1)))
+    return F.when(member.rlike(r"\A-?\d+\z"), member.try_cast(type_name))

@@ -132,9 +132,10 @@ def test_period_label(evaluate):
 
 def test_json_object_accepts_exactly_one_well_formed_object(evaluate):
     # Made up for the test: the bad ones are broken on purpose.
-    good = ["{}", ' {"a": [1, {"b": 2}]}\n', '{"a": 1, "a": 2}']
+    good = ["{}", ' {"a": [1, {"b": 2}]}\n', '{"a": 1, "a": 2}', '{"a": {"b": 1, "b": 2}}']
     bad = [None, "", "null", "[]", "[{}]", "5", "<html>"]
     bad += ['{"a":', "{} x", "{}{}", "{},{}", "{}]", "{'a':1}", '{"z":NaN}']
+    bad += ['{"shortName":"bad"},null],"x":[{}', '{}],"values":[{}', "{},null", '{"a":[1}', r'{"a":"\"}', '{"a":01}']
     parsed = evaluate("p string", good + bad, json_object("p", ["a"]).isNotNull())
     assert parsed == [True] * len(good) + [False] * len(bad)
 
@@ -149,8 +150,16 @@ def test_typed_member_converts_nothing(evaluate):
         '{"a": 5.0}': (None, None),
         '{"a": 1e3}': (None, None),
         '{"a": true}': (None, None),
+        r'{"\u0061": "_\\\" \\"}': ('_\\" \\', None),
+        '{"a": ["x"]}': (None, None),
         '{"A": "x", "nested": {"a": "y"}}': (None, None),
     }
     member = json_object("p", ["a"])["a"]
     both = F.struct(typed_member(member, "string"), typed_member(member, "bigint"))
     assert evaluate("p string", members, both) == list(members.values())
+
+
+def test_a_repeated_name_in_one_member_spoils_no_other(evaluate):
+    answer = json_object("p", ["shortName", "city"])
+    both = F.struct(typed_member(answer["shortName"], "string"), typed_member(answer["city"], "string"))
+    assert evaluate("p string", ['{"shortName":"ok","city":{"a":1,"a":2}}'], both) == [("ok", None)]
