@@ -5,13 +5,12 @@ from __future__ import annotations
 import logging
 from typing import NamedTuple
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkmart.runtime.actions import side_by_side
+from sparkmart.operators.lookups import join_lookup
 from sparkmart.runtime.scratch import spill
+from sparkmart.runtime.session import shuffle_partitions
 from sparkmart.sources.profiles import latest_answers, parse_answers
 
 log = logging.getLogger(__name__)
@@ -19,7 +18,6 @@ log = logging.getLogger(__name__)
 # Symbols whose MD5 digest starts with one of these digits, 3 in 16, are held out.
 TEST_DIGITS = ("0", "1", "2")
 
-VOCABULARY_SIZE = 2**16
 SMOOTHING = 0.1
 
 _WORD = r"[\p{L}\p{N}]+"
@@ -34,30 +32,52 @@ class Classification(NamedTuple):
 
 
 def classify_industries(profile_feed: DataFrame) -> Classification:
-    """Train on the ``train`` symbols and predict for these, the ``test`` and the ``unlabelled`` ones."""
+    """Train on the ``train`` symbols and predict for these, the ``test`` and the ``unlabelled`` ones.
+
+    The model is a table of counts per industry and word, applied by a join, so it holds every word however
+    many there are. A summary without any known word gets the commonest industry.
+    """
     companies = spill(_latest_summaries(profile_feed))
     training = companies.where(F.col("split") == "train")
     if training.isEmpty():
         unknown = F.lit(None).cast("string")
         return Classification(companies.drop("words").withColumn("predicted_industry", unknown), None, None)
 
-    counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE)
-    indexer = StringIndexer(inputCol="known_industry", outputCol="label", stringOrderType="frequencyDesc")
-    vocabulary, industries = side_by_side(
-        companies.sparkSession, [lambda: counter.fit(training), lambda: indexer.fit(training)]
-    )
-    model = NaiveBayes(smoothing=SMOOTHING).fit(industries.transform(vocabulary.transform(training)))
-    namer = IndexToString(inputCol="prediction", outputCol="predicted_industry", labels=industries.labels)
-    predicted = namer.transform(model.transform(vocabulary.transform(companies)))
-    symbols = spill(predicted.select("symbol", "split", "known_industry", "predicted_industry"))
+    words = training.select("known_industry", F.explode("words").alias("word"))
+    counts = spill(words.groupBy("known_industry", "word").count())
+    sizes = F.count("*").alias("companies"), F.sum(F.size("words")).alias("total")
+    industries = spill(training.groupBy("known_industry").agg(*sizes))
+    commonest_industry = F.lit(industries.orderBy(F.desc("companies"), "known_industry").first().known_industry)
+    predicted = companies.drop("words").join(_likeliest(companies, counts, industries), "symbol", "left")
+    symbols = spill(predicted.withColumn("predicted_industry", F.coalesce("predicted_industry", commonest_industry)))
 
-    guesses = (F.col("predicted_industry"), F.lit(industries.labels[0]))
+    guesses = (F.col("predicted_industry"), commonest_industry)
     hit_rates = [F.avg((F.col("known_industry") == guess).cast("double")) for guess in guesses]
     [(accuracy, commonest)] = symbols.where(F.col("split") == "test").agg(*hit_rates).collect()
     log.info("accuracy on the test rows: %s; guessing the commonest industry: %s", accuracy, commonest)
     return Classification(symbols, accuracy, commonest)
 
 
+def _likeliest(companies: DataFrame, counts: DataFrame, industries: DataFrame) -> DataFrame:
+    """Each symbol's ``predicted_industry``, among the industries that share a word with its summary."""
+
+    def fixed_log(value: Column) -> Column:
+        # Whole numbers add up the same in any order, so equal summaries get equal predictions.
+        return (F.ln(value) * 1e9).cast("bigint")
+
+    vocabulary = spill(counts.select("word").distinct())
+    spread = companies.repartition(shuffle_partitions(companies.sparkSession), "symbol")
+    words = spread.select("symbol", F.explode("words").alias("word"))
+    known = join_lookup(words, vocabulary, "word", "left_semi").groupBy("symbol").agg(F.count("*").alias("known"))
+    gains = counts.select("word", "known_industry", fixed_log(1 + F.col("count") / SMOOTHING).alias("gain"))
+    sums = join_lookup(words, gains, "word").groupBy("symbol", "known_industry").agg(F.sum("gain").alias("gain"))
+    unseen_word = fixed_log(SMOOTHING / (F.col("total") + SMOOTHING * vocabulary.count()))
+    score = fixed_log(F.col("companies")) + F.col("known") * unseen_word + F.col("gain")
+    scored = join_lookup(sums.join(known, "symbol"), industries, "known_industry")
+    best = F.max_by("known_industry", F.struct(score, "known_industry"))
+    return scored.groupBy("symbol").agg(best.alias("predicted_industry"))
+
+
 def _latest_summaries(profile_feed: DataFrame) -> DataFrame:
     """Each symbol's split, known industry and the distinct words of its newest summary."""
     answers = parse_answers(profile_feed, ["industry", "summary"]).where(F.col("summary") != "")

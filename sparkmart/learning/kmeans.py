@@ -17,16 +17,19 @@ Centres = list[tuple[float, float]]
 # even 10**12 points fall into fewer than 500 bins per axis.
 _BINS_PER_DEVIATION = 16
 _STARTS = 20
-_MAX_PASSES = 100
+_PASSES_PER_START = 100
 
 
-def fit_centres(points: DataFrame, k: int, tolerance: float = 0.005, seed: int = 0) -> Centres:
+def fit_centres(points: DataFrame, k: int, tolerance: float = 0.005, seed: int = 0, max_passes: int = 1_000) -> Centres:
     """Sorted centres for the columns ``x`` and ``y``; fewer than ``k`` only for fewer distinct points.
 
     Refinement ends when at most the share ``tolerance`` of the points is nearer to another cluster's mean.
+    If ``max_passes`` do not get there, an error is raised.
     """
     centres, previous = _starting_centres(points, k, seed), None
-    for _ in range(_MAX_PASSES if centres else 0):
+    if not centres:
+        return []
+    for _ in range(max_passes):
         clusters = _describe_clusters(points, centres, previous or centres)
         if previous and sum(c.moved for c in clusters) <= tolerance * sum(c.size for c in clusters):
             return previous
@@ -36,7 +39,7 @@ def fit_centres(points: DataFrame, k: int, tolerance: float = 0.005, seed: int =
             centres, previous = sorted([*means, max(divisible)[1:]]), None
         else:
             centres, previous = sorted(means), centres
-    return centres
+    raise RuntimeError(f"k-means has not converged after {max_passes} passes")
 
 
 def nearest_centre(centres: Centres) -> Column:
@@ -88,7 +91,7 @@ def _cluster_bins(
     for _ in range(k):
         centres = np.vstack([centres, random.choice(positions, p=chances / chances.sum())])
         chances = weights * distances(centres).min(axis=1)
-    for _ in range(_MAX_PASSES):
+    for _ in range(_PASSES_PER_START):
         members = np.eye(k)[distances(centres).argmin(axis=1)].T * weights
         mass = members.sum(axis=1, keepdims=True)
         means = np.divide(members @ positions, mass, out=centres.copy(), where=mass > 0)

@@ -27,8 +27,6 @@ log = logging.getLogger(__name__)
 # Months are numbered from the held-out one.
 _HELD_OUT, _TRAINING = 0, -1
 
-# In the features, a larger move counts as this one: it is far more likely a bad tick than a trade.
-_LARGEST_CREDIBLE_MOVE = 0.25
 _RIDGE = 1e-6
 
 
@@ -40,12 +38,17 @@ class Forecast(NamedTuple):
     repeat_last_month_error: float | None
 
 
-def forecast_moves(raw_stocks: DataFrame, held_out_month: date, min_bars: int = 10) -> Forecast:
+def forecast_moves(
+    raw_stocks: DataFrame, held_out_month: date, min_bars: int = 10, largest_credible_move: float | None = 0.25
+) -> Forecast:
     """Train on the months before ``held_out_month`` and test on it.
 
-    The test covers the symbols with ``min_bars`` bars both in that month and in the one before.
+    The test covers the symbols with ``min_bars`` bars both in that month and in the one before. In the
+    features, but never in what is predicted, a move counts as at most ``largest_credible_move``: a larger
+    one is far more likely a bad tick than a trade. ``None`` takes all moves as they are.
     """
-    symbols = spill(_symbol_months(raw_stocks, held_out_month, min_bars)).where(F.col("last_move").isNotNull())
+    months = _symbol_months(raw_stocks, held_out_month, min_bars, largest_credible_move)
+    symbols = spill(months).where(F.col("last_move").isNotNull())
     predict = _fit(symbols.select("training_features", F.sqrt("last_move").alias("label")))
     tested = symbols.where(F.col("actual_move").isNotNull()).withColumn("predicted_move", predict)
     errors = [F.avg(F.abs(F.col(guess) - F.col("actual_move"))) for guess in ("predicted_move", "last_move")]
@@ -54,12 +57,12 @@ def forecast_moves(raw_stocks: DataFrame, held_out_month: date, min_bars: int =
     return Forecast(tested.select("symbol", "actual_move", "predicted_move"), model_error, repeat_error)
 
 
-def _symbol_months(raw_stocks: DataFrame, held_out_month: date, min_bars: int) -> DataFrame:
+def _symbol_months(raw_stocks: DataFrame, held_out_month: date, min_bars: int, largest: float | None) -> DataFrame:
     """One row per symbol: the medians of the last two months and the features known before each."""
     month, held_out = F.col("month"), naive_utc(held_out_month.replace(day=1))
     bars = with_moves(raw_stocks).where(F.col("bar_time") < as_constant(add_months(held_out, 1)))
     moves = bars.withColumn("month", period_number("bar_time", "month", held_out))
-    root = F.sqrt(F.least("move", F.lit(_LARGEST_CREDIBLE_MOVE)))
+    root = F.sqrt(F.least("move", F.lit(largest)))
 
     def features_before(target: int) -> Column:
         history = F.avg(F.when(month < target, root))

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sparkmart.learning.industries import classify_industries
+from sparkmart.learning.kmeans import fit_centres
 from sparkmart.learning.segments import risk_segments
 from sparkmart.learning.volatility import forecast_moves
 from sparkmart.queries import analyses
@@ -118,3 +119,17 @@ def test_test_labels_stay_out_of_training(frame):
 def test_one_industry_and_no_words(frame):
     answers = [answer(1, "A", "2025-01-01", industry="Mining", longBusinessSummary="...")]
     assert rows(classify_industries(frame(ANSWERS, answers)).symbols) == [("A", "train", "Mining", "Mining")]
+
+
+def test_a_rare_word_decides_among_very_many_commoner_ones(frame):
+    common = " ".join(f"w{number}" for number in range(70_000))
+    summaries = [("A", "Banks", f"{common} vault"), ("B", "Mines", f"{common} shaft"), ("X", None, "w1 shaft")]
+    summaries += [("Y", None, "w1 vault"), ("Z", None, "unheard")]
+    answers = [answer(k, s, "2025-01-01", industry=i, longBusinessSummary=t) for k, (s, i, t) in enumerate(summaries)]
+    predicted = classify_industries(frame(ANSWERS, answers)).symbols.where("split = 'unlabelled'")
+    assert_rows(predicted.select("symbol", "predicted_industry"), [("X", "Mines"), ("Y", "Banks"), ("Z", "Banks")])
+
+
+def test_clustering_that_has_not_converged_is_an_error(frame):
+    with pytest.raises(RuntimeError, match="not converged"):
+        fit_centres(frame("x double, y double", [(0.0, 0.0), (1.0, 1.0)]), 2, max_passes=1)
