@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sparkmart.functions.csv_fields import parse_value, split_fields, unquote
 from sparkmart.operators.lookups import join_lookup
 from sparkmart.operators.projections import with_computed_once
-from sparkmart.runtime.scratch import spill
+from sparkmart.runtime.scratch import Scratch, spill
 from sparkmart.sources.layouts import Layout
 
 STAGED_ENCODING = "ISO-8859-1"
@@ -25,22 +25,28 @@ INFERRED_TYPES = {"bigint": ["bigint"], "double": ["bigint", "double"], "timesta
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The numbered lines of the files under ``path``. Large files are split among tasks."""
+    text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
     # Stored, because two scans of the same files need not divide them into the same tasks.
-    return _number(spill(_with_row_ids(with_file_positions(spark.read.text(path, recursiveFileLookup=True)))))
+    return _number(spill(_with_row_ids(with_file_positions(text))))
 
 
 def with_file_positions(text: DataFrame) -> DataFrame:
-    """The rows of the ``text`` source as ``line_bytes``, with their file and the start of their split."""
+    """The rows of the ``text`` source as ``line_bytes``, with their file and the start of their split.
+
+    The source must end lines at line feeds only. A carriage return is removed before one, and kept elsewhere.
+    """
+    line = F.col("value").cast("binary")
+    length = F.length(line) - F.endswith(line, F.lit(b"\r")).cast("int")
     return text.select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("value").cast("binary").alias("line_bytes"),
+        F.substring(line, 1, length).alias("line_bytes"),
     )
 
 
-def number_batch_lines(batch: DataFrame) -> DataFrame:
+def number_batch_lines(batch: DataFrame, scratch: Scratch) -> DataFrame:
     """The numbered lines of one batch of a ``with_file_positions`` stream, whose tasks are fixed."""
-    return _number(_with_row_ids(batch))
+    return _number(_with_row_ids(batch), scratch)
 
 
 def _with_row_ids(positioned: DataFrame) -> DataFrame:
@@ -48,14 +54,15 @@ def _with_row_ids(positioned: DataFrame) -> DataFrame:
     return positioned.withColumn("row_id", F.monotonically_increasing_id())
 
 
-def _number(lines: DataFrame) -> DataFrame:
+def _number(lines: DataFrame, scratch: Scratch | None = None) -> DataFrame:
     """Number the lines of each file by counting the lines of its splits rather than by sorting them."""
     split = ["file_name", "split_start"]
     splits = lines.groupBy(*split).agg(F.max("row_id").alias("last_id"), F.count("*").alias("lines"))
     last_line_no = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split_start"))
     offsets = splits.select(*split, (last_line_no - F.col("last_id")).alias("offset"))
     line_no = F.col("row_id") + F.col("offset")
-    return join_lookup(lines, offsets, split).select("file_name", line_no.alias("line_no"), "line_bytes")
+    placed = join_lookup(lines, offsets, split, scratch=scratch)
+    return placed.select("file_name", line_no.alias("line_no"), "line_bytes")
 
 
 def parse_lines(lines: DataFrame, layout: Layout, encoding: str = STAGED_ENCODING) -> DataFrame:

@@ -1,39 +1,42 @@
-"""A plain partitioned Parquet table that a stream appends to exactly once."""
+"""A table that a stream appends to exactly once, and that compacts itself."""
 
 from __future__ import annotations
 
-import json
 from collections.abc import Collection
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from sparkmart.runtime.actions import literal_frame
-from sparkmart.runtime.files import SharedPath
+from sparkmart.sources.versioned import VersionedTable
 
 
+@dataclass(frozen=True)
 class AppendTable:
-    """Rows under ``<path>/part=<label>/batch=<number>``. A replayed batch overwrites its own folders."""
+    """Rows in folders labelled ``<partition>.<batch>``. A batch that was appended already is skipped.
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self._root = SharedPath(spark, path)
-        self._schema_file = self._root / "_schema.json"
+    Every ``fan_in``-th batch takes the folders of the batches since the last such one into its own, every
+    ``fan_in``-th of those the folders of its like, and so on. So both the folders of a partition and the
+    rewrites of a row grow only with the logarithm of the number of batches.
+    """
+
+    stored: VersionedTable
+    fan_in: int = 16
 
     def append(self, df: DataFrame, partition: Column, batch_id: int) -> None:
-        if not self._schema_file.exists():
-            self._schema_file.create_text(df.schema.json())
-        writer = df.withColumns({"part": partition, "batch": F.lit(batch_id)}).write.partitionBy("part", "batch")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self._root.uri, mode="overwrite")
+        span = 1
+        while (batch_id + 1) % (span * self.fan_in) == 0:
+            span *= self.fan_in
+        merged = [label for label in self.stored.partitions() if int(label.rpartition(".")[2]) > batch_id - span]
+        rows = df.withColumns({"_partition": partition, "_batch": F.lit(batch_id).cast("bigint")})
+        if merged:
+            rows = rows.unionByName(self.stored.read(merged))
+        self.stored.replace(merged, rows, F.concat_ws(".", "_partition", F.lit(str(batch_id))), batch_id)
 
     def read(self, partitions: Collection[str] | None = None, before_batch: int | None = None) -> DataFrame:
-        """The table's rows. Only the files of ``partitions`` and of earlier batches, if given, are read."""
-        schema = StructType.fromJson(json.loads(self._schema_file.read_text()))
-        wanted = [self._root] if partitions is None else [self._root / f"part={label}" for label in partitions]
-        folders = [folder.uri for folder in wanted if folder.exists()]
-        if not folders:
-            return literal_frame(self.spark, [], schema)
-        reader = self.spark.read.schema(schema.add("part", "string").add("batch", "long"))
-        rows = reader.option("basePath", self._root.uri).parquet(*folders)
-        return (rows if before_batch is None else rows.where(F.col("batch") < before_batch)).drop("part", "batch")
+        """The table's rows; if given, only those of earlier batches, and only from the files of ``partitions``."""
+        labels = self.stored.partitions()
+        if partitions is not None:
+            labels = [label for label in labels if label.rpartition(".")[0] in partitions]
+        rows = self.stored.read(labels)
+        return (rows if before_batch is None else rows.where(F.col("_batch") < before_batch)).drop("_partition", "_batch")

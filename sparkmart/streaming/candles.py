@@ -20,7 +20,7 @@ class HourlyCandles(IntradayJob):
         priced = super().prepare(stream).where(F.col("close_price") > 0)
         return priced.select("feed_id", "fetched_at", "symbol", "bar_time", "close_price", "volume")
 
-    def fold(self, bars: DataFrame, periods: list[str], batch_id: int) -> None:
+    def fold(self, bars: DataFrame, batch_id: int) -> None:
         tick = F.struct("bar_time", "feed_id", "close_price")
         candles = bars.select(
             "symbol",
@@ -32,7 +32,8 @@ class HourlyCandles(IntradayJob):
             F.coalesce("volume", F.lit(0)).alias("total_volume"),
             F.lit(1).alias("bar_count"),
         )
-        self.merge("candles", periods, candles, _combine, period_label("hour_start", self.period), batch_id)
+        period = period_label("hour_start", self.period)
+        self.merge("candles", self.labels(candles, period), candles, _combine, period, batch_id)
 
     def result(self) -> DataFrame:
         candles = self.merged_table("candles").read()

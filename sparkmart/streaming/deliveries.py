@@ -7,8 +7,8 @@ of their arrival, and a batch looks for earlier copies only in its own periods a
 from __future__ import annotations
 
 from abc import abstractmethod
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,19 +17,10 @@ from sparkmart.functions.columns import not_null
 from sparkmart.functions.times import period_label
 from sparkmart.operators.unions import concat_frames
 from sparkmart.runtime.actions import side_by_side
+from sparkmart.runtime.scratch import Scratch
 from sparkmart.streaming.job import StreamJob
 
 
-class BatchExtent(NamedTuple):
-    """What a batch spans, and so which stored rows it can concern."""
-
-    batch_id: int
-    arrival_periods: list[str]
-    bar_periods: list[str]
-    lowest_id: int | None
-    highest_id: int | None
-
-
 class DeliveryJob(StreamJob):
     """A job that takes each delivery once.
 
@@ -40,19 +31,21 @@ class DeliveryJob(StreamJob):
         super().__init__(spark, path)
         self.period = period
 
-    def extent(self, batch: DataFrame, batch_id: int) -> BatchExtent:
-        periods = [F.collect_set(period_label(time, self.period)) for time in ("fetched_at", "bar_time")]
-        [spans] = batch.agg(*periods, F.min("feed_id"), F.max("feed_id")).collect()
-        return BatchExtent(batch_id, *spans)
-
-    def first_deliveries(self, rows: DataFrame, extent: BatchExtent, stores: Sequence[str]) -> DataFrame:
-        """One row per delivery that no earlier batch has recorded in any of the tables ``stores``."""
-        if extent.batch_id == 0:
-            return rows.distinct()
-        tables = map(self.appended_table, stores)
-        earlier = [table.read(extent.arrival_periods, extent.batch_id).select("feed_id") for table in tables]
-        seen = concat_frames(earlier).where(F.col("feed_id").between(extent.lowest_id, extent.highest_id))
-        return rows.distinct().join(seen, "feed_id", "left_anti")
+    @contextmanager
+    def first_deliveries(self, batch: DataFrame, batch_id: int, stores: Sequence[str]) -> Iterator[DataFrame]:
+        """One row per delivery that no earlier batch has recorded in any of the tables ``stores``.
+
+        The batch is read and deduplicated once, and the result is kept until the block ends.
+        """
+        with Scratch() as scratch:
+            rows = scratch.spill(batch.distinct())
+            if batch_id > 0:
+                arrivals = F.collect_set(period_label("fetched_at", self.period))
+                [(periods, lowest, highest)] = rows.agg(arrivals, F.min("feed_id"), F.max("feed_id")).collect()
+                earlier = [self.appended_table(name).read(periods, batch_id).select("feed_id") for name in stores]
+                seen = concat_frames(earlier).where(F.col("feed_id").between(lowest, highest))
+                rows = scratch.replace(rows, rows.join(seen, "feed_id", "left_anti"))
+            yield rows
 
     def record(self, store: str, deliveries: DataFrame, batch_id: int) -> None:
         """Append deliveries to a table in which ``first_deliveries`` can find them."""
@@ -66,16 +59,10 @@ class IntradayJob(DeliveryJob):
         return stream.where(F.col("bar_interval") == "live").where(not_null("symbol", "bar_time"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        extent = self.extent(batch, batch_id)
-        bars = self.first_deliveries(batch, extent, ["seen"])
-        side_by_side(
-            self.spark,
-            [
-                lambda: self.fold(bars, extent.bar_periods, batch_id),
-                lambda: self.record("seen", bars.select("feed_id", "fetched_at"), batch_id),
-            ],
-        )
+        with self.first_deliveries(batch, batch_id, ["seen"]) as bars:
+            numbers = bars.select("feed_id", "fetched_at")
+            side_by_side(self.spark, [lambda: self.fold(bars, batch_id), lambda: self.record("seen", numbers, batch_id)])
 
     @abstractmethod
-    def fold(self, bars: DataFrame, periods: list[str], batch_id: int) -> None:
-        """Merge bars that were never seen before, all from the given periods, into the job's table."""
+    def fold(self, bars: DataFrame, batch_id: int) -> None:
+        """Merge bars that were never seen before into the job's table."""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sparkmart.functions.times import instant_key
 from sparkmart.operators.lookups import fits_broadcast, join_lookup
 from sparkmart.runtime.actions import side_by_side
+from sparkmart.runtime.scratch import spill
 from sparkmart.streaming.deliveries import DeliveryJob
 
 
@@ -21,7 +22,7 @@ class FactLoad(DeliveryJob):
 
     def __init__(self, spark: SparkSession, path: str, raw_companies: DataFrame, period: str = "day"):
         super().__init__(spark, path, period)
-        self._companies = raw_companies.select("symbol", F.lit(True).alias("known")).distinct()
+        self._companies = spill(raw_companies.select("symbol", F.lit(True).alias("known")).distinct())
         self._broadcast = fits_broadcast(self._companies)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -30,20 +31,14 @@ class FactLoad(DeliveryJob):
             .when(F.col("known").isNull(), "no_company")
             .when(F.col("close_price") < 0, "negative_price")
         )
-        marked = join_lookup(batch, self._companies, "symbol", "left", self._broadcast)
-        screened = marked.select(*batch.columns, reason.alias("reason"))
-
-        extent, stores = self.extent(batch, batch_id), ["facts", "quarantine"]
-        valid = screened.where("reason IS NULL").select("feed_id", "symbol", "bar_time", "close_price", "fetched_at")
-        facts = self.first_deliveries(valid, extent, stores).select(
-            "feed_id",
-            F.col("symbol").alias("company_id"),
-            instant_key("bar_time").alias("datetime_id"),
-            F.col("close_price").alias("price"),
-            "fetched_at",
-        )
-        refused = self.first_deliveries(screened.where("reason IS NOT NULL"), extent, stores)
-        side_by_side(self.spark, [partial(self.record, *pair, batch_id) for pair in zip(stores, [facts, refused])])
+        fact = F.col("symbol").alias("company_id"), instant_key("bar_time").alias("datetime_id")
+        stores = ["facts", "quarantine"]
+        with self.first_deliveries(batch, batch_id, stores) as fresh:
+            marked = join_lookup(fresh, self._companies, "symbol", "left", self._broadcast)
+            valid = marked.where(reason.isNull())
+            facts = valid.select("feed_id", *fact, F.col("close_price").alias("price"), "fetched_at")
+            refused = marked.where(reason.isNotNull()).select(*batch.columns, reason.alias("reason"))
+            side_by_side(self.spark, [partial(self.record, *pair, batch_id) for pair in zip(stores, [facts, refused])])
 
     def result(self) -> DataFrame:
         return self.appended_table("facts").read().drop("fetched_at")

@@ -18,7 +18,7 @@ def read_feed_stream(spark: SparkSession, folder: str, batch_bytes: int = DEFAUL
 
 def read_file_stream(spark: SparkSession, folder: str, batch_bytes: int = DEFAULT_BATCH_BYTES) -> DataFrame:
     """The undecoded lines of CSV files. All lines of a file come in the same batch."""
-    return with_file_positions(_reader(spark, batch_bytes).schema("value string").text(folder))
+    return with_file_positions(_reader(spark, batch_bytes).schema("value string").text(folder, lineSep="\n"))
 
 
 def _reader(spark: SparkSession, batch_bytes: int) -> DataStreamReader:

@@ -18,11 +18,17 @@ from sparkmart.streaming.append_table import AppendTable
 
 
 class StreamJob(ABC):
-    """A job whose tables and saved progress live together under ``path``."""
+    """A job whose tables and saved progress live together under ``path``.
+
+    While it runs, it removes the files that it has itself replaced, ``retained_batches`` batches later.
+    """
+
+    retained_batches = 10
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self._tables: dict[str, VersionedTable] = {}
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Resume from the saved progress. Without ``every`` (like ``1 minute``), stop once caught up."""
@@ -52,10 +58,10 @@ class StreamJob(ABC):
         """The job's output so far."""
 
     def appended_table(self, name: str) -> AppendTable:
-        return AppendTable(self.spark, f"{self.path}/{name}")
+        return AppendTable(self.merged_table(name))
 
     def merged_table(self, name: str) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.path}/{name}")
+        return self._tables.setdefault(name, VersionedTable(self.spark, f"{self.path}/{name}", self.retained_batches))
 
     def merge(
         self,

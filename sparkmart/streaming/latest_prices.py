@@ -13,27 +13,26 @@ from sparkmart.streaming.job import StreamJob
 class LatestPrices(StreamJob):
     """Keeps one row per symbol. A revision replaces its bar; an older bar never replaces a newer one.
 
-    Symbols are hashed into ``buckets`` partitions, so a batch of a few symbols rewrites little of the table.
-    Their number must not change between runs.
+    Nearly every batch has prices for symbols all over the table, so a batch stores only its own newest
+    prices, and reading picks the newest of all. Every ``compact_every``-th batch merges them into one set.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 128):
+    def __init__(self, spark: SparkSession, path: str, compact_every: int = 16):
         super().__init__(spark, path)
-        self.buckets = buckets
+        self.compact_every = compact_every
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         priced = stream.where(not_null("symbol", "bar_time", "close_price"))
         return priced.select("symbol", "bar_time", "close_price", "fetched_at", "feed_id")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        bucket = F.pmod(F.xxhash64("symbol"), F.lit(self.buckets))
+        stored = self.merged_table("prices").partitions()
+        merged = stored if len(stored) >= self.compact_every else []
+        self.merge("prices", merged, batch, _newest, F.lit(batch_id), batch_id)
 
-        def newest(prices: DataFrame) -> DataFrame:
-            winners = deduplicate(prices, "symbol", [F.desc("bar_time"), F.desc("fetched_at"), F.desc("feed_id")])
-            # Gathered by bucket, or every task would write a small file into every bucket.
-            return winners.withColumn("bucket", bucket).hint("rebalance", "bucket").drop("bucket")
+    def result(self) -> DataFrame:
+        return _newest(self.merged_table("prices").read())
 
-        self.merge("prices", self.labels(batch, bucket), batch, newest, bucket, batch_id)
 
-    def result(self) -> DataFrame:
-        return self.merged_table("prices").read()
+def _newest(prices: DataFrame) -> DataFrame:
+    return deduplicate(prices, "symbol", [F.desc("bar_time"), F.desc("fetched_at"), F.desc("feed_id")])

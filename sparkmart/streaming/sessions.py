@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sparkmart.functions.columns import as_constant
 from sparkmart.functions.times import period_label, period_number
 from sparkmart.streaming.deliveries import IntradayJob
 
@@ -12,8 +13,8 @@ from sparkmart.streaming.deliveries import IntradayJob
 class FeedSessions(IntradayJob):
     """Keeps one row per symbol and spell in which bars are at most ``gap_minutes`` apart.
 
-    A session is stored under the period of the last moment at which a bar could still extend it, so a batch
-    rewrites only the periods from that of its earliest bar onwards.
+    A session is stored under the period of the last moment at which a bar could still extend it. A batch
+    rewrites only the periods of its own bars and of the sessions that they come near, however late they are.
     """
 
     def __init__(self, spark: SparkSession, path: str, period: str = "day", gap_minutes: int = 30):
@@ -23,18 +24,37 @@ class FeedSessions(IntradayJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return super().prepare(stream).select("feed_id", "fetched_at", "symbol", "bar_time")
 
-    def fold(self, bars: DataFrame, periods: list[str], batch_id: int) -> None:
+    def fold(self, bars: DataFrame, batch_id: int) -> None:
         # The bars of one gap-long slot belong together, so however densely a symbol is polled, only a few
         # of its rows per hour reach the window that links spells.
         slot = F.floor(period_number("bar_time", "minute") / self.gap_minutes)
         single_bars = bars.select("symbol", slot, "bar_time", "bar_time", F.lit(1))
         spells = _combine(single_bars.toDF("symbol", "spell", "first_bar_time", "last_bar_time", "bar_count"))
-        reopened = [label for label in self.merged_table("sessions").partitions() if periods and label >= min(periods)]
-        self.merge("sessions", reopened, spells, self._link, period_label(self._open_until(), self.period), batch_id)
+        self.merge("sessions", self._reopened(spells), spells, self._link, self._period(), batch_id)
 
     def result(self) -> DataFrame:
         return self.merged_table("sessions").read()
 
+    def _reopened(self, spells: DataFrame) -> list[str]:
+        """The periods of the new spells, and those with a session of the same symbol within the gap of one."""
+        table, own = self.merged_table("sessions"), self.labels(spells, self._period())
+        others = [label for label in table.partitions() if own and label > min(own) and label not in own]
+        if not others:
+            return own
+        reach = spells.groupBy(F.col("symbol").alias("reached"), self._period()).agg(
+            F.min("first_bar_time").alias("earliest"), F.max(self._open_until()).alias("latest")
+        )
+        # Only a session that began by the end of one of these periods qualifies, which Parquet's statistics
+        # settle for all later files without their rows being read.
+        [(horizon,)] = reach.agg(F.max("latest")).collect()
+        sessions = table.read(others).where(F.col("first_bar_time") <= as_constant(horizon))
+        near = (F.col("first_bar_time") <= F.col("latest")) & (self._open_until() >= F.col("earliest"))
+        touched = sessions.join(reach, (F.col("symbol") == F.col("reached")) & near, "left_semi")
+        return own + self.labels(touched, self._period())
+
+    def _period(self) -> Column:
+        return period_label(self._open_until(), self.period)
+
     def _link(self, spells: DataFrame) -> DataFrame:
         """Join each symbol's spells that overlap or lie within the gap of each other."""
         in_order = Window.partitionBy("symbol").orderBy("first_bar_time")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkmart.runtime.scratch import Scratch
 from sparkmart.sources.layouts import PRICES, Layout
 from sparkmart.sources.staged_lines import REJECT_COLUMNS, STAGED_ENCODING, number_batch_lines, parse_lines
 from sparkmart.streaming.job import StreamJob
@@ -19,9 +20,10 @@ class StagedFileLoad(StreamJob):
         self.encoding = encoding
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        lines = parse_lines(number_batch_lines(batch), self.layout, self.encoding)
         outcome = F.when(F.col("reason").isNull(), "loaded").otherwise("rejected")
-        self.appended_table(self.layout.table).append(lines, outcome, batch_id)
+        with Scratch() as scratch:
+            lines = parse_lines(number_batch_lines(batch, scratch), self.layout, self.encoding)
+            self.appended_table(self.layout.table).append(lines, outcome, batch_id)
 
     def result(self) -> DataFrame:
         return self.appended_table(self.layout.table).read(["loaded"]).select(*self.layout.columns)

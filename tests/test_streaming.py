@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from sparkmart import streaming
 from sparkmart.sources.layouts import PRICE_FEED_SCHEMA
@@ -65,7 +66,7 @@ def test_fact_load(spark, frame, path, run):
     assert_rows(reasons, [(2, "negative_price"), (3, "no_time"), (4, "no_company")])
 
 
-@pytest.mark.parametrize("lost_write", [(AppendTable, "append"), (VersionedTable, "replace")])
+@pytest.mark.parametrize("lost_write", [(AppendTable, "append"), (streaming.HourlyCandles, "merge")])
 def test_a_stop_between_the_two_writes_of_a_batch(spark, frame, path, monkeypatch, lost_write):
     job = streaming.HourlyCandles(spark, path)
     batch = job.prepare(frame(PRICE_FEED_SCHEMA, [live(1, "2025-06-02 10:00")]))
@@ -86,6 +87,40 @@ def test_latest_prices(spark, path, run):
     assert_rows(latest.select("symbol", "close_price", "feed_id"), [("A", -4.0, 4), ("B", 1.0, 2)])
 
 
+def test_latest_prices_store_only_a_batch_until_they_are_compacted(spark, frame, path):
+    job, stored = streaming.LatestPrices(spark, path, compact_every=2), []
+    job.retained_batches = 0
+    for number, symbols in enumerate(["ABC", "A", "A", "B"]):
+        batch = [live(number, f"2025-06-0{number + 1}", symbol=symbol) for symbol in symbols]
+        job.apply(job.prepare(frame(PRICE_FEED_SCHEMA, batch)), number)
+        stored.append(job.merged_table("prices").read().count())
+    assert stored == [3, 4, 3, 4] and job.merged_table("prices").unused_folders() == []
+    assert_rows(job.result().select("symbol", "feed_id"), [("A", 2), ("B", 3), ("C", 0)])
+
+
+def test_appended_batches_are_compacted_without_changing_rows(spark, frame, path):
+    table = AppendTable(VersionedTable(spark, path, retained_versions=0), fan_in=2)
+    for number in (0, 1, 1, 2, 3, 3, 4):
+        table.append(frame("day string, n int", [("x", number), (f"only{number}", number)]), F.col("day"), number)
+    assert [label for label in table.stored.partitions() if label[0] == "x"] == ["x.3", "x.4"]
+    assert table.read().count() == 10 and table.stored.unused_folders() == []
+    assert_rows(table.read(["x", "only1"], before_batch=2), [("x", 0), ("x", 1), ("only1", 1)])
+
+
+def test_a_batch_is_read_once(spark, frame, path):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(parts):
+        reads.add(1)
+        yield from parts
+
+    jobs = [streaming.HourlyCandles(spark, path), streaming.FactLoad(spark, path, frame(COMPANIES, [company("A")]))]
+    for job, number in itertools.product(jobs, range(2)):
+        batch = job.prepare(frame(PRICE_FEED_SCHEMA, [live(number, "2025-06-02 10:00")])).coalesce(1)
+        job.apply(batch.mapInArrow(counted, batch.schema), number)
+    assert reads.value == 4
+
+
 def test_late_bars_correct_their_candle(spark, path, run):
     first = live(1, "2025-03-09 02:30", 5.0, volume=None)
     candles = run(
@@ -116,6 +151,21 @@ def test_a_late_bar_joins_two_sessions_across_midnight(spark, path, run):
     assert_rows(sessions, [("A", at(first), at(last), count) for first, last, count in expected])
 
 
+def test_a_very_late_bar_leaves_unrelated_sessions_in_their_files(spark, frame, path):
+    job = streaming.FeedSessions(spark, path)
+
+    def files_after(number, *bars):
+        job.apply(job.prepare(frame(PRICE_FEED_SCHEMA, bars)), number)
+        return set(job.result().inputFiles())
+
+    midnight = [live(8, "2025-06-05 23:45"), live(9, "2025-06-06 00:10")]
+    first = files_after(0, *[live(day, f"2025-06-0{day} 12:00") for day in (1, 2, 3)], *midnight)
+    second = files_after(1, live(10, "1970-01-01 12:00"), live(11, "2025-06-05 23:20", symbol="B"))
+    third = files_after(2, live(12, "2025-06-05 23:20"))
+    assert first < second and [name.split("/")[-2] for name in first - third] == ["part=2025-06-06"]
+    assert rows(job.result().where("bar_count > 1")) == [("A", at("2025-06-05 23:20"), at("2025-06-06 00:10"), 3)]
+
+
 def test_quality_monitor(spark, path, run):
     on_time = live(1, "2025-06-02 09:45", fetched="2025-06-02 10:00")
     verdicts = run(
@@ -146,6 +196,18 @@ def test_staged_files_load_once_each(spark, path, tmp_path):
     assert_rows(job.rejected().select("line_no", "reason"), [(2, "wrong_field_count"), (4, "invalid_open_price")])
 
 
+def test_only_line_feeds_end_lines_and_rejects_name_their_file(spark, path, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    # Made up for the test: a carriage return inside a field, and a broken line after it.
+    (landing / "f.csv").write_bytes(b'Date,Open,Close,symbol\r\n,1,2,"A\rB"\r\n,3,4,C\nbroken\r\n')
+    job = streaming.StagedFileLoad(spark, path)
+    job.catch_up(streaming.read_file_stream(spark, str(landing)))
+    assert_rows(job.result().select("symbol"), [("A\rB",), ("C",)])
+    [reject] = job.rejected().collect()
+    assert reject.file_name.endswith("/f.csv") and (reject.line_no, reject.rejected_line) == (4, "broken")
+
+
 def test_a_large_file_with_an_old_date_loads_whole(spark, path, tmp_path, configure):
     configure("spark.sql.files.maxPartitionBytes", 200)
     landing = tmp_path / "landing"
