@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable
+import re
+from collections.abc import Iterable, Iterator
 from datetime import datetime
 from functools import reduce
 from typing import Any
@@ -14,6 +15,10 @@ from pyspark.sql import functions as F
 ColumnOrName = Column | str
 ColumnOrSql = Column | str
 
+_NAME = re.compile(r"[^\W\d][\w.]*|`(?:[^`]|``)*`")
+_SORT_KEY = re.compile(r"(.*?)(?:\s+(asc|desc))?(?:\s+nulls\s+(first|last))?", re.IGNORECASE | re.DOTALL)
+_QUOTED_OR_SIGN = re.compile(r"""'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`|[(),]""")
+
 
 def quoted(name: str) -> str:
     """``name`` as one identifier, even if it holds dots, spaces or backticks."""
@@ -21,8 +26,41 @@ def quoted(name: str) -> str:
 
 
 def as_column(value: Any) -> Column:
-    """Text names a column; other plain values are constants."""
-    return F.col(value) if isinstance(value, str) else as_constant(value)
+    """Text is a column's name or any SQL expression; other plain values are constants."""
+    if not isinstance(value, str):
+        return as_constant(value)
+    return F.col(value) if _NAME.fullmatch(value) else F.expr(value)
+
+
+def as_columns(columns: ColumnOrSql | Iterable[ColumnOrSql]) -> list[Column]:
+    """One column or several. A text may list several expressions, like ``symbol, to_date(bar_time)``."""
+    return [as_column(item) for item in _items(columns)]
+
+
+def as_sort_keys(order_by: ColumnOrSql | Iterable[ColumnOrSql]) -> list[Column]:
+    """The same with directions, like ``version desc nulls last, count(*)``."""
+
+    def sort_key(text: str) -> Column:
+        expression, direction, nulls = _SORT_KEY.fullmatch(text).groups()
+        method = (direction or "asc") + (f"_nulls_{nulls}" if nulls else "")
+        return getattr(as_column(expression), method.lower())()
+
+    return [sort_key(item) if isinstance(item, str) else item for item in _items(order_by)]
+
+
+def _items(columns: ColumnOrSql | Iterable[ColumnOrSql]) -> Iterator[ColumnOrSql]:
+    """Texts are cut at the commas that stand outside quotes and brackets."""
+    for column in as_list(columns):
+        if not isinstance(column, str):
+            yield column
+            continue
+        depth = start = 0
+        for sign in _QUOTED_OR_SIGN.finditer(column):
+            depth += (sign[0] == "(") - (sign[0] == ")")
+            if sign[0] == "," and depth == 0:
+                yield column[start : sign.start()].strip()
+                start = sign.end()
+        yield column[start:].strip()
 
 
 def as_constant(value: Any) -> Column:

@@ -11,19 +11,22 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkmart.functions.columns import ColumnOrName, as_list
+from sparkmart.functions.columns import ColumnOrSql, as_columns, as_sort_keys
 
-Columns = ColumnOrName | Iterable[ColumnOrName]
+Columns = ColumnOrSql | Iterable[ColumnOrSql]
 
 
 def top_per_group(
     df: DataFrame, partition_by: Columns, order_by: Columns, limit: int, position: str = "position"
 ) -> DataFrame:
     """The first ``limit`` rows of each group, numbered from 1 in the column ``position``."""
-    window = Window.partitionBy(*as_list(partition_by)).orderBy(*as_list(order_by))
+    window = Window.partitionBy(*as_columns(partition_by)).orderBy(*as_sort_keys(order_by))
     return df.withColumn(position, F.row_number().over(window)).where(F.col(position) <= limit)
 
 
 def deduplicate(df: DataFrame, partition_by: Columns, order_by: Columns) -> DataFrame:
-    """The first whole row of each key. Null is a key value like any other; ties are broken arbitrarily."""
+    """The first whole row of each key. Null is a key value like any other; ties are broken arbitrarily.
+
+    Both arguments take SQL text, such as ``"user_id, cast(seen_at as date)"`` and ``"version desc"``.
+    """
     return top_per_group(df, partition_by, order_by, 1, "_position").drop("_position")

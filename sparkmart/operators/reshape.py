@@ -16,6 +16,7 @@ from sparkmart.functions.columns import (
     as_condition,
     as_constant,
     as_list,
+    as_sort_keys,
     names_except,
     quoted,
 )
@@ -127,16 +128,16 @@ def group_by_first(df: DataFrame, n: int, *aggregates: Column) -> DataFrame:
 def column_values(
     df: DataFrame,
     column: ColumnOrName,
-    order_by: Column | Sequence[Column] | None = None,
+    order_by: ColumnOrSql | Sequence[ColumnOrSql] | None = None,
     max_records: int | None = None,
     where: ColumnOrSql | None = None,
 ) -> DataFrame:
     """A column's distinct values, null included, as sorted rows of ``value`` and ``row_count``.
 
     The most frequent come first, unless ``order_by`` gives other aggregates to sort by, such as
-    ``F.max("created_at").desc()``. Ties are sorted by value, null first.
+    ``"max(created_at) desc"``. Ties are sorted by value, null first.
     """
-    order = [F.desc("row_count")] if order_by is None else as_list(order_by)
+    order = [F.desc("row_count")] if order_by is None else as_sort_keys(order_by)
     ranked = (
         df.where(as_condition(where))
         .groupBy(as_column(column).alias("value"))

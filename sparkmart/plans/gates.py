@@ -5,7 +5,7 @@ from __future__ import annotations
 from sparkmart.quality.measures import (
     SchemaMeasure,
     duplicate_count,
-    failed_rows,
+    failed_where,
     invalid_count,
     minimum,
     missing_count,
@@ -55,7 +55,7 @@ TRANSFORM_GATE = (
     Check("dim_datetime", invalid_count("weekday", valid_min=0, valid_max=6)),
     Check("fct_stock", SchemaMeasure(FCT_STOCK_COLUMNS)),
     Check("fct_stock", missing_count("company_id")),
-    Check("fct_stock", failed_rows("SELECT * FROM {table} WHERE price < 0", column="price")),
+    Check("fct_stock", failed_where("price < 0", column="price")),
 )
 
 REPORT_GATE = (

@@ -1,8 +1,8 @@
 """Data-quality checks.
 
 A ``check_*`` function returns what breaks its rule, so no rows means that the check passes. A rule that is
-unknown because of a null passes, unless the check is about nulls. ``sparkmart.quality.suite`` turns checks
-into counts and verdicts.
+unknown because of a null passes, unless the check is about nulls. Every check of rows takes ``where``, a
+condition that limits what it looks at. ``sparkmart.quality.suite`` turns checks into counts and verdicts.
 """
 
 from sparkmart.quality.comparisons import (

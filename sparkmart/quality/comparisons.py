@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkmart.functions.columns import ColumnOrName, ColumnOrSql, as_column, as_condition, as_list, quoted
-from sparkmart.operators.lookups import join_lookup
+from sparkmart.operators.series import repeat_rows
+from sparkmart.quality.scope import with_where
 
 # How the results of the checks below are reduced to a failure count, where it is not their number of rows.
 EQUAL_ROWCOUNT_FAILURES = "coalesce(sum(diff_count), 0)"
@@ -22,12 +23,14 @@ EQUALITY_FAILURES = "2 * greatest(count_if(which_diff = 'a_minus_b'), count_if(w
 GroupBy = ColumnOrName | Sequence[ColumnOrName]
 
 
+@with_where
 def check_equal_rowcount(df: DataFrame, other: DataFrame, group_by: GroupBy = ()) -> DataFrame:
     """``count_a``, ``count_b`` and ``diff_count`` for every group; a side that lacks the group counts 0."""
     counts = _count_sides(df, other, as_list(group_by))
     return counts.withColumn("diff_count", F.abs(F.col("count_a") - F.col("count_b")))
 
 
+@with_where
 def check_fewer_rows_than(df: DataFrame, other: DataFrame, group_by: GroupBy = ()) -> DataFrame:
     """Both counts for every group, and ``row_count_delta``: 0 if ``df`` has fewer rows, else at least 1."""
     excess = F.col("count_a") - F.col("count_b")
@@ -38,6 +41,7 @@ def check_fewer_rows_than(df: DataFrame, other: DataFrame, group_by: GroupBy = (
     )
 
 
+@with_where
 def check_equality(df: DataFrame, other: DataFrame, compare_columns: Sequence[str] | None = None) -> DataFrame:
     """The distinct rows that only one side has, tagged ``a_minus_b`` or ``b_minus_a`` in ``which_diff``.
 
@@ -50,6 +54,7 @@ def check_equality(df: DataFrame, other: DataFrame, compare_columns: Sequence[st
     return one_sided.select(which_diff.alias("which_diff"), *columns)
 
 
+@with_where
 def check_cardinality_equality(df: DataFrame, column: str, to: DataFrame, field: ColumnOrName) -> DataFrame:
     """The values whose frequency differs: ``which_diff``, the value and that side's ``num_rows``."""
 
@@ -64,6 +69,7 @@ def check_cardinality_equality(df: DataFrame, column: str, to: DataFrame, field:
     )
 
 
+@with_where
 def check_relationships_where(
     df: DataFrame,
     column: ColumnOrName,
@@ -72,10 +78,14 @@ def check_relationships_where(
     from_condition: ColumnOrSql | None = None,
     to_condition: ColumnOrSql | None = None,
 ) -> DataFrame:
-    """The non-null key, as ``id``, of every row that has no parent, after filtering each side."""
+    """The non-null key, as ``id``, of every row that has no parent, after filtering each side.
+
+    The rows are counted per key before the join, so a key that most of them share crosses it as one row.
+    """
     children = df.where(as_condition(from_condition)).select(as_column(column).alias("id"))
     parents = to.where(as_condition(to_condition)).select(as_column(field).alias("id")).distinct()
-    return join_lookup(children.where(F.col("id").isNotNull()), parents, "id", "left_anti")
+    orphans = children.where(F.col("id").isNotNull()).groupBy("id").count().join(parents, "id", "left_anti")
+    return repeat_rows(orphans, F.col("count")).select("id")
 
 
 def _count_sides(a: DataFrame, b: DataFrame, keys: list[ColumnOrName]) -> DataFrame:

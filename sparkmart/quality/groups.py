@@ -14,26 +14,31 @@ from pyspark.sql import functions as F
 from sparkmart.functions.columns import ColumnOrName, as_column, as_constant, as_list
 from sparkmart.functions.times import naive_utc, utc_date
 from sparkmart.operators.projections import with_utc_times
+from sparkmart.quality.scope import with_where
 
 GroupBy = ColumnOrName | Sequence[ColumnOrName]
 
 
+@with_where
 def check_unique_combination(df: DataFrame, columns: GroupBy) -> DataFrame:
     """The combinations that occur more than once, with their ``row_count``. Nulls equal each other."""
     return df.groupBy(*as_list(columns)).agg(F.count("*").alias("row_count")).where(F.col("row_count") > 1)
 
 
+@with_where
 def check_unique(df: DataFrame, column: ColumnOrName) -> DataFrame:
     """The non-null values that occur more than once, with their ``row_count``."""
     return check_unique_combination(df.where(as_column(column).isNotNull()), column)
 
 
+@with_where
 def check_at_least_one(df: DataFrame, column: ColumnOrName, group_by: GroupBy = ()) -> DataFrame:
     """The groups without any value in the column, with their ``row_count``. An empty table fails."""
     counts = df.groupBy(*as_list(group_by)).agg(F.count("*").alias("row_count"), F.count(column).alias("_filled"))
     return counts.where(F.col("_filled") == 0).drop("_filled")
 
 
+@with_where
 def check_not_constant(df: DataFrame, column: ColumnOrName, group_by: GroupBy = ()) -> DataFrame:
     """The groups with exactly one distinct non-null value, given as ``constant_value``."""
     extremes = df.groupBy(*as_list(group_by)).agg(
@@ -42,6 +47,7 @@ def check_not_constant(df: DataFrame, column: ColumnOrName, group_by: GroupBy =
     return extremes.where(F.col("constant_value") == F.col("_highest")).drop("_highest")
 
 
+@with_where
 def check_not_null_proportion(
     df: DataFrame, column: ColumnOrName, at_least: float, at_most: float = 1, group_by: GroupBy = ()
 ) -> DataFrame:
@@ -51,6 +57,7 @@ def check_not_null_proportion(
     return shares.where(~F.col("not_null_proportion").between(at_least, at_most))
 
 
+@with_where
 def check_recency(
     df: DataFrame,
     field: ColumnOrName,

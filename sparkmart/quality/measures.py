@@ -9,7 +9,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkmart.functions.columns import as_constant, quoted
+from sparkmart.functions.columns import ColumnOrSql, as_condition, as_constant, quoted
+from sparkmart.operators.lookups import join_lookup
 from sparkmart.quality.groups import check_unique
 from sparkmart.quality.rows import check_failed_rows
 from sparkmart.quality.schema import ColumnFinding, compare_columns
@@ -29,17 +30,35 @@ class ColumnMeasure:
     per_row: Callable[[Column], Column]
 
     def over(self, in_scope: Column) -> Column:
-        return self.aggregate(F.when(in_scope, self.per_row(F.col(quoted(self.column)))))
+        return self.aggregate(F.when(in_scope, self._per_row()))
+
+    def rows_behind(self, rows: DataFrame, tables: Tables, measured: float) -> DataFrame:
+        """The rows that were counted, or else those that hold the measured value."""
+        return rows.where(self._per_row() if self.aggregate is F.count_if else self._per_row() == measured)
+
+    def _per_row(self) -> Column:
+        return self.per_row(F.col(quoted(self.column)))
 
 
 @dataclass(frozen=True)
 class QueryMeasure:
-    """A SQL aggregate over what a query finds, given the checked rows and all tables of the suite."""
+    """A SQL aggregate over what a query finds, given the checked rows and all tables of the suite.
+
+    ``finds_values`` tells that the query gives values of ``column`` instead of whole rows.
+    """
 
     name: str
     column: str
     query: Callable[[DataFrame, Tables], DataFrame]
     failures: str = "count(*)"
+    finds_values: bool = False
+
+    def rows_behind(self, rows: DataFrame, tables: Tables, measured: float) -> DataFrame:
+        """What the query finds, or else all rows that hold a value that it finds."""
+        found = self.query(rows, tables)
+        if not self.finds_values:
+            return found
+        return join_lookup(rows, found, self.column, "left_semi").select(*map(quoted, rows.columns))
 
 
 @dataclass(frozen=True)
@@ -87,7 +106,13 @@ def minimum(column: str) -> ColumnMeasure:
 
 def duplicate_count(column: str) -> QueryMeasure:
     """Distinct non-null values that occur more than once."""
-    return QueryMeasure("duplicate_count", column, lambda rows, _: check_unique(rows, quoted(column)))
+    name = quoted(column)
+    return QueryMeasure("duplicate_count", column, lambda rows, _: check_unique(rows, name), finds_values=True)
+
+
+def failed_where(condition: ColumnOrSql, column: str = ALL_COLUMNS) -> ColumnMeasure:
+    """Rows that meet a condition. Unlike ``failed_rows``, this needs no scan of its own."""
+    return ColumnMeasure("failed_rows", column, F.count_if, lambda _: as_condition(condition))
 
 
 def failed_rows(query: str, column: str = ALL_COLUMNS) -> QueryMeasure:

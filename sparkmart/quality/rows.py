@@ -9,30 +9,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkmart.functions.columns import ColumnOrName, ColumnOrSql, as_column, as_condition, as_constant, quoted
+from sparkmart.quality.scope import with_where
 
 
+@with_where
 def check_not_null(df: DataFrame, column: ColumnOrName) -> DataFrame:
     """The rows that hold null in the column."""
     return df.where(as_column(column).isNull())
 
 
+@with_where
 def check_accepted_range(
     df: DataFrame, column: ColumnOrName, min_value: Any = None, max_value: Any = None, inclusive: bool = True
 ) -> DataFrame:
-    """The rows outside the bounds. Each bound is optional, and is a constant or a ``Column``."""
+    """The rows outside the bounds. Each bound is optional, and is a constant, a ``Column`` or SQL text."""
     value, outside = as_column(column), F.lit(False)
     if min_value is not None:
-        outside |= value < as_constant(min_value) if inclusive else value <= as_constant(min_value)
+        outside |= value < as_column(min_value) if inclusive else value <= as_column(min_value)
     if max_value is not None:
-        outside |= value > as_constant(max_value) if inclusive else value >= as_constant(max_value)
+        outside |= value > as_column(max_value) if inclusive else value >= as_column(max_value)
     return df.where(outside)
 
 
+@with_where
 def check_expression_is_true(df: DataFrame, expression: ColumnOrSql, column: str | None = None) -> DataFrame:
     """The rows for which the rule is false. With ``column``, the rule is what follows it, like ``>= 1``."""
     return df.where(~as_condition(expression if column is None else f"{quoted(column)} {expression}"))
 
 
+@with_where
 def check_accepted_values(df: DataFrame, column: ColumnOrName, values: Iterable[Any]) -> DataFrame:
     """The values that are not on the allow-list, as ``value_field`` and ``row_count``."""
     value = as_column(column)
@@ -40,17 +45,20 @@ def check_accepted_values(df: DataFrame, column: ColumnOrName, values: Iterable[
     return refused.groupBy(value.alias("value_field")).agg(F.count("*").alias("row_count"))
 
 
+@with_where
 def check_not_accepted_values(df: DataFrame, column: ColumnOrName, values: Iterable[Any]) -> DataFrame:
     """The values of the deny-list that occur, as ``value_field``."""
     value = as_column(column)
     return df.where(value.isin(*map(as_constant, values))).select(value.alias("value_field")).distinct()
 
 
+@with_where
 def check_not_empty_string(df: DataFrame, column: ColumnOrName, trim_whitespace: bool = True) -> DataFrame:
     """The rows whose text is empty, by default once outer spaces are removed. Tabs count as content."""
     return df.where((F.trim(column) if trim_whitespace else as_column(column)) == "")
 
 
+@with_where
 def check_failed_rows(df: DataFrame, query: str, **other_tables: DataFrame) -> DataFrame:
     """The rows that a SQL query finds. It names the checked table ``{table}``, and others by keyword."""
     return df.sparkSession.sql(query, **{**other_tables, "table": df})

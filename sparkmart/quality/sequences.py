@@ -16,11 +16,13 @@ from sparkmart.functions.text import slugify_name
 from sparkmart.operators.projections import with_utc_times
 from sparkmart.operators.series import repeat_rows
 from sparkmart.operators.sliced_window import SlicedWindow
+from sparkmart.quality.scope import with_where
 
 # How a range's upper bound must compare with the next range's lower bound.
 GAP_RULES = {"allowed": operator.le, "not_allowed": operator.eq, "required": operator.lt}
 
 
+@with_where
 def check_sequential_values(
     df: DataFrame,
     column: str,
@@ -43,6 +45,7 @@ def check_sequential_values(
     return _failing_rows(values, groups, [column], previous_name, fails, look_ahead=False)
 
 
+@with_where
 def check_mutually_exclusive_ranges(
     df: DataFrame,
     lower: ColumnOrName,

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -13,9 +13,11 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmart.functions.columns import as_condition
-from sparkmart.quality.measures import ColumnMeasure, Measure, QueryMeasure, Tables
+from sparkmart.functions.text import slugify_name
+from sparkmart.quality.measures import ColumnMeasure, Measure, QueryMeasure, SchemaMeasure, Tables
 from sparkmart.runtime.actions import literal_frame, side_by_side
 from sparkmart.runtime.scratch import spill
+from sparkmart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -68,9 +70,13 @@ class ChecksFailed(Exception):
 
 @dataclass(frozen=True)
 class Verdict:
-    """The outcomes of a suite, in the order of its checks. Warnings do not fail it."""
+    """The outcomes of a suite, in the order of its checks. Warnings do not fail it.
+
+    ``audit_tables`` pairs outcomes with the names of the tables that hold their failing rows, if those were kept.
+    """
 
     outcomes: tuple[Outcome, ...]
+    audit_tables: tuple[tuple[Outcome, str], ...] = ()
 
     def __str__(self) -> str:
         return "passed" if self.passed else "failed: " + "; ".join(map(str, self.failures))
@@ -100,11 +106,14 @@ class Verdict:
         return literal_frame(spark, rows, schema)
 
 
-def run_checks(tables: Tables, suite: Sequence[Check]) -> Verdict:
+def run_checks(tables: Tables, suite: Sequence[Check], audit: Warehouse | None = None) -> Verdict:
     """Evaluate every check, whatever the others find.
 
     The column measures of a table are fused into one scan, and all queries run side by side. A check that
     cannot be evaluated, say because its column is gone, fails without a measured value.
+
+    With ``audit``, every check of rows replaces a table there with all the rows behind its failure or
+    warning. The table of a check that passes, or cannot be evaluated, is emptied.
     """
     measured: dict[str, float | None] = {}
     fused: dict[str, list[Column]] = defaultdict(list)
@@ -128,7 +137,28 @@ def run_checks(tables: Tables, suite: Sequence[Check]) -> Verdict:
     if queries:
         for [row] in side_by_side(queries[0].sparkSession, [query.collect for query in queries]):
             measured.update(row.asDict())
-    return Verdict(tuple(_outcome(check, slot, measured) for slot, check in slots.items()))
+    outcomes = tuple(_outcome(check, slot, measured) for slot, check in slots.items())
+    return Verdict(outcomes, _keep_failing_rows(tables, suite, outcomes, audit) if audit else ())
+
+
+def _keep_failing_rows(
+    tables: Tables, suite: Sequence[Check], outcomes: Sequence[Outcome], audit: Warehouse
+) -> tuple[tuple[Outcome, str], ...]:
+    failing, named, uses = {}, [], Counter()
+    for check, outcome in zip(suite, outcomes):
+        if isinstance(check.measure, SchemaMeasure):
+            continue
+        name = slugify_name(f"{outcome.table_name}__{outcome.check_name}__{outcome.column_name}").rstrip("_")
+        uses[name] += 1
+        name += f"__{uses[name]}" if uses[name] > 1 else ""
+        rows = tables[check.table]
+        if outcome.status == "pass" or outcome.measured is None:
+            failing[name] = rows.limit(0)
+        else:
+            failing[name] = check.measure.rows_behind(rows.where(as_condition(check.where)), tables, outcome.measured)
+        named.append((outcome, name))
+    audit.replace_all(failing)
+    return tuple(named)
 
 
 def _outcome(check: Check, slot: str, measured: dict[str, float | None]) -> Outcome:

@@ -7,7 +7,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from sparkmart import operators
+from sparkmart import operators, quality
 from sparkmart.operators.lookups import fits_broadcast
 from sparkmart.operators.sliced_window import SLICE, Running, SlicedWindow
 from sparkmart.runtime.session import BROADCAST_BYTES, MEDIAN_ROWS_IN_MEMORY
@@ -129,3 +129,28 @@ def test_one_group_is_cut_into_many_slices(spark, configure, partitions):
     sliced = SlicedWindow(df, ["k"], ["id"]).assign(df).where(F.col(SLICE) >= 0)
     configure("spark.sql.shuffle.partitions", 8)
     assert largest_share(sliced, SLICE) < 0.2
+
+
+@pytest.mark.parametrize(
+    "orphans",
+    [
+        lambda children, parents: quality.check_relationships_where(children, "id", parents, "id"),
+        lambda children, parents: operators.join_lookup(children, parents, "id", "left_anti"),
+    ],
+)
+def test_rows_that_are_only_a_hot_key_are_spread_without_adaptive_execution(spark, as_if_huge, configure, orphans):
+    configure("spark.sql.adaptive.enabled", "false")
+    children = spark.range(200_000, numPartitions=16).select(F.least("id", F.lit(10)).alias("id"))
+    found = orphans(children, spark.range(10)).withColumn("task", F.spark_partition_id())
+    assert found.count() == 199_990 and largest_share(found, "task") < 0.6
+
+
+def test_a_costly_lookup_is_computed_once(spark):
+    runs = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        runs.add(1)
+        yield from batches
+
+    lookup = spark.range(3, numPartitions=1).mapInArrow(counted, "id bigint")
+    assert operators.join_lookup(spark.range(9), lookup, "id").count() == 3 and runs.value == 1

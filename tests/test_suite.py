@@ -4,7 +4,7 @@ from sparkmart import quality
 from sparkmart.quality import measures
 from sparkmart.quality.comparisons import EQUAL_ROWCOUNT_FAILURES
 from sparkmart.quality.suite import Check, ChecksFailed, above, at_most, run_checks
-from tests.compare import rows
+from tests.compare import assert_rows, rows
 
 
 @pytest.fixture
@@ -61,3 +61,21 @@ def test_a_check_on_a_lost_column_fails_without_stopping_the_others(tables):
 def test_fractions_survive_in_the_verdict_table(spark, tables):
     verdict = run_checks(tables, [Check("t", measures.minimum("v")), Check("t", measures.missing_count("k"))])
     assert rows(verdict.to_frame(spark)) == [("t", "min", "v", -1.5, "pass"), ("t", "missing_count", "k", 2, "fail")]
+
+
+def test_an_audit_keeps_the_whole_rows_behind_failures_until_they_are_mended(tables, warehouse):
+    suite = [
+        Check("t", measures.duplicate_count("k")),
+        Check("t", measures.missing_count("v"), where="k = 'b'"),
+        Check("t", measures.missing_count("v"), fail_if=above(2)),
+        Check("t", measures.minimum("v"), fail_if=at_most(0)),
+        Check("t", measures.failed_where("v > 5")),
+        Check("t", measures.SchemaMeasure({"k": "int"})),
+    ]
+    expected = [[("a", -1.5), ("a", None), ("a", 3.0)], [("b", None)], [], [("a", -1.5)], [(None, 9.0)]]
+    verdict = run_checks(tables, suite, audit=warehouse)
+    assert verdict.outcomes == run_checks(tables, suite).outcomes
+    for (_, name), failing in zip(verdict.audit_tables, expected, strict=True):
+        assert_rows(warehouse.table(name), failing)
+    run_checks({"t": tables["t"].where("v = 3")}, suite, audit=warehouse)
+    assert all(warehouse.table(name).isEmpty() for _, name in verdict.audit_tables)
