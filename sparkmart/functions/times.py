@@ -55,6 +55,11 @@ def utc_date(moment: ColumnOrName) -> Column:
     return as_column(moment).cast("date")
 
 
+def dates_touched(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """The UTC dates from one moment to another. Exploded, they turn a join on a span into one on equal dates."""
+    return F.sequence(utc_date(start), utc_date(end))
+
+
 def month_start(moment: ColumnOrName) -> Column:
     """The first day of the month, as a date."""
     return F.trunc(utc_date(moment), "month")

@@ -4,15 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timezone
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from sparkmart.plans.ingest import Symbols, fetch_prices, fetch_profiles
+from sparkmart.functions.times import naive_utc
+from sparkmart.plans.ingest import Symbols, distinct_symbols, fetch_prices, fetch_profiles
 from sparkmart.plans.mart import RAW_TABLES, MartBuild, build_mart
 from sparkmart.plans.models import DEFAULT_WATCH_LIST
 from sparkmart.plans.progress import Progress
+from sparkmart.runtime.scratch import Scratch
 from sparkmart.sources.csv_files import read_staged, write_staged
 from sparkmart.sources.layouts import COMPANIES, LAYOUTS, LOCALS, PRICES, Layout
 from sparkmart.sources.providers import PriceProvider, ProfileProvider
@@ -33,7 +36,7 @@ def run_full_load(
     sources: MarketSources,
     symbols: Symbols,
     period: str,
-    as_of: datetime,
+    as_of: datetime | None,
     warehouse: Warehouse,
     watch_list: Mapping[str, str] = DEFAULT_WATCH_LIST,
     resume: bool = False,
@@ -44,9 +47,21 @@ def run_full_load(
     Every step replaces its output and is recorded when it is done. After a stop, call again with
     ``resume``: finished steps are skipped, the fetch included, and a half-done one is done again. Staged
     files are kept under ``_staging`` in the warehouse's location.
+
+    A run is resumed only with the time, period, symbols and watch list that it began with. Without
+    ``as_of``, a resumed run keeps its time and a new one takes the present.
     """
     spark, staging = warehouse.spark, f"{warehouse.location}/_staging"
     progress = Progress(spark, warehouse.location, "full_load", resume)
+    as_of = as_of or datetime.fromisoformat(progress.arguments().get("as_of", datetime.now(timezone.utc).isoformat()))
+    symbols = distinct_symbols(symbols)
+    [(count, digest)] = symbols.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64("symbol")))).collect()
+    progress.bind(
+        as_of=naive_utc(as_of).isoformat(),
+        period=period,
+        symbols=f"{count} with digest {digest}",
+        watch_list=str(dict(watch_list)),
+    )
 
     def stage_prices() -> None:
         write_staged(fetch_prices(sources.prices, symbols, as_of, period), PRICES, staging)
@@ -55,9 +70,10 @@ def run_full_load(
         write_staged(fetch_profiles(sources.profiles, symbols), COMPANIES, staging)
 
     def stage_locations() -> None:
-        parsed = parse_lines(sources.location_lines, LOCALS)
-        write_staged(parsed.where("reason IS NULL"), LOCALS, staging)
-        warehouse.replace(LOCALS.rejects_table, parsed.where("reason IS NOT NULL").select(*REJECT_COLUMNS))
+        with Scratch() as scratch:
+            parsed = scratch.spill(parse_lines(sources.location_lines, LOCALS))
+            write_staged(parsed.where("reason IS NULL"), LOCALS, staging)
+            warehouse.replace(LOCALS.rejects_table, parsed.where("reason IS NOT NULL").select(*REJECT_COLUMNS))
 
     def load(layout: Layout) -> None:
         warehouse.replace(layout.table, read_staged(spark, layout, staging, keep_empty_strings=True))

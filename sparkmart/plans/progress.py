@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Callable, Mapping
 from functools import partial
@@ -13,6 +14,8 @@ from sparkmart.runtime.files import SharedPath
 
 log = logging.getLogger(__name__)
 
+_ARGUMENTS = "arguments.json"
+
 
 class Progress:
     """Marker files under ``<target>/_runs``, one per finished step.
@@ -29,6 +32,18 @@ class Progress:
         self.run_name = latest if continued else f"{int(number) + 1:08d}-{job}"
         self._folder = runs / self.run_name
 
+    def arguments(self) -> dict[str, str]:
+        """What the run was bound to; nothing for a new one."""
+        return json.loads((self._folder / _ARGUMENTS).read_text()) if self.is_finished(_ARGUMENTS) else {}
+
+    def bind(self, **arguments: str) -> None:
+        """Record what a new run's results depend on, or refuse to continue a run with other arguments."""
+        if not (recorded := self.arguments()):
+            (self._folder / _ARGUMENTS).create_text(json.dumps(arguments))
+        elif changed := [name for name in {**recorded, **arguments} if recorded.get(name) != arguments.get(name)]:
+            before = ", ".join(f"{name} = {recorded.get(name)}" for name in changed)
+            raise ValueError(f"run {self.run_name} began with {before}; resume with the same, or start a new run")
+
     def is_finished(self, step: str) -> bool:
         return (self._folder / step).exists()
 

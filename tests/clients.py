@@ -1,5 +1,7 @@
 """A market-data service made up for the tests. It lives in a module so that executors can import it."""
 
+import threading
+
 import pandas as pd
 
 
@@ -20,3 +22,14 @@ class FlakyClient:
 
     def profile(self, symbol):
         return {"shortName": "Aé", "zip": 1234, "enterpriseValue": 2**40, "staff": []} if symbol == "A" else None
+
+
+class TroubledClient(FlakyClient):
+    """Also never answers for symbols that start with ``HANG``, and refuses ``BAD``."""
+
+    def history(self, symbol, start, end, interval):
+        if symbol.startswith("HANG"):
+            threading.Event().wait()
+        if symbol == "BAD":
+            raise KeyError(symbol)
+        return super().history(symbol, start, end, interval)

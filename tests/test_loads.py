@@ -4,12 +4,12 @@ import pytest
 
 from sparkmart.plans.full_load import MarketSources, run_full_load
 from sparkmart.plans.futures import load_futures
-from sparkmart.plans.ingest import fetch_prices, fetch_profiles, look_back
+from sparkmart.plans.ingest import fetch_prices, fetch_profiles, fetch_what_answers, look_back
 from sparkmart.sources.jdbc import Database, in_process_url
 from sparkmart.sources.layouts import PRICE_FEED_SCHEMA
 from sparkmart.sources.providers import ClientProvider, PriceFeedProvider, ProfileFeedProvider
 from tests.builders import ANSWERS, LINES, answer, at, delivery, file_lines
-from tests.clients import FlakyClient
+from tests.clients import FlakyClient, TroubledClient
 from tests.compare import assert_rows, rows
 
 AS_OF = at("2025-06-28")
@@ -76,7 +76,7 @@ def test_a_stopped_load_resumes_without_the_provider(sources, warehouse, tmp_pat
     stopped = run_full_load(sources, *arguments, stop_after="dimensions")
     assert set(stopped.tables) == {"dim_company", "dim_locals", "dim_datetime"}
     # Made up for the test: what a stop in the middle of writing the fact table leaves behind.
-    half_written = tmp_path / "warehouse" / "stored_table=fct_stock" / "part-0.parquet"
+    half_written = tmp_path / "warehouse" / "data" / "fct_stock-interrupted" / "part-0.parquet"
     half_written.parent.mkdir()
     half_written.write_bytes(b"PAR1")
 
@@ -91,6 +91,44 @@ def test_a_stopped_load_resumes_without_the_provider(sources, warehouse, tmp_pat
         assert_rows(table, before[name])
 
 
+@pytest.mark.parametrize(
+    "change", [{"as_of": at("2025-07-01")}, {"period": "1mo"}, {"symbols": ["A", "C"]}, {"watch_list": {"B": "b"}}]
+)
+def test_a_load_is_not_resumed_with_other_arguments(warehouse, change):
+    arguments = {"symbols": ["A", "B"], "period": "5d", "as_of": AS_OF, "warehouse": warehouse}
+    unreachable = MarketSources(None, None, None)
+    with pytest.raises(AttributeError):
+        run_full_load(unreachable, **arguments)
+    with pytest.raises(ValueError, match=f"began with {min(change)}"):
+        run_full_load(unreachable, **arguments | change, resume=True)
+
+
+def test_a_load_that_is_resumed_without_a_time_keeps_its_own(sources, warehouse):
+    with pytest.raises(AttributeError):
+        run_full_load(MarketSources(None, None, None), ["A", "B"], "5d", AS_OF, warehouse)
+    resumed = run_full_load(sources, ["B", "A", "A"], "5d", None, warehouse, resume=True, stop_after="fact")
+    assert resumed.tables["fct_stock"].count() == 2
+
+
+def test_symbols_that_hang_or_fail_hold_up_no_others(frame, warehouse):
+    provider = ClientProvider(TroubledClient, 1, first_pause_seconds=0, time_limit_seconds=2, clients_per_task=2)
+    fetch = fetch_what_answers(provider, frame("symbol string", ["HANG1", "HANG2", "BAD", "A", "B"]), AS_OF, warehouse)
+    missed = [("HANG1", "timed_out"), ("HANG2", "timed_out"), ("BAD", "failed")]
+    fetched = [("A", "fetched", 2, at("2025-06-24 04:00")), ("B", "fetched", 0, None)]
+    assert_rows(fetch.statuses.drop("error"), fetched + [(*outcome, None, None) for outcome in missed])
+    assert_rows(fetch.missed.select("symbol", "status"), missed)
+    assert_rows(fetch.bars, [(at("2025-06-23 04:00"), 1.0, 1.5, "A"), (at("2025-06-24 04:00"), 2.0, None, "A")])
+    assert not fetch.complete
+    with pytest.raises(Exception, match="no answer for HANG"):
+        fetch_prices(provider, ["HANG"], AS_OF).collect()
+
+
+def test_the_longest_period_has_no_first_day(frame):
+    feed = PriceFeedProvider(frame(PRICE_FEED_SCHEMA, [delivery(1, "A", "1871-01-02", 1.0)]))
+    assert fetch_prices(feed, ["A"], AS_OF, "max").count() == 1
+    assert fetch_prices(ClientProvider(FlakyClient, 1, first_pause_seconds=0), ["A"], AS_OF, "max").count() == 2
+
+
 def test_a_load_with_conflicting_locations_publishes_nothing(frame, sources, warehouse):
     lines = frame(LINES, file_lines("f", "symbol,lat,long", "A,1,2", "A,3,4"))
     build = run_full_load(dataclasses.replace(sources, location_lines=lines), ["A"], "5d", AS_OF, warehouse)
@@ -115,6 +153,15 @@ def test_a_failed_fetch_leaves_the_database_table_as_it_was(spark, frame):
     assert rows(database.read(spark, "commodities")) == [(1,)]
 
 
+def test_a_failed_write_leaves_the_database_table_as_it_was(spark, frame):
+    database = Database(in_process_url(spark))
+    database.replace("closes", frame("yesterday int", [1]))
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        database.replace("closes", spark.range(9).selectExpr("1 / (id - 8) AS today"))
+    assert rows(database.read(spark, "closes")) == [(1,)]
+    assert database.row_count(spark, "sys.systables WHERE tablename LIKE 'CLOSES%'") == 1
+
+
 def test_rows_doubled_by_a_repeated_task_are_noticed_and_replaced(spark, frame, monkeypatch):
     database, closes = Database(in_process_url(spark)), frame("n int", [1, 2])
     count = Database.row_count
