@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkmart.functions import safe_divide, url_host
 from sparkmart.functions.columns import not_null
 from sparkmart.functions.times import utc_date
-from sparkmart.operators.lookups import join_lookup
+from sparkmart.operators.sliced_window import Running, SlicedWindow
 from sparkmart.runtime.scratch import spill
 
 HTTP_OK = 200
@@ -36,38 +36,23 @@ def reconcile_fetches(fetch_log: DataFrame, price_feed: DataFrame) -> DataFrame:
 
 
 def unfetched_windows(fetch_log: DataFrame) -> DataFrame:
-    """The spans that were requested for a symbol but never with success, with their last attempt."""
-    succeeded = F.col("http_status").eqNullSafe(HTTP_OK)
-    return (
-        fetch_log.where(not_null("symbol") & (F.col("window_start") < F.col("window_end")))
-        .groupBy("symbol", "window_start", "window_end")
-        .agg(
-            F.bool_or(succeeded).alias("fetched"),
-            F.count("*").alias("attempt_count"),
-            F.max("started_at").alias("last_tried_at"),
-            F.max_by("http_status", F.struct("started_at", "request_id")).alias("last_status"),
-        )
-        .where(~F.col("fetched"))
-        .drop("fetched")
-    )
+    """What is left of each symbol's failed requests when all its successful ones are taken away.
 
-
-def missing_trading_days(raw_stocks: DataFrame, tickers: DataFrame, quorum: float = 0.5) -> DataFrame:
-    """The UTC dates between a listed symbol's bars on which its exchange traded but it has no bar.
-
-    No holiday calendar is needed: an exchange traded on a date if at least the share ``quorum`` of the
-    symbols that it has on its busiest date have a bar.
+    The spans that remain are joined where they touch, so each row is one request to make. They are found by
+    a sweep over the symbol's window bounds that counts the requests open at each.
     """
-    exchanges = tickers.groupBy("symbol").agg(F.min("exchange_code").alias("exchange_code"))
-    dates = raw_stocks.where(not_null("bar_time")).select("symbol", utc_date("bar_time").alias("price_date")).distinct()
-    next_date = F.lead("price_date").over(Window.partitionBy("symbol").orderBy("price_date"))
-    traded = spill(dates.withColumn("next_date", next_date).join(exchanges, "symbol"))
-
-    activity = traded.groupBy("exchange_code", "price_date").count()
-    busiest = F.max("count").over(Window.partitionBy("exchange_code"))
-    trading_days = activity.withColumn("is_open", F.col("count") >= quorum * busiest).where("is_open")
-
-    between = F.explode(F.sequence(F.date_add("price_date", 1), F.date_sub("next_date", 1)))
-    gaps = traded.where(F.datediff("next_date", "price_date") > 1)
-    skipped = gaps.select("symbol", "exchange_code", between.alias("price_date"))
-    return join_lookup(skipped, trading_days, ["exchange_code", "price_date"], "left_semi").select(*skipped.columns)
+    succeeded = F.col("http_status").eqNullSafe(HTTP_OK).cast("int")
+    requests = fetch_log.where(not_null("symbol") & (F.col("window_start") < F.col("window_end")))
+    bounds = requests.unpivot(["symbol", "http_status"], ["window_start", "window_end"], "bound", "time")
+    step = F.when(F.col("bound") == "window_start", 1).otherwise(-1)
+    changes = F.sum(step * succeeded).alias("successes"), F.sum(step * (1 - succeeded)).alias("failures")
+    moments = spill(bounds.groupBy("symbol", "time").agg(*changes))
+
+    sweep = SlicedWindow(moments, ["symbol"], ["time"])
+    earlier = {f"open_{name}": Running("sum", F.col(name), "earlier") for name in ("successes", "failures")}
+    successes, failures = map(F.zeroifnull, earlier)
+    lacking_before = (failures > 0) & (successes == 0)
+    lacking = (failures + F.col("failures") > 0) & (successes + F.col("successes") == 0)
+    turns = sweep.accumulate(sweep.assign(moments), **earlier).where(lacking != lacking_before)
+    spans = sweep.accumulate(spill(turns), window_end=Running("min", F.col("time"), "later")).where(lacking)
+    return spans.select("symbol", F.col("time").alias("window_start"), "window_end")

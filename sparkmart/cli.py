@@ -20,6 +20,8 @@ from sparkmart.plans.mart import RAW_TABLES, STOPPING_POINTS, build_mart
 from sparkmart.plans.models import DEFAULT_WATCH_LIST
 from sparkmart.plans.progress import Progress
 from sparkmart.plans.quarantine import quarantine_and_publish
+from sparkmart.plans.refresh import RollingMart
+from sparkmart.plans.repair import repair_gaps
 from sparkmart.quality.suite import ChecksFailed
 from sparkmart.queries import analyses, checks, expressions, loads, maintenance, mart, tables
 from sparkmart.runtime.session import build_session
@@ -101,7 +103,7 @@ def futures(spark: SparkSession, options: argparse.Namespace) -> None:
     """Replace the commodities table in the database that SPARKMART_DB_URL names."""
     symbols = _symbols(spark, options, "future", DEFAULT_FUTURES)
     database = Database.from_environment()
-    load_futures(_price_provider(spark, options), database, options.as_of, symbols, options.period)
+    load_futures(_price_provider(spark, options), database, _as_of(options), symbols, options.period)
 
 
 def merge_prices(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -115,6 +117,25 @@ def backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     price_table.backfill_months(table, read_table(spark, options.data, "price_feed"), options.months, progress)
 
 
+def refresh(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Apply new deliveries to a mart that holds a rolling period, and let old bars expire."""
+    tickers, feed = read_tables(spark, options.data, "tickers", "price_feed").values()
+    rolling = RollingMart(spark, options.table, options.period, _watch_list(options))
+    rolling.refresh(feed, listed_symbols(tickers, "equity"), _as_of(options))
+
+
+def repair(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Fetch the trading days that the stored price table lacks, and list those that stay missing."""
+    tickers, calendar, feed = read_tables(spark, options.data, "tickers", "exchange_calendar", "price_feed").values()
+    side_output = Warehouse(spark, options.namespace, options.location)
+    repair_gaps(_price_table(spark, options), PriceFeedProvider(feed), tickers, calendar, side_output)
+
+
+def audit(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run the transform checks and store the rows behind every failure."""
+    mart.gate_failure_audit(spark, options.data, Warehouse(spark, options.namespace, options.location), enforce=True)
+
+
 def merge_profiles(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge profile answers into the versioned company dimension."""
     profile_history.merge_answers(VersionedTable(spark, options.table), read_table(spark, options.data, "profile_feed"))
@@ -144,7 +165,13 @@ def query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _client(options: argparse.Namespace) -> ClientProvider | None:
-    return ClientProvider(pkgutil.resolve_name(options.client)) if options.client else None
+    if not options.client:
+        return None
+    return ClientProvider(pkgutil.resolve_name(options.client), time_limit_seconds=60 * options.time_limit)
+
+
+def _as_of(options: argparse.Namespace) -> datetime:
+    return options.as_of or datetime.now(timezone.utc)
 
 
 def _price_provider(spark: SparkSession, options: argparse.Namespace) -> ClientProvider | PriceFeedProvider:
@@ -191,7 +218,8 @@ def _parser() -> argparse.ArgumentParser:
     provider.add_argument("--data", help=f"{data_help}; its feeds serve as the provider")
     provider.add_argument("--client", metavar="MODULE:FACTORY", help="makes a client of a market-data service")
     fetch.add_argument("--symbols", nargs="+", help="with --data, all listed ones by default")
-    fetch.add_argument("--as-of", type=datetime.fromisoformat, default=datetime.now(timezone.utc), help="in UTC")
+    fetch.add_argument("--as-of", type=datetime.fromisoformat, help="in UTC; by default now, or that of a resumed run")
+    fetch.add_argument("--time-limit", type=float, default=30, metavar="MINUTES", help="per symbol, with --client")
 
     option = add(full_load, fetch, warehouse, watch, resume)
     option("--locations", required=True, help="CSV files with the header symbol,lat,long")
@@ -211,6 +239,12 @@ def _parser() -> argparse.ArgumentParser:
     add(merge_prices, data, table)
     add(backfill, data, table, resume)("months", nargs="+", metavar="YYYY-MM")
     add(merge_profiles, data, table)
+    add(repair, data, table, warehouse)
+    add(audit, data, warehouse)
+
+    option = add(refresh, data, table, watch)
+    option("--period", default="3mo")
+    option("--as-of", type=datetime.fromisoformat, help="in UTC; by default now")
 
     option = add(stream, table)
     option("job", choices=["staged-prices", "facts", *FEED_JOBS])

@@ -118,12 +118,45 @@ def build_mart(
     if stop_after == "fact" or not build.passes("transform_gate", stored, TRANSFORM_GATE):
         return build
 
-    companies, positions = stored["dim_company"], stored["dim_locals"]
+    _store_reports(build, watch_list)
+    build.passes("report_gate", stored, REPORT_GATE)
+    build.progress.complete()
+    return build
+
+
+def rebuild_mart(
+    raw: Tables, warehouse: Warehouse, watch_list: Mapping[str, str] = models.DEFAULT_WATCH_LIST
+) -> MartBuild:
+    """Replace the dimensions, then the fact table, then the reports, without any gate.
+
+    A failed write raises ``TableWriteFailed``, which names the table. That table and those of the later
+    stages keep their earlier rows, and running the rebuild again is all the repair that is needed.
+    """
+    build = MartBuild(warehouse, Progress(warehouse.spark, warehouse.location, "rebuild"))
     build.store(
-        report_top_companies=lambda: models.report_top_companies(companies),
-        report_companies_localization=lambda: models.report_companies_localization(companies, positions),
-        report_prices_by_date=lambda: models.report_prices_by_date(stored["fct_stock"], watch_list),
+        dim_company=lambda: models.dim_company(raw["raw_companies"]),
+        dim_locals=lambda: models.dim_locals(raw["raw_locals"]),
+        dim_datetime=lambda: models.dim_datetime(raw["raw_stocks"]),
     )
-    build.passes("report_gate", stored, REPORT_GATE)
+    build.store(fct_stock=lambda: models.fct_stock(raw["raw_stocks"], build.tables["dim_company"]))
+    _store_reports(build, watch_list)
     build.progress.complete()
     return build
+
+
+def stored_sizes(warehouse: Warehouse) -> DataFrame:
+    """For each model as it is stored now, its rows and the distinct values of its first column."""
+    sizes = [
+        table.select(F.lit(name), F.count("*"), F.count_distinct(table[0])).toDF("table_name", "row_count", "key_count")
+        for name, table in warehouse.tables(*STAR_TABLES, *REPORT_TABLES).items()
+    ]
+    return concat_frames(sizes)
+
+
+def _store_reports(build: MartBuild, watch_list: Mapping[str, str]) -> None:
+    companies, positions, facts = (build.tables[name] for name in ("dim_company", "dim_locals", "fct_stock"))
+    build.store(
+        report_top_companies=lambda: models.report_top_companies(companies),
+        report_companies_localization=lambda: models.report_companies_localization(companies, positions),
+        report_prices_by_date=lambda: models.report_prices_by_date(facts, watch_list),
+    )

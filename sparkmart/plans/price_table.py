@@ -34,6 +34,17 @@ def store_prices(table: VersionedTable, bars: DataFrame) -> None:
     table.replace(table.partitions(), bars.where(not_null(*KEY)).select(*PRICES.columns, _unchanged()), bar_month())
 
 
+def add_bars(table: VersionedTable, bars: DataFrame) -> DataFrame:
+    """Add bars as they are, repeats and nulls too, and return the months that they were stored in."""
+    month = F.coalesce(bar_month(), F.lit("undated"))
+    months = {label for (label,) in bars.select(month).distinct().collect()}
+    rows = bars.select(*PRICES.columns, F.lit("inserted").alias("merge_action"))
+    if table.exists():
+        rows = rows.union(table.read(months).select(*PRICES.columns, _unchanged()))
+    table.replace(months, rows, month)
+    return table.read(months)
+
+
 def merge_deliveries(table: VersionedTable, price_feed: DataFrame) -> DataFrame:
     """Insert or update each delivered bar from its newest delivery, and return the whole merged table.
 

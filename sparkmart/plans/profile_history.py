@@ -22,6 +22,12 @@ TRACKED = ("short_name", "zip", "industry", "enterprise_value")
 _CURRENT = "current"
 
 
+def with_arrivals(profile_feed: DataFrame, profile_arrivals: DataFrame) -> DataFrame:
+    """Each answer once per ``arrived_at``. One without a recorded arrival came when it was fetched."""
+    arrived = profile_feed.join(profile_arrivals.select("profile_id", "arrived_at").distinct(), "profile_id", "left")
+    return arrived.withColumn("arrived_at", F.coalesce("arrived_at", "fetched_at"))
+
+
 def merge_answers(table: VersionedTable, profile_feed: DataFrame) -> None:
     """Merge answers of any age into the history. Any division into runs gives the same rows as one run."""
     answers = parse_answers(profile_feed, TRACKED).select(

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sparkmart.analytics import closes, comovement, companies, reconciliation, sketches
+from sparkmart.analytics import calendars, closes, comovement, companies, reconciliation, sketches
 from sparkmart.analytics.outliers import price_spikes
 from sparkmart.learning.industries import classify_industries
 from sparkmart.learning.segments import risk_segments
@@ -90,13 +90,13 @@ def fetch_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unfetched_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The symbols and spans for which every request failed, and which therefore need fetching again."""
+    """The spans of each symbol that were asked for but that no successful request covers, to be fetched again."""
     return reconciliation.unfetched_windows(read_table(spark, data_dir, "fetch_log"))
 
 
 def missing_trading_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holes in each symbol's loaded history that no weekend or holiday of its exchange explains."""
-    return reconciliation.missing_trading_days(**read_tables(spark, data_dir, "raw_stocks", "tickers"))
+    return calendars.missing_trading_days(**read_tables(spark, data_dir, "raw_stocks", "tickers", "exchange_calendar"))
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """What the exact queries of ``analyses`` return, in DuckDB's SQL."""
 
 from sparkmart.queries.settings import WATCHED_SYMBOLS
-from sparkmart.queries.shared_sql import PARSED_ANSWERS_SQL, miles_between, url_host
+from sparkmart.queries.shared_sql import MISSING_SPANS_SQL, PARSED_ANSWERS_SQL, miles_between, url_host
 
 _CLOSES = """
 SELECT DISTINCT ON (symbol, price_date) symbol, bar_time::DATE AS price_date, close_price
@@ -153,24 +153,19 @@ FROM (
 """
 
 UNFETCHED_WINDOWS_SQL = """
-SELECT symbol, window_start, window_end, count(*) AS attempt_count, max(started_at) AS last_tried_at,
-       last(http_status ORDER BY started_at, request_id) AS last_status
-FROM fetch_log ANTI JOIN (FROM fetch_log WHERE http_status = 200) USING (symbol, window_start, window_end)
-WHERE symbol IS NOT NULL AND window_start < window_end
-GROUP BY ALL
-"""
-
-MISSING_TRADING_DAYS_SQL = """
-WITH traded AS (
-    SELECT symbol, bar_time::DATE AS price_date, min(exchange_code) AS exchange_code
-    FROM raw_stocks JOIN tickers USING (symbol) WHERE bar_time IS NOT NULL GROUP BY 1, 2
-), trading_days AS (
-    SELECT exchange_code, price_date FROM traded GROUP BY 1, 2
-    QUALIFY 2 * count(*) >= max(count(*)) OVER (PARTITION BY exchange_code)
-), lives AS (
-    SELECT symbol, exchange_code, min(price_date) AS first_date, max(price_date) AS last_date FROM traded GROUP BY 1, 2
+WITH requests AS (FROM fetch_log WHERE symbol IS NOT NULL AND window_start < window_end),
+bounds AS (SELECT DISTINCT symbol, unnest([window_start, window_end]) AS opens FROM requests),
+pieces AS (SELECT *, lead(opens) OVER (PARTITION BY symbol ORDER BY opens) AS closes FROM bounds),
+lacking AS (
+    SELECT symbol, opens, closes, lag(closes) OVER (PARTITION BY symbol ORDER BY opens) AS previous
+    FROM pieces JOIN requests USING (symbol) WHERE window_start <= opens AND closes <= window_end
+    GROUP BY symbol, opens, closes HAVING count(*) FILTER (http_status = 200) = 0
 )
-SELECT symbol, exchange_code, price_date
-FROM lives JOIN trading_days USING (exchange_code) WHERE price_date BETWEEN first_date AND last_date
-EXCEPT SELECT symbol, exchange_code, price_date FROM traded
+SELECT symbol, min(opens) AS window_start, max(closes) AS window_end
+FROM (SELECT *, count(*) FILTER (previous < opens) OVER (PARTITION BY symbol ORDER BY opens) AS span FROM lacking)
+GROUP BY symbol, span
+"""
+
+MISSING_TRADING_DAYS_SQL = f"""
+SELECT symbol, min(exchange_code) AS exchange_code, trade_date FROM ({MISSING_SPANS_SQL}) GROUP BY symbol, trade_date
 """

@@ -9,16 +9,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmart.functions.columns import as_constant
+from sparkmart.operators import concat_frames
 from sparkmart.plans import price_table
-from sparkmart.plans.profile_history import merge_answers, read_history
+from sparkmart.plans.ingest import listed_symbols
+from sparkmart.plans.profile_history import merge_answers, read_history, with_arrivals
 from sparkmart.plans.progress import Progress
-from sparkmart.runtime.scratch import scratch_folder
+from sparkmart.plans.refresh import RollingMart
+from sparkmart.plans.repair import repair_gaps
+from sparkmart.queries.settings import WATCH_LIST
+from sparkmart.runtime.scratch import Scratch, scratch_folder
 from sparkmart.sources.folder import read_table, read_tables
 from sparkmart.sources.layouts import PRICES
+from sparkmart.sources.providers import PriceFeedProvider
 from sparkmart.sources.versioned import VersionedTable
+from sparkmart.sources.warehouse import Warehouse
 
 BACKFILL_MONTHS = ("2025-04", "2025-05", "2025-06")
 FIRST_HISTORY_RUN = datetime(2025, 4, 1)
+ARRIVAL_DEADLINES = (datetime(2025, 1, 1), datetime(2025, 4, 1))
+REFRESH_RUNS = (datetime(2025, 6, 22), datetime(2025, 6, 29), datetime(2025, 7, 6))
 
 
 def upsert_price_bars(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
@@ -49,3 +58,36 @@ def company_profile_history(spark: SparkSession, data_dir: str, path: str | None
     merge_answers(table, answers.where(in_first_run))
     merge_answers(table, answers.where(~in_first_run))
     return read_history(table)
+
+
+def profile_history_late_answers(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Merge the answers in three runs, by when they arrived, and return the stored versions after each run."""
+    table = VersionedTable(spark, path or scratch_folder(spark, "profile_history"))
+    run_of_arrival = 1 + sum((F.col("arrived_at") >= as_constant(time)).cast("int") for time in ARRIVAL_DEADLINES)
+    histories = []
+    with Scratch() as scratch:
+        answers = scratch.spill(with_arrivals(**read_tables(spark, data_dir, "profile_feed", "profile_arrivals")))
+        for run_no in range(1, len(ARRIVAL_DEADLINES) + 2):
+            merge_answers(table, answers.where(run_of_arrival == run_no))
+            histories.append(read_history(table).select(F.lit(run_no).alias("run_no"), "*"))
+    return concat_frames(histories)
+
+
+def incremental_mart_refresh(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Keep three months of all equities current through three weekly runs, and return the fact table."""
+    tickers, feed = read_tables(spark, data_dir, "tickers", "price_feed").values()
+    mart = RollingMart(spark, path or scratch_folder(spark, "rolling_mart"), watch_list=WATCH_LIST)
+    for as_of in REFRESH_RUNS:
+        mart.refresh(feed, listed_symbols(tickers, "equity"), as_of)
+    return mart.facts()
+
+
+def repair_price_gaps(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Store the loaded prices, fetch their missing trading days from the feed, and tell which were filled."""
+    names = "raw_stocks", "tickers", "exchange_calendar", "price_feed"
+    stocks, tickers, calendar, feed = read_tables(spark, data_dir, *names).values()
+    warehouse = warehouse or Warehouse.scratch(spark)
+    table = VersionedTable(spark, f"{warehouse.location}/prices")
+    if not table.exists():
+        price_table.add_bars(table, stocks)
+    return repair_gaps(table, PriceFeedProvider(feed), tickers, calendar, warehouse)

@@ -1,6 +1,6 @@
 """What the queries of ``maintenance`` return, in DuckDB's SQL."""
 
-from sparkmart.queries.shared_sql import PARSED_ANSWERS_SQL, newest_deliveries
+from sparkmart.queries.shared_sql import MISSING_SPANS_SQL, PARSED_ANSWERS_SQL, instant_key, newest_deliveries
 
 _KEYED = "symbol IS NOT NULL AND bar_time IS NOT NULL"
 _BACKFILLED = "bar_time >= '2025-04-01' AND bar_time < '2025-07-01'"
@@ -30,14 +30,54 @@ FROM (
 )
 """
 
-COMPANY_PROFILE_HISTORY_SQL = f"""
-WITH answers AS (
-    SELECT DISTINCT ON (symbol, fetched_at) *, json_array(short_name, zip, industry, enterprise_value) AS profile
-    FROM ({PARSED_ANSWERS_SQL}) ORDER BY profile_id DESC
-), changes AS (
-    FROM answers QUALIFY profile IS DISTINCT FROM lag(profile) OVER (PARTITION BY symbol ORDER BY fetched_at)
-)
-SELECT symbol, (row_number() OVER w)::INTEGER AS version_no, short_name, zip, industry, enterprise_value,
-       fetched_at AS valid_from, lead(fetched_at) OVER w AS valid_to
-FROM changes WINDOW w AS (PARTITION BY symbol ORDER BY fetched_at)
+
+def _history(condition: str) -> str:
+    return f"""
+    WITH answers AS (
+        SELECT DISTINCT ON (symbol, fetched_at) *, json_array(short_name, zip, industry, enterprise_value) AS profile
+        FROM ({PARSED_ANSWERS_SQL}) AS parsed WHERE {condition} ORDER BY profile_id DESC
+    ), changes AS (
+        FROM answers QUALIFY profile IS DISTINCT FROM lag(profile) OVER (PARTITION BY symbol ORDER BY fetched_at)
+    )
+    SELECT symbol, (row_number() OVER w)::INTEGER AS version_no, short_name, zip, industry, enterprise_value,
+           fetched_at AS valid_from, lead(fetched_at) OVER w AS valid_to
+    FROM changes WINDOW w AS (PARTITION BY symbol ORDER BY fetched_at)
+    """
+
+
+def _facts_as_of(day: str) -> str:
+    return newest_deliveries(f"""
+        bar_interval = '1d' AND fetched_at < '{day}' AND bar_time >= DATE '{day}' - INTERVAL 3 MONTHS
+        AND symbol IN (SELECT symbol FROM tickers WHERE asset_class = 'equity')
+    """)
+
+
+COMPANY_PROFILE_HISTORY_SQL = _history("true")
+
+_ARRIVAL = "coalesce((SELECT min(arrived_at) FROM profile_arrivals WHERE profile_id = parsed.profile_id), fetched_at)"
+
+PROFILE_HISTORY_LATE_ANSWERS_SQL = f"""
+SELECT 1 AS run_no, * FROM ({_history(f"{_ARRIVAL} < '2025-01-01'")})
+UNION ALL SELECT 2, * FROM ({_history(f"{_ARRIVAL} < '2025-04-01'")})
+UNION ALL SELECT 3, * FROM ({COMPANY_PROFILE_HISTORY_SQL})
+"""
+
+INCREMENTAL_MART_REFRESH_SQL = f"""
+SELECT symbol AS company_id, {instant_key("bar_time")} AS datetime_id, c.close_price AS price,
+       CASE WHEN b.feed_id IS NULL OR b.close_price IS DISTINCT FROM c.close_price THEN DATE '2025-07-06'
+            WHEN a.feed_id IS NULL OR a.close_price IS DISTINCT FROM b.close_price THEN DATE '2025-06-29'
+            ELSE DATE '2025-06-22' END AS changed_on
+FROM ({_facts_as_of("2025-07-06")}) AS c
+LEFT JOIN ({_facts_as_of("2025-06-29")}) AS b USING (symbol, bar_time)
+LEFT JOIN ({_facts_as_of("2025-06-22")}) AS a USING (symbol, bar_time)
+"""
+
+REPAIR_PRICE_GAPS_SQL = f"""
+SELECT holes.symbol, trade_date, if(feed_id IS NULL, 'unavailable', 'filled') AS status,
+       bar_time, open_price, close_price
+FROM ({MISSING_SPANS_SQL}) AS holes LEFT JOIN (FROM price_feed WHERE bar_interval = '1d') AS feed
+  ON feed.symbol = holes.symbol AND bar_time >= day_start AND bar_time < day_end
+QUALIFY row_number() OVER (
+    PARTITION BY holes.symbol, trade_date ORDER BY bar_time DESC NULLS LAST, fetched_at DESC, feed_id DESC
+) = 1
 """

@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from sparkmart.operators import concat_frames
 from sparkmart.plans import gates, models, quarantine
-from sparkmart.plans.mart import RAW_TABLES, build_mart
+from sparkmart.plans.declared import build_model
+from sparkmart.plans.mart import RAW_TABLES, STAR_TABLES, build_mart
 from sparkmart.quality.suite import Verdict, run_checks
-from sparkmart.queries.settings import WATCH_LIST
-from sparkmart.runtime.actions import literal_frame
+from sparkmart.queries.settings import DAILY_RANGES, WATCH_LIST
+from sparkmart.runtime.actions import literal_frame, side_by_side
+from sparkmart.runtime.scratch import spill
 from sparkmart.sources.folder import read_table, read_tables
 from sparkmart.sources.warehouse import Warehouse
 
@@ -72,14 +77,28 @@ def source_gate(spark: SparkSession, data_dir: str, enforce: bool = False) -> Da
 
 def transform_gate(spark: SparkSession, data_dir: str, enforce: bool = False) -> DataFrame:
     """The checks on the star schema that the raw tables would give. With ``enforce``, a failure raises."""
-    stocks, companies = read_table(spark, data_dir, "raw_stocks"), _companies(spark, data_dir)
-    star = {
-        "dim_company": companies,
-        "dim_locals": _positions(spark, data_dir),
-        "dim_datetime": models.dim_datetime(stocks),
-        "fct_stock": models.fct_stock(stocks, companies),
-    }
-    return _conclude("transform_gate", run_checks(star, gates.TRANSFORM_GATE), enforce).to_frame(spark)
+    verdict = run_checks(_star(spark, data_dir), gates.TRANSFORM_GATE)
+    return _conclude("transform_gate", verdict, enforce).to_frame(spark)
+
+
+def gate_failure_audit(
+    spark: SparkSession, data_dir: str, audit: Warehouse | None = None, enforce: bool = False
+) -> DataFrame:
+    """Run the transform checks, store the rows behind every failure, and return them, one per check and row."""
+    audit = audit or Warehouse.scratch(spark, "audit")
+    verdict = _conclude("transform_gate", run_checks(_star(spark, data_dir), gates.TRANSFORM_GATE, audit), enforce)
+    names = ("table_name", "check_name", "column_name")
+    tagged = [
+        audit.table(table).withColumns({name: F.lit(getattr(outcome, name)) for name in names})
+        for outcome, table in verdict.audit_tables
+    ]
+    columns = [*gates.DIM_COMPANY_COLUMNS, "lat", "long", "datetime_id", "weekday", "price"]
+    return concat_frames(tagged).select(*names, *columns)
+
+
+def model_from_sql_rules(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Replace the table of each symbol's last delivery of a day, with its range and whether its close is in it."""
+    return build_model(read_table(spark, data_dir, "price_feed"), DAILY_RANGES, warehouse or Warehouse.scratch(spark))
 
 
 def report_gate(spark: SparkSession, data_dir: str, enforce: bool = False) -> DataFrame:
@@ -120,6 +139,14 @@ def _positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.dim_locals(read_table(spark, data_dir, "raw_locals"))
 
 
+def _star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The star schema for checking. The dimensions are stored, so the bars are read once more, for the facts."""
+    stocks = read_table(spark, data_dir, "raw_stocks")
+    dimensions = _companies(spark, data_dir), _positions(spark, data_dir), models.dim_datetime(stocks)
+    companies, positions, instants = side_by_side(spark, [partial(spill, model) for model in dimensions])
+    return dict(zip(STAR_TABLES, [companies, positions, instants, models.fct_stock(stocks, companies)]))
+
+
 def _price_report(spark: SparkSession, data_dir: str) -> DataFrame:
     stocks = read_table(spark, data_dir, "raw_stocks")
     return models.report_prices_from_bars(stocks, _companies(spark, data_dir), WATCH_LIST)

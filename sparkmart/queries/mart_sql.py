@@ -3,11 +3,11 @@
 from sparkmart.queries.shared_sql import instant_key, price_report
 
 DIM_COMPANY_SQL = """
-SELECT symbol AS company_id, short_name AS company_name, zip, country, industry, enterprise_value AS valuation
-FROM raw_companies GROUP BY ALL HAVING count(symbol) > 0
+SELECT DISTINCT symbol AS company_id, short_name AS company_name, zip, country, industry, enterprise_value AS valuation
+FROM raw_companies WHERE symbol IS NOT NULL
 """
 
-DIM_LOCALS_SQL = "SELECT symbol AS company_id, lat, lon AS long FROM raw_locals GROUP BY ALL HAVING count(symbol) > 0"
+DIM_LOCALS_SQL = "SELECT DISTINCT symbol AS company_id, lat, lon AS long FROM raw_locals WHERE symbol IS NOT NULL"
 
 DIM_DATETIME_SQL = f"""
 SELECT {instant_key("bar_time")} AS datetime_id, date_trunc('second', bar_time) AS datetime,
@@ -126,3 +126,30 @@ outcomes (table_name, outcome) AS (
 )
 SELECT table_name, coalesce(outcome, 'kept') AS outcome, count(*) AS row_count FROM outcomes GROUP BY 1, 2
 """
+
+GATE_FAILURE_AUDIT_SQL = f"""
+WITH companies AS ({DIM_COMPANY_SQL}), positions AS ({DIM_LOCALS_SQL}), failures AS (
+    SELECT ['dim_company', 'duplicate_count', 'company_id'] AS tag, * FROM companies
+        QUALIFY count(*) OVER (PARTITION BY company_id) > 1
+    UNION ALL BY NAME SELECT ['dim_locals', 'duplicate_count', 'company_id'] AS tag, * FROM positions
+        QUALIFY count(*) OVER (PARTITION BY company_id) > 1
+    UNION ALL BY NAME SELECT ['dim_locals', 'missing_count', 'lat'] AS tag, * FROM positions WHERE lat IS NULL
+    UNION ALL BY NAME SELECT ['dim_locals', 'missing_count', 'long'] AS tag, * FROM positions WHERE long IS NULL
+    UNION ALL BY NAME SELECT ['dim_datetime', 'invalid_count', 'weekday'] AS tag, * FROM ({DIM_DATETIME_SQL})
+        WHERE weekday > 6
+    UNION ALL BY NAME SELECT ['fct_stock', 'failed_rows', 'price'] AS tag, * FROM ({FCT_STOCK_SQL}) WHERE price < 0
+)
+SELECT tag[1] AS table_name, tag[2] AS check_name, tag[3] AS column_name, company_id, company_name, zip, country,
+       industry, valuation, lat, long, datetime_id, weekday, price
+FROM failures
+"""
+
+MODEL_FROM_SQL_RULES_SQL = """
+SELECT symbol, bar_time::DATE AS price_date, feed_id, close_price,
+       (high_price - low_price) / nullif((high_price + low_price) / 2, 0) AS range_share,
+       CASE WHEN (volume > 0) IS NOT TRUE THEN 'skipped'
+            WHEN close_price < coalesce(low_price, open_price) THEN 'fail'
+            WHEN close_price > coalesce(high_price, open_price) THEN 'fail' ELSE 'pass' END AS range_status
+FROM price_feed WHERE symbol IS NOT NULL AND bar_time IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY symbol, price_date ORDER BY bar_time DESC, fetched_at DESC, feed_id DESC) = 1
+"""

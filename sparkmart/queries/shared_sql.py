@@ -13,7 +13,7 @@ def url_host(url: str) -> str:
 
 
 def miles_between(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
-    return f"""(CASE WHEN {lat1} + {lon1} + {lat2} + {lon2} IS NOT NULL THEN 7922 * asin(sqrt(greatest(0, least(1,
+    return f"""(CASE WHEN {lat1} + {lon1} + {lat2} + {lon2} IS NOT NULL THEN 2 * 3961 * asin(sqrt(greatest(0, least(1,
         sin(radians({lat2} - {lat1}) / 2) ** 2
         + cos(radians({lat1})) * cos(radians({lat2})) * sin(radians({lon2} - {lon1}) / 2) ** 2)))) END)"""
 
@@ -47,3 +47,15 @@ SELECT profile_id, symbol, fetched_at,
 FROM (SELECT *, CASE WHEN json_valid(payload) THEN payload END AS answer FROM profile_feed)
 WHERE json_type(answer) = 'OBJECT'
 """
+
+MISSING_SPANS_SQL = """
+WITH due AS (
+    SELECT DISTINCT symbol, exchange_code, trade_date, day_start, day_end
+    FROM tickers JOIN exchange_calendar USING (exchange_code) WHERE day_kind = 'trading' AND day_start < day_end
+), covered AS (
+    SELECT DISTINCT symbol, trade_date
+    FROM due JOIN raw_stocks USING (symbol) WHERE bar_time >= day_start AND bar_time < day_end
+), lives AS (SELECT symbol, min(trade_date) AS first_date, max(trade_date) AS last_date FROM covered GROUP BY symbol)
+SELECT due.* FROM due JOIN lives USING (symbol) ANTI JOIN covered USING (symbol, trade_date)
+WHERE trade_date BETWEEN first_date AND last_date
+"""

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from datetime import datetime
+from datetime import datetime, timedelta
 
 STOCKS = "bar_time timestamp_ntz, open_price double, close_price double, symbol string"
 COMPANIES = (
@@ -12,6 +12,8 @@ COMPANIES = (
 )
 LOCALS = "symbol string, lat double, lon double"
 ANSWERS = "profile_id bigint, symbol string, fetched_at timestamp_ntz, payload string"
+TICKERS = "symbol string, exchange_code string"
+CALENDAR = "exchange_code string, trade_date date, day_kind string, day_start timestamp_ntz, day_end timestamp_ntz"
 LINES = "file_name string, line_no int, line_bytes binary"
 
 
@@ -37,3 +39,8 @@ def answer(profile_id, symbol, fetched, **members) -> tuple:
 
 def file_lines(file_name: str, *lines: str) -> list[tuple]:
     return [(file_name, number, line.encode("latin-1")) for number, line in enumerate(lines, 1)]
+
+
+def exchange_day(exchange, day, kind="trading", hours_east=0) -> tuple:
+    start = at(day) - timedelta(hours=hours_east)
+    return (exchange, at(day).date(), kind, start, start + timedelta(1))

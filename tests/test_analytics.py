@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from sparkmart.analytics import closes, comovement, companies, sketches
 from sparkmart.analytics.outliers import price_spikes
-from sparkmart.analytics.reconciliation import missing_trading_days
 from sparkmart.queries import analyses
 from tests.builders import ANSWERS, COMPANIES, STOCKS, answer, at, bar, company
 from tests.compare import assert_rows, rows
 
 RETURNS = "symbol string, price_date date, daily_return double"
+CLOSES = "symbol string, price_date date, close_price double"
 
 
 def series(symbol: str, values: list[float]) -> list[tuple]:
@@ -35,6 +35,25 @@ def test_the_calendar_is_filled_from_closes_outside_it(frame):
     assert_rows(filled, [(symbol, date(2025, 1, day), *rest) for symbol, day, *rest in expected])
 
 
+def test_the_moving_average_starts_with_the_twentieth_close(frame):
+    trends = sorted(rows(closes.price_trends(frame(CLOSES, series("A", [*map(float, range(1, 21)), 5.0])))))
+    assert trends[0][2:] == (1.0, None, None, 0.0) and trends[18][4] is None
+    assert [row[2:] for row in trends[19:]] == [(20.0, pytest.approx(1 / 19), 10.5, 0.0), (5.0, -0.75, 10.7, -0.75)]
+
+
+def test_equal_movers_are_ranked_by_symbol_in_both_directions(frame):
+    moves = series("C", [1.0, 2.0]) + series("B", [2.0, 9.0, 4.0]) + series("D", [4.0, 2.0]) + series("A", [7.0])
+    movers = closes.monthly_top_movers(frame(CLOSES, moves), limit=2).select("direction", "position", "symbol", "growth")
+    assert_rows(movers, [("best", 1, "B", 2.0), ("best", 2, "C", 2.0), ("worst", 1, "D", 0.5), ("worst", 2, "B", 2.0)])
+
+
+def test_the_index_compounds_the_mean_of_two_middle_returns(frame):
+    returns = series("A", [0.25, -0.5]) + series("B", [0.75]) + series("C", [-0.9]) + series("D", [9.0])
+    listed = frame(COMPANIES, [company(symbol, industry="X") for symbol in "AABCD"] + [company("A", industry="Y")])
+    index = comovement.industry_price_index(frame(RETURNS, returns + series("unknown", [5.0])), listed)
+    assert_rows(index, [("X", date(2025, 1, 1), 4, 0.5, 150.0), ("X", date(2025, 1, 2), 1, -0.5, 75.0)])
+
+
 def test_a_price_on_the_limit_is_no_spike(frame):
     bars = [bar("A", None, price) for price in (0.99, 1.0, 3.0, 5.0, 16.0, 16.01, -50.0)]
     assert_rows(price_spikes(frame(STOCKS, bars)), [("A", None, 0.99, 4.0), ("A", None, 16.01, 4.0)])
@@ -86,14 +105,6 @@ def test_renames_follow_the_lowest_successor(frame):
     )
 
 
-def test_a_holiday_is_no_missing_trading_day(frame):
-    days = {"A": (1, 2, 3, 5), "B": (1, 2, 5), "C": (1, 5), "late": (5,), "abroad": (1, 5), "unlisted": (1, 5)}
-    bars = [bar(symbol, f"2025-01-0{day}", None) for symbol in days for day in days[symbol]]
-    listed = [(symbol, "home") for symbol in ("A", "B", "C", "C", "late")] + [("abroad", "away")]
-    missing = missing_trading_days(frame(STOCKS, bars), frame("symbol string, exchange_code string", listed))
-    assert rows(missing) == [("C", "home", date(2025, 1, 2))]
-
-
 def test_estimated_quantiles_are_close_in_rank(spark, data_dir):
     bars = pd.read_parquet(f"{data_dir}/raw_stocks.parquet").dropna(subset=["bar_time", "close_price"])
     months = {month.start_time.date(): group for month, group in bars.groupby(bars.bar_time.dt.to_period("M"))}

@@ -2,9 +2,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from sparkmart.plans import models
-from sparkmart.plans.mart import REPORT_TABLES, build_mart
+from sparkmart.plans.mart import REPORT_TABLES, build_mart, rebuild_mart, stored_sizes
 from sparkmart.plans.quarantine import quarantine_and_publish
 from sparkmart.quality.suite import ChecksFailed
+from sparkmart.queries import mart
+from sparkmart.sources.warehouse import TableWriteFailed
 from tests.builders import COMPANIES, LOCALS, STOCKS, at, bar, company
 from tests.compare import assert_rows, rows
 
@@ -117,3 +119,32 @@ def test_quarantine_gives_each_row_its_first_fault(raw, warehouse):
     for name, faults in {"raw_stocks": stocks, "raw_companies": companies, "raw_locals": positions}.items():
         assert_rows(warehouse.table(f"{name}_quarantine"), [(*row, fault) for row, fault in faults.items()])
     assert_rows(outcomes.where("outcome = 'kept'"), [(name, "kept", 2) for name in tables])
+
+
+def test_two_profiles_and_two_positions_give_four_map_rows(raw):
+    tables = raw(companies=[company("A", 7)], positions=[("A", 3.0, 4.0), ("B", 0.0, 0.0)])
+    dimensions = models.dim_company(tables["raw_companies"]), models.dim_locals(tables["raw_locals"])
+    expected = [("A", "Name", value, *position) for value in (100, 7) for position in ((1.0, 2.0), (3.0, 4.0))]
+    assert_rows(models.report_companies_localization(*dimensions), expected)
+
+
+def test_a_rebuild_whose_fact_write_fails_leaves_the_facts_and_reports_as_they_were(raw, warehouse):
+    rebuild_mart(raw(), warehouse)
+    larger = raw([bar("B", SATURDAY, 3.0)], [company("B")], [("B", 0.0, 0.0)])
+    unreadable_price = larger["raw_stocks"].repartition(2).withColumn("close_price", 1 / (F.col("close_price") - 3))
+    with pytest.raises(TableWriteFailed) as failure:
+        rebuild_mart({**larger, "raw_stocks": unreadable_price}, warehouse)
+    assert failure.value.tables == ["fct_stock"]
+    assert all(count == (2 if name.startswith("dim") else 1) for name, count, _ in rows(stored_sizes(warehouse)))
+
+
+def test_the_transform_gate_reads_the_bars_twice(spark, raw, monkeypatch):
+    scans, tables = spark.sparkContext.accumulator(0), raw()
+
+    def counted(batches):
+        scans.add(1)
+        yield from batches
+
+    tables["raw_stocks"] = tables["raw_stocks"].coalesce(1).mapInArrow(counted, STOCKS)
+    monkeypatch.setattr(mart, "read_table", lambda spark, folder, name: tables[name])
+    assert mart.transform_gate(spark, "unused").count() == 15 and scans.value == 2
