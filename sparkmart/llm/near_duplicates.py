@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkmart.functions.columns import quoted
-from sparkmart.llm.arrays import sliced_udf, struct
+from sparkmart.llm.arrays import sliced_udf, slices, struct
 from sparkmart.llm.minhash import SignatureScheme, shingle_sets
 from sparkmart.llm.tiles import PairTest, label_by_smallest, spanning_links
 from sparkmart.operators.graphs import connected_components
@@ -42,7 +43,8 @@ def near_duplicates(
     links, and ``kept`` marks that document. A lower threshold needs a scheme with a larger distance.
 
     Equal sets are reduced to one before the search. Crowded buckets and large families of near copies are
-    cut into blocks of about ``block_rows`` signatures, which changes no result.
+    cut into blocks of about ``block_rows`` signatures. A bucket that boilerplate has filled with unrelated
+    texts is divided by their rarest shingles, one of which any two similar texts share. Neither loses a link.
 
     Null and blank texts have no shingles and are linked with nothing. Long texts are used whole. Rows that
     share an id are one document, linked through any of their texts, and each is returned. A row without an
@@ -52,10 +54,16 @@ def near_duplicates(
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     texts = docs.select(F.col(quoted(id_column)).cast("bigint"), quoted(text_column)).toDF("id", "text")
+
+    def regroup(ids: DataFrame) -> DataFrame:
+        crowd = join_lookup(texts, ids, "id", "left_semi", scratch=scratch)
+        return _rarest_shingles(crowd, threshold, shingle_words, scratch).withColumn("load", F.lit(1 / block_rows))
+
     with Scratch() as scratch:
         profiles = scratch.spill(_profiles(texts, shingle_words, scheme))
         sets, copies = _distinct_sets(profiles.where(F.col("id").isNotNull() & (F.col("n_shingles") > 0)), scratch)
-        families = connected_components(_close_signatures(sets, scheme, block_rows, scratch)).toDF("id", "group")
+        close = _close_signatures(sets, scheme, block_rows, scratch, regroup)
+        families = connected_components(close).toDF("id", "group")
         suspects = scratch.spill(join_lookup(texts, families, "id").join(sets, "id"))
         links = _confirmed(suspects, Fraction(str(threshold)), shingle_words, scheme, block_rows, scratch)
         labelled = profiles.join(label_by_smallest(links.union(copies)), "id", "left")
@@ -99,7 +107,13 @@ def _distinct_sets(profiles: DataFrame, scratch: Scratch) -> tuple[DataFrame, Da
     return sets.select("id", "n_shingles", "signature"), copies.select("id", "original")
 
 
-def _close_signatures(sets: DataFrame, scheme: SignatureScheme, block_rows: int, scratch: Scratch) -> DataFrame:
+def _close_signatures(
+    sets: DataFrame,
+    scheme: SignatureScheme,
+    block_rows: int,
+    scratch: Scratch,
+    regroup: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
     """The Hamming join, as edges that connect every pair of signatures within the scheme's distance."""
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,7 +128,26 @@ def _close_signatures(sets: DataFrame, scheme: SignatureScheme, block_rows: int,
     signatures = sets.select("id", "signature")
     spread = signatures.repartition(shuffle_partitions(sets.sparkSession), "id")
     buckets = spread.mapInArrow(index, "group bigint, id bigint").withColumn("load", F.lit(1 / block_rows))
-    return spanning_links(buckets, signatures, tester, scratch)
+    return spanning_links(buckets, signatures, tester, scratch, regroup)
+
+
+def _rarest_shingles(texts: DataFrame, threshold: float, shingle_words: int, scratch: Scratch) -> DataFrame:
+    """``id`` and ``group``: of each text's rarest shingles, one more than a similar text can lack."""
+
+    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, size_of=lambda rows: pc.binary_length(rows["text"])):
+                sets = shingle_sets(part["text"], shingle_words)
+                sizes, sums = np.array([(len(shingles), shingles.view(np.int64).sum()) for shingles in sets]).T
+                columns = [np.repeat(values, sizes) for values in (part["id"].to_numpy(), sums, sizes)]
+                yield pa.record_batch([*columns, np.concatenate(sets).view(np.int64)], ["id", "set", "size", "group"])
+
+    entries = scratch.spill(texts.mapInArrow(list_shingles, "id long, set long, size long, group long"))
+    shared = entries.groupBy("group").count().where(F.col("count") > 1)
+    counted = join_lookup(entries, shared, "group", broadcast=False).distinct()
+    commonest_first = Window.partitionBy("id", "set").orderBy(F.desc("count"), "group")
+    ranked = counted.withColumn("rank", F.row_number().over(commonest_first))
+    return scratch.spill(ranked.where(F.col("rank") >= F.floor(threshold * F.col("size"))).select("group", "id"))
 
 
 def _confirmed(

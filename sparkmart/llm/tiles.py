@@ -20,6 +20,7 @@ from sparkmart.runtime.scratch import Scratch
 from sparkmart.runtime.session import shuffle_partitions
 
 _TILE = ("group", "low_block", "high_block")
+_MOST_LOOSE_BLOCKS = 8
 
 PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
@@ -55,7 +56,11 @@ def map_tiles(
 
 
 def spanning_links(
-    members: DataFrame, payloads: DataFrame, tester: Callable[[pa.RecordBatch], PairTest], scratch: Scratch
+    members: DataFrame,
+    payloads: DataFrame,
+    tester: Callable[[pa.RecordBatch], PairTest],
+    scratch: Scratch,
+    regroup: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Edges ``(a, b)`` that connect exactly what all passing pairs within groups would connect.
 
@@ -65,6 +70,9 @@ def spanning_links(
     First each block meets only itself and its two neighbours, which is linear work and already unites
     nearly all of a crowd of copies. Then, in groups of more than two blocks, the rows outside the largest
     component meet all others. Pairs that are already connected are never tested.
+
+    Where those loose rows are many, that would be quadratic work. The ids of such groups go to ``regroup``
+    instead, which must make them members of other groups in which every pair that matters meets.
     """
     sizes = members.groupBy("group").agg(F.count("*").alias("rows"), F.ceil(F.sum("load")).alias("blocks"))
     shared = sizes.where(F.col("rows") > 1).drop("rows")
@@ -84,7 +92,13 @@ def spanning_links(
 
     united = connected_components(links).toDF("id", "node")
     crowded = scratch.spill(crowded.join(united, "id", "left").withColumn("node", F.coalesce("node", "id")))
-    unsettled = join_lookup(crowded, scratch.spill(_unsettled_groups(crowded)), "group")
+    groups = scratch.spill(_unsettled_groups(crowded))
+    scattered = F.col("loose_blocks") > _MOST_LOOSE_BLOCKS
+    if regroup and not groups.where(scattered).isEmpty():
+        ids = join_lookup(crowded, groups.where(scattered), "group", "left_semi").select("id").distinct()
+        united = united.union(spanning_links(regroup(ids), payloads, tester, scratch))
+        groups = groups.where(~scattered)
+    unsettled = join_lookup(crowded, groups, "group")
     in_core, loose, core = F.col("node") == F.col("core"), F.col("loose_blocks"), F.col("core_blocks")
     block = F.when(in_core, loose + block_among(core)).otherwise(block_among(loose))
     return link(unsettled, block, F.lit(0), F.when(in_core, loose).otherwise(loose + core) - 1).union(united)

@@ -76,6 +76,19 @@ def test_crowds_chains_and_shared_passages_match_brute_force(frame):
     assert_rows(near_duplicates(frame(DOCS, list(enumerate(texts))), block_rows=32), brute_force(texts))
 
 
+def test_copies_are_found_in_a_bucket_that_boilerplate_has_filled(frame):
+    class OneBucket(SignatureScheme):
+        def keys(self, signatures):
+            return np.zeros((len(signatures), 1), np.int64)
+
+    generator = random.Random(2)
+    boilerplate = random_words(generator, 30)
+    originals = [boilerplate + random_words(generator, 74) for _ in range(150)]
+    texts = [" ".join(words) for words in originals + [words[: 77 + k % 5] for k, words in enumerate(originals)]]
+    found = near_duplicates(frame(DOCS, list(enumerate(texts))), scheme=OneBucket(), block_rows=16)
+    assert_rows(found, brute_force(texts))
+
+
 def test_odd_rows(frame):
     long = random_words(random.Random(1), 150_000)
     texts = [None, "", " \n", " \n", "One  two", "one\ttwo", "É", "é", " ".join(long), " ".join(long[:-50])]
