@@ -144,9 +144,8 @@ class _Reader:
         # An unknown word after each text keeps pairs and phrases from running into the next.
         numbers = np.insert(numbers.astype(np.int64), words.firsts[1:], -1)
         firsts = words.firsts + np.arange(len(words.firsts))
-        return struct(
-            n_words=np.diff(words.firsts), mentions=self._mentions(numbers, firsts), blocks=self._blocks(numbers, firsts)
-        )
+        mentions, blocks = self._mentions(numbers, firsts), self._blocks(numbers, firsts)
+        return struct(n_words=np.diff(words.firsts), mentions=mentions, blocks=blocks)
 
     def _mentions(self, numbers: np.ndarray, firsts: np.ndarray) -> pa.Array:
         found = []

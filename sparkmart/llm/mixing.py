@@ -8,7 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkmart.functions.columns import as_column, quoted
+from sparkmart.functions.columns import as_column, names_except, quoted
 from sparkmart.operators.lookups import join_lookup
 from sparkmart.runtime.scratch import Scratch, spill
 
@@ -72,8 +72,8 @@ def mix_sources(
     copies = F.col("epochs") + F.when(_place(seed) <= F.col("cut"), 1).otherwise(0)
     epochs = F.when((copies > 0) & (F.col("tokens") > 0), F.sequence(F.lit(0), copies.cast("int") - 1))
     chosen = join_lookup(rows, plan, "path").select("doc", "tokens", F.explode(epochs).alias("epoch"))
-    others = [name for name in docs.columns if name.lower() not in ("n_tokens", "epoch")]
-    return chosen.select(*(F.col("doc")[name].alias(name) for name in others), F.col("tokens").alias("n_tokens"), "epoch")
+    others = [F.col("doc")[name].alias(name) for name in names_except(docs.columns, ["n_tokens", "epoch"])]
+    return chosen.select(*others, F.col("tokens").alias("n_tokens"), "epoch")
 
 
 def _leaf_budgets(

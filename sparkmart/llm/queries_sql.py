@@ -37,7 +37,9 @@ SELECT id AS doc_id, len(shingles) AS n_shingles, component_id, kept FROM items
 
 DUPLICATE_EMBEDDINGS_SQL = f"""
 WITH RECURSIVE items AS (SELECT vec_id AS id, label, embedding::DOUBLE[] AS v FROM embeddings),
-usable AS MATERIALIZED (FROM items WHERE len([x FOR x IN v IF isfinite(x)]) = len(v) AND [x FOR x IN v IF x <> 0] <> []),
+usable AS MATERIALIZED (
+    FROM items WHERE len([x FOR x IN v IF isfinite(x)]) = len(v) AND [x FOR x IN v IF x <> 0] <> []
+),
 links AS (
     SELECT x.id AS a, y.id AS b FROM usable AS x JOIN usable AS y ON x.label = y.label AND len(x.v) = len(y.v)
     WHERE x.id <> y.id AND list_cosine_similarity(x.v, y.v) >= 0.98

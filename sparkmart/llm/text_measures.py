@@ -83,7 +83,7 @@ def _repeated_starts(ordered: Column) -> Column:
     """Of windows sorted by their words, the ascending starts of those that equal a neighbour."""
 
     def has_twin(entry: Column, k: Column) -> Column:
-        return (entry["window"] == F.get(ordered, k - 1)["window"]) | (entry["window"] == F.get(ordered, k + 1)["window"])
+        return entry["window"].isin(F.get(ordered, k - 1)["window"], F.get(ordered, k + 1)["window"])
 
     return F.sort_array(F.filter(ordered, has_twin)["start"])
 

@@ -1,8 +1,7 @@
 import pytest
-import tiktoken
 
-from sparkmart.llm.bpe import load_tokenizer, read_ranks
-from tests.llm.corpus import SPLIT_PATTERN
+from sparkmart.llm.bpe import load_tokenizer
+from tests.llm.corpus import tiktoken_encoding
 
 
 @pytest.fixture(scope="session")
@@ -13,5 +12,5 @@ def tokenizer(spark):
 @pytest.fixture(scope="session")
 def expected_ids():
     """``expected_ids(text)`` gives the ids of the tiktoken library."""
-    encoding = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=read_ranks(), special_tokens={})
+    encoding = tiktoken_encoding()
     return lambda text: encoding.encode_ordinary(text or "")

@@ -5,6 +5,10 @@ from __future__ import annotations
 import random
 from collections.abc import Iterable
 
+import tiktoken
+
+from sparkmart.llm.bpe import read_ranks
+
 DOCS = "doc_id bigint, text string"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -12,6 +16,10 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 TRICKY_CHARS = "''  \n\tstrevmldST09.!\x00\x1c\x85\xa0\u2003\u0301é²中😀\U00011de0"
 
 
+def tiktoken_encoding() -> tiktoken.Encoding:
+    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=read_ranks(), special_tokens={})
+
+
 def random_words(generator: random.Random, count: int) -> list[str]:
     return ["".join(generator.choices("abcdefghijklmnop", k=generator.randint(2, 7))) for _ in range(count)]
 

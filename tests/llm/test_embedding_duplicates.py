@@ -37,7 +37,8 @@ def test_cells_and_crowded_blocks_match_brute_force(frame):
     labels = (generator.random(600) < 0.1).astype(int)
     linked = (unit(vectors) @ unit(vectors).T >= 0.98) & (labels[:, None] == labels)
     first = smallest_reachable(range(600), zip(*np.nonzero(linked)))
-    found = embedding_duplicates(frame(VECTORS, list(zip(range(600), vectors.tolist(), labels.tolist()))), block_rows=16)
+    table = frame(VECTORS, list(zip(range(600), vectors.tolist(), labels.tolist())))
+    found = embedding_duplicates(table, block_rows=16)
     assert_rows(found, [(k, linked[k].sum() - 1, first[k], first[k] == k) for k in range(600)])
 
 

@@ -70,8 +70,8 @@ def test_rules_are_ordered_by_what_they_still_reject_per_second():
 
 def test_costs_are_measured_on_the_sample(spark):
     def costly(m):
-        digests = F.transform(F.sequence(F.lit(0), F.lit(40_000)), lambda k: F.md5(F.concat(m["text"], k.cast("string"))))
-        return F.length(F.array_max(digests)) > 0
+        numbers = F.sequence(F.lit(0), F.lit(40_000))
+        return F.length(F.array_max(F.transform(numbers, lambda k: F.md5(F.concat_ws("", m["text"], k))))) > 0
 
     docs = spark.range(100).select(F.col("id").cast("string").alias("text"))
     assert [step.rule for step in plan_cascade(docs, [Rule("costly", costly), TOO_SHORT])][0] == TOO_SHORT

@@ -61,7 +61,8 @@ def test_held_out_labels_change_no_score(spark, small_data_dir):
     docs, labels = (read_table(spark, small_data_dir, name) for name in ("documents", "labels"))
     flipped = labels.withColumn("toxic", F.when(recipe.held_out(), 1 - F.col("toxic")).otherwise(F.col("toxic")))
     renamed = docs.withColumn("lang", F.when(recipe.held_out(), "other").otherwise(F.col("lang"))).repartition(3)
-    assert_rows(recipe.with_toxicity(renamed, flipped).drop("lang"), rows(recipe.with_toxicity(docs, labels).drop("lang")))
+    scores = rows(recipe.with_toxicity(docs, labels).drop("lang"))
+    assert_rows(recipe.with_toxicity(renamed, flipped).drop("lang"), scores)
     assert_rows(recipe.with_language(renamed).drop("lang"), rows(recipe.with_language(docs).drop("lang")))
 
 

@@ -19,7 +19,7 @@ def edited(text, edits):
 
 
 @pytest.mark.parametrize("leaf_words", [1, 4])
-def test_counts_after_stored_rounds_of_edits_equal_a_fresh_count(frame, tokenizer, expected_ids, leaf_words):
+def test_counts_after_two_stored_series_of_edits_equal_a_fresh_count(frame, tokenizer, expected_ids, leaf_words):
     generator = random.Random(leaf_words)
 
     def text(longest):

@@ -61,5 +61,6 @@ def test_odd_rows(frame, model):
 
 @pytest.mark.parametrize("examples, predicted", [([], 0), ([("fine", 0)], 0), ([("rude", 1), ("", 2)], 1)])
 def test_a_model_without_both_kinds_of_example_judges_all_alike(frame, examples, predicted):
-    scored = score_toxicity(frame("text string", ["", "fine", "rude " * 999]), train_toxicity_model(frame(LABELLED, examples)))
+    model = train_toxicity_model(frame(LABELLED, examples))
+    scored = score_toxicity(frame("text string", ["", "fine", "rude " * 999]), model)
     assert [row.predicted for row in scored.collect()] == [predicted] * 3

@@ -20,7 +20,8 @@ def test_the_longest_rule_wins_as_in_a_search_of_all_rules(frame, max_trie_bytes
     pages = [address(3) for _ in range(2_000)]
 
     def judged(host, path):
-        fits = [(len(h + p), blocks, h + p) for h, p, blocks in rules if f".{host}".endswith(f".{h}") and path[: len(p)] == p]
+        own = [rule for rule in rules if f".{host}".endswith(f".{rule[0]}")]
+        fits = [(len(h + p), blocks, h + p) for h, p, blocks in own if path.startswith(p)]
         _, blocks, rule = max(fits, default=(0, True, None))
         return f"x://{host}{path}", host, path, rule, "block" if blocks else "allow"
 
