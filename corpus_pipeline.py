@@ -3,10 +3,14 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables. All but the
 last return the columns of ``documents``; other columns are dropped. Null, empty and letterless texts leave
 at the first stage, of repeated rows one stays, and no documents give no rows.
+
+Run it with ``spark-submit corpus_pipeline.py <folder of input tables> <new output folder>``.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +18,7 @@ from sparkmart.llm import recipe
 from sparkmart.llm.language import UNDETERMINED
 from sparkmart.llm.near_duplicates import drop_near_duplicates
 from sparkmart.runtime.scratch import Scratch
+from sparkmart.runtime.session import build_session
 from sparkmart.sources.folder import read_table
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -65,3 +70,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in later_stages:
             docs = scratch.replace(docs, stage(spark, docs, sf_dir))
         return scratch.keep(docs)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into the token ids of a training mix.")
+    parser.add_argument("data", help="folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the result, as Parquet")
+    options = parser.parse_args()
+    run(build_session("corpus-pipeline"), options.data).write.parquet(options.output)
