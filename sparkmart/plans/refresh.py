@@ -76,7 +76,8 @@ class RollingMart:
             arrived = price_feed.where((F.col("bar_interval") == "1d") & fetched & current)
             asked = join_lookup(arrived, distinct_symbols(symbols), "symbol", "left_semi", scratch=scratch)
             winners = scratch.spill(latest_deliveries(asked).select("symbol", "bar_time", "close_price"))
-            days = {first_day, *(day for (day,) in winners.select(period_label("bar_time", "day")).distinct().collect())}
+            delivered_days = winners.select(period_label("bar_time", "day")).distinct().collect()
+            days = {first_day, *(day for (day,) in delivered_days)}
             replace(self._facts, self._merged(winners, days, as_of).where(current), "datetime_id")
         facts = self._facts.read(days)
         derived = [

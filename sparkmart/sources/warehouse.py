@@ -104,13 +104,13 @@ class Warehouse:
         """Point the catalog at a version. Unless the columns have changed, the table never leaves it."""
         folder, schema = (self._root / listing["folder"]).uri, StructType.fromJson(listing["schema"])
         if self._registered.get(name) != listing:
-            table = self._qualified(name)
-            if listing["version"] and self.spark.catalog.tableExists(table) and self.spark.table(table).schema == schema:
-                self.spark.sql(f"ALTER TABLE {table} SET LOCATION {_literal(folder)}")
+            catalog, table = self.spark.catalog, self._qualified(name)
+            if listing["version"] and catalog.tableExists(table) and self.spark.table(table).schema == schema:
+                self.spark.sql(f"ALTER TABLE {table} SET {_location(folder)}")
             else:
-                self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quoted(self.namespace)} LOCATION {_literal(self.location)}")
+                self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quoted(self.namespace)} {_location(self.location)}")
                 self.spark.sql(f"DROP TABLE IF EXISTS {table}")
-                self.spark.catalog.createTable(table, folder, "parquet", schema)
+                catalog.createTable(table, folder, "parquet", schema)
             self._registered[name] = listing
         return self.spark.read.schema(schema).parquet(folder)
 
@@ -122,8 +122,8 @@ class Warehouse:
         return f"{quoted(self.namespace)}.{quoted(name)}"
 
 
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _location(folder: str) -> str:
+    return "LOCATION '" + folder.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def _check_name(name: str) -> None:

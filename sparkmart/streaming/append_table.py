@@ -39,4 +39,6 @@ class AppendTable:
         if partitions is not None:
             labels = [label for label in labels if label.rpartition(".")[0] in partitions]
         rows = self.stored.read(labels)
-        return (rows if before_batch is None else rows.where(F.col("_batch") < before_batch)).drop("_partition", "_batch")
+        if before_batch is not None:
+            rows = rows.where(F.col("_batch") < before_batch)
+        return rows.drop("_partition", "_batch")

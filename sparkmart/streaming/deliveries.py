@@ -9,6 +9,7 @@ from __future__ import annotations
 from abc import abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,8 +61,8 @@ class IntradayJob(DeliveryJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with self.first_deliveries(batch, batch_id, ["seen"]) as bars:
-            numbers = bars.select("feed_id", "fetched_at")
-            side_by_side(self.spark, [lambda: self.fold(bars, batch_id), lambda: self.record("seen", numbers, batch_id)])
+            record = partial(self.record, "seen", bars.select("feed_id", "fetched_at"), batch_id)
+            side_by_side(self.spark, [partial(self.fold, bars, batch_id), record])
 
     @abstractmethod
     def fold(self, bars: DataFrame, batch_id: int) -> None:

@@ -43,7 +43,8 @@ def test_the_moving_average_starts_with_the_twentieth_close(frame):
 
 def test_equal_movers_are_ranked_by_symbol_in_both_directions(frame):
     moves = series("C", [1.0, 2.0]) + series("B", [2.0, 9.0, 4.0]) + series("D", [4.0, 2.0]) + series("A", [7.0])
-    movers = closes.monthly_top_movers(frame(CLOSES, moves), limit=2).select("direction", "position", "symbol", "growth")
+    movers = closes.monthly_top_movers(frame(CLOSES, moves), limit=2)
+    movers = movers.select("direction", "position", "symbol", "growth")
     assert_rows(movers, [("best", 1, "B", 2.0), ("best", 2, "C", 2.0), ("worst", 1, "D", 0.5), ("worst", 2, "B", 2.0)])
 
 

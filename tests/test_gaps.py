@@ -26,9 +26,12 @@ def missing(frame):
     week += [exchange_day("east", january(day), hours_east=9) for day in range(6, 11)]
     calendar = frame(CALENDAR, week + week[:3] + [("home", None, "trading", None, None)])
     listed = frame(TICKERS, [*((symbol, "home") for symbol in "AABCDE"), ("T", "east")])
-    return lambda bars: sorted(
-        (row.symbol, row.trade_date.day) for row in missing_trading_days(frame(STOCKS, bars), listed, calendar).collect()
-    )
+
+    def days(bars):
+        found = missing_trading_days(frame(STOCKS, bars), listed, calendar).collect()
+        return sorted((row.symbol, row.trade_date.day) for row in found)
+
+    return days
 
 
 def test_an_outage_of_most_symbols_shows_but_a_holiday_does_not(missing):
@@ -52,7 +55,8 @@ def test_successful_windows_are_taken_out_of_failed_ones(frame, as_if_huge):
         "symbol string, window_start timestamp_ntz, window_end timestamp_ntz, http_status int",
         [(symbol, at(january(start)), at(january(end)), status) for symbol, start, end, status in asked],
     )
-    assert_rows(unfetched_windows(log), [("cut", at(january(a)), at(january(b))) for a, b in ((1, 3), (4, 12), (20, 21))])
+    lacking = [(1, 3), (4, 12), (20, 21)]
+    assert_rows(unfetched_windows(log), [("cut", at(january(start)), at(january(end))) for start, end in lacking])
 
 
 def test_reconciliation_counts_redeliveries_once_and_keeps_a_null_host(frame):
@@ -82,7 +86,8 @@ def test_a_repair_asks_only_for_holes_and_adds_each_bar_once(spark, frame, wareh
             return super().price_spans(requests, *arguments)
 
     table, provider = VersionedTable(spark, str(tmp_path / "prices")), WatchedFeed(frame(PRICE_FEED_SCHEMA, deliveries))
-    listed, calendar = frame(TICKERS, [("A", "X")]), frame(CALENDAR, [exchange_day("X", january(d)) for d in range(6, 11)])
+    listed = frame(TICKERS, [("A", "X")])
+    calendar = frame(CALENDAR, [exchange_day("X", january(day)) for day in range(6, 11)])
     add_bars(table, frame(STOCKS, stored))
     filled = ("A", date(2025, 1, 7), "filled", at(f"{january(7)} 05:00"), 1.0, None)
     unavailable = ("A", date(2025, 1, 8), "unavailable", None, None, None)

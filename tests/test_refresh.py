@@ -13,7 +13,8 @@ def test_a_run_adds_revises_and_expires_bars_also_after_a_stop(spark, frame, tmp
     new = [("06-02", 9.0), ("06-07", None), ("06-08", 5.0), ("06-11", 6.0)]
     first = [delivery(k, "A", f"2025-{time}", close, "2025-06-09") for k, (time, close) in enumerate(old)]
     second = [delivery(k, "A", f"2025-{time}", close, "2025-06-10") for k, (time, close) in enumerate(new, 10)]
-    ignored = [delivery(20, "A", "2025-06-12", 9.0, "2025-06-15 12:00"), delivery(21, "B", "2025-06-11", 9.0, "2025-06-12")]
+    ignored = [delivery(20, "A", "2025-06-12", 9.0, "2025-06-15 12:00")]
+    ignored += [delivery(21, "B", "2025-06-11", 9.0, "2025-06-12")]
     feed, later = frame(PRICE_FEED_SCHEMA, first + second + ignored), at("2025-06-15 12:00")
 
     def mart():

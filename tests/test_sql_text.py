@@ -41,7 +41,7 @@ def test_both_sides_of_a_division(frame):
 
 def test_bounds_and_row_filters_of_checks(frame):
     spans = frame("opens int, closes int", [(1, 2), (2, None), (-5, 7)])
-    assert rows(quality.check_mutually_exclusive_ranges(spans, "opens", "coalesce(closes, 99)", where="opens > 0")) == []
+    assert quality.check_mutually_exclusive_ranges(spans, "opens", "coalesce(closes, 99)", where="opens > 0").isEmpty()
     assert rows(quality.check_accepted_range(spans, "opens", "-9", "coalesce(closes, 0)")) == [(2, None)]
     assert rows(quality.check_not_null(spans, "closes", where=F.col("opens") < 2)) == []
 
