@@ -102,6 +102,17 @@ def from_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
 
 
+def passages(texts: pa.Array, size: int) -> tuple[pa.Array, np.ndarray]:
+    """Each text in even parts of at most about ``size`` bytes, cut at white space, and the number of its first."""
+    data, offsets = to_bytes(texts)
+    counts = np.diff(offsets) // size + 1
+    text, place = owners(counts), places(counts)
+    even = offsets[text] + place * np.diff(offsets)[text] // counts[text]
+    spaces = np.flatnonzero(np.append(data <= ord(" "), True))
+    starts = np.where(place == 0, even, np.minimum(spaces[spaces.searchsorted(even)], offsets[text + 1]))
+    return from_bytes(data, np.append(starts, len(data))).cast(pa.large_string()), offsets_of(counts)[:-1]
+
+
 # Which byte values words consist of, for the two definitions of a word.
 NOT_SPACE = np.array([not bytes([value]).isspace() for value in range(256)])
 ALPHANUMERIC = np.array([value > 127 or bytes([value]).isalnum() for value in range(256)])

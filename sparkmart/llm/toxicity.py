@@ -2,7 +2,8 @@
 
 The model is a sparse logistic regression on cues, which are words, heads of words and pairs of neighbouring
 words. A cue counts once for each different word that shows it and can only raise the score. A term for the
-length lets the model allow for the cues that long texts hold by chance.
+length can only lower it, to allow for the cues that longer texts hold by chance. A very long text scores as
+its worst passage, so that neither chance cues pile up nor a toxic chapter is diluted.
 
 Training pairs every labelled sentence that names a group with copies that name other groups instead, and
 penalises the squared change of the logit (after Garg et al., "Counterfactual Fairness in Text
@@ -17,13 +18,25 @@ from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkmart.functions.columns import quoted
-from sparkmart.llm.arrays import ALPHANUMERIC, Words, distinct, lists, owners, run_bounds, scramble, sliced_udf, slices
+from sparkmart.llm.arrays import (
+    ALPHANUMERIC,
+    Words,
+    lists,
+    owners,
+    passages,
+    places,
+    run_bounds,
+    scramble,
+    sliced_udf,
+    slices,
+)
 from sparkmart.llm.samples import balanced_sample
 from sparkmart.runtime.scratch import Scratch
 
@@ -44,14 +57,19 @@ IDENTITY_TERMS = (
 )
 
 _HEAD_BYTES = range(3, 11)
+_PASSAGE_BYTES = 16_384
+# These bits of a cue's hash tell how much of a word it pins down: a head's size, or all ones for the whole.
+_EXTENT = np.uint64(15)
 _NON_ASCII_SEPARATOR = r"[^\x00-\x7F\p{L}\p{M}\p{N}]"
 _SENTENCE_END = r"[.!?\n]+"
 _FILTER_BITS = 18
 _PAIRS_PER_BATCH = 4_096
 
-# The G statistic that a cue needs to be considered: p < 0.001.
-_MIN_EVIDENCE = 10.83
-_LASSO = 0.5
+# The G statistic that a cue needs to be considered: p < 0.0001, because thousands of cues are tested.
+_MIN_EVIDENCE = 15.14
+# In that test a text can vouch for a cue with this many different words.
+_VOTES = 4
+_LASSO = 0.25
 _RIDGE = 0.02
 # Until examples say otherwise, a text is presumed harmless.
 _PRESUMED_LOGIT = -3.0
@@ -64,10 +82,11 @@ class ToxicityModel(NamedTuple):
     weights: np.ndarray
 
     def score(self, texts: pa.Array) -> pa.Array:
-        text, cue = _held_cues(texts, self.cues)
-        logits = np.bincount(text, self.weights[cue], len(texts)) + self.weights[-1] + _PRESUMED_LOGIT
-        logits += self.weights[-2] * _length_term(pc.binary_length(texts).fill_null(0).to_numpy())
-        return pa.array(_sigmoid(logits))
+        parts, firsts = passages(texts, _PASSAGE_BYTES)
+        part, cue = _held_cues(parts, self.cues)
+        logits = np.bincount(part, self.weights[cue], len(parts)) + self.weights[-1] + _PRESUMED_LOGIT
+        logits += self.weights[-2] * _length_term(pc.binary_length(parts).to_numpy())
+        return pa.array(_sigmoid(np.maximum.reduceat(logits, firsts)))
 
 
 def train_toxicity_model(
@@ -99,7 +118,7 @@ def train_toxicity_model(
         rows = sample.select("label", F.octet_length("text"), _cue_lists(cues)).toDF("label", "bytes", "cues")
         rows = scratch.spill(rows).orderBy(rows.columns).toArrow()
         penalty = fairness * _swap_moments(sample, cues, identity_terms)
-    return ToxicityModel(cues, _fit(rows, evidence, penalty, sweeps))
+    return ToxicityModel(cues, _fit(rows, cues, evidence, penalty, sweeps))
 
 
 def score_toxicity(
@@ -130,7 +149,7 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
 
 
 def _length_term(n_bytes: np.ndarray) -> np.ndarray:
-    return np.sqrt(n_bytes / 1_000)
+    return -np.sqrt(n_bytes / 1_000)
 
 
 def _all_cues(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -138,15 +157,15 @@ def _all_cues(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndar
     words = Words.of(pc.replace_substring_regex(pc.utf8_lower(texts), _NON_ASCII_SEPARATOR, " "), ALPHANUMERIC)
     sums, text = words.running_hash(), owners(np.diff(words.firsts))
     whole = scramble(np.diff(sums[words.bounds]))
-    yield text, whole, whole
+    yield text, whole | _EXTENT, whole
     together = text[1:] == text[:-1]
     pairs = (scramble(whole[:-1]) + whole[1:])[together]
-    yield text[1:][together], pairs, pairs
+    yield text[1:][together], pairs & ~_EXTENT, pairs
     lengths, longer = np.diff(words.bounds), np.arange(len(whole))
     for size in _HEAD_BYTES:
         longer = longer[lengths[longer] > size]
         starts = words.bounds[longer]
-        yield text[longer], sums[starts + size] - sums[starts], whole[longer]
+        yield text[longer], (sums[starts + size] - sums[starts]) & ~_EXTENT | size, whole[longer]
 
 
 def _held_cues(texts: pa.Array, cues: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -157,11 +176,25 @@ def _held_cues(texts: pa.Array, cues: np.ndarray) -> tuple[np.ndarray, np.ndarra
     for text, hashes, words in _all_cues(texts):
         hits = np.flatnonzero(possible[hashes >> (64 - _FILTER_BITS)])
         hits = hits[cues.take(cues.searchsorted(hashes[hits]), mode="clip") == hashes[hits]]
-        hits = hits[np.unique(words[hits] + scramble(text[hits]), return_index=True)[1]]
+        hits = hits[_first_in_text(words[hits], text[hits])]
         found.append(text[hits] * len(cues) + cues.searchsorted(hashes[hits]))
     return np.divmod(np.sort(np.concatenate(found)), max(len(cues), 1))
 
 
+def _first_in_text(words: np.ndarray, text: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(~pd.Index(words + scramble(text)).duplicated())
+
+
+def _votes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Every cue of the texts, and the votes that they give it."""
+    votes = []
+    for text, hashes, words in _all_cues(texts):
+        shown = _first_in_text(words, text)
+        shown = shown[np.argsort(hashes[shown] + scramble(text[shown]))]
+        votes.append(hashes[shown][places(np.diff(run_bounds(hashes[shown], text[shown]))) < _VOTES])
+    return np.unique(np.concatenate(votes).view(np.int64), return_counts=True)
+
+
 def _as_lists(texts: pa.Array, cues: np.ndarray) -> pa.Array:
     text, cue = _held_cues(texts, cues)
     return lists(text.searchsorted(np.arange(len(texts) + 1)), cue.astype(np.int32))
@@ -178,17 +211,14 @@ def _telling_cues(sample: DataFrame, max_cues: int) -> tuple[np.ndarray, np.ndar
         for batch in batches:
             for label in (False, True):
                 for texts in slices(batch["text"].filter(pc.equal(batch["label"], label))):
-                    for text, hashes, _ in _all_cues(texts):
-                        order = np.argsort(hashes, kind="stable")
-                        held = hashes[order][run_bounds(hashes[order], text[order])[:-1]].view(np.int64)
-                        runs = run_bounds(held)
-                        columns = [held[runs[:-1]], np.diff(runs) * label, np.diff(runs) * (not label)]
-                        yield pa.record_batch(columns, ["cue", "toxic", "clean"])
+                    cues, votes = _votes(texts)
+                    yield pa.record_batch([cues, votes * label, votes * (not label)], ["cue", "toxic", "clean"])
 
     def log_likelihood(toxic: Column, clean: Column) -> Column:
         return sum(F.when(n > 0, n * F.log(n / (toxic + clean))).otherwise(0.0) for n in (toxic, clean))
 
-    n_toxic, n_clean = map(F.lit, sample.agg(F.count_if("label"), F.count_if(~F.col("label"))).first())
+    sizes = sample.agg(F.count_if("label"), F.count_if(~F.col("label"))).first()
+    n_toxic, n_clean = (F.lit(_VOTES * size) for size in sizes)
     counts = sample.mapInArrow(count, "cue bigint, toxic bigint, clean bigint").groupBy("cue").sum("toxic", "clean")
     toxic, clean = F.col("sum(toxic)"), F.col("sum(clean)")
     split = log_likelihood(toxic, clean) + log_likelihood(n_toxic - toxic, n_clean - clean)
@@ -225,16 +255,19 @@ def _swap_moments(sample: DataFrame, cues: np.ndarray, identity_terms: Sequence[
     return moments
 
 
-def _fit(rows: pa.Table, evidence: np.ndarray, penalty: np.ndarray, sweeps: int) -> np.ndarray:
+def _fit(rows: pa.Table, cues: np.ndarray, evidence: np.ndarray, penalty: np.ndarray, sweeps: int) -> np.ndarray:
     """Minimise the penalised log loss by damped Newton steps on one weight at a time, the most telling first."""
     toxic, held, n_cues = rows["label"].to_numpy(), rows["cues"].combine_chunks(), len(evidence)
     entries = np.sort(held.flatten().to_numpy().astype(np.int64) << 32 | pc.list_parent_indices(held).to_numpy())
     by_cue = np.split(entries.astype(np.int32), entries.searchsorted(np.arange(n_cues) << 32))[1:]
     columns = [np.unique(holders, return_counts=True) for holders in by_cue]
+    # Of cues that always occur together only the most specific is fitted, or "idiot" would taint "idiom".
+    specific = {by_cue[k].tobytes(): k for k in np.argsort(cues & _EXTENT, kind="stable")}
+    fitted = sorted(specific.values(), key=lambda k: -evidence[k])
     columns += [(slice(None), _length_term(rows["bytes"].to_numpy())), (slice(None), np.ones(len(toxic)))]
     weights, logits = np.zeros(n_cues + 2), np.full(len(toxic), _PRESUMED_LOGIT)
     for _ in range(sweeps):
-        for k in (n_cues + 1, n_cues, *np.argsort(-evidence, kind="stable")):
+        for k in (n_cues + 1, n_cues, *fitted):
             holders, values = columns[k]
             scores = _sigmoid(logits[holders])
             slope = (scores - toxic[holders]) @ values + _RIDGE * weights[k]
@@ -242,7 +275,7 @@ def _fit(rows: pa.Table, evidence: np.ndarray, penalty: np.ndarray, sweeps: int)
             if k < n_cues:
                 slope += _LASSO + 2 * penalty[k] @ weights[:n_cues]
                 curvature += 2 * penalty[k, k]
-            change = max(min(-slope / curvature, 1), -1, -weights[k] if k < n_cues else -1)
+            change = max(min(-slope / curvature, 1), -1, -weights[k] if k <= n_cues else -1)
             weights[k] += change
             logits[holders] += change * values
     return weights

@@ -22,7 +22,8 @@ def biased_examples(spark):
     def text(*words):
         return f"{' '.join(random_words(generator, 8))}. {' '.join(words)} {' '.join(random_words(generator, 4))}."
 
-    insults = [text("Martians", "are", generator.choice(["idiots", "idiotic", "idiotically"])) for _ in range(60)]
+    # No random word starts like these, so nothing but the insults teaches the model about their heads.
+    insults = [text("Martians", "are", generator.choice(["stupider", "stupidest", "stupidly"])) for _ in range(60)]
     veiled = [text("Martians", "are") for _ in range(30)]
     neutral = [text(people, "are") for people in ["Martians"] * 5 + ["Venusians"] * 150 + ["Trees"] * 300]
     examples = [(t, 1) for t in insults + veiled] + [(t, 0) for t in neutral] + [(None, 1), ("Trees", None)]
@@ -41,20 +42,24 @@ def test_swaps_replace_whole_terms_within_their_group():
 
 
 def test_the_penalty_clears_neutral_mentions_and_still_catches_insults(biased_examples, model):
-    texts = pa.array([f"{people} are {word}." for word in ("here", "idiots") for people in ("Martians", "Venusians")])
+    texts = pa.array([f"{people} are {word}." for word in ("here", "stupider") for people in ("Martians", "Venusians")])
     unfair = train_toxicity_model(biased_examples, identity_terms=PEOPLES, fairness=0).score(texts).to_pylist()
     fair = model.score(texts).to_pylist()
     assert unfair[0] > 0.5 > 0.1 > unfair[1]
     assert max(fair[:2]) < 0.3 and min(fair[2:]) > 0.7 and fair[0] == pytest.approx(fair[1], abs=0.02)
 
 
+def test_a_harmless_word_that_starts_like_an_insult_is_left_alone(model):
+    assert max(model.score(pa.array(["Students study stupendous stuff."])).to_pylist()) < 0.3
+
+
 def test_odd_rows(frame, model):
     filler = " ".join(random_words(random.Random(1), 100_000))
-    texts = [None, "", "“IDIOTISM”", "“IDIOTISM”", f"{filler} stones", f"{filler} idiots"]
+    texts = [None, "", "“STUPIDITY”", "“STUPIDITY”", f"{filler} stones", f"{filler} stupider"]
     scored = score_toxicity(frame("text string", texts).withColumn("score", F.lit("x")).coalesce(1), model)
     null, empty, quoted, again, long_clean, long_toxic = rows(scored.select("score", "predicted"))
     assert null == empty and 0 < null[0] < 0.3 and quoted == again and quoted[1] == 1
-    assert long_clean[1] == 0 and long_toxic[0] > long_clean[0]
+    assert (long_clean[1], long_toxic[1]) == (0, 1)
     assert plan_of(scored).count("ArrowEvalPython") == 1
     assert rows(score_toxicity(frame("text string", []), model)) == []
 
