@@ -36,7 +36,6 @@ def mix_sources(
     max_epochs: int = 1,
     seed: int = 0,
     id_column: str = "doc_id",
-    slice_rows: int = 4_096,
 ) -> DataFrame:
     """The chosen rows, once for each ``epoch`` (from 0) that has them, with their ``n_tokens``.
 
@@ -45,8 +44,8 @@ def mix_sources(
     they cannot supply either goes back to its ancestors. If the whole tree falls short, all of it is used.
 
     Each epoch of a leaf is a seeded shuffle of its documents, and the leaf gives the prefix of its epochs
-    that comes nearest to its budget. Documents are never cut. No leaf is sorted whole: it is summed in
-    slices of about ``slice_rows``, and only the slice in which the budget ends is sorted.
+    that comes nearest to its budget. Documents are never cut. No leaf is sorted whole: its ``n`` rows are
+    summed in about ``sqrt(n)`` slices, and only the sums and the slice in which the budget ends are sorted.
 
     A null name is a node like any other. Rows whose token count is null, zero or negative are never chosen.
     Rows of a leaf that share an id, or have none, are chosen or left together. The result does not depend
@@ -65,7 +64,7 @@ def mix_sources(
             "path",
             F.expr("budget div supply").alias("epochs"),
             (F.col("budget") % F.col("supply")).alias("rest"),
-            F.ceil(F.col("rows") / slice_rows).alias("slices"),
+            F.ceil(F.sqrt("rows")).alias("slices"),
         )
         leaves = scratch.spill(leaves)
         plan = spill(leaves.join(_cuts(sized, leaves, seed), "path", "left").select("path", "epochs", "cut"))

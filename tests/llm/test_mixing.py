@@ -35,8 +35,8 @@ def test_whole_budgets_add_up_and_epochs_are_limited(corpus):
     assert rows(mix.where("source = 'b'").groupBy("epoch").count().orderBy("epoch"))[:2] == [(0, 10), (1, 10)]
 
 
-@pytest.mark.parametrize("seed, slice_rows", [(0, 4_096), (1, 5)])
-def test_each_leaf_gives_the_nearest_prefix_of_its_seeded_epochs(frame, as_if_huge, seed, slice_rows):
+@pytest.mark.parametrize("seed", [0, 1])
+def test_each_leaf_gives_the_nearest_prefix_of_its_seeded_epochs(frame, as_if_huge, seed):
     generator = random.Random(0)
     sized = [(k, "w", "e", generator.choice("aaaaaaab"), generator.randint(1, 60)) for k in range(600)]
     docs, expected = frame(SIZED, sized).repartition(5), []
@@ -46,7 +46,7 @@ def test_each_leaf_gives_the_nearest_prefix_of_its_seeded_epochs(frame, as_if_hu
         if used[row.source] + row.size / 2 <= 5_000:
             expected.append((row.doc_id, row.epoch))
         used[row.source] += row.size
-    mix = mix_sources(docs, [Level("source")], "size", budget=10_000, max_epochs=4, seed=seed, slice_rows=slice_rows)
+    mix = mix_sources(docs, [Level("source")], "size", budget=10_000, max_epochs=4, seed=seed)
     assert_rows(mix.select("doc_id", "epoch"), expected)
 
 
