@@ -108,6 +108,7 @@ def _cells(vectors: DataFrame, search: _Search, block_rows: int, scratch: Scratc
         block_among(blocks).alias("block"),
         F.lit(0).alias("meets_from"),
         (blocks - 1).alias("meets_to"),
+        blocks.alias("band"),
         F.slice("cells", 1, F.col("way")).alias("earlier_cells"),
         *("vector", "code", "factor", "copies"),
     )

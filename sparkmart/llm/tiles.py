@@ -35,7 +35,9 @@ def map_tiles(
 ) -> DataFrame:
     """Bring each row of a ``group`` and ``block`` together with the blocks ``meets_from`` to ``meets_to``.
 
-    ``work`` gets a batch of whole tiles, each sorted by block, and the bounds of the tiles in it.
+    No block of a group may meet more than ``band`` blocks up to and including itself. That lets its tiles be
+    numbered closely and dealt to the tasks in turn. ``work`` gets a batch of whole tiles, each
+    sorted by block, and the bounds of the tiles in it.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -51,7 +53,10 @@ def map_tiles(
 
     copies = rows.withColumn("met", F.explode(F.sequence("meets_from", "meets_to")))
     tiles = copies.withColumns({"low_block": F.least("block", "met"), "high_block": F.greatest("block", "met")})
-    tiles = tiles.drop("met", "meets_from", "meets_to").repartition(shuffle_partitions(rows.sparkSession), *_TILE)
+    tasks = shuffle_partitions(rows.sparkSession)
+    number = F.col("high_block") * F.col("band") + F.col("low_block") % F.col("band")
+    task = ((F.pmod(F.xxhash64("group"), tasks) + number) % tasks).cast("int")
+    tiles = tiles.drop("met", "meets_from", "meets_to").repartitionById(tasks, task)
     return tiles.sortWithinPartitions(*_TILE, "block", "id").mapInArrow(run, returns)
 
 
@@ -78,14 +83,14 @@ def spanning_links(
     shared = sizes.where(F.col("rows") > 1).drop("rows")
     members = scratch.spill(join_lookup(members, shared, "group", broadcast=False))
 
-    def link(rows: DataFrame, block: Column, meets_from: Column, meets_to: Column) -> DataFrame:
-        placed = rows.select("group", "id", "node", block, meets_from, meets_to)
-        placed = placed.toDF("group", "id", "node", "block", "meets_from", "meets_to").join(payloads, "id")
+    def link(rows: DataFrame, *placement: Column) -> DataFrame:
+        placed = rows.select("group", "id", "node", *placement)
+        placed = placed.toDF("group", "id", "node", "block", "meets_from", "meets_to", "band").join(payloads, "id")
         return map_tiles(placed, lambda batch, bounds: _span(batch, bounds, tester(batch)), "a bigint, b bigint")
 
     block = block_among(F.col("blocks"))
     neighbours = F.greatest(block - 1, F.lit(0)), F.least(block + 1, F.col("blocks") - 1)
-    links = link(members.withColumn("node", F.col("id")), block, *neighbours)
+    links = link(members.withColumn("node", F.col("id")), block, *neighbours, F.lit(2))
     crowded = members.where(F.col("blocks") > 2)
     if crowded.isEmpty():
         return links
@@ -101,7 +106,8 @@ def spanning_links(
     unsettled = join_lookup(crowded, groups, "group")
     in_core, loose, core = F.col("node") == F.col("core"), F.col("loose_blocks"), F.col("core_blocks")
     block = F.when(in_core, loose + block_among(core)).otherwise(block_among(loose))
-    return link(unsettled, block, F.lit(0), F.when(in_core, loose).otherwise(loose + core) - 1).union(united)
+    last_met = F.when(in_core, loose).otherwise(loose + core) - 1
+    return link(unsettled, block, F.lit(0), last_met, loose).union(united)
 
 
 def label_by_smallest(links: DataFrame) -> DataFrame:

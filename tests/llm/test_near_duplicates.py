@@ -122,7 +122,7 @@ def test_single_links_between_distant_blocks_are_found(spark):
 
 def test_a_large_group_reaches_tasks_only_in_small_whole_tiles(spark, configure):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 70)
-    placed = spark.range(1_000).select("id", F.lit(0), block_among(F.lit(10)), F.lit(0), F.lit(9))
-    placed = placed.toDF("id", "group", "block", "meets_from", "meets_to")
+    placed = spark.range(1_000).select("id", F.lit(0), block_among(F.lit(10)), F.lit(0), F.lit(9), F.lit(10))
+    placed = placed.toDF("id", "group", "block", "meets_from", "meets_to", "band")
     sizes = rows(map_tiles(placed, lambda _, bounds: pa.record_batch([np.diff(bounds)], ["n"]), "n bigint"))
     assert len(sizes) == 55 and max(sizes) < (260,) and sum(n for (n,) in sizes) == 10_000
