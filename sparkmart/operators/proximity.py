@@ -20,7 +20,7 @@ from sparkmart.operators.lookups import fits_broadcast, join_lookup
 from sparkmart.operators.projections import select_except
 from sparkmart.operators.ranking import top_per_group
 from sparkmart.operators.unions import concat_frames
-from sparkmart.runtime.scratch import spill
+from sparkmart.runtime.scratch import Scratch, spill
 from sparkmart.runtime.session import shuffle_partitions
 
 _AXES = "xyz"
@@ -74,44 +74,49 @@ def proximity_clusters(places: DataFrame, radius_km: float, points_per_cell: int
     side = reach / math.sqrt(3)
     if EARTH_RADIUS_KM / side >= _CELLS_PER_AXIS / 2:
         raise ValueError(f"a radius of {radius_km} km is too small to number the cells; use 0.011 or more")
-    located = spill(places.select("id", cartesian_km("lat", "lon").alias("point")))
-    points = located.select("point").distinct()
-    neighbours = _neighbouring_cells(_cell_points(points, side, points_per_cell), side, reach)
-    pairs = neighbours.withColumns({end: _number(F.col(f"cell_{end}")) for end in "ab"})
-    links, unsettled = _compare_cells(pairs, reach, points_per_cell)
-    components = connected_components(links)
-
-    in_cells = located.select("id", _number(_cube(F.col("point"), side)).alias("cluster"))
-    members = spill(to_components(in_cells, ["cluster"], components))
-    if not unsettled.isEmpty():
-        # Inside a crowd, nearly all such pairs are connected through other cells already.
-        apart = to_components(unsettled, ["a", "b"], components).where(F.col("a") != F.col("b"))
-        hidden_links = _search_halves(apart, points, side, reach, points_per_cell)
-        members = spill(to_components(members, ["cluster"], connected_components(hidden_links)))
+    with Scratch() as scratch:
+        located = scratch.spill(places.select("id", cartesian_km("lat", "lon").alias("point")))
+        points = located.select("point").distinct()
+        neighbours = _neighbouring_cells(_cell_points(points, side, points_per_cell), side, reach)
+        pairs = neighbours.withColumns({end: _number(F.col(f"cell_{end}")) for end in "ab"})
+        links, unsettled = _compare_cells(pairs, reach, points_per_cell, scratch)
+        components = connected_components(links)
+
+        in_cells = located.select("id", _number(_cube(F.col("point"), side)).alias("cluster"))
+        members = to_components(in_cells, ["cluster"], components)
+        if not unsettled.isEmpty():
+            # Inside a crowd, nearly all such pairs are connected through other cells already.
+            apart = to_components(unsettled, ["a", "b"], components).where(F.col("a") != F.col("b"))
+            hidden_links = _search_halves(apart, points, side, reach, points_per_cell, scratch)
+            members = to_components(members, ["cluster"], connected_components(hidden_links))
+        members = spill(members)
     clusters = members.groupBy("cluster").agg(F.min("id").alias("cluster_id"), F.count("*").alias("cluster_size"))
     return join_lookup(members, clusters, "cluster").drop("cluster")
 
 
-def _compare_cells(pairs: DataFrame, reach: float, limit: int) -> tuple[DataFrame, DataFrame]:
+def _compare_cells(pairs: DataFrame, reach: float, limit: int, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
     """Compare pairs of cells by the up to ``limit`` points that each lists.
 
     Returns the links ``(a, b)`` found, and the unlinked pairs whose unlisted points might still link them.
     """
     linked = F.exists("points_a", lambda p: F.exists("points_b", lambda q: _distance(p, q) <= reach))
     crowded = F.greatest(F.size("points_a"), F.size("points_b")) >= limit
-    compared = spill(pairs.select("a", "b", "cell_a", "cell_b", linked.alias("linked"), crowded.alias("crowded")))
+    verdicts = linked.alias("linked"), crowded.alias("crowded")
+    compared = scratch.spill(pairs.select("a", "b", "cell_a", "cell_b", *verdicts))
     return compared.where("linked").select("a", "b"), compared.where("crowded AND NOT linked")
 
 
-def _search_halves(unsettled: DataFrame, points: DataFrame, side: float, reach: float, limit: int) -> DataFrame:
+def _search_halves(
+    unsettled: DataFrame, points: DataFrame, side: float, reach: float, limit: int, scratch: Scratch
+) -> DataFrame:
     """Settle pairs of crowded cells exactly, by halving them until all halves in reach list all their points."""
     found = [unsettled.select("a", "b").limit(0)]
     while side > _SMALLEST_CELL_KM and not unsettled.isEmpty():
         needed = unsettled.select(F.explode(F.array("cell_a", "cell_b")).alias("cell")).distinct()
         in_cells = points.withColumn("cell", _cube(F.col("point"), side))
-        points = spill(join_lookup(in_cells, needed, "cell", "left_semi").select("point"))
+        points = scratch.spill(join_lookup(in_cells, needed, "cell", "left_semi", scratch=scratch).select("point"))
         side /= 2
-        links, unsettled = _compare_cells(_halves(unsettled, points, side, reach, limit), reach, limit)
+        links, unsettled = _compare_cells(_halves(unsettled, points, side, reach, limit), reach, limit, scratch)
         unsettled = unsettled.join(links.distinct(), ["a", "b"], "left_anti")
         found.append(links)
     return concat_frames(found)
