@@ -98,14 +98,14 @@ class Warehouse:
     def _publish(self, name: str, folder: str, schema: StructType) -> DataFrame:
         listings = self._listings(name)
         listing = listings.publish(listings.newest(), folder=folder, schema=schema.toNullable().jsonValue())
-        return self._register(name, listing)
+        return self._register(name, listing, is_new=listing["version"] == 0)
 
-    def _register(self, name: str, listing: dict) -> DataFrame:
-        """Point the catalog at a version. Unless the columns have changed, the table never leaves it."""
+    def _register(self, name: str, listing: dict, is_new: bool = False) -> DataFrame:
+        """Point the catalog at a version. Unless the table is new or its columns change, it never leaves."""
         folder, schema = (self._root / listing["folder"]).uri, StructType.fromJson(listing["schema"])
         if self._registered.get(name) != listing:
             catalog, table = self.spark.catalog, self._qualified(name)
-            if listing["version"] and catalog.tableExists(table) and self.spark.table(table).schema == schema:
+            if not is_new and catalog.tableExists(table) and self.spark.table(table).schema == schema:
                 self.spark.sql(f"ALTER TABLE {table} SET {_location(folder)}")
             else:
                 self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quoted(self.namespace)} {_location(self.location)}")
