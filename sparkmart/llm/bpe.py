@@ -20,9 +20,9 @@ from sparkmart.llm.merge_replay import EncodedWords, Vocabulary
 from sparkmart.llm.pre_tokens import split_texts, stand_in_table
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
-REPLAY_BYTES = 16 << 20
+REPLAY_BYTES = 8 << 20
 
-_DECODED_AT_ONCE = 1 << 20
+_DECODED_AT_ONCE = 1 << 19
 
 
 class Tokenizer(NamedTuple):

@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from sparkmart.llm.arrays import lists, offsets_of, places, run_bounds
 
 _NONE = -1
+_INDEXED_AT_ONCE = 1 << 17
 
 
 class Vocabulary(NamedTuple):
@@ -83,7 +84,8 @@ def replay_merges(words: Sequence[bytes], vocabulary: Vocabulary) -> pa.ListArra
     chain = _Chain(words, vocabulary)
     index = _PairIndex()
     everywhere = np.flatnonzero(chain.tokens != _NONE).astype(np.int32)
-    index.add(chain.relabel(everywhere), everywhere)
+    for sites in np.array_split(everywhere, 1 + len(everywhere) // _INDEXED_AT_ONCE):
+        index.add(chain.relabel(sites), sites)
     while index.queue:
         rank, sites = index.pop()
         sites = sites[chain.pending[sites] == rank]

@@ -24,7 +24,7 @@ from sparkmart.llm.pre_tokens import LOOKAHEAD, OUTLINE_PATTERN, outline
 LEAF_WORDS = 32
 
 _TREE = "struct<chars: array<int>, tokens: array<int>>"
-_EDITED_BYTES = 8 << 20
+_EDITED_BYTES = 4 << 20
 
 
 def index_tokens(
