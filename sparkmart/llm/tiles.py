@@ -36,8 +36,8 @@ def map_tiles(
     """Bring each row of a ``group`` and ``block`` together with the blocks ``meets_from`` to ``meets_to``.
 
     No block of a group may meet more than ``band`` blocks up to and including itself. That lets its tiles be
-    numbered closely and dealt to the tasks in turn. ``work`` gets a batch of whole tiles, each
-    sorted by block, and the bounds of the tiles in it.
+    numbered closely and dealt to the tasks in turn. ``work`` gets a batch of whole tiles, each sorted by
+    block, and the bounds of the tiles in it.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

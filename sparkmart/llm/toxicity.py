@@ -103,8 +103,9 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Learn from the whole texts of at most ``max_examples`` rows, half of them toxic if there are that many.
 
-    Spark counts the cues, keeps the ``max_cues`` most telling, and sums up how swaps change them; only
-    those summaries are collected. ``fairness`` is the penalty per swapped sentence, and 0 turns it off.
+    Spark counts the cues, keeps the ``max_cues`` most telling, and sums up how swaps change them. The
+    fit gets only those sums and the numbers of each example's cues, never a text. ``fairness`` is the
+    penalty per swapped sentence, and 0 turns it off.
 
     Any label but 0 means toxic. Rows with a null text or label teach nothing, and copies count once.
     With examples of one kind only the model has no cues and predicts that kind; with none, harmless.
