@@ -65,3 +65,13 @@ def test_stream_of_staged_files(spark, tmp_path):
     (landing / "a.csv").write_text("Date,Open,Close,symbol\n2025-06-16 00:00:00-04:00,1,2,A\n,1,2,A\n")
     assert main(["stream", "staged-prices", "--landing", str(landing), "--table", table]) == 0
     assert rows(summarize_prices(StagedFileLoad(spark, table).result())) == [("A", 2, at("2025-06-16 04:00"))]
+
+
+def test_refresh_repair_and_audit(spark, small_data_dir, warehouse, tmp_path):
+    data, target = ["--data", small_data_dir], ["--namespace", warehouse.namespace, "--location", warehouse.location]
+    assert main(["refresh", *data, "--table", str(tmp_path / "mart"), "--period", "8d", "--as-of", "2025-07-01"]) == 0
+    assert VersionedTable(spark, str(tmp_path / "mart" / "fct_stock")).partitions()[0] == "2025-06-23"
+    assert main(["repair", *data, *target, "--table", str(tmp_path / "prices")]) == 0
+    assert warehouse.table("unavailable_days").count() > 0
+    assert main(["audit", *data, *target]) == 1
+    assert warehouse.table("fct_stock__missing_count__company_id").isEmpty()
