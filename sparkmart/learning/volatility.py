@@ -20,7 +20,7 @@ from sparkmart.functions.columns import as_constant
 from sparkmart.functions.times import add_months, naive_utc, period_number
 from sparkmart.learning.moves import with_moves
 from sparkmart.operators.medians import exact_medians
-from sparkmart.runtime.scratch import spill
+from sparkmart.runtime.scratch import Scratch, spill
 
 log = logging.getLogger(__name__)
 
@@ -47,8 +47,9 @@ def forecast_moves(
     features, but never in what is predicted, a move counts as at most ``largest_credible_move``: a larger
     one is far more likely a bad tick than a trade. ``None`` takes all moves as they are.
     """
-    months = _symbol_months(raw_stocks, held_out_month, min_bars, largest_credible_move)
-    symbols = spill(months).where(F.col("last_move").isNotNull())
+    with Scratch() as scratch:
+        months = _symbol_months(raw_stocks, held_out_month, min_bars, largest_credible_move, scratch)
+        symbols = spill(months).where(F.col("last_move").isNotNull())
     predict = _fit(symbols.select("training_features", F.sqrt("last_move").alias("label")))
     tested = symbols.where(F.col("actual_move").isNotNull()).withColumn("predicted_move", predict)
     errors = [F.avg(F.abs(F.col(guess) - F.col("actual_move"))) for guess in ("predicted_move", "last_move")]
@@ -57,26 +58,35 @@ def forecast_moves(
     return Forecast(tested.select("symbol", "actual_move", "predicted_move"), model_error, repeat_error)
 
 
-def _symbol_months(raw_stocks: DataFrame, held_out_month: date, min_bars: int, largest: float | None) -> DataFrame:
-    """One row per symbol: the medians of the last two months and the features known before each."""
+def _symbol_months(
+    raw_stocks: DataFrame, held_out_month: date, min_bars: int, largest: float | None, scratch: Scratch
+) -> DataFrame:
+    """One row per symbol: the medians of the last two months and the features known before each.
+
+    One scan sums up each symbol's months, which gives both the features and the sizes that the medians need.
+    """
     month, held_out = F.col("month"), naive_utc(held_out_month.replace(day=1))
     bars = with_moves(raw_stocks).where(F.col("bar_time") < as_constant(add_months(held_out, 1)))
     moves = bars.withColumn("month", period_number("bar_time", "month", held_out))
     root = F.sqrt(F.least("move", F.lit(largest)))
+    sums = scratch.spill(moves.groupBy("symbol", "month").agg(F.count("*").alias("count"), F.sum(root).alias("roots")))
+
+    def mean_root(months: Column) -> Column:
+        return F.sum(F.when(months, F.col("roots"))) / F.sum(F.when(months, F.col("count")))
 
     def features_before(target: int) -> Column:
-        history = F.avg(F.when(month < target, root))
-        last_month = F.coalesce(F.avg(F.when(month == target - 1, root)), history)
+        history = mean_root(month < target)
+        last_month = F.coalesce(mean_root(month == target - 1), history)
         return F.when(history.isNotNull(), F.array(last_month, history))
 
     def median_of(target: int) -> Column:
         return F.max(F.when((month == target) & (F.col("row_count") >= min_bars), F.col("median")))
 
-    features = moves.groupBy("symbol").agg(
+    features = sums.groupBy("symbol").agg(
         features_before(_TRAINING).alias("training_features"), features_before(_HELD_OUT).alias("features")
     )
     recent = moves.where(F.col("bar_time") >= as_constant(add_months(held_out, _TRAINING)))
-    medians = exact_medians(recent, ["symbol", "month"], median="move")
+    medians = exact_medians(recent, ["symbol", "month"], sums.where(month >= _TRAINING), median="move")
     targets = medians.groupBy("symbol").agg(
         median_of(_TRAINING).alias("last_move"), median_of(_HELD_OUT).alias("actual_move")
     )

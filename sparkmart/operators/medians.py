@@ -18,19 +18,23 @@ from sparkmart.runtime.session import MEDIAN_ROWS_IN_MEMORY
 _MOST_LISTED_GROUPS = 10_000
 
 
-def exact_medians(df: DataFrame, keys: str | Sequence[str], **measures: ColumnOrName) -> DataFrame:
+def exact_medians(
+    df: DataFrame, keys: str | Sequence[str], group_sizes: DataFrame | None = None, **measures: ColumnOrName
+) -> DataFrame:
     """One row per group: its keys, its ``row_count`` and the median of each measure's non-null values.
 
     For an even count the median is the mean of the two middle values.
 
     The groups are counted first. Only those found to be small are sorted in memory, as Spark's own
-    ``median`` would do with all. ``df`` is scanned several times, so store it if it is costly.
+    ``median`` would do with all. ``df`` is scanned several times, so store it if it is costly. A caller
+    that already has each group's keys and ``count`` saves a scan by passing them as ``group_sizes``.
     """
     names, columns = as_list(keys), list(measures)
     group = [quoted(name) for name in names]
     rows = df.select(*group, *[as_column(value).cast("double").alias(name) for name, value in measures.items()])
     key = F.struct(F.lit(0).alias("_any"), *group)
-    too_large = rows.groupBy(*group).count().where(F.col("count") > MEDIAN_ROWS_IN_MEMORY.value(df.sparkSession))
+    sizes = rows.groupBy(*group).count() if group_sizes is None else group_sizes
+    too_large = sizes.where(F.col("count") > MEDIAN_ROWS_IN_MEMORY.value(df.sparkSession))
     listed = pin(too_large.select(key.alias("_key")).limit(_MOST_LISTED_GROUPS))
     listed_count = len(listed.collect())
     if listed_count == 0:
