@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from sparkmart.llm.bpe import encode_and_decode, load_tokenizer
 from sparkmart.llm.language import identify_languages, train_language_model
 from sparkmart.llm.mixing import Level, mix_sources
+from sparkmart.llm.samples import balanced_sample
 from sparkmart.llm.text_measures import n_words
 from sparkmart.llm.toxicity import score_toxicity, train_toxicity_model
-from sparkmart.operators.lookups import join_lookup
+from sparkmart.runtime.scratch import Scratch
 
 # The sources of each domain. Sources that are not listed form a domain of their own.
 DOMAINS = {
@@ -40,12 +41,24 @@ def with_language(docs: DataFrame) -> DataFrame:
 
 
 def with_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Add ``score`` and ``predicted``, learning from the labels that are not held out.
+    """Add ``score`` and ``predicted``, learning from the labels that are not held out."""
+    with Scratch() as scratch:
+        model = train_toxicity_model(labelled_texts(docs, labels.where(~held_out()), scratch))
+    return score_toxicity(docs, model)
 
-    A document with several labels is toxic if one of them says so.
+
+def labelled_texts(docs: DataFrame, labels: DataFrame, scratch: Scratch, max_documents: int = 100_000) -> DataFrame:
+    """``text`` and ``toxic`` of at most ``max_documents`` labelled documents, half of them toxic if there are enough.
+
+    The documents are drawn by their ids, which that bound allows to broadcast, so no text is shuffled however
+    many labels there are. A document with several labels is toxic if one of them says so. Null labels and
+    labels without a document are passed over.
     """
-    verdicts = labels.where(~held_out()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    return score_toxicity(docs, train_toxicity_model(join_lookup(docs.select("doc_id", "text"), verdicts, "doc_id")))
+    verdicts = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("label"))
+    present = scratch.spill(verdicts.join(docs.select("doc_id").distinct(), "doc_id"))
+    drawn = scratch.spill(balanced_sample(present, max_documents, seed=0, item="doc_id"))
+    labelled = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+    return labelled.select("text", F.col("label").alias("toxic"))
 
 
 def mixed(docs: DataFrame, share: float, max_epochs: int) -> DataFrame:

@@ -15,8 +15,8 @@ def lot(seed: int, *columns: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 11) / float(1 << 53)
 
 
-def balanced_sample(examples: DataFrame, max_rows: int, seed: int) -> DataFrame:
-    """At most ``max_rows`` distinct rows of ``label`` and ``text``, shared evenly among the labels.
+def balanced_sample(examples: DataFrame, max_rows: int, seed: int, item: str = "text") -> DataFrame:
+    """At most ``max_rows`` distinct rows of ``label`` and the column ``item``, shared evenly among the labels.
 
     Rare labels are taken whole and leave their unused share to the others. Rows with a null are never
     taken. The choice depends on the rows alone, not on their order or partitions.
@@ -27,6 +27,6 @@ def balanced_sample(examples: DataFrame, max_rows: int, seed: int) -> DataFrame:
     if len(counts) > MAX_LABELS:
         raise ValueError(f"a classifier can learn at most {MAX_LABELS} labels")
     share = max(((max_rows - sum(counts[:k])) / (len(counts) - k) for k in range(len(counts))), default=0)
-    queued = examples.join(F.broadcast(sizes), "label").withColumn("place", lot(seed, "text") * F.col("count"))
-    drawn = queued.where(F.col("text").isNotNull() & (F.col("place") < share)).distinct()
-    return drawn.orderBy("place", "label").limit(max_rows).select("label", "text")
+    queued = examples.join(F.broadcast(sizes), "label").withColumn("place", lot(seed, item) * F.col("count"))
+    drawn = queued.where(F.col(item).isNotNull() & (F.col("place") < share)).distinct()
+    return drawn.orderBy("place", "label").limit(max_rows).select("label", item)

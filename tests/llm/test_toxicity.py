@@ -4,9 +4,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from sparkmart.llm.recipe import labelled_texts
 from sparkmart.llm.toxicity import counterfactuals, score_toxicity, train_toxicity_model
 from sparkmart.runtime.actions import literal_frame
-from tests.compare import rows
+from sparkmart.runtime.scratch import Scratch
+from tests.compare import assert_rows, rows
 from tests.llm.corpus import plan_of, random_words
 
 LABELLED = "text string, toxic int"
@@ -53,6 +55,18 @@ def test_a_harmless_word_that_starts_like_an_insult_is_left_alone(model):
     assert max(model.score(pa.array(["Students study stupendous stuff."])).to_pylist()) < 0.3
 
 
+def test_labelled_texts_are_drawn_by_id_and_never_shuffled(frame, as_if_huge):
+    docs = frame("doc_id bigint, text string", [(k, f"text {k}") for k in range(400)] + [(None, "no id")])
+    usual = [(k, int(k < 5)) for k in range(300)]
+    labels = frame("doc_id bigint, toxic int", usual + [(5, 1), (300, None), (None, 1), (999, 1)])
+    with Scratch() as scratch:
+        assert_rows(labelled_texts(docs, labels, scratch), [(f"text {k}", k <= 5) for k in range(300)])
+        drawn = labelled_texts(docs, labels, scratch, max_documents=50)
+        assert_rows(drawn.where("toxic"), [(f"text {k}", True) for k in range(6)])
+        assert 30 < drawn.count() <= 50
+        assert "hashpartitioning" not in plan_of(drawn)
+
+
 def test_odd_rows(frame, model):
     filler = " ".join(random_words(random.Random(1), 100_000))
     texts = [None, "", "“STUPIDITY”", "“STUPIDITY”", f"{filler} stones", f"{filler} stupider"]
