@@ -43,8 +43,9 @@ def near_duplicates(
     links, and ``kept`` marks that document. A lower threshold needs a scheme with a larger distance.
 
     Equal sets are reduced to one before the search. Crowded buckets and large families of near copies are
-    cut into blocks of about ``block_rows`` signatures. A bucket that boilerplate has filled with unrelated
-    texts is divided by their rarest shingles, one of which any two similar texts share. Neither loses a link.
+    cut into blocks of about ``block_rows`` signatures. A bucket or family that a shared template has filled
+    with texts below the threshold is divided by their rarest shingles, one of which any two similar texts
+    share. Neither loses a link.
 
     Null and blank texts have no shingles and are linked with nothing. Long texts are used whole. Rows that
     share an id are one document, linked through any of their texts, and each is returned. A row without an
@@ -56,8 +57,8 @@ def near_duplicates(
     texts = docs.select(F.col(quoted(id_column)).cast("bigint"), quoted(text_column)).toDF("id", "text")
 
     def regroup(ids: DataFrame) -> DataFrame:
-        crowd = join_lookup(texts, ids, "id", "left_semi", scratch=scratch)
-        return _rarest_shingles(crowd, threshold, shingle_words, scratch).withColumn("load", F.lit(1 / block_rows))
+        rarest = _rarest_shingles(join_lookup(texts, ids, "id", "left_semi"), threshold, shingle_words, scratch)
+        return rarest.select("group", "id", F.lit(1 / block_rows).alias("load"))
 
     with Scratch() as scratch:
         profiles = scratch.spill(_profiles(texts, shingle_words, scheme))
@@ -132,7 +133,11 @@ def _close_signatures(
 
 
 def _rarest_shingles(texts: DataFrame, threshold: float, shingle_words: int, scratch: Scratch) -> DataFrame:
-    """``id`` and ``group``: of each text's rarest shingles, one more than a similar text can lack."""
+    """``id``, ``n_shingles`` and ``group``: each shingle that could be the rarest one shared with a similar text.
+
+    Ranked from the commonest, that shingle's place in either text is at least the size of their intersection.
+    The threshold sets a least size for it, given the text and the smallest text that holds the shingle.
+    """
 
     def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -143,11 +148,12 @@ def _rarest_shingles(texts: DataFrame, threshold: float, shingle_words: int, scr
                 yield pa.record_batch([*columns, np.concatenate(sets).view(np.int64)], ["id", "set", "size", "group"])
 
     entries = scratch.spill(texts.mapInArrow(list_shingles, "id long, set long, size long, group long"))
-    shared = entries.groupBy("group").count().where(F.col("count") > 1)
-    counted = join_lookup(entries, shared, "group", broadcast=False).distinct()
+    holders = entries.groupBy("group").agg(F.count("*").alias("count"), F.min("size").alias("smallest"))
+    counted = join_lookup(entries, holders.where(F.col("count") > 1), "group", broadcast=False).distinct()
     commonest_first = Window.partitionBy("id", "set").orderBy(F.desc("count"), "group")
     ranked = counted.withColumn("rank", F.row_number().over(commonest_first))
-    return scratch.spill(ranked.where(F.col("rank") >= F.floor(threshold * F.col("size"))).select("group", "id"))
+    least_common = threshold * F.greatest("size", (F.col("size") + F.col("smallest")) / (1 + threshold))
+    return ranked.where(F.col("rank") >= F.floor(least_common)).select("id", F.col("size").alias("n_shingles"), "group")
 
 
 def _confirmed(
@@ -176,5 +182,11 @@ def _confirmed(
         return passes
 
     weight = F.greatest(F.col("n_shingles") / _SHINGLES_PER_SIGNATURE, F.lit(_SIGNATURES_PER_TEXT))
-    members = suspects.select("group", "id", (weight / block_rows).alias("load"))
-    return spanning_links(members, suspects.select("id", "signature", "text").distinct(), tester, scratch)
+    membership = "group", "id", (weight / block_rows).alias("load")
+
+    def regroup(ids: DataFrame) -> DataFrame:
+        crowd = join_lookup(suspects.select("id", "text"), ids, "id", "left_semi")
+        return _rarest_shingles(crowd, float(threshold), shingle_words, scratch).select(*membership)
+
+    payloads = suspects.select("id", "signature", "text").distinct()
+    return spanning_links(suspects.select(*membership), payloads, tester, scratch, regroup)

@@ -76,8 +76,9 @@ def spanning_links(
     nearly all of a crowd of copies. Then, in groups of more than two blocks, the rows outside the largest
     component meet all others. Pairs that are already connected are never tested.
 
-    Where those loose rows are many, that would be quadratic work. The ids of such groups go to ``regroup``
-    instead, which must make them members of other groups in which every pair that matters meets.
+    Where those loose rows are many, that would be quadratic work. The ids of such groups go to ``regroup``,
+    which must make them members of other groups in which every pair that matters meets. The new groups
+    take the place of the old ones if they fill fewer tiles.
     """
     sizes = members.groupBy("group").agg(F.count("*").alias("rows"), F.ceil(F.sum("load")).alias("blocks"))
     shared = sizes.where(F.col("rows") > 1).drop("rows")
@@ -88,6 +89,12 @@ def spanning_links(
         placed = placed.toDF("group", "id", "node", "block", "meets_from", "meets_to", "band").join(payloads, "id")
         return map_tiles(placed, lambda batch, bounds: _span(batch, bounds, tester(batch)), "a bigint, b bigint")
 
+    def settle(rows: DataFrame, groups: DataFrame) -> DataFrame:
+        in_core, loose, core = F.col("node") == F.col("core"), F.col("loose_blocks"), F.col("core_blocks")
+        block = F.when(in_core, loose + block_among(core)).otherwise(block_among(loose))
+        last_met = F.when(in_core, loose).otherwise(loose + core) - 1
+        return link(join_lookup(rows, groups, "group"), block, F.lit(0), last_met, loose)
+
     block = block_among(F.col("blocks"))
     neighbours = F.greatest(block - 1, F.lit(0)), F.least(block + 1, F.col("blocks") - 1)
     links = link(members.withColumn("node", F.col("id")), block, *neighbours, F.lit(2))
@@ -98,16 +105,15 @@ def spanning_links(
     united = connected_components(links).toDF("id", "node")
     crowded = scratch.spill(crowded.join(united, "id", "left").withColumn("node", F.coalesce("node", "id")))
     groups = scratch.spill(_unsettled_groups(crowded))
-    scattered = F.col("loose_blocks") > _MOST_LOOSE_BLOCKS
-    if regroup and not groups.where(scattered).isEmpty():
-        ids = join_lookup(crowded, groups.where(scattered), "group", "left_semi").select("id").distinct()
-        united = united.union(spanning_links(regroup(ids), payloads, tester, scratch))
-        groups = groups.where(~scattered)
-    unsettled = join_lookup(crowded, groups, "group")
-    in_core, loose, core = F.col("node") == F.col("core"), F.col("loose_blocks"), F.col("core_blocks")
-    block = F.when(in_core, loose + block_among(core)).otherwise(block_among(loose))
-    last_met = F.when(in_core, loose).otherwise(loose + core) - 1
-    return link(unsettled, block, F.lit(0), last_met, loose).union(united)
+    is_scattered = F.col("loose_blocks") > _MOST_LOOSE_BLOCKS
+    scattered = groups.where(is_scattered)
+    if regroup and not scattered.isEmpty():
+        nodes = scratch.spill(join_lookup(crowded, scattered, "group", "left_semi").select("id", "node").distinct())
+        moved = scratch.spill(regroup(nodes.select("id")).join(nodes, "id"))
+        new_groups = scratch.spill(_unsettled_groups(moved))
+        if _cost(new_groups) < _cost(scattered):
+            united, groups = united.union(settle(moved, new_groups)), groups.where(~is_scattered)
+    return settle(crowded, groups).union(united)
 
 
 def label_by_smallest(links: DataFrame) -> DataFrame:
@@ -128,7 +134,7 @@ def unite(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
 
 
 def _unsettled_groups(members: DataFrame) -> DataFrame:
-    """Groups of several components: the largest (``core``), and the blocks that it and the rest need."""
+    """Groups of several components: the largest (``core``), the blocks that it and the rest need, and their load."""
     parts = members.groupBy("group", "node").agg(F.sum("load").alias("load"))
     groups = parts.groupBy("group").agg(
         F.count("*").alias("parts"), F.sum("load").alias("load"), F.max(F.struct("load", "node")).alias("largest")
@@ -138,9 +144,15 @@ def _unsettled_groups(members: DataFrame) -> DataFrame:
         F.col("largest.node").alias("core"),
         F.ceil("largest.load").alias("core_blocks"),
         F.ceil(F.col("load") - F.col("largest.load")).alias("loose_blocks"),
+        F.col("load").alias("total_load"),
     )
 
 
+def _cost(groups: DataFrame) -> float:
+    """How many blocks' worth of rows go to tiles when every row of the groups meets their loose blocks."""
+    return groups.agg(F.sum(F.col("loose_blocks") * F.col("total_load"))).first()[0] or 0.0
+
+
 def _span(batch: pa.RecordBatch, bounds: np.ndarray, passes: PairTest) -> pa.RecordBatch:
     """All rows step through their partners together, so that many small tiles cost as little as one large one."""
     nodes, node = np.unique(batch["node"].to_numpy(), return_inverse=True)

@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from sparkmart.llm import tiles
 from sparkmart.llm.minhash import SignatureScheme, shingle_sets
 from sparkmart.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from sparkmart.llm.tiles import block_among, label_by_smallest, map_tiles, spanning_links
@@ -89,6 +90,41 @@ def test_copies_are_found_in_a_bucket_that_boilerplate_has_filled(frame):
     assert_rows(found, brute_force(texts))
 
 
+@pytest.fixture
+def tiled_texts(monkeypatch):
+    """How many copies of texts went to tiles, in each step that compared texts."""
+    counts = []
+
+    def counting(placed, *arguments):
+        if "text" in placed.columns:
+            counts.append(placed.agg(F.sum(F.col("meets_to") - F.col("meets_from") + 1)).first()[0] or 0)
+        return map_tiles(placed, *arguments)
+
+    monkeypatch.setattr(tiles, "map_tiles", counting)
+    return counts
+
+
+def test_pages_of_one_template_just_below_the_threshold_take_linear_work(frame, tiled_texts):
+    generator = random.Random(3)
+    template = random_words(generator, 124)
+    pages = [template + random_words(generator, generator.randint(24, 30)) for _ in range(600)]
+    at_the_threshold = [template + random_words(generator, own) for own in (19, 20, 21, 22)]
+    texts = [" ".join(words) for words in pages + at_the_threshold + [words[:-2] for words in pages[:20]]]
+    assert_rows(near_duplicates(frame(DOCS, list(enumerate(texts))), block_rows=64), brute_force(texts))
+    assert sum(tiled_texts) < 5 * len(texts)
+
+
+def test_a_family_is_not_regrouped_if_that_would_multiply_the_work(frame, tiled_texts):
+    generator = random.Random(4)
+    base = random_words(generator, 300)
+    changed = [set(generator.sample(range(300), 6)) for _ in range(160)]
+    texts = [" ".join(f"own{n}" if k in at else word for k, word in enumerate(base)) for n, at in enumerate(changed)]
+    assert_rows(near_duplicates(frame(DOCS, list(enumerate(texts))), block_rows=64), brute_force(texts))
+    # The texts fill 20 blocks, and one more when the largest component gets blocks of its own.
+    neighbouring_blocks, all_blocks = 3, 21
+    assert sum(tiled_texts) <= (neighbouring_blocks + all_blocks) * len(texts)
+
+
 def test_odd_rows(frame):
     long = random_words(random.Random(1), 150_000)
     texts = [None, "", " \n", " \n", "One  two", "one\ttwo", "É", "é", " ".join(long), " ".join(long[:-50])]
