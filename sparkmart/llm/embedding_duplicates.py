@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 from sparkmart.functions.columns import not_null, quoted
 from sparkmart.llm.arrays import sliced_udf, to_bytes
 from sparkmart.llm.binary_codes import BinaryCodes, random_rotation
-from sparkmart.llm.tiles import block_among, label_by_smallest, map_tiles, unite
+from sparkmart.llm.tiles import around_core, label_by_smallest, map_tiles, unite, unsettled_groups
 from sparkmart.operators.lookups import join_lookup
 from sparkmart.runtime.scratch import Scratch, spill
 
 _VALUES_AT_ONCE = 1 << 20
+_ROUNDING = 1e-9
 
 
 def embedding_duplicates(
@@ -43,7 +44,8 @@ def embedding_duplicates(
 
     Equal vectors are reduced to one. Random hyperplanes cut each label into cells of about ``block_rows``
     vectors, in as many independent ways as that probability demands, and crowded cells are compared in
-    blocks. There the confidence bounds of the stored codes decide which pairs are recomputed.
+    blocks. There the confidence bounds of the stored codes decide which pairs are recomputed. The links
+    within a tight crowd follow from each vector's angle to its centre, so they are counted in linear time.
 
     Rows with a null id or label, and vectors that are null, empty or zero or that hold a null or non-finite
     value, are linked with nothing and kept. Rows that share an id count as one, that with the smallest label
@@ -63,8 +65,7 @@ def embedding_duplicates(
         originals = vectors.select("label", "digest", F.col("id").alias("original"), "copies")
         members = join_lookup(coded.select("label", "digest", "id"), originals, ["label", "digest"], broadcast=False)
 
-        cells = _cells(vectors, search, block_rows, scratch)
-        found = scratch.spill(map_tiles(cells, search.compare, "original bigint, n_links bigint, root bigint"))
+        found = scratch.spill(_links(vectors, search, block_rows, scratch))
         components = label_by_smallest(found.select("original", "root").union(members.select("original", "id")))
         counted = join_lookup(members, found.groupBy("original").sum("n_links"), "original", "left", broadcast=False)
         counts = counted.select("id", (F.zeroifnull("sum(n_links)") + F.col("copies") - 1).alias("n_links"))
@@ -84,34 +85,64 @@ def _coded(rows: DataFrame, search: _Search) -> DataFrame:
     return single.withColumn("coded", encode("vector")).select(*single.columns, "coded.*")
 
 
-def _cells(vectors: DataFrame, search: _Search, block_rows: int, scratch: Scratch) -> DataFrame:
-    """Each vector once per way of cutting its label, placed in a block of its cell."""
+def _located(vectors: DataFrame, search: _Search, block_rows: int, scratch: Scratch) -> DataFrame:
+    """Each vector's ``space``, which stands for its label and length, and its ``cells``, one per way of cutting."""
     vectors = vectors.withColumn("dimensions", F.size("vector"))
     sizes = vectors.groupBy("label", "dimensions").agg(F.min("id").alias("space"), F.count("*").alias("rows"))
     planes = F.greatest(F.floor(F.log2(F.col("rows") / block_rows)), F.lit(0))
     plans = sizes.select("label", "dimensions", "space", planes.alias("planes"), _ways(planes, search).alias("ways"))
     locate = sliced_udf(search.locate, "array<bigint>", size_of=lambda rows: pc.list_value_length(rows.field(0)))
     planned = join_lookup(vectors, plans, ["label", "dimensions"])
-    located = scratch.spill(planned.select("id", "space", locate(F.struct("vector", "planes", "ways")).alias("cells")))
+    return scratch.spill(planned.select("id", "space", locate(F.struct("vector", "planes", "ways")).alias("cells")))
 
-    def in_cells(df: DataFrame) -> DataFrame:
-        placed = df.select("*", F.posexplode("cells").alias("way", "cell"))
-        return placed.withColumn("group", F.xxhash64("space", "way", "cell"))
 
+def _in_cells(located: DataFrame) -> DataFrame:
+    placed = located.select("*", F.posexplode("cells").alias("way", "cell"))
+    return placed.withColumn("group", F.xxhash64("space", "way", "cell"))
+
+
+def _links(vectors: DataFrame, search: _Search, block_rows: int, scratch: Scratch) -> DataFrame:
+    """Parts of each ``original`` vector's ``n_links``, each with a ``root`` that these links connect it to."""
+    located = _located(vectors, search, block_rows, scratch)
     # Cells hold one to two blocks' worth on average; only those far beyond that are cut further.
-    crowded = in_cells(located).groupBy("group").count().where(F.col("count") > 3 * block_rows)
-    rows = join_lookup(in_cells(located.join(vectors, "id")), crowded, "group", "left")
-    blocks = F.coalesce(F.ceil(F.col("count") / block_rows), F.lit(1))
-    return rows.select(
-        "group",
-        "id",
-        block_among(blocks).alias("block"),
-        F.lit(0).alias("meets_from"),
-        (blocks - 1).alias("meets_to"),
-        blocks.alias("band"),
-        F.slice("cells", 1, F.col("way")).alias("earlier_cells"),
-        *("vector", "code", "factor", "copies"),
-    )
+    crowded = scratch.spill(_in_cells(located).groupBy("group").count().where(F.col("count") > 3 * block_rows))
+    crowds = scratch.spill(join_lookup(_in_cells(located).select("group", "id"), crowded, "group"))
+    balls = scratch.spill(_balls(vectors, crowds, search.threshold, scratch))
+
+    def with_node(df: DataFrame) -> DataFrame:
+        return df.join(balls.select("id", "root"), "id", "left").withColumn("node", F.coalesce("root", "id"))
+
+    unsettled = unsettled_groups(with_node(crowds).withColumn("load", F.lit(1 / block_rows)))
+    layouts = crowded.join(unsettled, "group", "left")
+    rows = join_lookup(_in_cells(with_node(located).join(vectors, "id")), layouts, "group", "left", scratch=scratch)
+    # A cell that is not crowded is one block, and one that holds a single ball has nothing left to compare.
+    rows = rows.where(F.isnull("count") | F.isnotnull("core")).fillna({"loose_blocks": 1, "core_blocks": 0})
+    places = {**around_core(), "earlier_cells": F.slice("cells", 1, F.col("way"))}
+    placed = rows.withColumns(places).select("group", "id", "node", *places, "vector", "code", "factor", "copies")
+    return map_tiles(placed, search.compare, "original bigint, n_links bigint, root bigint").union(balls)
+
+
+def _balls(vectors: DataFrame, crowds: DataFrame, threshold: float, scratch: Scratch) -> DataFrame:
+    """``id``, ``n_links`` and ``root`` within balls, whose vectors are all linked and need no comparing.
+
+    Each vector turns to the most crowded of its cells. Those within half the threshold's angle of their
+    mean direction form a ball, since by the triangle inequality any two of them are within the whole angle.
+    """
+
+    def dot(left: str, right: str) -> Column:
+        return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda total, term: total + term)
+
+    homes = crowds.groupBy("id").agg(F.max(F.struct("count", "group"))["group"].alias("group"))
+    unit = sliced_udf(_units, "array<double>", size_of=pc.list_value_length)("vector").alias("unit")
+    near = scratch.spill(join_lookup(vectors, homes, "id", scratch=scratch).select("group", "id", "copies", unit))
+    sums = near.select("group", F.posexplode("unit")).groupBy("group", "pos").agg(F.sum("col").alias("sum"))
+    centres = sums.groupBy("group").agg(F.sort_array(F.collect_list(F.struct("pos", "sum")))["sum"].alias("centre"))
+    least_cosine = math.cos(math.acos(threshold) / 2) + _ROUNDING
+    centres = centres.withColumn("edge", least_cosine * F.sqrt(dot("centre", "centre")))
+    inside = join_lookup(near, centres, "group", scratch=scratch).where(dot("unit", "centre") > F.col("edge"))
+    totals = inside.groupBy("group").agg(F.sum("copies").alias("total"), F.min("id").alias("root"))
+    members = join_lookup(inside.select("group", "id", "copies"), totals, "group", scratch=scratch)
+    return members.select("id", (F.col("total") - F.col("copies")).alias("n_links"), "root")
 
 
 def _ways(planes: Column, search: _Search) -> Column:
@@ -153,7 +184,7 @@ class _Search:
         return pa.concat_batches([self._compare_tile(batch[start:end]) for start, end in pairwise(bounds)])
 
     def _compare_tile(self, tile: pa.RecordBatch) -> pa.RecordBatch:
-        ids, copies, block = (tile[name].to_numpy() for name in ("id", "copies", "block"))
+        ids, copies, block, node = (tile[name].to_numpy() for name in ("id", "copies", "block", "node"))
         vectors, earlier_cells = _scaled(_matrix(tile["vector"]).astype(float)), _matrix(tile["earlier_cells"])
         norms = np.linalg.norm(vectors, axis=1)
         n_coded, first_query = np.count_nonzero(block == block[0]), block.searchsorted(block[-1])
@@ -161,7 +192,8 @@ class _Search:
         codes = BinaryCodes(bits, tile["factor"][:n_coded].to_numpy())
         possible = codes.may_reach(self._rotated(vectors[first_query:]), self.threshold, self.miss_probability)
         pairs = np.stack(np.divmod(np.flatnonzero(possible), possible.shape[1])) + [[0], [first_query]]
-        pairs = pairs[:, pairs[0] < pairs[1]]
+        across_the_tile = (block[0], block[-1]) == (tile["low_block"][0].as_py(), tile["high_block"][0].as_py())
+        pairs = pairs[:, across_the_tile & (pairs[0] < pairs[1]) & (node[pairs[0]] != node[pairs[1]])]
         # A pair counts only in the first cell that it shares.
         for cell in earlier_cells.T:
             pairs = pairs[:, cell[pairs[0]] != cell[pairs[1]]]
@@ -184,6 +216,11 @@ def _matrix(equal_lists: pa.Array) -> np.ndarray:
     return equal_lists.flatten().to_numpy(zero_copy_only=False).reshape(len(equal_lists), -1)
 
 
+def _units(vectors: pa.Array) -> pa.Array:
+    scaled = (_scaled(vector.values.to_numpy(zero_copy_only=False).astype(float)[None])[0] for vector in vectors)
+    return pa.array([values / np.linalg.norm(values) for values in scaled], pa.list_(pa.float64()))
+
+
 def _scaled(vectors: np.ndarray) -> np.ndarray:
     """Each row times a power of two, which changes no cosine but keeps squares from overflowing or vanishing."""
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])

@@ -30,6 +30,17 @@ def block_among(blocks: Column) -> Column:
     return F.pmod(F.xxhash64("id"), blocks)
 
 
+def around_core() -> dict[str, Column]:
+    """Places for ``map_tiles`` in which the rows of ``unsettled_groups`` all meet, except two of the core."""
+    in_core, loose, core = F.col("node") == F.col("core"), F.col("loose_blocks"), F.col("core_blocks")
+    return {
+        "block": F.when(in_core, loose + block_among(core)).otherwise(block_among(loose)),
+        "meets_from": F.lit(0),
+        "meets_to": F.when(in_core, loose).otherwise(loose + core) - 1,
+        "band": loose,
+    }
+
+
 def map_tiles(
     rows: DataFrame, work: Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch], returns: str
 ) -> DataFrame:
@@ -90,10 +101,7 @@ def spanning_links(
         return map_tiles(placed, lambda batch, bounds: _span(batch, bounds, tester(batch)), "a bigint, b bigint")
 
     def settle(rows: DataFrame, groups: DataFrame) -> DataFrame:
-        in_core, loose, core = F.col("node") == F.col("core"), F.col("loose_blocks"), F.col("core_blocks")
-        block = F.when(in_core, loose + block_among(core)).otherwise(block_among(loose))
-        last_met = F.when(in_core, loose).otherwise(loose + core) - 1
-        return link(join_lookup(rows, groups, "group"), block, F.lit(0), last_met, loose)
+        return link(join_lookup(rows, groups, "group"), *around_core().values())
 
     block = block_among(F.col("blocks"))
     neighbours = F.greatest(block - 1, F.lit(0)), F.least(block + 1, F.col("blocks") - 1)
@@ -104,13 +112,13 @@ def spanning_links(
 
     united = connected_components(links).toDF("id", "node")
     crowded = scratch.spill(crowded.join(united, "id", "left").withColumn("node", F.coalesce("node", "id")))
-    groups = scratch.spill(_unsettled_groups(crowded))
+    groups = scratch.spill(unsettled_groups(crowded))
     is_scattered = F.col("loose_blocks") > _MOST_LOOSE_BLOCKS
     scattered = groups.where(is_scattered)
     if regroup and not scattered.isEmpty():
         nodes = scratch.spill(join_lookup(crowded, scattered, "group", "left_semi").select("id", "node").distinct())
         moved = scratch.spill(regroup(nodes.select("id")).join(nodes, "id"))
-        new_groups = scratch.spill(_unsettled_groups(moved))
+        new_groups = scratch.spill(unsettled_groups(moved))
         if _cost(new_groups) < _cost(scattered):
             united, groups = united.union(settle(moved, new_groups)), groups.where(~is_scattered)
     return settle(crowded, groups).union(united)
@@ -133,7 +141,7 @@ def unite(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
             root[:] = higher
 
 
-def _unsettled_groups(members: DataFrame) -> DataFrame:
+def unsettled_groups(members: DataFrame) -> DataFrame:
     """Groups of several components: the largest (``core``), the blocks that it and the rest need, and their load."""
     parts = members.groupBy("group", "node").agg(F.sum("load").alias("load"))
     groups = parts.groupBy("group").agg(

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from sparkmart.llm.binary_codes import BinaryCodes, random_rotation
 from sparkmart.llm.embedding_duplicates import embedding_duplicates
+from sparkmart.llm.tiles import map_tiles
 from tests.compare import assert_rows, rows
 from tests.llm.corpus import smallest_reachable
 
@@ -16,6 +17,12 @@ def unit(vectors):
     return vectors / np.linalg.norm(vectors, axis=-1, keepdims=True)
 
 
+def brute_force(vectors, labels):
+    linked = (unit(vectors) @ unit(vectors).T >= 0.98) & (labels[:, None] == labels)
+    first = smallest_reachable(range(len(vectors)), zip(*np.nonzero(linked)))
+    return [(k, linked[k].sum() - 1, first[k], first[k] == k) for k in range(len(vectors))]
+
+
 def test_estimates_are_unbiased_over_rotations():
     vector, query = np.eye(32)[:1], unit(np.eye(32)[:1] + np.eye(32)[1:2])
     rotations = (random_rotation(32, seed) for seed in range(1_500))
@@ -35,11 +42,25 @@ def test_cells_and_crowded_blocks_match_brute_force(frame):
     centres = generator.normal(size=(120, 16))[np.minimum(generator.integers(180, size=600), 119)]
     vectors = centres + generator.normal(size=(600, 16)) * generator.choice([0, 0.05, 0.15, 0.2], (600, 1))
     labels = (generator.random(600) < 0.1).astype(int)
-    linked = (unit(vectors) @ unit(vectors).T >= 0.98) & (labels[:, None] == labels)
-    first = smallest_reachable(range(600), zip(*np.nonzero(linked)))
     table = frame(VECTORS, list(zip(range(600), vectors.tolist(), labels.tolist())))
-    found = embedding_duplicates(table, block_rows=16)
-    assert_rows(found, [(k, linked[k].sum() - 1, first[k], first[k] == k) for k in range(600)])
+    assert_rows(embedding_duplicates(table, block_rows=16), brute_force(vectors, labels))
+
+
+def test_a_tight_crowd_is_counted_without_comparing_its_pairs(frame, monkeypatch):
+    blocks_met = []
+
+    def counting(placed, *arguments):
+        blocks_met.append(placed.agg(F.avg(F.col("meets_to") - F.col("meets_from") + 1)).first()[0])
+        return map_tiles(placed, *arguments)
+
+    monkeypatch.setattr("sparkmart.llm.embedding_duplicates.map_tiles", counting)
+    generator = np.random.default_rng(2)
+    noise = np.repeat([0.02, 0.1, 0.2, 5], [1_200, 8, 8, 40])[:, None]
+    vectors = (np.ones(16) + noise * generator.normal(size=(len(noise), 16))) * generator.uniform(1, 9, noise.shape)
+    vectors = np.concatenate([vectors, vectors[::10]])
+    table = frame(VECTORS, [(k, vector, 0) for k, vector in enumerate(vectors.tolist())])
+    assert_rows(embedding_duplicates(table, block_rows=32), brute_force(vectors, np.zeros(len(vectors))))
+    assert max(blocks_met) < 3
 
 
 def test_odd_rows(frame):
