@@ -9,7 +9,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 1 << 18
@@ -26,13 +26,33 @@ def sliced_udf(
     """A column function that gives ``work`` a slice of values at a time, which bounds its working memory."""
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            yield from map(work, slices(batch, slice_size, size_of))
+        return _on_one_heap(work(part) for batch in batches for part in slices(batch, slice_size, size_of))
 
     run.__name__ = getattr(work, "__name__", "run")
     return F.arrow_udf(run, returns)
 
 
+def map_batches(
+    df: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], returns: str
+) -> DataFrame:
+    """``mapInArrow`` with tasks that give their working memory back when they end."""
+    return df.mapInArrow(lambda batches: _on_one_heap(work(batches)), returns)
+
+
+def _on_one_heap(results: Iterator) -> Iterator:
+    """Produce a task's results with Arrow allocating from NumPy's heap, and then return what is free to the system.
+
+    Python workers outlive their tasks, and two allocators would each hold on to the most they ever needed.
+    """
+    usual, shared = pa.default_memory_pool(), pa.system_memory_pool()
+    pa.set_memory_pool(shared)
+    try:
+        yield from results
+    finally:
+        pa.set_memory_pool(usual)
+        shared.release_unused()
+
+
 def slices(
     values: pa.Array, slice_size: int = SLICE_BYTES, size_of: Callable[[pa.Array], pa.Array] = pc.binary_length
 ) -> Iterator[pa.Array]:

@@ -45,7 +45,8 @@ class Tokenizer(NamedTuple):
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         words, counts = self.encode_words(texts)
-        return lists(words.tokens_before(offsets_of(counts)), words.tokens.take(words.numbers).flatten())
+        by_word = words.tokens.take(words.numbers)
+        return lists(by_word.offsets.to_numpy()[offsets_of(counts)], by_word.flatten())
 
 
 def read_ranks(path: str | Path | None = None) -> dict[bytes, int]:

@@ -83,8 +83,8 @@ def replay_merges(words: Sequence[bytes], vocabulary: Vocabulary) -> pa.ListArra
     """
     chain = _Chain(words, vocabulary)
     index = _PairIndex()
-    everywhere = np.flatnonzero(chain.tokens != _NONE).astype(np.int32)
-    for sites in np.array_split(everywhere, 1 + len(everywhere) // _INDEXED_AT_ONCE):
+    for start in range(0, len(chain.tokens), _INDEXED_AT_ONCE):
+        sites = start + np.flatnonzero(chain.tokens[start : start + _INDEXED_AT_ONCE] != _NONE)
         index.add(chain.relabel(sites), sites)
     while index.queue:
         rank, sites = index.pop()
@@ -142,21 +142,21 @@ class _Chain:
 
 
 class _PairIndex:
-    """Positions by the rank that their pair merges into. Entries that have gone stale are left for the reader."""
+    """Positions by the rank that their pair merges into, four bytes each. Stale entries are left for the reader."""
 
     def __init__(self) -> None:
         self.queue: list[int] = []
-        self._postings: dict[int, list[np.ndarray]] = defaultdict(list)
+        self._postings: dict[int, bytearray] = defaultdict(bytearray)
 
     def add(self, ranks: np.ndarray, sites: np.ndarray) -> None:
         entries = np.sort((ranks.astype(np.int64) << 32 | sites)[ranks != _NONE])
-        ranks, sites = entries >> 32, entries.astype(np.int32)
+        ranks, sites = entries >> 32, memoryview(entries.astype(np.int32))
         bounds = run_bounds(ranks)
         for rank, (start, end) in zip(ranks[bounds[:-1]].tolist(), pairwise(bounds.tolist())):
             if rank not in self._postings:
                 heapq.heappush(self.queue, rank)
-            self._postings[rank].append(sites[start:end])
+            self._postings[rank] += sites[start:end]
 
     def pop(self) -> tuple[int, np.ndarray]:
         rank = heapq.heappop(self.queue)
-        return rank, np.sort(np.concatenate(self._postings.pop(rank)))
+        return rank, np.sort(np.frombuffer(self._postings.pop(rank), np.int32))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkmart.functions.columns import quoted
-from sparkmart.llm.arrays import sliced_udf, slices, struct
+from sparkmart.llm.arrays import map_batches, sliced_udf, slices, struct
 from sparkmart.llm.minhash import SignatureScheme, shingle_sets
 from sparkmart.llm.tiles import PairTest, label_by_smallest, spanning_links
 from sparkmart.operators.graphs import connected_components
@@ -128,7 +128,7 @@ def _close_signatures(
 
     signatures = sets.select("id", "signature")
     spread = signatures.repartition(shuffle_partitions(sets.sparkSession), "id")
-    buckets = spread.mapInArrow(index, "group bigint, id bigint").withColumn("load", F.lit(1 / block_rows))
+    buckets = map_batches(spread, index, "group bigint, id bigint").withColumn("load", F.lit(1 / block_rows))
     return spanning_links(buckets, signatures, tester, scratch, regroup)
 
 
@@ -147,7 +147,7 @@ def _rarest_shingles(texts: DataFrame, threshold: float, shingle_words: int, scr
                 columns = [np.repeat(values, sizes) for values in (part["id"].to_numpy(), sums, sizes)]
                 yield pa.record_batch([*columns, np.concatenate(sets).view(np.int64)], ["id", "set", "size", "group"])
 
-    entries = scratch.spill(texts.mapInArrow(list_shingles, "id long, set long, size long, group long"))
+    entries = scratch.spill(map_batches(texts, list_shingles, "id long, set long, size long, group long"))
     holders = entries.groupBy("group").agg(F.count("*").alias("count"), F.min("size").alias("smallest"))
     counted = join_lookup(entries, holders.where(F.col("count") > 1), "group", broadcast=False).distinct()
     commonest_first = Window.partitionBy("id", "set").orderBy(F.desc("count"), "group")

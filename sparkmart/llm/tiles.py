@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkmart.llm.arrays import run_bounds
+from sparkmart.llm.arrays import map_batches, run_bounds
 from sparkmart.operators.graphs import connected_components
 from sparkmart.operators.lookups import join_lookup
 from sparkmart.runtime.scratch import Scratch
@@ -68,7 +68,7 @@ def map_tiles(
     number = F.col("high_block") * F.col("band") + F.col("low_block") % F.col("band")
     task = ((F.pmod(F.xxhash64("group"), tasks) + number) % tasks).cast("int")
     tiles = tiles.drop("met", "meets_from", "meets_to").repartitionById(tasks, task)
-    return tiles.sortWithinPartitions(*_TILE, "block", "id").mapInArrow(run, returns)
+    return map_batches(tiles.sortWithinPartitions(*_TILE, "block", "id"), run, returns)
 
 
 def spanning_links(

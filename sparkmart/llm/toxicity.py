@@ -29,6 +29,7 @@ from sparkmart.llm.arrays import (
     ALPHANUMERIC,
     Words,
     lists,
+    map_batches,
     owners,
     passages,
     places,
@@ -220,7 +221,7 @@ def _telling_cues(sample: DataFrame, max_cues: int) -> tuple[np.ndarray, np.ndar
 
     sizes = sample.agg(F.count_if("label"), F.count_if(~F.col("label"))).first()
     n_toxic, n_clean = (F.lit(_VOTES * size) for size in sizes)
-    counts = sample.mapInArrow(count, "cue bigint, toxic bigint, clean bigint").groupBy("cue").sum("toxic", "clean")
+    counts = map_batches(sample, count, "cue bigint, toxic bigint, clean bigint").groupBy("cue").sum("toxic", "clean")
     toxic, clean = F.col("sum(toxic)"), F.col("sum(clean)")
     split = log_likelihood(toxic, clean) + log_likelihood(n_toxic - toxic, n_clean - clean)
     evidence = 2 * (split - log_likelihood(n_toxic, n_clean))
@@ -244,7 +245,7 @@ def _swap_moments(sample: DataFrame, cues: np.ndarray, identity_terms: Sequence[
         after, before = (F.size(side) - F.size(F.array_remove(side, cue)) for side in ("swapped", "original"))
         return F.struct(cue.alias("cue"), (after - before).alias("by"))
 
-    pairs = sample.select("text").mapInArrow(swap, "original array<int>, swapped array<int>")
+    pairs = map_batches(sample.select("text"), swap, "original array<int>, swapped array<int>")
     change = F.filter(F.transform(F.array_union("original", "swapped"), change_of), lambda cue: cue["by"] != 0)
     changes = pairs.groupBy(change.alias("change")).count()
     terms = changes.withColumn("row", F.explode("change")).withColumn("column", F.explode("change"))
