@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmart.llm import recipe
+from sparkmart.llm.arrays import bound_batches
 from sparkmart.llm.language import UNDETERMINED
 from sparkmart.llm.near_duplicates import drop_near_duplicates
 from sparkmart.runtime.scratch import Scratch
@@ -28,18 +29,21 @@ MIX_SHARE = 0.6
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents in which no language is likelier than all others together."""
+    bound_batches(spark)
     known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
     return recipe.with_language(docs).where(known).select(DOCUMENT_COLUMNS)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier, trained on ``labels``, finds toxic."""
+    bound_batches(spark)
     scored = recipe.with_toxicity(docs, read_table(spark, sf_dir, "labels"))
     return scored.where(F.col("predicted") == 0).select(DOCUMENT_COLUMNS)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of copies and near copies, keep the document with the smallest id."""
+    bound_batches(spark)
     return drop_near_duplicates(docs.select(DOCUMENT_COLUMNS))
 
 
@@ -50,6 +54,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode every document, and decode it again for a digest that shows nothing was lost."""
+    bound_batches(spark)
     return recipe.tokenized(docs)
 
 

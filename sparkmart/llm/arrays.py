@@ -9,14 +9,25 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 1 << 18
+BATCH_BYTES = 8 << 20
 
 _ASCII_LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Send texts to Python in batches of ``BATCH_BYTES``, unless the session has chosen a size of its own.
+
+    Each task buffers a batch several times outside the JVM's heap. No text is cut and no result changes.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, str(BATCH_BYTES))
+
+
 def sliced_udf(
     work: Callable[[pa.Array], pa.Array],
     returns: str,
