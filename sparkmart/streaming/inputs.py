@@ -1,14 +1,20 @@
-"""Streams of the files that land in a folder or its subfolders."""
+"""Streams of the files that land in a folder or its subfolders.
+
+Spark lists a batch's files, and the subfolders, with one task each, whose report is several times the size of
+what it lists. Opening a stream therefore gives the session a number of listing tasks, unless it has one.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from sparkmart.runtime.session import shuffle_partitions
 from sparkmart.sources.layouts import PRICE_FEED_SCHEMA
 from sparkmart.sources.staged_lines import with_file_positions
 
 DEFAULT_BATCH_BYTES = 64 * 1024**3
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def read_feed_stream(spark: SparkSession, folder: str, batch_bytes: int = DEFAULT_BATCH_BYTES) -> DataFrame:
@@ -22,5 +28,7 @@ def read_file_stream(spark: SparkSession, folder: str, batch_bytes: int = DEFAUL
 
 
 def _reader(spark: SparkSession, batch_bytes: int) -> DataStreamReader:
+    if spark.conf.get(LISTING_TASKS, None) is None:
+        spark.conf.set(LISTING_TASKS, shuffle_partitions(spark))
     # By default Spark skips a file that is dated a week before the newest, however recently it landed.
     return spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")

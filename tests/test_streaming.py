@@ -220,3 +220,18 @@ def test_a_large_file_with_an_old_date_loads_whole(spark, path, tmp_path, config
         os.utime(file, (modified, modified))
         job.catch_up(streaming.read_file_stream(spark, str(landing)))
     assert_rows(job.result().select("open_price", "symbol"), itertools.product(range(1, 101), ("new", "old")))
+
+
+def test_many_files_are_listed_by_few_tasks(spark, path, tmp_path):
+    landing, files = tmp_path / "landing", 300
+    landing.mkdir()
+    for number in range(files):
+        (landing / f"{number}.csv").write_text(f"Date,Open,Close,symbol\n,{number},1,A\n")
+    job = streaming.StagedFileLoad(spark, path)
+    query = job.start(streaming.read_file_stream(spark, str(landing)))
+    query.awaitTermination()
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(str(query.runId)))
+    stages = [tracker.getStageInfo(stage) for info in jobs for stage in info.stageIds]
+    assert max(stage.numTasks for stage in stages if stage) < files / 2
+    assert_rows(job.result().select("open_price"), [(number,) for number in range(files)])
