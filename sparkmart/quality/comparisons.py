@@ -1,7 +1,7 @@
 """Checks that compare two tables.
 
-The counting checks stack both tables and count each side's rows per key. That reads each table once, takes
-one shuffle of partial counts, and lets nulls match each other without a join.
+The counting checks stack both tables and count each side's rows per key. That takes one shuffle, after a
+probe of the keys if the tables are large, and lets nulls match each other without a join.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkmart.functions.columns import ColumnOrName, ColumnOrSql, as_column, as_condition, as_list, quoted
+from sparkmart.operators.grouping import aggregate_by
 from sparkmart.operators.series import repeat_rows
 from sparkmart.quality.scope import with_where
 
@@ -90,6 +91,5 @@ def check_relationships_where(
 
 def _count_sides(a: DataFrame, b: DataFrame, keys: list[ColumnOrName]) -> DataFrame:
     stacked = a.select(*keys, F.lit(True).alias("_in_a")).union(b.select(*keys, F.lit(False)))
-    return stacked.groupBy(*map(quoted, stacked.columns[:-1])).agg(
-        F.count_if("_in_a").alias("count_a"), F.count_if(~F.col("_in_a")).alias("count_b")
-    )
+    counts = F.count_if("_in_a").alias("count_a"), F.count_if(~F.col("_in_a")).alias("count_b")
+    return aggregate_by(stacked, [quoted(name) for name in stacked.columns[:-1]], *counts)

@@ -33,6 +33,8 @@ ROWS_PER_SALT = Limit("spark.sparkmart.lookup.rowsPerSalt", 250_000)
 MIN_SLICE_ROWS = Limit("spark.sparkmart.window.minSliceRows", 1_024)
 MEDIAN_ROWS_IN_MEMORY = Limit("spark.sparkmart.median.rowsInMemory", 65_536)
 EDGES_PER_TASK = Limit("spark.sparkmart.graph.edgesPerTask", 1_000_000)
+GROUPS_PER_TASK = Limit("spark.sparkmart.grouping.groupsPerTask", 500_000)
+UNPROBED_BYTES = Limit("spark.sparkmart.grouping.unprobedBytes", 8 * 1024 * 1024)
 
 
 def build_session(app_name: str = "sparkmart", settings: Mapping[str, str] | None = None) -> SparkSession:
