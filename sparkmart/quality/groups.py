@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from sparkmart.functions.columns import ColumnOrName, as_column, as_constant, as_list
 from sparkmart.functions.times import naive_utc, utc_date
+from sparkmart.operators.grouping import aggregate_by
 from sparkmart.operators.projections import with_utc_times
 from sparkmart.quality.scope import with_where
 
@@ -21,8 +22,11 @@ GroupBy = ColumnOrName | Sequence[ColumnOrName]
 
 @with_where
 def check_unique_combination(df: DataFrame, columns: GroupBy) -> DataFrame:
-    """The combinations that occur more than once, with their ``row_count``. Nulls equal each other."""
-    return df.groupBy(*as_list(columns)).agg(F.count("*").alias("row_count")).where(F.col("row_count") > 1)
+    """The combinations that occur more than once, with their ``row_count``. Nulls equal each other.
+
+    The keys of a large table are probed at once, to spread them over enough tasks.
+    """
+    return aggregate_by(df, as_list(columns), F.count("*").alias("row_count")).where(F.col("row_count") > 1)
 
 
 @with_where

@@ -20,6 +20,36 @@ def steps(df) -> list[str]:
     return [word for word in words if word in ("Exchange", "HashAggregate")]
 
 
+def test_distinct_combinations_are_spread_before_they_are_counted(spark):
+    df = spark.range(0, 3002, 1, 1).selectExpr("id % 3000 AS v", "if(id % 3000 < 2, NULL, 'a') AS g")
+    found = quality.check_unique_combination(df, ["g", "v"])
+    assert steps(found) == ["HashAggregate", "HashAggregate", "Exchange"]
+    assert found.rdd.getNumPartitions() == 30
+    assert_rows(found, [(None, 0, 2), (None, 1, 2)])
+
+
+def test_a_hot_combination_is_still_reduced_before_the_shuffle(spark):
+    df = spark.range(0, 5000, 1, 4).select(F.when(F.col("id") <= 1000, F.col("id") % 1000).alias("v"))
+    found = quality.check_unique_combination(df, (F.col("v") + 1).alias("next"))
+    assert steps(found) == ["HashAggregate", "HashAggregate", "Exchange", "HashAggregate", "Exchange", "HashAggregate"]
+    assert found.columns == ["next", "row_count"]
+    assert_rows(found, [(1, 2), (None, 3999)])
+
+
+def test_keys_that_repeat_within_partitions_are_reduced_before_the_shuffle(spark):
+    found = quality.check_unique(spark.range(0, 3000, 1, 2).selectExpr("id DIV 10 AS v"), "v")
+    assert steps(found) == ["HashAggregate", "Exchange", "HashAggregate"]
+    assert_rows(found, [(value, 10) for value in range(300)])
+
+
+def test_keys_without_a_usable_hash_stay_in_one_group(spark):
+    df = spark.range(1000).selectExpr(
+        "least(id, 500) AS v", "collate(if(id = 999, 'A', 'a'), 'UTF8_LCASE') AS text", "map('k', 1) AS tags"
+    )
+    assert_rows(quality.check_unique_combination(df, df.columns).select("v", "row_count"), [(500, 500)])
+    assert_rows(quality.check_unique_combination(df.limit(0), df.columns), [])
+
+
 def test_compared_rows_are_spread_before_they_are_counted(spark, frame):
     shared = spark.range(0, 2995, 1, 1).selectExpr("CAST(id AS string) AS g", "id / 2 AS v")
     a = frame("g string, v double", [(None, None), ("zero", 0.0), ("nan", float("nan")), ("a", 1.0), ("a", 1.0)])
